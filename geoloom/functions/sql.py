@@ -1,0 +1,204 @@
+"""The spatial functions under their customary `ST_` and `RS_` names, callable from SQL text in any letter case.
+
+Native formulas become SQL functions, which Catalyst inlines and folds; the rest are Arrow functions. A predicate
+typed into a SQL join gets no grid and compares all pairs, so join large tables with `spatial_join` or `AreaIndex`.
+"""
+
+from __future__ import annotations
+
+import re
+import weakref
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from geoloom.functions import buffers, cells, geometry, h3, hull, measures, predicates, raster, sphere, topology, wkb, wkt
+from geoloom.functions.arrays import Shapes, offsets_of
+from geoloom.functions.geometry import GEOMETRY, MULTIPOINT, POINT
+from geoloom.functions.pixels import Tile
+from geoloom.functions.raster import RASTER
+from geoloom.runtime.tasks import BatchFunction, batch_function
+from geoloom.sources import geotiff
+
+_registered = weakref.WeakKeyDictionary()
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Make every function callable in this session."""
+    _register_mentioned(spark, " ".join(_DEFINITIONS))
+
+
+def spatial_sql(spark: SparkSession, text: str, **arguments) -> DataFrame:
+    """`spark.sql` for text that may call the functions; `arguments` fill its `:name` markers."""
+    _register_mentioned(spark, text)
+    return spark.sql(text, args=arguments)
+
+
+def _register_mentioned(spark: SparkSession, text: str) -> None:
+    known = _registered.setdefault(spark, set())
+    for name in dict.fromkeys(re.findall(r"\w+", text.lower())):
+        if name not in _DEFINITIONS or name in known:
+            continue
+        definition = _DEFINITIONS[name]
+        if isinstance(definition, BatchFunction):
+            spark.udf.register(name, definition.udf(spark))
+        else:
+            _register_mentioned(spark, definition)
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+        known.add(name)
+
+
+@batch_function("array<bigint>")
+def _h3_candidates(geometries: pa.Array, resolutions: pa.Array) -> pa.Array:
+    def around(box: np.ndarray, resolution: int | None) -> np.ndarray | None:
+        return None if resolution is None or np.isnan(box).any() else h3.cells_around(*box[:, None], resolution)
+
+    boxes = Shapes.from_arrow(geometries).bounds().T
+    return pa.array(list(map(around, boxes, resolutions.to_pylist())), pa.list_(pa.int64()))
+
+
+@batch_function(f"array<{GEOMETRY}>")
+def _h3_outlines(lists: pa.Array) -> pa.Array:
+    offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, h3.h3_outline.kernel(lists.flatten()), mask=lists.is_null())
+
+
+@batch_function("array<double>")
+def _zone_values(rasters: pa.Array, zones: pa.Array) -> pa.Array:
+    def values(row: int) -> np.ndarray | None:
+        if not (rasters[row].is_valid and zones[row].is_valid):
+            return None
+        tile, zone = Tile.from_arrow(geotiff.with_pixels(rasters.slice(row, 1))[0]), Shapes.from_arrow(zones.slice(row, 1))
+        owner, edges = zone.edges()
+        return tile.values.ravel()[tile.select(owner, (zone.kind[owner] - 1) % 3, edges)[1]]
+
+    return pa.array([values(row) for row in range(len(rasters))], pa.list_(pa.float64()))
+
+
+def _returns(result: str, body: str, **parameters: str) -> str:
+    return f"({', '.join(f'{name} {kind}' for name, kind in parameters.items())}) RETURNS {result} RETURN {body}"
+
+
+def _predicate(body: str) -> str:
+    return _returns("boolean", body, a=GEOMETRY, b=GEOMETRY)
+
+
+def _related(predicate: str) -> str:
+    return f"st_relation(a, b) IN ({', '.join(map(repr, topology.RELATIONS_OF[predicate]))})"
+
+
+def _for_points(body: str) -> str:
+    return f"CASE WHEN g.kind != {POINT} THEN raise_error('Only points are supported') WHEN g.xmin IS NOT NULL THEN {body} END"
+
+
+_NUMBERS = dict.fromkeys(geometry.BOUNDS, "double")
+_TILE = f"tile_x int, tile_y int, tile {RASTER}"
+
+_DEFINITIONS: dict[str, str | BatchFunction] = {
+    # Constructors and formats. WKT is parsed in three functions so that a literal folds to a constant geometry.
+    "st_point": _returns(GEOMETRY, geometry.point.sql("x", "y"), x="double", y="double"),
+    "st_polygonfromenvelope": _returns(GEOMETRY, geometry.rectangle.sql(*_NUMBERS), **_NUMBERS),
+    "st_makeline": _returns(GEOMETRY, geometry.make_line.sql("stops"), stops=f"array<{GEOMETRY}>"),
+    "st_collect": _returns(
+        GEOMETRY,
+        geometry.from_parts.sql(MULTIPOINT, f"flatten(transform(sort_array(points), g -> {_for_points(geometry.members.sql('g'))}))"),
+        points=f"array<{GEOMETRY}>",
+    ),
+    "geoloom_wkt_geometry": _returns(GEOMETRY, wkt.wkt_geometry.sql("tidy", "parts"), tidy="string", parts=geometry.PARTS),
+    "geoloom_tidy_wkt": _returns(GEOMETRY, f"geoloom_wkt_geometry(tidy, {wkt.wkt_parts.sql('tidy')})", tidy="string"),
+    "st_geomfromwkt": _returns(GEOMETRY, f"geoloom_tidy_wkt({wkt.tidy_wkt.sql('text')})", text="string"),
+    "st_geomfromtext": _returns(GEOMETRY, "st_geomfromwkt(text)", text="string"),
+    "st_astext": _returns("string", wkt.to_wkt.sql("g"), g=GEOMETRY),
+    "st_fromwkb": wkb.from_wkb,
+    "st_towkb": wkb.to_wkb,
+    # Accessors and measures.
+    "st_x": _returns("double", f"IF(g.kind = {POINT}, g.xmin, NULL)", g=GEOMETRY),
+    "st_y": _returns("double", f"IF(g.kind = {POINT}, g.ymin, NULL)", g=GEOMETRY),
+    "st_geometrytype": _returns("string", f"'ST_' || {geometry.kind_name.sql('g')}", g=GEOMETRY),
+    "st_npoints": _returns("int", geometry.num_vertices.sql("g"), g=GEOMETRY),
+    "st_area": _returns("double", measures.area.sql("g"), g=GEOMETRY),
+    "st_length": _returns("double", measures.length.sql("g"), g=GEOMETRY),
+    "st_distancesphere": _returns(
+        "double", sphere.great_circle_m.sql("st_x(a)", "st_y(a)", "st_x(b)", "st_y(b)"), a=GEOMETRY, b=GEOMETRY
+    ),
+    # Derived geometry.
+    "st_envelope": _returns(GEOMETRY, geometry.rectangle.sql(*geometry.bounds_of("g")), g=GEOMETRY),
+    "st_centroid": _returns(GEOMETRY, measures.centroid.sql("g"), g=GEOMETRY),
+    "st_convexhull": hull.convex_hull,
+    "st_buffer": _returns(
+        GEOMETRY,
+        f"IF(in_metres, {buffers.spheroid_buffer.sql('g', 'radius')}, {buffers.buffer.sql('g', 'radius')})",
+        g=GEOMETRY,
+        radius="double",
+        in_metres="boolean DEFAULT false",
+    ),
+    # Predicates. The Python branch of `st_contains` is optimised away when both kinds are known to the planner.
+    "st_relation": topology.relation,
+    "st_intersects": _predicate(predicates.intersects.sql("a", "b")),
+    "st_contains": _predicate(
+        f"""CASE WHEN b.kind != {POINT} OR NOT {geometry.is_polygonal.sql("a")} THEN {_related("contains")}
+            ELSE {predicates.contains_point.sql("a", "b")} END"""
+    ),
+    "st_within": _predicate("st_contains(b, a)"),
+    **{f"st_{name}": _predicate(_related(name)) for name in ("equals", "covers", "overlaps", "crosses", "touches")},
+    # Grid cells. Without full cover, a polygon gets the H3 cells whose centre it holds.
+    "st_geohash": _returns(
+        "string", cells.geohash.sql("(g.xmin + g.xmax) / 2", "(g.ymin + g.ymax) / 2", "n"), g=GEOMETRY, n="int"
+    ),
+    "geoloom_s2_cell": cells.s2_cell,
+    "st_s2cellids": _returns(
+        "array<bigint>", _for_points("array(geoloom_s2_cell(g.xmin, g.ymin, level))"), g=GEOMETRY, level="int"
+    ),
+    "st_h3togeom": _h3_outlines,
+    "geoloom_h3_candidates": _h3_candidates,
+    "geoloom_h3_choose": _returns(
+        "array<bigint>",
+        f"""array_compact(zip_with(ids, st_h3togeom(ids), (id, cell) -> IF(
+            IF(full_cover OR NOT {geometry.is_polygonal.sql("g")}, {predicates.intersects.sql("g", "cell")},
+               {predicates.locate.sql(geometry.edges.sql("g"), "(cell.xmin + cell.xmax) / 2", "(cell.ymin + cell.ymax) / 2")} > 0),
+            id, NULL)))""",
+        g=GEOMETRY,
+        ids="array<bigint>",
+        full_cover="boolean",
+    ),
+    "st_h3cellids": _returns(
+        "array<bigint>",
+        "geoloom_h3_choose(g, geoloom_h3_candidates(g, resolution), full_cover)",
+        g=GEOMETRY,
+        resolution="int",
+        full_cover="boolean",
+    ),
+    # Rasters. `rs_tileexplode` is a table function, for use after LATERAL.
+    "geoloom_tiff_header": geotiff.read_header,
+    "geoloom_header_raster": _returns(
+        RASTER,
+        f"IF(header.problem IS NULL, {geotiff.header_raster_sql('header', 'uri')}, NULL)",
+        header=geotiff.read_header.return_type,
+        uri="string",
+    ),
+    "rs_frompath": _returns(
+        RASTER, "geoloom_header_raster(geoloom_tiff_header(named_struct('uri', uri, 'content', binary(NULL))), uri)", uri="string"
+    ),
+    "rs_numbands": _returns("int", "r.num_bands", r=RASTER),
+    "rs_bandpath": _returns("string", "r.path", r=RASTER),
+    "rs_envelope": _returns(GEOMETRY, raster.footprint.sql("r"), r=RASTER),
+    "rs_intersects": _returns("boolean", f"st_intersects(g, {raster.lon_lat_footprint.sql('r')})", r=RASTER, g=GEOMETRY),
+    "rs_tileexplode": _returns(
+        f"TABLE ({_TILE})", f"SELECT inline({raster.cut_tiles.sql('r', 'w', 'h')})", r=RASTER, w="int", h="int"
+    ),
+    "rs_zonevalues": _zone_values,
+    "geoloom_statistic": _returns(
+        "double",
+        """CASE lower(name) WHEN 'count' THEN array_size(pixels) WHEN 'min' THEN array_min(pixels)
+            WHEN 'max' THEN array_max(pixels)
+            WHEN 'sum' THEN aggregate(pixels, double(NULL), (total, pixel) -> coalesce(total, 0) + pixel)
+            WHEN 'mean' THEN try_divide(aggregate(pixels, 0D, (total, pixel) -> total + pixel), size(pixels))
+            ELSE raise_error('Unknown statistic ' || name) END""",
+        pixels="array<double>",
+        name="string",
+    ),
+    "rs_zonalstats": _returns(
+        "double", "geoloom_statistic(rs_zonevalues(r, zone), name)", r=RASTER, zone=GEOMETRY, name="string"
+    ),
+}

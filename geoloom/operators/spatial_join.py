@@ -1,0 +1,152 @@
+"""Spatial joins of any two tables, as an equi-join on grid cells followed by an exact test.
+
+This is the partition-based spatial-merge join (Patel and DeWitt, 1996). A pair is reported only by the cell that holds
+the south-west corner of the overlap of its bounds (Dittrich and Seeger, 2000), so no `distinct` is needed and repeated
+input rows stay repeated. Cells are as large as the typical shape; a much larger shape moves to a coarser grid
+instead of being copied into ever more cells.
+
+To match many rows against detailed boundaries such as countries, `AreaIndex` is faster.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from geoloom.functions.geometry import edges, has_vertices
+from geoloom.functions.predicates import bounds_meet, edges_meet, intersects
+from geoloom.functions.topology import relation
+from geoloom.operators.keyed import balanced_join
+from geoloom.runtime.staging import Staged, concurrently, spread, stage
+from geoloom.runtime.tasks import with_column_once
+
+Predicate = Callable[[str, str], Column]
+
+# Sizes and grid levels are exponents of two. A shape may be 2**_SPAN cells wide; grids differ by 2**_LEVEL_STEP.
+_SMALLEST_SIZE = -24
+_SPAN = 3
+_LEVEL_STEP = 4
+_CELL = ("_level", "_column", "_row")
+
+
+def spatial_join(
+    left: DataFrame | Staged,
+    right: DataFrame | Staged,
+    left_geometry: str,
+    right_geometry: str,
+    predicate: Predicate = intersects,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows whose geometries satisfy `predicate`, which must imply that their bounds meet.
+
+    `how` is 'inner', 'left', 'semi' or 'anti'. The sides must have no column name in common. Null and empty geometry
+    matches nothing. A side that is used in several inner joins can be prepared once with `stage_shapes`.
+    """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"Unknown join type {how!r}")
+    if shared := set(_frame(left).columns) & set(_frame(right).columns):
+        raise ValueError(f"Both sides have the columns {sorted(shared)}; rename them on one side")
+    if how != "inner":
+        left = _frame(left).withColumn("_left_row", F.monotonically_increasing_id())
+    left, right = _stage_both(left, right, left_geometry, right_geometry)
+    pairs = _pairs(left, right, left_geometry, right_geometry, predicate)
+    if how == "inner":
+        return pairs
+    matches = pairs.select("_left_row", *right.frame.columns) if how == "left" else pairs.select("_left_row").distinct()
+    return left.frame.join(matches.hint("merge"), "_left_row", how).drop("_left_row")
+
+
+def related_pairs(shapes: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
+    """Each pair of rows of one table whose shapes meet, once, with their `relation` as in `topology.relation`.
+
+    Columns come twice, ending in `_a` for the row with the lesser `key` and in `_b` for the other.
+    """
+    staged = stage_shapes(shapes, geometry)
+    rows = spread(staged.frame, key)
+    a, b = (staged.derive(rows.toDF(*(f"{name}_{side}" for name in shapes.columns))) for side in "ab")
+    pairs = spatial_join(a, b, f"{geometry}_a", f"{geometry}_b", lambda *_: F.col(f"{key}_a") < F.col(f"{key}_b"))
+    return with_column_once(pairs, "relation", relation(f"{geometry}_a", f"{geometry}_b")).where("relation != 'disjoint'")
+
+
+def meeting_lines(left: DataFrame, right: DataFrame, left_geometry: str, right_geometry: str) -> DataFrame:
+    """The distinct pairs of rows, less their geometry, whose lines share a point.
+
+    Edges are joined instead of whole lines, so a long line is only ever compared with what lies along it.
+    """
+
+    def by_edge(lines: DataFrame, geometry: str) -> DataFrame:
+        edge = """named_struct('x1', x1, 'y1', y1, 'x2', x2, 'y2', y2, 'xmin', least(x1, x2), 'ymin', least(y1, y2),
+            'xmax', greatest(x1, x2), 'ymax', greatest(y1, y2))"""
+        others = [name for name in lines.columns if name != geometry]
+        return lines.select(*others, F.inline(edges(geometry))).select(*others, F.expr(edge).alias(geometry))
+
+    left, right = by_edge(left, left_geometry), by_edge(right, right_geometry)
+    pairs = spatial_join(left, right, left_geometry, right_geometry, edges_meet)
+    return pairs.drop(left_geometry, right_geometry).distinct()
+
+
+def stage_shapes(frame: DataFrame, geometry: str = "geometry", **metrics: Column) -> Staged:
+    """`stage` a table together with the sizes of its shapes, from which a join picks its grids."""
+    size = f"IF({has_vertices.sql(geometry)}, {_size(geometry)}, NULL)"
+    return stage(frame, sizes=F.expr(f"collect_set({size})"), typical_size=F.expr(f"avg({size})"), **metrics)
+
+
+def largest_extent(shapes: Staged) -> float:
+    """A bound on the width and height of the shapes that `stage_shapes` saw."""
+    return 2.0 ** max(shapes.metrics["sizes"], default=_SMALLEST_SIZE)
+
+
+def _frame(side: DataFrame | Staged) -> DataFrame:
+    return side.frame if isinstance(side, Staged) else side
+
+
+def _stage_both(left, right, left_geometry: str, right_geometry: str) -> list[Staged]:
+    def prepare(side: DataFrame | Staged, geometry: str) -> Callable[[], Staged]:
+        return lambda: side if isinstance(side, Staged) else stage_shapes(side, geometry)
+
+    return concurrently(_frame(left).sparkSession, prepare(left, left_geometry), prepare(right, right_geometry))
+
+
+def _size(g: str) -> str:
+    """SQL for the least n such that the shape is smaller than 2**n both ways."""
+    return f"int(floor(log2(greatest({g}.xmax - {g}.xmin, {g}.ymax - {g}.ymin, {2.0 ** (_SMALLEST_SIZE - 1)}D)))) + 1"
+
+
+def _pairs(left: Staged, right: Staged, a: str, b: str, predicate: Predicate) -> DataFrame:
+    typical = [side.metrics["typical_size"] for side in (left, right) if side.metrics["sizes"]]
+    finest = math.ceil(max(typical, default=0))
+    left_cells, right_cells = _in_cells(left, a, finest, right), _in_cells(right, b, finest, left)
+    reports_pair = f"""{bounds_meet.sql(a, b)} AND (_at_home_{a} OR _at_home_{b})
+        AND floor(greatest({a}.xmin, {b}.xmin) / pow(2, _level)) = _column
+        AND floor(greatest({a}.ymin, {b}.ymin) / pow(2, _level)) = _row"""
+    build, probe = sorted((left_cells, right_cells), key=lambda side: side.size)
+    pairs = balanced_join(probe.frame, build, _CELL, condition=F.expr(reports_pair) & predicate(a, b))
+    return pairs.select(*left.frame.columns, *right.frame.columns)
+
+
+def _home_levels(sizes: Iterable[int], finest: int) -> dict[int, int]:
+    """For each shape size, the finest grid on which it spans few enough cells."""
+    return {size: finest + _LEVEL_STEP * max(math.ceil((size - finest - _SPAN) / _LEVEL_STEP), 0) for size in sizes}
+
+
+def _in_cells(side: Staged, g: str, finest: int, other: Staged) -> Staged:
+    """A copy of each row for every cell it touches, on its home grid and on the coarser ones of the other side."""
+    home_of = _home_levels(side.metrics["sizes"] or [finest], finest)
+    visited = set(_home_levels(other.metrics["sizes"], finest).values())
+    levels_of = {size: [home, *sorted(level for level in visited if level > home)] for size, home in home_of.items()}
+    lookup = ", ".join(f"{size}, array({', '.join(map(str, levels))})" for size, levels in levels_of.items())
+
+    def span(axis: str) -> str:
+        return f"explode(sequence(floor({g}.{axis}min / pow(2, _level)), floor({g}.{axis}max / pow(2, _level))))"
+
+    cells = (
+        side.frame.where(has_vertices(g))
+        .selectExpr("*", f"posexplode(map({lookup})[{_size(g)}]) AS (_visit, _level)")
+        .selectExpr("*", f"{span('x')} AS _column")
+        .selectExpr("* EXCEPT (_visit)", f"_visit = 0 AS _at_home_{g}", f"{span('y')} AS _row")
+    )
+    copies = max(sum((2 ** max(size - level, 0) + 1) ** 2 for level in levels) for size, levels in levels_of.items())
+    return side.derive(cells, copies)
