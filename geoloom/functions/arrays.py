@@ -58,7 +58,8 @@ class Shapes:
         for counts in (self.vertices_per_ring, self.rings_per_member, self.members_per_shape):
             parts = pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), parts)
         if (self.kind == POINT).any():
-            parts = parts.take(pa.array(np.arange(len(self.kind)), mask=self.kind == POINT))
+            with_blank = pa.concat_arrays([parts, pa.array([[]], parts.type)])
+            parts = with_blank.take(np.where(self.kind == POINT, len(parts), np.arange(len(parts))))
         fields = [*(pa.array(bound, from_pandas=True) for bound in self.bounds()), pa.array(self.kind, pa.int8())]
         return pa.StructArray.from_arrays([*fields, parts], [*BOUNDS, "kind", "parts"], mask=pa.array(self.kind == 0))
 
@@ -85,6 +86,12 @@ class Shapes:
         return shape_of_ring[ring], np.stack([self.x[start], self.y[start], self.x[end], self.y[end]])
 
 
+def listed_edges(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Arrays of `(x1, y1, x2, y2)` structs in the form that `Shapes.edges` gives."""
+    owner, _ = expand(to_numpy(lists.value_lengths(), 0))
+    return owner, np.stack([to_numpy(end, np.nan) for end in lists.flatten().flatten()])
+
+
 def to_numpy(values: pa.Array, null: float) -> np.ndarray:
     """An Arrow array of numbers with `null` in place of missing ones."""
     return pc.fill_null(values, null).to_numpy(zero_copy_only=False)
@@ -101,6 +108,12 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(counts)[run]
 
 
+def ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number of every half-open range: the index of its range, and the number."""
+    index, step = expand(np.maximum(stop - start, 0))
+    return index, start[index] + step
+
+
 def matching(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of the index pairs at which `left` equals the sorted array `right`; at least one, possibly empty."""
     first = np.searchsorted(right, left, "left")
@@ -116,6 +129,11 @@ def unaligned(buffer, dtype: str) -> np.ndarray:
     return np.ndarray((max(len(buffer) - np.dtype(dtype).itemsize + 1, 0),), dtype, buffer, strides=(1,))
 
 
+def x_on_edge(x1, y1, x2, y2, y) -> np.ndarray:
+    """About where an edge is at height y, or its nearer end if it does not get there."""
+    return x1 + (x2 - x1) * np.clip((y - y1) / np.where(y1 == y2, 1, y2 - y1), 0, 1)
+
+
 def orientation(x1, y1, x2, y2, x, y) -> np.ndarray:
     """Exactly 1 where (x, y) lies left of the line from (x1, y1) to (x2, y2), -1 where right, and 0 on it."""
     left, right = (x2 - x1) * (y - y1), (y2 - y1) * (x - x1)

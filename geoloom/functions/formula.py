@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,16 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def typed_struct(types: Mapping[str, str], values: Iterable[str | int]) -> str:
+    """SQL for a struct of exactly the declared type. The optimiser removes the `IF` that makes each field nullable."""
+    fields = (f"'{name}', IF(true, CAST({value} AS {types[name]}), NULL)" for name, value in zip(types, values))
+    return f"named_struct({', '.join(fields)})"
+
+
+def struct_type(types: Mapping[str, str]) -> str:
+    return f"struct<{','.join(f'{name}:{data_type}' for name, data_type in types.items())}>"
+
+
 def _operand(value: str | float) -> str | int:
     """A value that can stand next to any operator. Whole numbers stay numbers, so that a template can loop on them."""
     if isinstance(value, float):

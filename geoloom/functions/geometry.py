@@ -2,7 +2,7 @@
 
 A geometry is a plain struct, so Catalyst can prune its fields and push comparisons of its bounds into a Parquet scan:
 
-* `xmin, ymin, xmax, ymax`: its bounds, null if it is empty. A point is stored in these alone.
+* `xmin, ymin, xmax, ymax`: its bounds, null if it is empty. A point is stored in these alone, and has no parts.
 * `kind`: its WKB type code, 1 to 6.
 * `parts`: members, each a list of rings, each a list of `(x, y)` vertices. A line is one ring; a polygon's rings
   are closed and the first is the shell.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from geoloom.functions.formula import formula, let
+from geoloom.functions.formula import formula, let, struct_type, typed_struct
 
 POINT, LINESTRING, POLYGON, MULTIPOINT, MULTILINESTRING, MULTIPOLYGON = range(1, 7)
 
@@ -21,7 +21,8 @@ KIND_NAMES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString",
 
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 PARTS = "array<array<array<struct<x:double,y:double>>>>"
-GEOMETRY = f"struct<xmin:double,ymin:double,xmax:double,ymax:double,kind:tinyint,parts:{PARTS}>"
+_FIELDS = {**dict.fromkeys(BOUNDS, "double"), "kind": "tinyint", "parts": PARTS}
+GEOMETRY = struct_type(_FIELDS)
 
 
 class Box(NamedTuple):
@@ -51,9 +52,7 @@ def vertex(x: str, y: str) -> str:
 @formula
 def from_fields(xmin: str, ymin: str, xmax: str, ymax: str, kind: str, parts: str) -> str:
     """A geometry whose bounds are already known."""
-    return f"""named_struct(
-        'xmin', double({xmin}), 'ymin', double({ymin}), 'xmax', double({xmax}), 'ymax', double({ymax}),
-        'kind', tinyint({kind}), 'parts', CAST({parts} AS {PARTS}))"""
+    return typed_struct(_FIELDS, (xmin, ymin, xmax, ymax, kind, parts))
 
 
 @formula
@@ -61,20 +60,19 @@ def from_parts(kind: str, parts: str) -> str:
     """A geometry of the given kind and members."""
     xs, ys = (f"flatten(flatten({parts})).{axis}" for axis in "xy")
     bounds = f"array_min({xs})", f"array_min({ys})", f"array_max({xs})", f"array_max({ys})"
-    return f"IF({parts} IS NULL, NULL, {from_fields.sql(*bounds, kind, f'IF({kind} = {POINT}, NULL, {parts})')})"
+    return f"IF({parts} IS NULL, NULL, {from_fields.sql(*bounds, kind, f'IF({kind} = {POINT}, array(), {parts})')})"
 
 
 @formula
-def point(x: str, y: str) -> str:
-    """The point (x, y); null if either is null."""
-    return f"IF({x} IS NULL OR {y} IS NULL, NULL, {from_fields.sql(x, y, x, y, POINT, 'NULL')})"
+def known_point(x: str, y: str) -> str:
+    """`point` for coordinates that are never null. Its kind is then a constant that Catalyst can reason with."""
+    return from_fields.sql(x, y, x, y, POINT, "array()")
 
 
 @formula
-def position(longitude: str, latitude: str) -> str:
-    """The point at a longitude and latitude; null unless they are on the globe."""
-    located = from_fields.sql(longitude, latitude, longitude, latitude, POINT, "NULL")
-    return f"IF({is_position.sql(longitude, latitude)}, {located}, NULL)"
+def point(x: str, y: str) -> str:
+    """The point (x, y); null if either is null."""
+    return f"IF({x} IS NULL OR {y} IS NULL, NULL, {known_point.sql(x, y)})"
 
 
 @formula

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 from geoloom.functions.arrays import Shapes, expand, offsets_of, orientation
+from geoloom.functions.batched import geometry_function
 from geoloom.functions.geometry import GEOMETRY, LINESTRING, POINT, POLYGON
-from geoloom.runtime.tasks import batch_function
 
 
-@batch_function(GEOMETRY)
+@geometry_function(GEOMETRY)
 def convex_hull(geometries: pa.Array) -> pa.Array:
     """The smallest convex shape around a geometry: a point, a line if all vertices are collinear, or a polygon.
 

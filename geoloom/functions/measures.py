@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from geoloom.functions.formula import formula, let
-from geoloom.functions.geometry import POINT, edges, from_fields, is_polygonal, ring_edges, vertices
+from geoloom.functions.geometry import POINT, edges, is_polygonal, known_point, ring_edges, vertices
 
 
 @formula
@@ -44,7 +44,7 @@ def centroid(g: str) -> str:
 
     def centre(moments: str, corners: int) -> str:
         x, y = f"{x0} + _total.x / ({corners} * _total.mass)", f"{y0} + _total.y / ({corners} * _total.mass)"
-        return let("_total", moments, f"IF(_total.mass > 0, {from_fields.sql(x, y, x, y, POINT, 'NULL')}, NULL)")
+        return let("_total", moments, f"IF(_total.mass > 0, {known_point.sql(x, y)}, NULL)")
 
     of_ring = _moments(ring_edges.sql("_ring"), _swept_area("_item", x0, y0), "1", *end_sums)
     of_rings = _per_ring(g, f"named_struct('is_shell', _place = 0, 'sums', {of_ring})")
@@ -54,7 +54,7 @@ def centroid(g: str) -> str:
     by_count = _moments(vertices.sql(g), "1", "1", f"_item.x - {x0}", f"_item.y - {y0}")
     return f"""CASE WHEN {g}.kind = {POINT} THEN {g} WHEN {g} IS NOT NULL THEN coalesce(
         IF({is_polygonal.sql(g)}, {centre(by_area, 3)}, NULL), {centre(by_length, 2)}, {centre(by_count, 1)},
-        {from_fields.sql("NULL", "NULL", "NULL", "NULL", POINT, "NULL")}) END"""
+        {known_point.sql("NULL", "NULL")}) END"""
 
 
 def _swept_area(edge: str, x: str, y: str) -> str:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from geoloom.functions.arrays import expand, offsets_of, orientation
+from geoloom.functions.arrays import offsets_of, orientation, ranges, x_on_edge
 
 
 @dataclass(frozen=True)
@@ -68,15 +68,15 @@ class Tile:
         height, width = self.values.shape
         xs, ys = self.x_at(np.arange(width + 1)), self.y_at(np.arange(height + 1))
         first_row = np.searchsorted(-ys[1:], -np.maximum(y1, y2), "left")
-        edge, row = _ranges(first_row, np.searchsorted(-ys[:-1], -np.minimum(y1, y2), "right"))
+        edge, row = ranges(first_row, np.searchsorted(-ys[:-1], -np.minimum(y1, y2), "right"))
         zone, ends = zone[edge], np.stack([x1, y1, x2, y2])[:, edge]
 
         # Columns are first guessed generously from where the edge enters and leaves the row, then tested exactly.
         is_level = ends[1] == ends[3]
-        passes = np.where(is_level, ends[[0, 2]], [_x_on_edge(*ends, ys[row]), _x_on_edge(*ends, ys[row + 1])])
+        passes = np.where(is_level, ends[[0, 2]], [x_on_edge(*ends, ys[row]), x_on_edge(*ends, ys[row + 1])])
         west = np.maximum(passes.min(axis=0) - self.dx, ends[[0, 2]].min(axis=0))
         east = np.minimum(passes.max(axis=0) + self.dx, ends[[0, 2]].max(axis=0))
-        guess, column = _ranges(np.searchsorted(xs[1:], west, "left"), np.searchsorted(xs[:-1], east, "right"))
+        guess, column = ranges(np.searchsorted(xs[1:], west, "left"), np.searchsorted(xs[:-1], east, "right"))
         row = row[guess]
         sides = sum(orientation(*ends[:, guess], xs[column + i], ys[row + j]) for i in (0, 1) for j in (0, 1))
         return np.unique(self._code(zone[guess], row, column)[np.abs(sides) < 4])
@@ -85,18 +85,18 @@ class Tile:
         height, width = self.values.shape
         xs, ys = self.x_at(np.arange(width) + 0.5), self.y_at(np.arange(height) + 0.5)
         first_row = np.searchsorted(-ys, -np.maximum(y1, y2), "left")
-        edge, row = _ranges(first_row, np.searchsorted(-ys, -np.minimum(y1, y2), "right"))
+        edge, row = ranges(first_row, np.searchsorted(-ys, -np.minimum(y1, y2), "right"))
         x1, y1, x2, y2, y = x1[edge], y1[edge], x2[edge], y2[edge], ys[row]
 
         # In each row, the centres from `on_edge` up to `past_edge` lie on the edge, and the rest to one side of it.
-        nearest = np.clip(np.rint((_x_on_edge(x1, y1, x2, y2, y) - xs[0]) / self.dx), 0, width - 1).astype(np.int64)
+        nearest = np.clip(np.rint((x_on_edge(x1, y1, x2, y2, y) - xs[0]) / self.dx), 0, width - 1).astype(np.int64)
         westward = orientation(x1, y1, x2, y2, xs[nearest], y) * np.sign(y2 - y1)
         on_edge = np.where(y1 == y2, np.searchsorted(xs, np.minimum(x1, x2), "left"), nearest + (westward > 0))
         past_edge = np.where(y1 == y2, np.searchsorted(xs, np.maximum(x1, x2), "right"), nearest + (westward >= 0))
         on_edge, past_edge = self._code(zone[edge], row, on_edge), self._code(zone[edge], row, past_edge)
 
         crossings = np.sort(past_edge[(y1 > y) != (y2 > y)])
-        enclosed, border = _ranges(crossings[0::2], crossings[1::2])[1], _ranges(on_edge, past_edge)[1]
+        enclosed, border = ranges(crossings[0::2], crossings[1::2])[1], ranges(on_edge, past_edge)[1]
         return enclosed[~np.isin(enclosed, border)] if len(border) else enclosed
 
 
@@ -106,13 +106,3 @@ def bands_to_arrow(rasters: list[np.ndarray]) -> pa.Array:
     pixels = pa.array(np.concatenate([np.empty(0), *bands]), from_pandas=True)
     by_band = pa.ListArray.from_arrays(pa.array(offsets_of([len(band) for band in bands]), pa.int32()), pixels)
     return pa.ListArray.from_arrays(pa.array(offsets_of([len(raster) for raster in rasters]), pa.int32()), by_band)
-
-
-def _ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every number of every half-open range, each with the index of its range."""
-    index, step = expand(np.maximum(stop - start, 0))
-    return index, start[index] + step
-
-
-def _x_on_edge(x1, y1, x2, y2, y) -> np.ndarray:
-    return x1 + (x2 - x1) * np.clip((y - y1) / np.where(y1 == y2, 1, y2 - y1), 0, 1)

@@ -72,14 +72,14 @@ def outline_meets(outline: str, is_filled: str, g: str) -> str:
 @formula
 def intersects(a: str, b: str) -> str:
     """Whether two geometries share at least one point."""
-    return _if_bounds_meet(a, b, let("_outline", edges.sql(a), outline_meets.sql("_outline", is_polygonal.sql(a), b)))
+    return if_bounds_meet(a, b, let("_outline", edges.sql(a), outline_meets.sql("_outline", is_polygonal.sql(a), b)))
 
 
 @formula
 def contains_point(polygon: str, g: str) -> str:
     """Whether `g` is a point strictly inside a polygon: not on a border, nor in a hole."""
     inside = f"{locate.sql(edges.sql(polygon), f'{g}.xmin', f'{g}.ymin')} = {INSIDE}"
-    return _if_bounds_meet(polygon, g, f"{g}.kind = {POINT} AND {is_polygonal.sql(polygon)} AND {inside}")
+    return if_bounds_meet(polygon, g, f"{g}.kind = {POINT} AND {is_polygonal.sql(polygon)} AND {inside}")
 
 
 @formula
@@ -88,8 +88,10 @@ def point_within(g: str, polygon: str) -> str:
     return contains_point.sql(polygon, g)
 
 
-def _if_bounds_meet(a: str, b: str, test: str) -> str:
-    return f"CASE WHEN {bounds_meet.sql(a, b)} THEN {test} WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN false END"
+def if_bounds_meet(a: str, b: str, test: str) -> str:
+    """SQL for a predicate that begins with plain comparisons of bounds, which a Parquet scan can skip data by."""
+    return f"""{bounds_meet.sql(a, b)} AND CASE WHEN {a}.xmin IS NOT NULL AND {b}.xmin IS NOT NULL THEN {test}
+        WHEN {a}.kind IS NOT NULL AND {b}.kind IS NOT NULL THEN false END"""
 
 
 def _edge_near_box(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geoloom.functions.formula import formula, let
+from geoloom.functions.formula import formula, let, struct_type, typed_struct
 from geoloom.functions.geometry import rectangle
 
 WGS84_SRID = 4326
@@ -39,15 +39,14 @@ _FIELDS = {
     "nodata": "array<double>",
     "bands": "array<array<double>>",
 }
-RASTER = f"struct<{','.join(f'{name}:{data_type}' for name, data_type in _FIELDS.items())}>"
+RASTER = struct_type(_FIELDS)
 
 _IS_VALID = "NOT (isnan(_pixel) OR array_contains(_fills, _pixel))"
 
 
 def raster_sql(like: str | None = None, **fields: str | int) -> str:
     """SQL for a raster with these fields, taking any others from the raster `like`."""
-    values = (f"'{name}', CAST({fields.get(name, f'{like}.{name}')} AS {kind})" for name, kind in _FIELDS.items())
-    return f"named_struct({', '.join(values)})"
+    return typed_struct(_FIELDS, (fields.get(name, f"{like}.{name}") for name in _FIELDS))
 
 
 @formula

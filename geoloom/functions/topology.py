@@ -14,9 +14,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from geoloom.functions.arrays import Shapes, matching, orientation
+from geoloom.functions.arrays import Shapes, listed_edges, matching, orientation
+from geoloom.functions.batched import geometry_function
+from geoloom.functions.geometry import POLYGON
 from geoloom.functions.predicates import INSIDE, ON_BOUNDARY, OUTSIDE
 from geoloom.runtime.tasks import batch_function
 
@@ -34,6 +35,11 @@ RELATIONS_OF = {
 _Edges = tuple[np.ndarray, np.ndarray]
 
 
+def meets(a: Column | str, b: Column | str) -> Column:
+    """`predicates.intersects` by this module's method, which is the faster one when neither side is a point."""
+    return relation(a, b) != "disjoint"
+
+
 def equals(a: Column | str, b: Column | str) -> Column:
     """Whether both are the same set of points."""
     return relation(a, b).isin(*RELATIONS_OF["equals"])
@@ -69,27 +75,33 @@ def touches(a: Column | str, b: Column | str) -> Column:
     return relation(a, b).isin(*RELATIONS_OF["touches"])
 
 
-@batch_function("string")
+@geometry_function("string")
 def relation(first: pa.Array, second: pa.Array) -> pa.Array:
     """How the first geometry stands to the second.
 
     The answer is 'disjoint', 'borders' (the second lies on its boundary), 'touches', 'equals', 'contains', 'within',
     'overlaps' or 'crosses', whichever applies first; null if either is null.
     """
-    shapes_a, shapes_b = Shapes.from_arrow(first), Shapes.from_arrow(second)
-    a, b = shapes_a.edges(), shapes_b.edges()
-    dimension_a, dimension_b = (shapes_a.kind - 1) % 3, (shapes_b.kind - 1) % 3
+    a, b = Shapes.from_arrow(first), Shapes.from_arrow(second)
+    return _relate(a.edges(), b.edges(), a.kind, b.kind)
+
+
+@batch_function("string")
+def outline_relation(outlines: pa.Array, geometries: pa.Array) -> pa.Array:
+    """`relation` for an area that is given as an array of its edges, in any order."""
+    shapes = Shapes.from_arrow(geometries)
+    return _relate(listed_edges(outlines), shapes.edges(), np.full(len(outlines), POLYGON), shapes.kind)
+
 
-    crossed, contacts = _meetings(_near(a, shapes_b.bounds()), _near(b, shapes_a.bounds()))
+def _relate(a: _Edges, b: _Edges, kind_a: np.ndarray, kind_b: np.ndarray) -> pa.Array:
+    dimension_a, dimension_b = (kind_a - 1) % 3, (kind_b - 1) % 3
+    crossed, contacts = _meetings(_near(a, b, len(kind_a)), _near(b, a, len(kind_a)))
     pair, probes = _join_edges([*contacts, _chain_starts(a), _chain_starts(b)])
     in_a, east_in_a = _locate(pair, probes, a, dimension_a)
     in_b, east_in_b = _locate(pair, probes, b, dimension_b)
 
-    def anywhere(holds: np.ndarray, at_crossings: bool = True) -> np.ndarray:
-        found = np.zeros(len(first), bool)
-        found[crossed] = at_crossings
-        found[pair[holds]] = True
-        return found
+    def anywhere(holds: np.ndarray) -> np.ndarray:
+        return np.bincount(pair[holds], minlength=len(kind_a)) > 0
 
     area_a, area_b = dimension_a[pair] == 2, dimension_b[pair] == 2
     in_both = (in_a != OUTSIDE) & (in_b != OUTSIDE)
@@ -98,12 +110,17 @@ def relation(first: pa.Array, second: pa.Array) -> pa.Array:
     back_to_back = shared_wall & (east_in_a != east_in_b)
     deep_in_a, deep_in_b = area_a & (in_a == INSIDE), area_b & (in_b == INSIDE)
 
-    interiors_meet = anywhere(deep_in_a | deep_in_b | (shared_wall & ~back_to_back) | (in_a + in_b == 2 * INSIDE))
-    a_sticks_out = anywhere((in_b == OUTSIDE) | deep_in_a | back_to_back) | (dimension_a > dimension_b)
-    b_sticks_out = anywhere((in_a == OUTSIDE) | deep_in_b | back_to_back) | (dimension_b > dimension_a)
-    alike = (dimension_a == dimension_b) & ((dimension_a != 1) | anywhere(along_both, at_crossings=False))
+    # Where an outline cleanly crosses that of an area, it has points both inside and outside that area.
+    cross = np.bincount(crossed, minlength=len(kind_a)) > 0
+    inner_point = deep_in_a | deep_in_b | (shared_wall & ~back_to_back) | ((in_a == INSIDE) & (in_b == INSIDE))
+    interiors_meet = anywhere(inner_point) | cross
+    a_sticks_out = anywhere((in_b == OUTSIDE) | deep_in_a | back_to_back) | (cross & (dimension_b == 2))
+    b_sticks_out = anywhere((in_a == OUTSIDE) | deep_in_b | back_to_back) | (cross & (dimension_a == 2))
+    a_sticks_out |= dimension_a > dimension_b
+    b_sticks_out |= dimension_b > dimension_a
+    alike = (dimension_a == dimension_b) & ((dimension_a != 1) | anywhere(along_both))
     cases = {
-        "disjoint": ~anywhere(in_both),
+        "disjoint": ~anywhere(in_both) & ~cross,
         "borders": ~interiors_meet & ~b_sticks_out,
         "touches": ~interiors_meet,
         "equals": ~a_sticks_out & ~b_sticks_out,
@@ -112,7 +129,7 @@ def relation(first: pa.Array, second: pa.Array) -> pa.Array:
         "overlaps": alike,
         "crosses": ~alike,
     }
-    chosen = pa.array(np.argmax(list(cases.values()), axis=0), mask=(shapes_a.kind == 0) | (shapes_b.kind == 0))
+    chosen = pa.array(np.argmax(list(cases.values()), axis=0), mask=(kind_a == 0) | (kind_b == 0))
     return pa.array(list(cases)).take(chosen)
 
 
@@ -124,11 +141,15 @@ def _boxes(ends: np.ndarray) -> np.ndarray:
     return np.concatenate([np.minimum(ends[:2], ends[2:]), np.maximum(ends[:2], ends[2:])])
 
 
-def _near(edges: _Edges, other_bounds: np.ndarray) -> _Edges:
+def _near(edges: _Edges, others: _Edges, pairs: int) -> _Edges:
     """The edges that reach the bounds of the other shape of their pair."""
     pair, ends = edges
-    box, other = _boxes(ends), other_bounds[:, pair]
-    near = ((box[:2] <= other[2:]) & (box[2:] >= other[:2])).all(axis=0)
+    box, other_box, near = _boxes(ends), _boxes(others[1]), np.ones(len(pair), bool)
+    for axis in (0, 1):
+        low, high = np.full(pairs, np.inf), np.full(pairs, -np.inf)
+        np.minimum.at(low, others[0], other_box[axis])
+        np.maximum.at(high, others[0], other_box[axis + 2])
+        near &= (box[axis] <= high[pair]) & (box[axis + 2] >= low[pair])
     return pair[near], ends[:, near]
 
 

@@ -1,32 +1,45 @@
 """Match a large table against polygons of any level of detail, in one pass over it.
 
-Polygons are cut along a grid into *pieces*. A piece holds the few edges that reach its cell, plus some upright edges
-east of the cell that stand in for the rest of the outline, so that counting ray crossings in the piece gives the same
-answer as in the whole polygon. A cell deep inside a country has a single stand-in; a cell outside has no piece.
+The polygons are cut into small pieces (see `area_pieces`), and rows are equi-joined to them by window. Most matches
+are then settled by a bit mask in generated code; only rows next to a border are tested against its few edges.
 
-Each probing row has exactly one cell, so it is neither copied nor deduplicated, and it is not shuffled while the index
-is small enough to broadcast. For that to work for lines and polygons, cells have a margin to the north and east and
-come in several sizes: a shape belongs to the cell of its south-west corner, at a size whose margin it fits in.
+Each row has exactly one window, so it is neither copied nor deduplicated, and it is not shuffled while the index is
+small enough to broadcast. For that to work for lines and polygons, windows overlap and come in several sizes: a shape
+belongs to the window of its south-west corner, at a size whose overlap it fits in.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from geoloom.functions import topology
-from geoloom.functions.geometry import MULTIPOINT, POLYGON, Box, edges, from_parts, is_polygonal, num_vertices, vertex
-from geoloom.functions.measures import length
-from geoloom.functions.predicates import INSIDE, ON_BOUNDARY, bounds_meet, locate, meets_box, outline_meets
+from pyspark.sql.types import StructType
+
+from geoloom.functions.arrays import Shapes
+from geoloom.functions.batched import only_if
+from geoloom.functions.geometry import Box, has_vertices, is_polygonal
+from geoloom.functions.predicates import INSIDE, ON_BOUNDARY, locate, meets_box
+from geoloom.functions.topology import outline_relation
+from geoloom.operators.area_pieces import WINDOW, cut_pieces
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime.staging import stage
+from geoloom.runtime.tasks import Batches, map_batches, with_column_once
+
+_KEY = ("_level", "_column", "_row")
+_PIECE = """_level int, _column bigint, _row bigint, _border bigint, _inside bigint,
+    _edges array<struct<x1: double, y1: double, x2: double, y2: double>>"""
 
-_CELL = ("_level", "_column", "_row")
-_MARGIN = 0.25
+# Squares have a side of 2**level. For shapes, windows overlap by this many squares, and levels are this far apart.
+_OVERLAP = 2
 _LEVEL_STEP = 2
 
+# No polygon is cut into more windows than this along a side, which bounds the memory of the task that cuts it.
+_MOST_WINDOWS = 512
+
 
 class AreaIndex:
     """Polygons prepared for joins. Their other columns are added to every row that matches them.
@@ -35,122 +48,81 @@ class AreaIndex:
     """
 
     def __init__(self, areas: DataFrame, geometry: str = "geometry", largest_shape: float = 0.0):
-        attributes = [name for name in areas.columns if name != geometry]
-        polygons = areas.where(is_polygonal(geometry)).withColumnRenamed(geometry, "_polygon")
-        measured = stage(
-            polygons.withColumn("_area", F.monotonically_increasing_id()),
-            vertices=F.sum(num_vertices("_polygon")),
-            perimeter=F.sum(length("_polygon")),
-            box_area=F.expr("sum((_polygon.xmax - _polygon.xmin) * (_polygon.ymax - _polygon.ymin))"),
-            bounds=F.expr("array(min(_polygon.xmin), min(_polygon.ymin), max(_polygon.xmax), max(_polygon.ymax))"),
+        g = geometry
+        width, height = f"({g}.xmax - {g}.xmin)", f"({g}.ymax - {g}.ymin)"
+        vertices = f"sum(size(flatten(flatten({g}.parts))))"
+        # A window should hold a handful of edges, and there should be no more windows than vertices.
+        window = f"""greatest(6 * sum({width} + {height}) / {vertices}, sqrt(sum({width} * {height}) / {vertices}),
+            max(greatest({width}, {height})) / {_MOST_WINDOWS})"""
+        polygons = stage(
+            areas.where(f"{is_polygonal.sql(g)} AND {has_vertices.sql(g)}"),
+            window=F.expr(window),
+            bounds=F.expr(f"array(min({g}.xmin), min({g}.ymin), max({g}.xmax), max({g}.ymax))"),
         )
-        totals = measured.metrics
-        self.bounds = Box(*(bound or 0.0 for bound in totals["bounds"]))
-        self._margin = _MARGIN if largest_shape else 0.0
-        self._levels = [_finest_level(totals["vertices"], totals["perimeter"], totals["box_area"])]
-        while 2.0 ** self._levels[-1] * _MARGIN < largest_shape:
+        self._areas = polygons.rows
+        self._bounds = Box(*(bound or 0.0 for bound in polygons.metrics["bounds"]))
+        self._stride = WINDOW - _OVERLAP if largest_shape else WINDOW
+        self._levels = [math.ceil(math.log2((polygons.metrics["window"] or 1) / WINDOW))]
+        while _OVERLAP * 2.0 ** self._levels[-1] < largest_shape:
             self._levels.append(self._levels[-1] + _LEVEL_STEP)
-        self._pieces = stage(self._cut(measured.frame, attributes))
+
+        cut = functools.partial(_cut, geometry=g, levels=self._levels, stride=self._stride)
+        schema = StructType([field for field in areas.schema if field.name != g] + StructType.fromDDL(_PIECE).fields)
+        self._pieces = stage(map_batches(polygons.frame, cut, schema))
 
     def join_points(self, points: DataFrame, x: str, y: str, boundary: bool = False, how: str = "inner") -> DataFrame:
         """Join each point (x, y) to the areas that it is strictly inside or, with `boundary`, in or on."""
+        xmin, ymin, xmax, ymax = self._bounds
+        in_reach = f"{x} >= {xmin}D AND {x} <= {xmax}D AND {y} >= {ymin}D AND {y} <= {ymax}D"
+        square = f"{2.0 ** self._levels[0]}D"
+        bit = f"{WINDOW} * {self._offset(y, square, '_row')} + {self._offset(x, square, '_column')}"
+        by_edges = f"{locate.sql('_edges', x, y)} >= {ON_BOUNDARY if boundary else INSIDE}"
+        matches = f"IF(getbit(_border, {bit}) = 1, {by_edges}, getbit(_inside, {bit}) = 1)"
         if how in ("inner", "semi"):
-            box = self.bounds
-            points = points.where(F.col(x).between(box.xmin, box.xmax) & F.col(y).between(box.ymin, box.ymax))
-        matches = F.expr(f"{locate.sql('_edges', x, y)} >= {ON_BOUNDARY if boundary else INSIDE}")
-        return self._join(points, str(self._levels[0]), x, y, matches, how).drop("_edges")
-
-    def join_shapes(self, shapes: DataFrame, geometry: str = "geometry", how: str = "inner") -> DataFrame:
-        """Join each shape to the areas with which it shares a point. With 'semi', this is a filter by area."""
-        return self._join_shapes(shapes, geometry, how).drop("_edges")
+            points, in_reach = points.where(in_reach), "true"
+        window = (f"IF({in_reach}, floor(floor({axis} / {square}) / {self._stride}), NULL)" for axis in (x, y))
+        keyed = points.selectExpr("*", *(f"{value} AS {key}" for key, value in zip(_KEY, (self._levels[0], *window))))
+        return balanced_join(keyed, self._pieces, _KEY, how, F.expr(matches)).drop(*_KEY, "_border", "_inside", "_edges")
 
     def relate_shapes(self, shapes: DataFrame, geometry: str = "geometry") -> DataFrame:
-        """`join_shapes` with a column `relation`: how the area stands to the shape, as in `topology.relation`."""
-        near_border = f"{geometry}.kind >= {MULTIPOINT} OR {outline_meets.sql('_edges', 'false', geometry)}"
-        pairs = self._join_shapes(shapes, geometry, "inner").withColumn("_near_border", F.expr(near_border))
-        ends = vertex.sql("_edge.x1", "_edge.y1"), vertex.sql("_edge.x2", "_edge.y2")
-        piece = from_parts(POLYGON, F.expr(f"array(transform(_edges, _edge -> array({', '.join(ends)})))"))
-        relation = topology.relation(*(F.when(F.col("_near_border"), shape) for shape in (piece, F.col(geometry))))
-        return pairs.withColumn("relation", F.coalesce(relation, F.lit("contains"))).drop("_edges", "_near_border")
-
-    def _join_shapes(self, shapes: DataFrame, g: str, how: str) -> DataFrame:
-        if how in ("inner", "semi"):
-            shapes = shapes.where(meets_box(g, *self.bounds))
-        extent = f"coalesce(greatest({g}.xmax - {g}.xmin, {g}.ymax - {g}.ymin), 0)"
-        fits = " ".join(f"WHEN {extent} <= {2.0**level * self._margin}D THEN {level}" for level in self._levels)
-        level = f"CASE {fits} ELSE raise_error('A shape is larger than the area index was built for') END"
-        matches = F.expr(f"{bounds_meet.sql('_bounds', g)} AND {outline_meets.sql('_edges', 'true', g)}")
-        return self._join(shapes, level, f"{g}.xmin", f"{g}.ymin", matches, how)
-
-    def _join(self, rows: DataFrame, level: str, x: str, y: str, matches: Column, how: str) -> DataFrame:
-        keyed = rows.selectExpr("*", f"{level} AS _level").selectExpr(
-            "*", f"floor({x} / pow(2, _level)) AS _column", f"floor({y} / pow(2, _level)) AS _row"
-        )
-        return balanced_join(keyed, self._pieces, _CELL, how, matches).drop(*_CELL, "_bounds")
-
-    def _cut(self, polygons: DataFrame, attributes: list[str]) -> DataFrame:
-        """One row per area and cell, built with a single shuffle by area and row of cells."""
-        bounds = F.struct("_polygon.xmin", "_polygon.ymin", "_polygon.xmax", "_polygon.ymax").alias("_bounds")
-        by_edge = polygons.select("_area", F.struct(*attributes, bounds).alias("_tag"), F.inline(edges("_polygon")))
-        by_level = by_edge.selectExpr("*", f"explode(array({', '.join(map(str, self._levels))})) AS _level")
-        reach, size = 1 + self._margin, "pow(2, _level)"
-        south = f"_row * {size}"
-
-        # An edge that crosses the south side of a row of cells flips inside and outside, from its first cell on.
-        flips = f"_place = 0 AND (y1 > {south}) != (y2 > {south})"
-        strip = "_area", "_level", "_row"
-        border_cells = (
-            cells_along_edges(by_level, size, self._margin)
-            .repartition(*strip)
-            .groupBy(*strip, "_column")
-            .agg(
-                F.expr("first(_tag) AS _tag"),
-                F.expr("collect_list(struct(x1, y1, x2, y2)) AS _own"),
-                F.expr(f"count_if({flips}) AS _flips"),
-            )
+        """Join each shape to the areas that it meets, with `relation`: how the area stands to it, as in `topology`."""
+        g, square = geometry, "pow(2, _level)"
+        extent = f"greatest({g}.xmax - {g}.xmin, {g}.ymax - {g}.ymin)"
+        fits = (f"WHEN {extent} < {(WINDOW - self._stride) * 2.0**level}D THEN {level}" for level in self._levels)
+        too_large = f"WHEN {extent} >= 0 THEN raise_error('A shape is larger than the area index was built for')"
+        sized = with_column_once(shapes.where(meets_box(g, *self._bounds)), "_level", F.expr(f"CASE {' '.join(fits)} {too_large} END"))
+        keyed = sized.selectExpr(
+            "*",
+            f"floor(floor({g}.xmin / {square}) / {self._stride}) AS _column",
+            f"floor(floor({g}.ymin / {square}) / {self._stride}) AS _row",
         )
-        eastwards = Window.partitionBy(*strip).orderBy("_column")
-        runs = border_cells.withColumns(
-            {"_enclosed": F.sum("_flips").over(eastwards) % 2 == 1, "_next": F.lead("_column").over(eastwards)}
-        )
-        cells = runs.selectExpr(
-            "*", "explode(sequence(_column, IF(_enclosed, coalesce(_next - 1, _column), _column))) AS _filled"
-        ).withColumns({"_own": F.expr("IF(_filled = _column, _own, array())"), "_column": F.col("_filled")})
-
-        # Where the outline leaves the cell to the east, the crossings of all that lies beyond change parity.
-        east, north = f"(_column + {reach}D) * {size}", f"(_row + {reach}D) * {size}"
-        exits = [
-            f"filter(_own, _e -> _e.x{end} > {east} AND _e.y{end} > {south} AND _e.y{end} <= {north}).y{end}"
-            for end in "12"
-        ]
-        far_east, far_north = f"(_column + 2) * {size}", f"(_row + 2) * {size}"
-        stand_ins = f"""transform(concat({", ".join(exits)}, IF(_enclosed, array({south}), array())),
-            _y -> named_struct('x1', {far_east}, 'y1', _y, 'x2', {far_east}, 'y2', {far_north}))"""
-        return cells.selectExpr(*_CELL, f"concat(_own, {stand_ins}) AS _edges", "_tag.*")
-
-
-def cells_along_edges(by_edge: DataFrame, size: str, margin: float = 0.0) -> DataFrame:
-    """A row for each closed square cell `(_column, _row)` that an edge `(x1, y1, x2, y2)` may touch.
-
-    Cells reach `margin` of their `size` further north and east. `_place` counts an edge's cells in a row from the west.
-    """
-
-    def first_cell(coordinate: str) -> str:
-        return f"ceil({coordinate} / {size} - {margin}D) - 1"
-
-    def x_at(y: str, level_x: str) -> str:
-        return f"IF(y1 = y2, {level_x}, x1 + (x2 - x1) * least(greatest(({y} - y1) / (y2 - y1), 0), 1))"
-
-    passes = x_at(f"_row * {size}", "x1"), x_at(f"(_row + {1 + margin}D) * {size}", "x2")
-    slack = "1e-13 * (abs(x1) + abs(x2))"
-    west, east = f"(least({', '.join(passes)}) - {slack})", f"(greatest({', '.join(passes)}) + {slack})"
-    rows = f"explode(sequence({first_cell('least(y1, y2)')}, floor(greatest(y1, y2) / {size}))) AS _row"
-    columns = f"posexplode(sequence({first_cell(west)}, floor({east} / {size}))) AS (_place, _column)"
-    return by_edge.selectExpr("*", rows).selectExpr("*", columns)
-
 
-def _finest_level(vertices: int | None, perimeter: float | None, box_area: float | None) -> int:
-    """A cell size at which there are about as many pieces as vertices, each with a handful of edges."""
-    if not perimeter:
-        return 0
-    return math.ceil(math.log2(max(2 * perimeter / vertices, math.sqrt(box_area / vertices))))
+        west, east = (self._offset(f"{g}.{bound}", square, "_column") for bound in ("xmin", "xmax"))
+        south, north = (self._offset(f"{g}.{bound}", square, "_row") for bound in ("ymin", "ymax"))
+        one_bit_per_row = f"shiftright({0x0101010101010101}L, {WINDOW} * ({WINDOW - 1} - {north} + {south}))"
+        covered = f"shiftleft((shiftleft(2L, {east}) - shiftleft(1L, {west})) * {one_bit_per_row}, {WINDOW} * {south})"
+        may_meet = F.expr("_covered & (_border | _inside) != 0")
+        pairs = balanced_join(keyed.selectExpr("*", f"{covered} AS _covered"), self._pieces, _KEY, condition=may_meet)
+        at_border = "_covered & _border != 0"
+        by_edges = outline_relation(F.expr(f"IF({at_border}, _edges, array())"), only_if(at_border, g))
+        related = with_column_once(pairs, "relation", F.coalesce(by_edges, F.lit("contains")))
+        return related.where("relation != 'disjoint'").drop(*_KEY, "_covered", "_border", "_inside", "_edges")
+
+    def filter_shapes(self, shapes: DataFrame, key: Sequence[str], geometry: str = "geometry") -> DataFrame:
+        """The rows, which `key` tells apart, whose shape shares a point with any of the areas."""
+        matches = self.relate_shapes(shapes, geometry).select(*shapes.columns)
+        return matches.dropDuplicates(list(key)) if self._areas > 1 else matches
+
+    def _offset(self, coordinate: str, square: str, window: str) -> str:
+        """SQL for which of its window's squares, along one axis, a coordinate is in."""
+        return f"int(floor({coordinate} / {square}) - {self._stride} * {window})"
+
+
+def _cut(batches: Batches, geometry: str, levels: list[int], stride: int) -> Batches:
+    for batch in batches:
+        outlines = Shapes.from_arrow(batch[geometry]).edges()
+        attributes = {name: batch[name] for name in batch.column_names if name != geometry}
+        for level in levels:
+            area, pieces = cut_pieces(*outlines, 2.0**level, stride)
+            carried = {name: values.take(area) for name, values in attributes.items()}
+            yield pa.record_batch({**carried, "_level": pa.repeat(pa.scalar(level, pa.int32()), len(area)), **pieces})

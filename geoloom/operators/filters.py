@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions import topology
+from geoloom.functions.batched import only_if
 from geoloom.functions.buffers import regular_polygon
 from geoloom.functions.geometry import Box, edges, rectangle
-from geoloom.functions.predicates import ON_BOUNDARY, inside_box, intersects, locate, meets_box
+from geoloom.functions.predicates import ON_BOUNDARY, inside_box, locate, meets_box
+from geoloom.runtime.tasks import with_column_once
 
 
 def meeting_window(frame: DataFrame, geometry: str, window: Box, within_as: str | None = None) -> DataFrame:
@@ -17,12 +19,12 @@ def meeting_window(frame: DataFrame, geometry: str, window: Box, within_as: str
     `within_as` names a further column: true if no point is outside the rectangle and some point is strictly inside.
     Only shapes whose bounds reach the rectangle's edge are looked at vertex by vertex.
     """
-    outline, well_inside = rectangle(*window), inside_box(geometry, *window)
-    meeting = frame.where(meets_box(geometry, *window) & (well_inside | intersects(outline, geometry)))
-    if within_as is None:
-        return meeting
-    at_edge = (F.when(~well_inside, shape) for shape in (F.col(geometry), outline))
-    return meeting.withColumn(within_as, well_inside | topology.within(*at_edge))
+    at_edge = f"NOT {inside_box.sql(geometry, *window)}"
+    by_vertices = topology.relation(only_if(at_edge, rectangle.sql(*window)), only_if(at_edge, geometry))
+    near = frame.where(meets_box(geometry, *window))
+    related = with_column_once(near, "_relation", F.coalesce(by_vertices, F.lit("contains")))
+    flag = [F.col("_relation").isin(*topology.RELATIONS_OF["contains"]).alias(within_as)] if within_as else []
+    return related.where("_relation != 'disjoint'").select(*frame.columns, *flag)
 
 
 def points_near(points: DataFrame, x: str, y: str, centre: tuple[float, float], radius: float) -> DataFrame:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import h3
 from geoloom.functions.geometry import edges, is_polygonal, rectangle
-from geoloom.operators.area_index import cells_along_edges
 from geoloom.runtime.staging import share_out
 from geoloom.runtime.tasks import Batches, map_batches, with_column_once
 
 # Hexagons are looked for in square blocks a few cells wide, this many at a time.
 _BLOCKS_PER_CHUNK = 128
 
+# A shape that comes within this share of a square's side counts as near it.
+_SLACK = 1e-6
+
 
 class Grid(Protocol):
     """Cells that tile the map, each named by the `keys` columns."""
@@ -69,7 +71,7 @@ class HexGrid:
         return [h3.h3_cell(x, y, F.lit(self.resolution)).alias("h3")]
 
     def cells_near(self, shapes: DataFrame, geometry: str) -> DataFrame:
-        blocks = share_out(_squares_near(shapes, geometry, self._block_size), "_column", "_row")
+        blocks = share_out(_squares_near(shapes, geometry, self._block_size), "_row", "_column")
         cells = share_out(map_batches(blocks, self._cells_in_blocks, "h3 bigint"), "h3").distinct()
         return with_column_once(cells, "outline", self.outline())
 
@@ -91,11 +93,20 @@ class HexGrid:
                 yield pa.record_batch({"h3": h3.cells_around(x, y, x + size, y + size, self.resolution)})
 
 
-def _squares_near(shapes: DataFrame, geometry: str, size: float) -> DataFrame:
-    """The distinct squares `(_column, _row)` along the edges of points and lines, and over the bounds of polygons."""
-    spans = f"""flatten(transform(filter({geometry}.parts, _member -> size(_member) > 0), _member -> transform(
-        sequence(ceil(array_min(_member[0].y) / {size}D) - 1, floor(array_max(_member[0].y) / {size}D)),
-        _row -> named_struct('x1', array_min(_member[0].x), 'y1', (_row + 0.5D) * {size}D,
-                             'x2', array_max(_member[0].x), 'y2', (_row + 0.5D) * {size}D))))"""
-    strokes = shapes.selectExpr(f"inline(IF({is_polygonal.sql(geometry)}, {spans}, {edges.sql(geometry)}))")
-    return cells_along_edges(strokes, f"{size}D").select("_column", "_row").distinct()
+def _squares_near(shapes: DataFrame, g: str, size: float) -> DataFrame:
+    """The closed squares `(_column, _row)` along the edges of points and lines, and over the bounds of polygons.
+
+    Long edges are walked in steps of a square, so that a diagonal one does not claim its whole bounding box.
+    """
+    shells = f"""transform(filter({g}.parts, _member -> size(_member) > 0), _member -> named_struct(
+        'x1', array_min(_member[0].x), 'y1', array_min(_member[0].y),
+        'x2', array_max(_member[0].x), 'y2', array_max(_member[0].y)))"""
+    is_area = is_polygonal.sql(g)
+    diagonals = shapes.selectExpr(f"{is_area} AS is_area", f"inline(IF({is_area}, {shells}, {edges.sql(g)}))")
+    steps = f"IF(is_area, 1, floor(least(abs(x2 - x1), abs(y2 - y1)) / {size}D) + 1) AS steps"
+    squares = diagonals.selectExpr("*", steps).selectExpr("*", "explode(sequence(1, steps)) AS step")
+    for axis, name in (("x", "_column"), ("y", "_row")):
+        start, end = (f"({axis}1 + ({axis}2 - {axis}1) * {step} / steps) / {size}D" for step in ("(step - 1)", "step"))
+        span = f"floor(least({start}, {end}) - {_SLACK}D), floor(greatest({start}, {end}) + {_SLACK}D)"
+        squares = squares.selectExpr("*", f"explode(sequence({span})) AS {name}")
+    return squares.select("_column", "_row").distinct()

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.functions.arrays import expand, offsets_of
+from geoloom.functions.arrays import listed_edges, offsets_of
 from geoloom.functions.geometry import dimension, edges
 from geoloom.functions.pixels import Tile
 from geoloom.functions.predicates import bounds_meet
@@ -99,8 +99,7 @@ def _summarise(batches: Batches, keep_values: bool) -> Batches:
 
 def _summarise_tile(tile: Tile, zones: pa.StructArray, keep_values: bool) -> pa.RecordBatch:
     tags, names, dimensions, outlines = zones.flatten()
-    owner, _ = expand(outlines.value_lengths().to_numpy())
-    ends = np.stack([end.to_numpy() for end in outlines.flatten().flatten()])
+    owner, ends = listed_edges(outlines)
     zone, pixel = tile.select(owner, dimensions.to_numpy()[owner], ends)
 
     namesake = pc.index_in(names, names).to_numpy().astype(np.int64)

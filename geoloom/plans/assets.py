@@ -14,6 +14,7 @@ from geoloom.functions.wkb import with_geometry
 from geoloom.operators.area_index import AreaIndex
 from geoloom.plans import inputs
 from geoloom.runtime.staging import stage
+from geoloom.runtime.tasks import with_column_once
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +37,13 @@ class Country:
         self._area = AreaIndex(outlines, largest_shape=WORLD.xmax - WORLD.xmin)
 
     def touching(self, features: DataFrame) -> DataFrame:
-        """The rows whose `geometry` shares a point with the country."""
-        return self._area.join_shapes(features, how="semi")
+        """The map features whose `geometry` shares a point with the country."""
+        return self._area.filter_shapes(features, ["layer", "id"])
 
     def touching_rasters(self, rasters: DataFrame) -> DataFrame:
         """The rows whose `raster` has a footprint that shares a point with the country."""
-        return self.touching(rasters.withColumn("geometry", lon_lat_footprint("raster"))).drop("geometry")
+        outlined = with_column_once(rasters, "footprint", lon_lat_footprint("raster"))
+        return self._area.filter_shapes(outlined, ["path"], "footprint").drop("footprint")
 
     def assets(self, kinds: Sequence[str] = tuple(ASSETS), read=inputs.table) -> DataFrame:
         """The country's assets of these kinds, checkpointed. How many there are of each is logged."""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import bounds_of
-from geoloom.functions.predicates import bounds_meet, intersects
+from geoloom.functions.predicates import bounds_meet
 from geoloom.functions.raster import without_pixels
-from geoloom.functions.topology import overlaps
+from geoloom.functions.topology import meets, overlaps
 from geoloom.functions.wkt import to_wkt
 from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.grids import Grid, HexGrid
@@ -40,7 +40,7 @@ class Corridor:
         self.country, self.assets, self.keys = country, assets, list(grid.keys)
         motorways = assets.where("asset = 'motorway'").select("id", "speed_limit", "geometry")
         candidates = grid.cells_near(motorways, "geometry") if only is None else only
-        met = spatial_join(motorways, candidates, "geometry", "outline").groupBy(*self.keys)
+        met = spatial_join(motorways, candidates, "geometry", "outline", meets).groupBy(*self.keys)
         speeds = F.max("speed_limit").alias("top_speed"), F.min_by("speed_limit", "id").alias("first_speed")
         cells = met.agg(F.count("*").alias("n_segments"), *speeds).withColumn("outline", grid.outline())
         self.cells = stage_shapes(cells, "outline")
@@ -66,7 +66,7 @@ class Corridor:
     def flooded_pixels(self, periods: Sequence[int], prefix: str) -> DataFrame:
         """Per return period, the valid flood pixels centred in the cell; null if no sheet of that period meets it."""
         sheets = inputs.flood_sheets(self.country.spark, self.country.data_dir, periods)
-        counts = self._zonal_stats(self._tiles(sheets, intersects), sheets, "return_period")
+        counts = self._zonal_stats(self._tiles(sheets, meets), sheets, "return_period")
         return self._by_period(counts, "n_pixels", periods, prefix)
 
     def flood_tiles(self, periods: Sequence[int], prefix: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import BOUNDS, GEOMETRY, point
-from geoloom.functions.sql import spatial_sql
+from geoloom.sql import spatial_sql
 from geoloom.operators.keyed import balanced_join, upsert
 from geoloom.plans import inputs
 from geoloom.plans.deliveries import ATTRIBUTES, FLAT_COLUMNS, bad_lines, delivered_lines, good_records, parse_records

@@ -6,26 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.cells import geohash
-from geoloom.functions.geometry import point
-from geoloom.functions.sql import spatial_sql
+from geoloom.functions.geometry import known_point, point
 from geoloom.functions.wkb import wkb_hex
 from geoloom.operators.filters import points_near
 from geoloom.operators.grids import HexGrid
 from geoloom.plans import inputs
 from geoloom.plans.inputs import POSITION, STUDY_POINT, STUDY_RADIUS
+from geoloom.runtime.staging import spread
+from geoloom.sql import spatial_sql
 
 DEFAULT_QUESTION = """
+WITH tested AS (
+    SELECT
+        ST_GeoHash(location, 3) AS geohash,
+        ST_Within(location, ST_PolygonFromEnvelope(-112.473156, 33.179649, -111.502991, 33.868652)) AS in_window,
+        ST_Intersects(ST_Buffer(ST_Point(-73.96969, 40.749244), 0.25), location) AS in_buffer,
+        ST_Contains(ST_GeomFromWKT('POLYGON ((-120 30, -80 30, -100 50, -120 30))'), location) AS in_triangle
+    FROM observation_points
+)
 SELECT
-    ST_GeoHash(location, 3) AS geohash,
+    geohash,
     count(*) AS num,
-    count(*) FILTER (
-        WHERE ST_Within(location, ST_PolygonFromEnvelope(-112.473156, 33.179649, -111.502991, 33.868652))
-    ) AS in_window,
-    count(*) FILTER (WHERE ST_Intersects(ST_Buffer(ST_Point(-73.96969, 40.749244), 0.25), location)) AS in_buffer,
-    count(*) FILTER (
-        WHERE ST_Contains(ST_GeomFromWKT('POLYGON ((-120 30, -80 30, -100 50, -120 30))'), location)
-    ) AS in_triangle
-FROM observation_points
+    count_if(in_window) AS in_window,
+    count_if(in_buffer) AS in_buffer,
+    count_if(in_triangle) AS in_triangle
+FROM tested
 GROUP BY geohash
 """
 
@@ -96,6 +101,6 @@ def spatial_sql_report(spark: SparkSession, data_dir: str, question: str = DEFAU
 
     By default it counts, per three-character geohash, the observations in a window, a buffer and a triangle.
     """
-    points = inputs.located_observations(spark, data_dir).withColumn("location", point(*POSITION))
-    points.createOrReplaceTempView("observation_points")
+    rows = spread(inputs.located_observations(spark, data_dir), "observation_id")
+    rows.withColumn("location", known_point(*POSITION)).createOrReplaceTempView("observation_points")
     return spatial_sql(spark, question)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import WORLD
 from geoloom.functions.measures import centroid
+from geoloom.functions.topology import meets
 from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.grids import HexGrid, SquareGrid
 from geoloom.operators.keyed import latest
@@ -145,10 +146,10 @@ def road_risk_incremental_refresh(
     current = kept.unionByName(added)
 
     changed = checkpoint(removed.unionByName(added).select("geometry"))
-    dirty = stage(spatial_join(cells.cells_near(changed, "geometry"), changed, "outline", "geometry", how="semi"))
+    dirty = stage(spatial_join(cells.cells_near(changed, "geometry"), changed, "outline", "geometry", meets, "semi"))
     log.info("%d new edits touch %d cells", fresh.rows, dirty.rows)
     dirty_area = AreaIndex(dirty.frame.select("outline"), "outline", largest_shape=WORLD.xmax - WORLD.xmin)
-    rescored = scores_of(checkpoint(dirty_area.join_shapes(current, how="semi")), only=dirty.frame)
+    rescored = scores_of(checkpoint(dirty_area.filter_shapes(current, ["layer", "id"])), only=dirty.frame)
     unchanged = scores.join(dirty.derive(dirty.frame.select(*keys)).join_side(), keys, "anti")
     scores = unchanged.withColumn("rescored", F.lit(False)).unionByName(rescored)
     applied = applied.union(fresh.frame.select("change_id"))

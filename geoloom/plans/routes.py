@@ -76,7 +76,7 @@ def routes_through_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = checkpoint(_route_stops(spark, data_dir))
     legs = stage_shapes(route_legs(stops, "route_id", *POSITION, STOP_ORDER), "leg")
     counties = AreaIndex(inputs.divisions(spark, data_dir, "county"), largest_shape=largest_extent(legs))
-    passing = counties.join_shapes(spread(legs.frame, "route_id", "leg_no"), "leg").select("route_id", "county_id", "leg_no")
+    passing = counties.relate_shapes(spread(legs.frame, "route_id", "leg_no"), "leg").select("route_id", "county_id", "leg_no")
     stopping = counties.join_points(stops, *POSITION).select("route_id", "county_id", "stop_id")
     return (
         passing.unionByName(stopping, allowMissingColumns=True)

@@ -21,6 +21,10 @@ from geoloom.runtime.staging import checkpoint, stage
 # The species whose ranges are mapped by default. The apostrophe is the typographic one, U+2019.
 MAPPED_SPECIES = ("california towhee", "steller’s jay", "mountain chickadee", "eastern bluebird")
 
+# The range model's blocks are this many cells wide, and a block's estimate counts as this many feeders in a cell.
+_BLOCK_CELLS = 4
+_PRIOR_SITES = 16
+
 
 def species_ranges(spark: SparkSession, data_dir: str, species: tuple[str, ...] = MAPPED_SPECIES) -> DataFrame:
     """Each species' number of observations and its range, the convex hull of its positions; most observed first."""
@@ -63,30 +67,43 @@ def species_range_model(spark: SparkSession, data_dir: str, cells_per_degree: in
 
 
 def occurrence_model(sightings: DataFrame, grid: SquareGrid, coverage: float = 0.95) -> DataFrame:
-    """Per species and cell, the `probability` that a feeder there sees it, learned by kernel smoothing.
+    """Per species and cell, the `probability` that a feeder there sees it, learned by smoothing at two scales.
 
-    It is the share of the feeders in and next to the cell that saw the species, nearer ones weighing more, and is
-    shrunk towards 0 where feeders are few. Counting feeders instead of observations corrects for busy ones. `in_range`
-    marks the likeliest cells that together hold the share `coverage` of the feeders that saw the species.
+    It is the share of the feeders in and next to the cell that saw the species, nearer ones weighing more. Where
+    feeders are few it leans on the same share over blocks of cells. Counting feeders instead of observations corrects
+    for busy ones. `in_range` marks the likeliest cells that together hold the share `coverage` of the species' feeders.
     """
     cell = list(grid.keys)
     seen = checkpoint(sightings.select("common_name", *POSITION, *grid.cell_of(*POSITION)).distinct())
-    effort = _smoothed(seen.drop("common_name").distinct().groupBy(*cell).count(), [], "sites")
-    presence = seen.where("common_name IS NOT NULL").groupBy("common_name", *cell).count()
-    cells = balanced_join(_smoothed(presence, ["common_name"], "present"), stage(effort), cell)
+    sites = seen.drop("common_name").distinct().groupBy(*cell).count()
+    present = seen.where("common_name IS NOT NULL").groupBy("common_name", *cell).count()
+
+    def by_block(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+        blocks = counts.withColumns({axis: F.floor(F.col(axis) / _BLOCK_CELLS) for axis in cell})
+        return _smoothed(blocks, keys, name).selectExpr(*keys, "array(cell_x, cell_y) AS block", f"near_{name}")
+
+    regional = by_block(present, ["common_name"], "present").join(by_block(sites, [], "sites"), "block")
+    priors = regional.selectExpr("common_name", "block", "near_present / (near_sites + 1) AS prior")
+    block = F.array(*(F.floor(F.col(axis) / _BLOCK_CELLS) for axis in cell))
+    estimated = (
+        priors.join(_smoothed(sites, [], "sites").withColumn("block", block), "block")
+        .join(_smoothed(present, ["common_name"], "present"), ["common_name", *cell], "left")
+        .fillna(0, ["n_present", "near_present"])
+        .withColumn("probability", F.expr(f"(near_present + {_PRIOR_SITES} * prior) / (near_sites + {_PRIOR_SITES})"))
+    )
 
     # A species has at most one row per cell of the globe, however often it is seen.
     species = Window.partitionBy("common_name")
     likelier = species.orderBy(F.desc("probability"), *cell).rowsBetween(Window.unboundedPreceding, -1)
     in_range = F.coalesce(F.sum("n_present").over(likelier), F.lit(0)) < coverage * F.sum("n_present").over(species)
-    estimated = cells.withColumn("probability", F.expr("near_present / (near_sites + 1)"))
     return estimated.select("common_name", *cell, "n_sites", "n_present", "probability", in_range.alias("in_range"))
 
 
 def _smoothed(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Each cell's own count as `n_<name>`, and as `near_<name>` its sum with the halved counts a step away."""
-    steps = counts.selectExpr("*", "explode(array(-1, 0, 1)) AS east").selectExpr("*", "explode(array(-1, 0, 1)) AS north")
-    return steps.groupBy(*keys, F.expr("cell_x + east AS cell_x"), F.expr("cell_y + north AS cell_y")).agg(
+    """Each cell's own count as `n_<name>`, and as `near_<name>` its sum with the counts around, halved per step."""
+    for step in ("east", "north"):
+        counts = counts.selectExpr("*", f"explode(array(-1, 0, 1)) AS {step}")
+    return counts.groupBy(*keys, F.expr("cell_x + east AS cell_x"), F.expr("cell_y + north AS cell_y")).agg(
         F.expr(f"sum(IF(east = 0 AND north = 0, count, 0)) AS n_{name}"),
         F.expr(f"sum(count / pow(2, abs(east) + abs(north))) AS near_{name}"),
     )

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job runs many small stages, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

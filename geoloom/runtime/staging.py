@@ -6,18 +6,19 @@ shared checkpoint folder, where it outlives any executor, and measured in the sa
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.runtime.settings import BROADCAST_BYTES
-from geoloom.runtime.storage import shared_folder
+from geoloom.runtime.storage import shared_folder, unique_token
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,18 @@ class Staged:
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint `frame`, computing its size and the named aggregates along the way."""
-    observation = Observation()
+    name = f"stage-{unique_token()}"
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
     observed = frame.observe(
-        observation,
+        name,
         F.expr("count(1) AS _rows"),
         F.expr(f"coalesce(sum(8L + {row_size}), 0) AS _size"),
-        *(metric.alias(name) for name, metric in metrics.items()),
+        *(metric.alias(label) for label, metric in metrics.items()),
     )
     stored = checkpoint(observed)
-    values = dict(observation.get)
+    # An `Observation` would wait for a listener event, which a busy application may drop, and in Spark 4.1 it
+    # leaves the session unserialisable, which breaks MLlib models.
+    values = json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).json())
     return Staged(stored, values.pop("_rows"), values.pop("_size"), values)
 
 

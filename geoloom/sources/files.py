@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geoloom.runtime import storage
 from geoloom.runtime.staging import spread
+from geoloom.runtime.tasks import batch_function
 
 FILE_TABLE = "path string, modified_at timestamp, content binary"
 
@@ -51,6 +52,20 @@ def is_packed(files: DataFrame) -> bool:
     return files.schema["file"].metadata.get("packed", False)
 
 
+def whole_content(files: DataFrame) -> Column:
+    """The bytes of each listed file, for formats that cannot be read in parts."""
+    return F.col("file.content") if is_packed(files) else _read_whole("file")
+
+
+@batch_function("binary")
+def _read_whole(files: pa.Array) -> pa.Array:
+    def read(file: pa.StructScalar) -> bytes:
+        with open_file(file) as handle:
+            return handle.read()
+
+    return pa.array(map(read, files), pa.binary())
+
+
 def file_name(path: str) -> Column:
     """The last piece of a path column."""
     return F.substring_index(path, "/", -1)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from geoloom.functions.formula import formula, let
 from geoloom.functions.geometry import KIND_NAMES, PARTS, from_parts, vertex
 from geoloom.runtime.tasks import with_column_once
+from geoloom.sources.files import whole_content
 
 # Coordinates are kept as text at first, because how deeply they nest depends on the geometry's type.
 _COLLECTION = """_corrupt string,
@@ -21,8 +22,9 @@ def read_geojson(files: DataFrame, properties: str | None = None) -> DataFrame:
     `properties` is a map of text, or a struct if its fields are declared, as in 'name string, height double'.
     A file that is not a complete FeatureCollection gives a single row whose status is 'unreadable' instead of 'ok'.
     """
-    text = F.expr("string(IF(startswith(file.content, X'EFBBBF'), substr(file.content, 4), file.content))")
-    parsed = with_column_once(files, "json", F.from_json(text, _COLLECTION, {"columnNameOfCorruptRecord": "_corrupt"}))
+    loaded = with_column_once(files, "content", whole_content(files))
+    text = F.expr("string(IF(startswith(content, X'EFBBBF'), substr(content, 4), content))")
+    parsed = with_column_once(loaded, "json", F.from_json(text, _COLLECTION, {"columnNameOfCorruptRecord": "_corrupt"}))
     features = parsed.selectExpr("path", "IF(json._corrupt IS NULL, json.features, NULL) AS features").selectExpr(
         "path", "features IS NOT NULL AS ok", "coalesce(features, array(NULL)) AS features"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from geoloom.functions.geometry import BOUNDS, POINT, Box
+from geoloom.functions.geometry import BOUNDS, Box
 from geoloom.functions.predicates import meets_box
 from geoloom.functions.wkb import from_wkb, with_geometry
 from geoloom.runtime.tasks import Batches, batch_function, map_batches, with_column_once
@@ -75,8 +75,7 @@ def file_extents(spark: SparkSession, path: str) -> DataFrame:
 def _stored_geometry(name: str) -> Column:
     """Extending the stored bounds, instead of building a new struct, is what lets filters through to the scan."""
     kind = f"tinyint(ascii(string(substr(`{name}`, 2, 1))))"
-    parts = from_wkb(F.expr(f"IF({kind} = {POINT}, NULL, `{name}`)")).parts
-    return F.col(bounds_column(name)).withField("kind", F.expr(kind)).withField("parts", parts)
+    return F.col(bounds_column(name)).withField("kind", F.expr(kind)).withField("parts", from_wkb(name).parts)
 
 
 def _read_foreign(spark: SparkSession, folder: str, window: Box | None, partitions: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from geoloom.functions import wkb
 from geoloom.functions.arrays import Shapes
+from geoloom.functions.batched import for_python
 from geoloom.functions.geometry import BOUNDS, KIND_NAMES
 from geoloom.runtime import storage
 from geoloom.runtime.tasks import Batches, map_batches
@@ -75,6 +76,7 @@ def append_geoparquet(frame: DataFrame, folder: str, batch: int, partition_by: s
     if partition_by:
         frame = frame.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
 
+    frame = frame.withColumns({name: for_python(f"`{name}`") for name in geometries})
     write = functools.partial(_write_files, folder=folder, geometries=geometries, partition_by=partition_by)
     extents = Snapshots(spark, f"{folder}/{EXTENTS_FOLDER}")
     extents.save(map_batches(frame, write, from_arrow_schema(_EXTENT)), batch)
@@ -100,7 +102,7 @@ class _File:
         for name, so_far in self._bounds.items():
             shapes, bounds = Shapes.from_arrow(rows[name]), rows[name].flatten()[: len(BOUNDS)]
             columns[name] = wkb.encode(shapes)
-            columns[bounds_column(name)] = pa.StructArray.from_arrays(bounds, BOUNDS, mask=rows[name].is_null())
+            columns[bounds_column(name)] = pa.StructArray.from_arrays(bounds, BOUNDS, mask=pa.array(shapes.kind == 0))
             self._kinds[name].update(KIND_NAMES[kind - 1] for kind in np.unique(shapes.kind) if kind)
             if len(shapes.x):
                 so_far[:2] = np.fmin(so_far[:2], [shapes.x.min(), shapes.y.min()])

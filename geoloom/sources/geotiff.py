@@ -81,11 +81,11 @@ def read_header(files: pa.Array) -> pa.Array:
 
 def with_pixels(raster: pa.StructArray) -> pa.StructArray:
     """Inside a task: an array of one raster, with its pixels read from its `path` if they are not loaded yet."""
-    if raster[0]["bands"].is_valid:
+    if raster.null_count or raster[0]["bands"].is_valid:
         return raster
     with open_uri(raster[0]["path"].as_py()) as handle:
         bands = bands_to_arrow([_read_window(Image(handle), raster[0])])
-    return pa.StructArray.from_arrays([*raster.flatten()[:-1], bands], raster.type.names)
+    return pa.StructArray.from_arrays([*raster.flatten()[:-1], bands], raster.type.names).cast(raster.type)
 
 
 def _read_window(image: Image, raster: pa.StructScalar) -> np.ndarray:

@@ -1,0 +1,53 @@
+"""Row-by-row forms of some table operators, for SQL text. On large inputs the operators are much faster."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from geoloom.functions import h3
+from geoloom.functions.arrays import Shapes, offsets_of, to_numpy
+from geoloom.functions.geometry import GEOMETRY
+from geoloom.functions.pixels import Tile
+from geoloom.functions.raster import RASTER
+from geoloom.runtime.tasks import batch_function
+from geoloom.sources.geotiff import with_pixels
+
+
+@batch_function("array<bigint>")
+def h3_candidates(geometries: pa.Array, resolutions: pa.Array) -> pa.Array:
+    """The H3 cells on and around the bounds of a geometry."""
+
+    def around(box: np.ndarray, resolution: int | None) -> np.ndarray | None:
+        return None if resolution is None or np.isnan(box).any() else h3.cells_around(*box[:, None], resolution)
+
+    boxes = Shapes.from_arrow(geometries).bounds().T
+    return pa.array(list(map(around, boxes, resolutions.to_pylist())), pa.list_(pa.int64()))
+
+
+@batch_function(f"array<{GEOMETRY}>")
+def h3_outlines(lists: pa.Array) -> pa.Array:
+    """The outline of each cell in an array."""
+    offsets = pa.array(offsets_of(to_numpy(lists.value_lengths(), 0)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, h3.h3_outline.kernel(lists.flatten()), mask=lists.is_null())
+
+
+@batch_function(RASTER)
+def load_pixels(rasters: pa.Array) -> pa.Array:
+    """A raster with its pixels, which are read from the file at its path if need be."""
+    return pa.concat_arrays([rasters[:0], *(with_pixels(rasters.slice(row, 1)) for row in range(len(rasters)))])
+
+
+@batch_function("array<double>")
+def zone_values(rasters: pa.Array, zones: pa.Array) -> pa.Array:
+    """The valid first-band pixels of a raster that a zone selects, as in `zonal_stats`."""
+
+    def values(raster: pa.Array, zone: pa.Array) -> np.ndarray | None:
+        if raster.null_count or zone.null_count:
+            return None
+        tile, shape = Tile.from_arrow(with_pixels(raster)[0]), Shapes.from_arrow(zone)
+        owner, edges = shape.edges()
+        return tile.values.ravel()[tile.select(owner, (shape.kind[owner] - 1) % 3, edges)[1]]
+
+    selected = [values(rasters.slice(row, 1), zones.slice(row, 1)) for row in range(len(rasters))]
+    return pa.array(selected, pa.list_(pa.float64()))
