@@ -73,7 +73,8 @@ class Shapes:
         filled = np.diff(offsets) > 0
         bounds = np.full((4, len(self.kind)), np.nan)
         starts = offsets[:-1][filled]
-        bounds[:, filled] = [end.reduceat(axis, starts) for end in (np.minimum, np.maximum) for axis in (self.x, self.y)]
+        axes = self.x, self.y
+        bounds[:, filled] = [end.reduceat(axis, starts) for end in (np.minimum, np.maximum) for axis in axes]
         return bounds
 
     def edges(self) -> tuple[np.ndarray, np.ndarray]:

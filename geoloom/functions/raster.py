@@ -41,8 +41,6 @@ _FIELDS = {
 }
 RASTER = struct_type(_FIELDS)
 
-_IS_VALID = "NOT (isnan(_pixel) OR array_contains(_fills, _pixel))"
-
 
 def raster_sql(like: str | None = None, **fields: str | int) -> str:
     """SQL for a raster with these fields, taking any others from the raster `like`."""
@@ -114,13 +112,15 @@ def grid_row(r: str) -> str:
 @formula
 def band_values(r: str, band: str) -> str:
     """The pixels of a band, counted from 0, with null for those that are not valid."""
-    return let("_fills", f"{r}.nodata", f"transform({r}.bands[{band}], _pixel -> IF({_IS_VALID}, _pixel, NULL))")
+    return f"transform({r}.bands[{band}], _pixel -> IF({_is_valid(r)}, _pixel, NULL))"
 
 
 @formula
 def band_summary(r: str, band: str) -> str:
     """`(n_pixels, min, max, sum)` of a band's valid pixels. The last three are null if there are none."""
-    valid = let("_fills", f"{r}.nodata", f"filter({r}.bands[{band}], _pixel -> {_IS_VALID})")
+    # Most fill goes in one quick pass, which leaves less to the slower lambda.
+    mostly_valid = f"array_remove({r}.bands[{band}], coalesce(get({r}.nodata, 0), double('nan')))"
+    valid = f"filter({mostly_valid}, _pixel -> {_is_valid(r)})"
     summary = """named_struct(
         'n_pixels', bigint(array_size(_valid)), 'min', array_min(_valid), 'max', array_max(_valid),
         'sum', IF(size(_valid) = 0, NULL, aggregate(_valid, 0D, (_sum, _pixel) -> _sum + _pixel)))"""
@@ -141,3 +141,7 @@ def map_algebra(raster: str, *formulas: Callable[..., Column]) -> Column:
 
     header = F.expr(raster_sql(raster, num_bands=len(formulas), nodata="array()", bands="NULL"))
     return header.withField("bands", F.array(*map(band, formulas)))
+
+
+def _is_valid(r: str) -> str:
+    return f"NOT (isnan(_pixel) OR array_contains({r}.nodata, _pixel))"

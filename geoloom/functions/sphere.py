@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from geoloom.functions.formula import formula
 from geoloom.functions.geometry import edges
 
@@ -40,6 +43,12 @@ def squared_chord(a: str, b: str) -> str:
     return " + ".join(f"({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})" for axis in "uvw")
 
 
+def cube_of(x: str, y: str, metres: float) -> Column:
+    """A name for the cube in space that holds a position; any two positions in one are under `metres` apart."""
+    side = 0.999 * chord_of(metres) / math.sqrt(3)
+    return F.concat_ws(" ", *(F.expr(f"floor({unit_vector.sql(x, y)}.{axis} / {side}D)") for axis in "uvw"))
+
+
 def chord_of(metres: float) -> float:
     """The straight distance between unit vectors that lie `metres` apart on the surface."""
     return 2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)

@@ -30,6 +30,7 @@ from geoloom.runtime.staging import stage
 from geoloom.runtime.tasks import Batches, map_batches, with_column_once
 
 _KEY = ("_level", "_column", "_row")
+_CONTENT = ("_border", "_inside", "_edges")
 _PIECE = """_level int, _column bigint, _row bigint, _border bigint, _inside bigint,
     _edges array<struct<x1: double, y1: double, x2: double, y2: double>>"""
 
@@ -82,7 +83,7 @@ class AreaIndex:
             points, in_reach = points.where(in_reach), "true"
         window = (f"IF({in_reach}, floor(floor({axis} / {square}) / {self._stride}), NULL)" for axis in (x, y))
         keyed = points.selectExpr("*", *(f"{value} AS {key}" for key, value in zip(_KEY, (self._levels[0], *window))))
-        return balanced_join(keyed, self._pieces, _KEY, how, F.expr(matches)).drop(*_KEY, "_border", "_inside", "_edges")
+        return balanced_join(keyed, self._pieces, _KEY, how, F.expr(matches)).drop(*_KEY, *_CONTENT)
 
     def relate_shapes(self, shapes: DataFrame, geometry: str = "geometry") -> DataFrame:
         """Join each shape to the areas that it meets, with `relation`: how the area stands to it, as in `topology`."""
@@ -90,7 +91,8 @@ class AreaIndex:
         extent = f"greatest({g}.xmax - {g}.xmin, {g}.ymax - {g}.ymin)"
         fits = (f"WHEN {extent} < {(WINDOW - self._stride) * 2.0**level}D THEN {level}" for level in self._levels)
         too_large = f"WHEN {extent} >= 0 THEN raise_error('A shape is larger than the area index was built for')"
-        sized = with_column_once(shapes.where(meets_box(g, *self._bounds)), "_level", F.expr(f"CASE {' '.join(fits)} {too_large} END"))
+        level = F.expr(f"CASE {' '.join(fits)} {too_large} END")
+        sized = with_column_once(shapes.where(meets_box(g, *self._bounds)), "_level", level)
         keyed = sized.selectExpr(
             "*",
             f"floor(floor({g}.xmin / {square}) / {self._stride}) AS _column",
@@ -106,7 +108,7 @@ class AreaIndex:
         at_border = "_covered & _border != 0"
         by_edges = outline_relation(F.expr(f"IF({at_border}, _edges, array())"), only_if(at_border, g))
         related = with_column_once(pairs, "relation", F.coalesce(by_edges, F.lit("contains")))
-        return related.where("relation != 'disjoint'").drop(*_KEY, "_covered", "_border", "_inside", "_edges")
+        return related.where("relation != 'disjoint'").drop(*_KEY, *_CONTENT, "_covered")
 
     def filter_shapes(self, shapes: DataFrame, key: Sequence[str], geometry: str = "geometry") -> DataFrame:
         """The rows, which `key` tells apart, whose shape shares a point with any of the areas."""

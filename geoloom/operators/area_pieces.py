@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from geoloom.functions.arrays import expand, offsets_of, ranges, x_on_edge
+from geoloom.functions.arrays import offsets_of, ranges, x_on_edge
 
 WINDOW = 8
 

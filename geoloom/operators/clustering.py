@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.cells import geohash
-from geoloom.functions.sphere import chord_of, unit_vector
+from geoloom.functions.sphere import cube_of
 from geoloom.operators.components import connected_components
 from geoloom.operators.keyed import balanced_join
-from geoloom.operators.proximity import distance_join
+from geoloom.operators.proximity import weight_within
 from geoloom.runtime.staging import checkpoint, share_out, stage
 
 Centre = tuple[float, float]
@@ -33,19 +33,13 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
     sites = checkpoint(share_out(sites, *at))
 
     neighbours = sites.selectExpr("x AS near_x", "y AS near_y", "weight")
-    vector, side = unit_vector.sql(*at), 0.999 * chord_of(metres) / math.sqrt(3)
-    cube = f"concat_ws(' ', {', '.join(f'floor({vector}.{axis} / {side}D)' for axis in 'uvw')})"
-    counted = checkpoint(
-        distance_join(sites.drop("weight"), neighbours, at, near_at, metres)
-        .groupBy(*at, "least_id")
-        .agg(F.sum("weight").alias("n_near"))
-        .selectExpr("*", f"IF(n_near >= {min_points}, {cube}, NULL) AS core_cube")
-    )
+    near = weight_within(sites.drop("weight"), neighbours, at, near_at, metres).withColumnRenamed("weight", "n_near")
+    counted = checkpoint(near.withColumn("core_cube", F.when(F.col("n_near") >= min_points, cube_of(*at, metres))))
 
     cores = counted.where("core_cube IS NOT NULL")
-    core_neighbours = cores.selectExpr("x AS near_x", "y AS near_y", "core_cube AS node")
-    touched = distance_join(counted.select(*at, "core_cube"), core_neighbours, at, near_at, metres)
-    touched = checkpoint(touched.select(*at, "core_cube", "node").distinct())
+    core_neighbours = cores.selectExpr("x AS near_x", "y AS near_y", "core_cube AS node", "1 AS weight")
+    probes = share_out(counted.select(*at, "core_cube"), *at)
+    touched = checkpoint(weight_within(probes, core_neighbours, at, near_at, metres).drop("weight"))
     links = touched.where("core_cube IS NOT NULL").selectExpr("core_cube AS a", "node AS b").distinct()
     components = stage(connected_components(links))
 

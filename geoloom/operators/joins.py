@@ -68,7 +68,8 @@ def related_pairs(shapes: DataFrame, key: str, geometry: str = "geometry") -> Da
     rows = spread(staged.frame, key)
     a, b = (staged.derive(rows.toDF(*(f"{name}_{side}" for name in shapes.columns))) for side in "ab")
     pairs = spatial_join(a, b, f"{geometry}_a", f"{geometry}_b", lambda *_: F.col(f"{key}_a") < F.col(f"{key}_b"))
-    return with_column_once(pairs, "relation", relation(f"{geometry}_a", f"{geometry}_b")).where("relation != 'disjoint'")
+    related = with_column_once(pairs, "relation", relation(f"{geometry}_a", f"{geometry}_b"))
+    return related.where("relation != 'disjoint'")
 
 
 def meeting_lines(left: DataFrame, right: DataFrame, left_geometry: str, right_geometry: str) -> DataFrame:

@@ -65,7 +65,7 @@ def quadtree_leaves(points: DataFrame, x: str, y: str, pieces: int, max_depth: i
 
     # Fewer than `pieces` cells of a depth are split, so their children are few enough to broadcast.
     children = cells.frame.where(is_split).selectExpr("*", "explode(sequence(0, 3)) AS digit")
-    children = children.selectExpr("depth + 1 AS depth", "2 * i + getbit(digit, 0) AS i", "2 * j + getbit(digit, 1) AS j")
+    children = children.selectExpr("depth + 1 AS depth", "2 * i + (digit & 1) AS i", "2 * j + digit div 2 AS j")
     reached = cells.frame.join(F.broadcast(children), ["depth", "i", "j"], "semi").union(cells.frame.where("depth = 0"))
     digits = "transform(sequence(depth - 1, 0), bit -> getbit(i, bit) + 2 * getbit(j, bit))"
     return reached.where(f"NOT ({is_split})").selectExpr(

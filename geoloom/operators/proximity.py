@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import is_position
-from geoloom.functions.sphere import chord_of, great_circle_m, squared_chord, unit_vector
+from geoloom.functions.sphere import chord_of, cube_of, great_circle_m, squared_chord, unit_vector
 from geoloom.operators.keyed import balanced_join
-from geoloom.runtime.staging import Staged, concurrently, stage
+from geoloom.runtime.staging import Staged, concurrently, share_out, stage
 
 # The names of a longitude and a latitude column.
 LonLat = tuple[str, str]
@@ -16,6 +18,10 @@ LonLat = tuple[str, str]
 # Lengths on the unit sphere that differ by less than this may be equal; it is a few micrometres.
 _SLACK = 1e-12
 
+# A clump is this many times narrower than the search radius, and has at least this many rows.
+_CLUMPS_PER_RADIUS = 12
+_SMALLEST_CLUMP = 32
+
 # The nearest search splits cells 2**_SPLIT_BITS ways along each axis, until a row has _FEW_CANDIDATES on average.
 _SPLIT_BITS = 3
 _GRID_BITS = 30
@@ -43,6 +49,32 @@ def distance_join(left: DataFrame, right: DataFrame, left_at: LonLat, right_at:
     return pairs.select(*left.columns, *right.columns, F.expr(distance).alias("distance_m"))
 
 
+def weight_within(left: DataFrame, right: DataFrame, left_at: LonLat, right_at: LonLat, metres: float) -> DataFrame:
+    """For each distinct left row, the total `weight` of the right rows within `metres`, by their other columns.
+
+    Where right rows are packed so tightly that listing pairs would take quadratic time, they are gathered in
+    *clumps*. A clump that is wholly in range counts at once; only one on the rim is opened.
+    """
+    by = [name for name in right.columns if name not in (*right_at, "weight")]
+    width = metres / _CLUMPS_PER_RADIUS
+    members = right.withColumn("_clump", F.struct(cube_of(*right_at, width).alias("_cube"), *by))
+    totals = F.sum("weight").alias("weight"), *(F.first(axis).alias(axis) for axis in right_at)
+    clumps = stage(members.groupBy("_clump").agg(F.count("*").alias("_n"), *totals).where(f"_n >= {_SMALLEST_CLUMP}"))
+    if not clumps.rows:
+        found = [distance_join(left, right, left_at, right_at, metres)]
+    else:
+        loose, packed = (balanced_join(members, clumps, ["_clump"], how) for how in ("anti", "semi"))
+        near = distance_join(left, clumps.frame, left_at, right_at, metres + width)
+        rim = near.where(F.col("distance_m") > metres - width).select(*left.columns, "_clump")
+        found = [
+            distance_join(left, loose, left_at, right_at, metres),
+            near.where(F.col("distance_m") <= metres - width).select("*", "_clump.*"),
+            balanced_join(rim, stage(packed), ["_clump"], condition=great_circle_m(*left_at, *right_at) <= metres),
+        ]
+    weights = functools.reduce(DataFrame.union, (pairs.select(*left.columns, *by, "weight") for pairs in found))
+    return weights.groupBy(*left.columns, *by).agg(F.sum("weight").alias("weight"))
+
+
 def nearest_join(rows: DataFrame, targets: DataFrame, row_at: LonLat, target_at: LonLat, target_id: str) -> DataFrame:
     """Give each positioned row the `target_id` of its nearest target, ties going to the least, and `distance_m`.
 
@@ -53,7 +85,8 @@ def nearest_join(rows: DataFrame, targets: DataFrame, row_at: LonLat, target_at:
     x, y = row_at
     numbered = _with_vector(rows, row_at, "_from").withColumn("_id", F.monotonically_increasing_id())
     extent = F.expr(f"array(min({x}), min({y}), greatest(max({x}) - min({x}), max({y}) - min({y})))")
-    sites = _with_vector(targets.groupBy(*target_at).agg(F.min(target_id).alias(target_id)), target_at, "_to")
+    distinct = targets.groupBy(*target_at).agg(F.min(target_id).alias(target_id))
+    sites = _with_vector(share_out(distinct, target_id), target_at, "_to")
     located, candidates = concurrently(
         rows.sparkSession, lambda: stage(numbered, extent=extent), lambda: stage(sites.selectExpr("*", "0L AS _cell"))
     )
@@ -81,23 +114,27 @@ def nearest_join(rows: DataFrame, targets: DataFrame, row_at: LonLat, target_at:
 
 def _narrow(candidates: Staged, in_cells: DataFrame) -> Staged:
     """Hand each cell's candidates to its occupied children, less those that cannot be nearest to any row there."""
-    centre = ", ".join(f"'{axis}', (min(_from.{axis}) + max(_from.{axis})) / 2" for axis in "uvw")
+
+    def vector(component: str) -> str:
+        return f"named_struct({', '.join(f'{axis!r}, {component.format(axis)}' for axis in 'uvw')})"
+
     diagonal = " + ".join(f"pow(max(_from.{axis}) - min(_from.{axis}), 2)" for axis in "uvw")
-    balls = in_cells.groupBy("_cell", "_child").agg(
-        F.expr(f"named_struct('centre', named_struct({centre}), 'width', sqrt({diagonal}), 'rows', count(1)) AS _ball")
-    )
-    inherited = candidates.frame.drop("_rows")
-    from_centre = squared_chord.sql("_ball.centre", "_to")
-    favourites = (
-        balanced_join(inherited, stage(balls), ["_cell"])
-        .groupBy("_cell", "_child", "_ball")
-        .agg(F.expr(f"min_by(_to, {from_centre}) AS _best"))
+    balls = stage(
+        in_cells.groupBy("_cell", "_child").agg(
+            F.expr(vector("(min(_from.{0}) + max(_from.{0})) / 2")).alias("_centre"),
+            F.expr(f"sqrt({diagonal}) + {_SLACK}D AS _width"),
+            F.expr("count(1) AS _rows"),
+        )
     )
+    offered = balanced_join(candidates.frame.drop("_rows"), balls, ["_cell"])
+    from_centre = squared_chord.sql("_centre", "_to")
+    favourites = offered.groupBy("_child").agg(F.expr(vector(f"min_by(_to.{{0}}, {from_centre})")).alias("_best"))
+
     # A candidate stays if the plane halfway between it and the favourite cuts the ball around the cell's rows.
-    lead = f"{from_centre} * {1 - _SLACK}D - {squared_chord.sql('_ball.centre', '_best')}"
-    may_win = F.expr(f"{lead} <= (_ball.width + {_SLACK}D) * sqrt({squared_chord.sql('_to', '_best')})")
-    kept = balanced_join(inherited, stage(favourites), ["_cell"], condition=may_win)
-    kept = kept.selectExpr("* EXCEPT (_cell, _child, _ball, _best)", "_child AS _cell", "_ball.rows AS _rows")
+    lead = f"{from_centre} * {1 - _SLACK}D - {squared_chord.sql('_centre', '_best')}"
+    may_win = F.expr(f"{lead} <= _width * sqrt({squared_chord.sql('_to', '_best')})")
+    kept = balanced_join(offered, balls.derive(favourites), ["_child"], condition=may_win)
+    kept = kept.drop("_cell", "_centre", "_width", "_best").withColumnRenamed("_child", "_cell")
     return stage(kept, comparisons=F.sum("_rows"))
 
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.pixels import Tile, bands_to_arrow
-from geoloom.functions.raster import TILE_SIZE, band_values, cut_tiles, grid_column, grid_row, raster_sql
+from geoloom.functions.raster import TILE_SIZE, cut_tiles, grid_column, grid_row, raster_sql
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime.staging import checkpoint, stage
-from geoloom.runtime.tasks import batch_function
+from geoloom.runtime.tasks import Batches, batch_function, map_batches
 
 TILE_KEY = ("path", "tile_x", "tile_y")
 
+_BLOCK = "path string, band int, block_x int, block_y int, count bigint, sum double, min double, max double"
+
 
 def explode_tiles(rasters: DataFrame, width: int = TILE_SIZE, height: int = TILE_SIZE) -> DataFrame:
     """One row per tile of each `raster`, which it replaces, with its `tile_x` and `tile_y` counted from 0."""
@@ -62,20 +66,29 @@ def overviews(tiles: DataFrame, factor: int) -> DataFrame:
     `shade` is the block's mean, stretched so that the band's least and greatest valid pixel in the whole image become
     0 and 255. It is null without valid pixels, and 0 if the band is all one value.
     """
-    bands = tiles.selectExpr("raster", "explode(sequence(0, raster.num_bands - 1)) AS band")
-    place = "raster.path", "band", "raster.col_off", "raster.row_off", "raster.width"
-    pixels = bands.select(*place, band_values("raster", "band").alias("values")).selectExpr(
-        "* EXCEPT (values)", "posexplode(values) AS (index, value)"
-    )
-    blocks = checkpoint(
-        pixels.groupBy(
-            "path",
-            "band",
-            F.expr(f"int((col_off + index % width) div {factor}) AS block_x"),
-            F.expr(f"int((row_off + index div width) div {factor}) AS block_y"),
-        ).agg(*(F.expr(f"{statistic}(value) AS {statistic}") for statistic in ("count", "mean", "min", "max")))
-    )
+    totals = "sum(count) AS count", "try_divide(sum(sum), sum(count)) AS mean", "min(min) AS min", "max(max) AS max"
+    parts = map_batches(tiles.select("raster"), functools.partial(_reduce_blocks, factor=factor), _BLOCK)
+    blocks = checkpoint(parts.groupBy("path", "band", "block_x", "block_y").agg(*map(F.expr, totals)))
     ranges = stage(blocks.groupBy("path", "band").agg(F.min("min").alias("low"), F.max("max").alias("high")))
     shade = "CASE WHEN count = 0 THEN NULL WHEN high = low THEN 0 ELSE 255 * (mean - low) / (high - low) END AS shade"
     with_range = balanced_join(blocks, ranges, ["path", "band"])
     return with_range.selectExpr("path", "band", "block_x", "block_y", "int(count) AS valid_pixels", shade)
+
+
+def _reduce_blocks(batches: Batches, factor: int) -> Batches:
+    """Totals for the part of each block that lies in a tile."""
+    for raster in (raster for batch in batches for raster in batch["raster"]):
+        for band in range(len(raster["bands"])):
+            tile = Tile.from_arrow(raster, band)
+            height, width = tile.values.shape
+            down, first_rows = np.unique((tile.row_off + np.arange(height)) // factor, return_index=True)
+            across, first_columns = np.unique((tile.col_off + np.arange(width)) // factor, return_index=True)
+            keys = [key.ravel().astype(np.int32) for key in np.broadcast_arrays(band, across, down[:, None])]
+            is_valid = ~np.isnan(tile.values)
+            sums = (np.add, is_valid.astype(np.int64)), (np.add, np.where(is_valid, tile.values, 0))
+            totals = [
+                pa.array(merge.reduceat(merge.reduceat(values, first_rows), first_columns, 1).ravel(), from_pandas=True)
+                for merge, values in (*sums, (np.fmin, tile.values), (np.fmax, tile.values))
+            ]
+            names = [column.split()[0] for column in _BLOCK.split(",")]
+            yield pa.record_batch([pa.repeat(raster["path"], len(keys[0])), *keys, *totals], names)

@@ -20,11 +20,14 @@ from geoloom.functions.geometry import dimension, edges
 from geoloom.functions.pixels import Tile
 from geoloom.functions.predicates import bounds_meet
 from geoloom.functions.raster import TILE_SIZE, lon_lat_footprint, without_pixels
-from geoloom.operators.spatial_join import Predicate, spatial_join
+from geoloom.operators.joins import Predicate, spatial_join
 from geoloom.operators.tiling import TILE_KEY, explode_tiles
 from geoloom.runtime.staging import Staged, stage
 from geoloom.runtime.tasks import Batches, map_batches
 
+# Results do not depend on the tile size. Where the caller is free to choose, this one keeps cutting to a minimum.
+COARSE_TILE_SIZE = 512
+
 # A tile's zones are split into bundles of about this much work, counted in edges.
 _BUNDLE_WORK = 200_000
 _WORK_PER_ZONE = 4

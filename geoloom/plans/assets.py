@@ -57,7 +57,11 @@ class Country:
 
 def as_assets(features: DataFrame, kinds: Sequence[str] = tuple(ASSETS)) -> DataFrame:
     """The map features that are assets of these kinds, with their kind as `asset`."""
-    tests = {kind: f"layer = '{ASSETS[kind][0]}' AND class IN ({', '.join(map(repr, ASSETS[kind][1]))})" for kind in kinds}
+    tests = {
+        kind: f"layer = '{layer}' AND class IN ({', '.join(map(repr, classes))})"
+        for kind, (layer, classes) in ASSETS.items()
+        if kind in kinds
+    }
     cases = " ".join(f"WHEN {test} THEN '{kind}'" for kind, test in tests.items())
     return features.where(" OR ".join(tests.values())).selectExpr("*", f"CASE {cases} END AS asset")
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import bounds_of
 from geoloom.functions.predicates import bounds_meet
-from geoloom.functions.raster import without_pixels
+from geoloom.functions.raster import TILE_SIZE, without_pixels
 from geoloom.functions.topology import meets, overlaps
 from geoloom.functions.wkt import to_wkt
 from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.grids import Grid, HexGrid
-from geoloom.operators.spatial_join import Predicate, spatial_join, stage_shapes
+from geoloom.operators.joins import Predicate, spatial_join, stage_shapes
 from geoloom.operators.tiling import explode_tiles
-from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
+from geoloom.operators.zonal import COARSE_TILE_SIZE, match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import inputs
 from geoloom.plans.assets import Country
 from geoloom.runtime.staging import concurrently, spread
@@ -66,7 +66,8 @@ class Corridor:
     def flooded_pixels(self, periods: Sequence[int], prefix: str) -> DataFrame:
         """Per return period, the valid flood pixels centred in the cell; null if no sheet of that period meets it."""
         sheets = inputs.flood_sheets(self.country.spark, self.country.data_dir, periods)
-        counts = self._zonal_stats(self._tiles(sheets, meets), sheets, "return_period")
+        matches = self._tiles(sheets, meets, COARSE_TILE_SIZE)
+        counts = self._zonal_stats(matches, sheets, "return_period", COARSE_TILE_SIZE)
         return self._by_period(counts, "n_pixels", periods, prefix)
 
     def flood_tiles(self, periods: Sequence[int], prefix: str) -> DataFrame:
@@ -81,12 +82,12 @@ class Corridor:
         worst = "int(max(max)) AS max_class", "int(max(max) FILTER (WHERE overlapping)) AS max_class_overlapping"
         return self._zonal_stats(matches, sheets, "overlapping").groupBy(*self.keys).agg(*map(F.expr, worst))
 
-    def _tiles(self, sheets: DataFrame, predicate: Predicate) -> DataFrame:
+    def _tiles(self, sheets: DataFrame, predicate: Predicate, size: int = TILE_SIZE) -> DataFrame:
         touching = self.country.touching_rasters(sheets.withColumn("raster", without_pixels("raster")))
-        return match_tiles(self.cells, "outline", tile_footprints(touching), predicate)
+        return match_tiles(self.cells, "outline", tile_footprints(touching, size), predicate)
 
-    def _zonal_stats(self, matches: DataFrame, sheets: DataFrame, by: str) -> DataFrame:
-        return zonal_stats(matches, "outline", explode_tiles(spread(sheets, "path")), [*self.keys, by])
+    def _zonal_stats(self, matches: DataFrame, sheets: DataFrame, by: str, size: int = TILE_SIZE) -> DataFrame:
+        return zonal_stats(matches, "outline", explode_tiles(spread(sheets, "path"), size, size), [*self.keys, by])
 
     def _by_period(self, rows: DataFrame, value: str, periods: Sequence[int], prefix: str) -> DataFrame:
         pivoted = rows.groupBy(*self.keys).pivot("return_period", list(periods)).sum(value)

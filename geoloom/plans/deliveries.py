@@ -18,7 +18,14 @@ from geoloom.sources.geoparquet_writer import write_geoparquet
 from geoloom.sources.snapshots import Snapshots
 
 # The header of each version of the delivery format.
-HEADER_V1 = ("observation_id", "anonymized_latitude", "anonymized_longitude", "timestamp", "common_name", "scientific_name")
+HEADER_V1 = (
+    "observation_id",
+    "anonymized_latitude",
+    "anonymized_longitude",
+    "timestamp",
+    "common_name",
+    "scientific_name",
+)
 HEADER_V2 = (*HEADER_V1, "confidence")
 
 # What is stored of an observation besides its position.

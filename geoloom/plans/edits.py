@@ -85,4 +85,5 @@ def place_time_travel(
 
 
 def _feed(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    return checkpoint(parse_edits(spread(inputs.table(spark, data_dir, "feature_changes").where(condition), "change_id")))
+    changes = inputs.table(spark, data_dir, "feature_changes").where(condition)
+    return checkpoint(parse_edits(spread(changes, "change_id")))

@@ -11,7 +11,7 @@ from geoloom.functions.measures import area, signed_ring_area
 from geoloom.functions.wkb import wkb_hex
 from geoloom.functions.wkt import from_wkt, to_wkt
 from geoloom.plans import inputs
-from geoloom.runtime.staging import checkpoint
+from geoloom.runtime.staging import checkpoint, spread
 from geoloom.runtime.storage import output_folder
 from geoloom.runtime.tasks import with_column_once
 from geoloom.sources import shapefile
@@ -33,9 +33,12 @@ def watersheds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_records(spark: SparkSession, data_dir: str, folder: str, field: str, name: str) -> DataFrame:
     """The records of the boundary Shapefile in `folder`, with one text `field` of theirs called `name`."""
-    records = shapefile.read_shapefiles(inputs.files(spark, data_dir, "boundary_files", folder, shapefile.SUFFIXES), [field])
-    record_no = F.expr("IF(status = 'ok', record_no, raise_error(path || ' is incomplete or cut off')) AS record_no")
-    return records.select("path", record_no, F.col("properties")[field].cast("string").alias(name), "geometry")
+    files = inputs.files(spark, data_dir, "boundary_files", folder, shapefile.SUFFIXES)
+    return (
+        shapefile.read_shapefiles(files, [field])
+        .where("assert_true(status = 'ok', path || ' is incomplete or cut off') IS NULL")
+        .select("path", "record_no", F.col("properties")[field].cast("string").alias(name), "geometry")
+    )
 
 
 def geoparquet_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +135,8 @@ def parcel_delivery_load(spark: SparkSession, data_dir: str, output: str | None
 
 def wkt_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometry text of each map edit, parsed or flagged as 'missing' or 'malformed'."""
-    edits = inputs.table(spark, data_dir, "feature_changes").where("op = 'upsert'").select("change_id", "wkt").distinct()
+    upserts = inputs.table(spark, data_dir, "feature_changes").where("op = 'upsert'")
+    edits = spread(upserts.select("change_id", "wkt"), "change_id").distinct()
     return with_column_once(edits, "geometry", from_wkt("wkt")).select(
         "change_id",
         F.expr("CASE WHEN wkt IS NULL THEN 'missing' WHEN geometry IS NULL THEN 'malformed' ELSE 'ok' END AS status"),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import bounds_of, point
-from geoloom.functions.raster import WGS84_SRID, band_summary, footprint, map_algebra
+from geoloom.functions.raster import TILE_SIZE, WGS84_SRID, band_summary, footprint, map_algebra
+from geoloom.operators.joins import stage_shapes
 from geoloom.operators.patches import connected_patches
-from geoloom.operators.spatial_join import stage_shapes
 from geoloom.operators.tiling import TILE_KEY, explode_tiles, stack_rasters
-from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats, zone_pixels
+from geoloom.operators.zonal import COARSE_TILE_SIZE, match_tiles, tile_footprints, zonal_stats, zone_pixels
 from geoloom.plans import imagery, inputs
 from geoloom.plans.assets import Country
 from geoloom.runtime.staging import Staged, spread
@@ -34,7 +34,8 @@ def hazard_tile_ingest(
     """
     catalog = imagery.tiff_catalog(spark, data_dir).withColumn("return_period", inputs.return_period())
     is_hazard = F.col("path").startswith("landslide/") | F.col("return_period").isin(*periods)
-    maps = catalog.where(is_hazard & (F.col("raster.srid") == WGS84_SRID)).select("path", "return_period", "file", "raster")
+    in_degrees = F.col("raster.srid") == WGS84_SRID
+    maps = catalog.where(is_hazard & in_degrees).select("path", "return_period", "file", "raster")
     tiles = read_tiles(Country(spark, data_dir, country).touching_rasters(maps), bands=1)
     for hazard in ("flood", "landslide"):
         tiles.where(F.col("path").startswith(f"{hazard}/")).createOrReplaceTempView(f"{hazard}_tiles")
@@ -51,10 +52,16 @@ def hazard_tile_ingest(
 
 def raster_tile_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all hazard sheets as a table of tiles, and give the footprint and statistics of each stored tile."""
-    stored = store_tiles(_tiles(inputs.hazard_sheets(spark, data_dir)), output_folder(spark, output, "hazard-tiles"))
+    tiles = _tiles(inputs.hazard_sheets(spark, data_dir), TILE_SIZE)
+    stored = store_tiles(tiles, output_folder(spark, output, "hazard-tiles"))
     statistics = (f"band.{statistic} AS {statistic}_value" for statistic in ("min", "max", "sum"))
     return _described(stored).selectExpr(
-        *TILE_KEY, "raster.width", "raster.height", *bounds_of("footprint"), "band.n_pixels AS valid_pixels", *statistics
+        *TILE_KEY,
+        "raster.width",
+        "raster.height",
+        *bounds_of("footprint"),
+        "band.n_pixels AS valid_pixels",
+        *statistics,
     )
 
 
@@ -115,7 +122,8 @@ def flood_depth_difference(
 
     The rise is stored as georeferenced tiles. Their second band marks the pixels that the frequent flood leaves dry.
     """
-    stacked = stack_rasters(*(spread(inputs.flood_sheets(spark, data_dir, [years]), "path") for years in (rare, frequent)))
+    maps = (spread(inputs.flood_sheets(spark, data_dir, [years]), "path") for years in (rare, frequent))
+    stacked = stack_rasters(*maps)
     rise = map_algebra(
         "raster",
         lambda deep, shallow: deep - F.coalesce(shallow, F.lit(0.0)),
@@ -137,12 +145,12 @@ def contiguous_flood_zones(spark: SparkSession, data_dir: str, period: int = 100
     return zones.withColumnsRenamed({"n_images": "n_sheets", "max_value": "max_depth"})
 
 
-def _tiles(sheets: DataFrame) -> DataFrame:
-    return explode_tiles(spread(sheets, "path"))
+def _tiles(sheets: DataFrame, size: int = COARSE_TILE_SIZE) -> DataFrame:
+    return explode_tiles(spread(sheets, "path"), size, size)
 
 
 def _matches(zones: DataFrame | Staged, sheets: DataFrame) -> DataFrame:
-    return match_tiles(zones, "geometry", tile_footprints(sheets))
+    return match_tiles(zones, "geometry", tile_footprints(sheets, COARSE_TILE_SIZE))
 
 
 def _described(tiles: DataFrame) -> DataFrame:

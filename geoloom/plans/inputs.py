@@ -1,6 +1,6 @@
 """The tables that the jobs read, and the vocabulary they share.
 
-A data folder holds each table as `<name>.parquet`. A set of delivered files is either such a table or a folder `<name>`.
+A data folder holds each table as `<name>.parquet`. Delivered files are in such a table or in a folder `<name>`.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def located_places(spark: SparkSession, data_dir: str, categories: Sequence[str]
     places = table(spark, data_dir, "places")
     if categories is not None:
         places = places.where(F.col("categories.primary").isin(*categories))
-    located = with_geometry(places).where(has_vertices("geometry"))
+    located = decoded(places).where(has_vertices("geometry"))
     return located.selectExpr("id", "geometry.xmin AS x", "geometry.ymin AS y")
 
 
@@ -197,4 +197,5 @@ def hazard_sheets(spark: SparkSession, data_dir: str, folder: str = "") -> DataF
 def flood_sheets(spark: SparkSession, data_dir: str, periods: Sequence[int] | None = None) -> DataFrame:
     """The flood sheets of these return periods, or of any."""
     period = F.col("return_period")
-    return hazard_sheets(spark, data_dir, "flood").where(period.isNotNull() if periods is None else period.isin(*periods))
+    is_wanted = period.isNotNull() if periods is None else period.isin(*periods)
+    return hazard_sheets(spark, data_dir, "flood").where(is_wanted)

@@ -8,8 +8,8 @@ from geoloom.functions.geometry import Box
 from geoloom.functions.predicates import point_within
 from geoloom.operators.clustering import density_clusters
 from geoloom.operators.filters import meeting_window
+from geoloom.operators.joins import related_pairs, spatial_join
 from geoloom.operators.proximity import nearest_join
-from geoloom.operators.spatial_join import related_pairs, spatial_join
 from geoloom.plans import inputs
 
 MAP_WINDOW = Box(4.25, 51.25, 5.5, 52.5)
@@ -51,7 +51,8 @@ def places_in_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_emergency_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emergency service nearest to each home as the crow flies, however far that is."""
     homes = inputs.homes(spark, data_dir).withColumnRenamed("id", "building_id")
-    services = inputs.located_places(spark, data_dir, inputs.EMERGENCY_CATEGORIES).toDF("place_id", "place_x", "place_y")
+    places = inputs.located_places(spark, data_dir, inputs.EMERGENCY_CATEGORIES)
+    services = places.toDF("place_id", "place_x", "place_y")
     nearest = nearest_join(homes, services, ("x", "y"), ("place_x", "place_y"), "place_id")
     return nearest.select("building_id", "place_id", "distance_m")
 

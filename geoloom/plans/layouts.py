@@ -49,7 +49,9 @@ def state_partitioned_export(spark: SparkSession, data_dir: str, output: str | N
     return _extents(_partitioned(tagged, output_folder(spark, output, "by-state"), "state", F.col("state")), "state")
 
 
-def balanced_spatial_partitions(spark: SparkSession, data_dir: str, output: str | None = None, side: int = 4) -> DataFrame:
+def balanced_spatial_partitions(
+    spark: SparkSession, data_dir: str, output: str | None = None, side: int = 4
+) -> DataFrame:
     """Split the globe into `side` by `side` rectangles of about equally many observations, and write a folder each."""
     rows = inputs.located_observations(spark, data_dir)
     rectangles = Rectangles.balanced(rows, *POSITION, side, side)
@@ -66,7 +68,8 @@ def quadtree_partitions(spark: SparkSession, data_dir: str, pieces: int = 64, ma
 
 def hilbert_clustered_rewrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy all observations in Hilbert-curve order, so that nearby rows share files, and tell each key's file."""
-    stored = _clustered(inputs.observations(spark, data_dir), output_folder(spark, output, "clustered"), split_keys=False)
+    output = output_folder(spark, output, "clustered")
+    stored = _clustered(inputs.observations(spark, data_dir), output, split_keys=False)
     by_key = stored.groupBy("hilbert_key", "_metadata.file_name").agg(F.count("*").alias("num"))
     return by_key.select("hilbert_key", "num", "file_name")
 
@@ -78,7 +81,8 @@ def file_extent_skipping(spark: SparkSession, data_dir: str, output: str | None
     inside = read_geoparquet(spark, output, STUDY_WINDOW).where(inside_box("location", *STUDY_WINDOW))
     matches = inside.groupBy("_metadata.file_name").agg(F.count("*").alias("matches"))
     scanned = meets_box("extent", *STUDY_WINDOW).alias("scanned")
-    extents = file_extents(spark, output).alias("extent").select(F.col("file").alias("file_name"), "num", *BOUNDS, scanned)
+    stored_extents = file_extents(spark, output).alias("extent")
+    extents = stored_extents.select(F.col("file").alias("file_name"), "num", *BOUNDS, scanned)
     totals = {"total_rows": F.sum("num"), "total_matches": F.sum("matches")}
     files = stage(extents.join(matches, "file_name", "left").fillna(0, "matches"), **totals)
     return files.frame.withColumns({name: F.lit(files.metrics[name]).cast("bigint") for name in totals})

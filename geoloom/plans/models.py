@@ -98,7 +98,8 @@ def residential_building_classifier(spark: SparkSession, data_dir: str) -> DataF
     if len(labels) < 2:
         scored = buildings.frame.withColumn("home_score", F.lit(float(labels[0]) if labels else FALLBACK_HOME_SCORE))
     else:
-        rows = buildings.frame.withColumns({"features": array_to_vector("measures"), "label": F.expr("double(is_home)")})
+        examples = {"features": array_to_vector("measures"), "label": F.expr("double(is_home)")}
+        rows = buildings.frame.withColumns(examples)
         forest = RandomForestClassifier(
             numTrees=16, maxDepth=5, maxBins=128, minInstancesPerNode=10, featureSubsetStrategy="all", seed=1
         )

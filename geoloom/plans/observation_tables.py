@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import BOUNDS, GEOMETRY, point
-from geoloom.sql import spatial_sql
 from geoloom.operators.keyed import balanced_join, upsert
 from geoloom.plans import inputs
 from geoloom.plans.deliveries import ATTRIBUTES, FLAT_COLUMNS, bad_lines, delivered_lines, good_records, parse_records
@@ -17,11 +16,15 @@ from geoloom.runtime.staging import stage
 from geoloom.runtime.storage import output_folder
 from geoloom.sources import catalog
 from geoloom.sources.snapshots import Snapshots, load_table
+from geoloom.sql import spatial_sql
 
 log = logging.getLogger(__name__)
 
 ARCHIVE = "archive"
 
+# Null for archive rows, which therefore lose to any delivered record.
+_DELIVERY_ONLY = ("modified_at", "line_order")
+
 # A sighting that is entered by hand: its place as WKT, its common name and its scientific name.
 MANUAL_SIGHTING = ("POINT (-73.96969 40.749244)", "purple finch", "haemorhous purpureus")
 
@@ -29,7 +32,7 @@ MANUAL_SIGHTING = ("POINT (-73.96969 40.749244)", "purple finch", "haemorhous pu
 def observation_table_load(
     spark: SparkSession, data_dir: str, output: str | None = None, sighting: tuple[str, ...] = MANUAL_SIGHTING
 ) -> DataFrame:
-    """Create a catalog table with a geometry column, insert a sighting, append the archive, and summarise by species."""
+    """Create a catalog table with geometry, insert a sighting, append the archive, and summarise it by species."""
     columns = f"location {GEOMETRY}, timestamp string, common_name string, scientific_name string"
     name = catalog.create_empty_table(spark, "observations", columns, output_folder(spark, output, "observation-table"))
     log.info("Created %s: %s", name, catalog.describe(spark, name))
@@ -104,7 +107,7 @@ class ObservationLog:
 def observation_incremental_append(
     spark: SparkSession, data_dir: str, output: str | None = None, first_run_before: str = "2025-05-05 00:00:00Z"
 ) -> DataFrame:
-    """Append the delivered files to the archive in two runs, the second being offered all files, and list the sources."""
+    """Append the deliveries to the archive in two runs, the second being offered all files, and list the sources."""
     output, lines = output_folder(spark, output, "observation-log"), delivered_lines(spark, data_dir)
     ObservationLog(spark, output).start_from(inputs.observations(spark, data_dir))
     for offered in (lines.where(F.col("modified_at") < F.lit(first_run_before).cast("timestamp")), lines):
@@ -137,7 +140,7 @@ def observation_upsert(spark: SparkSession, data_dir: str, output: str | None =
             inputs.observations(spark, data_dir)
             .distinct()
             .select(point(*POSITION).alias("location"), *ATTRIBUTES, F.lit(ARCHIVE).alias("source"))
-            .withColumns({name: F.lit(None).cast(records.schema[name].dataType) for name in ("modified_at", "line_order")})
+            .withColumns({name: F.lit(None).cast(records.schema[name].dataType) for name in _DELIVERY_ONLY})
         )
     versions.save(upsert(current, records, ["observation_id"], ["modified_at", "source", "line_order"]))
     return versions.read().selectExpr(*FLAT_COLUMNS, "source")

@@ -19,9 +19,9 @@ DEFAULT_QUESTION = """
 WITH tested AS (
     SELECT
         ST_GeoHash(location, 3) AS geohash,
-        ST_Within(location, ST_PolygonFromEnvelope(-112.473156, 33.179649, -111.502991, 33.868652)) AS in_window,
+        ST_ContainsPoint(ST_PolygonFromEnvelope(-112.473156, 33.179649, -111.502991, 33.868652), location) AS in_window,
         ST_Intersects(ST_Buffer(ST_Point(-73.96969, 40.749244), 0.25), location) AS in_buffer,
-        ST_Contains(ST_GeomFromWKT('POLYGON ((-120 30, -80 30, -100 50, -120 30))'), location) AS in_triangle
+        ST_ContainsPoint(ST_GeomFromWKT('POLYGON ((-120 30, -80 30, -100 50, -120 30))'), location) AS in_triangle
     FROM observation_points
 )
 SELECT
@@ -34,8 +34,8 @@ FROM tested
 GROUP BY geohash
 """
 
-# Precision of the distinct-count sketches: 2**14 buckets give a standard error under 1%.
-_SKETCH_BITS = 14
+# A theta sketch keeps the 2**12 least hashes: it is exact up to that many values and within about 1.6% beyond.
+_SKETCH_BITS = 12
 
 
 def species_extract(spark: SparkSession, data_dir: str, species: str = "mountain chickadee") -> DataFrame:
@@ -63,7 +63,8 @@ def observations_near_point(
 def observation_hex_density(spark: SparkSession, data_dir: str, resolution: int = 6) -> DataFrame:
     """Per H3 hexagon: its observations, its number of species and the most observed one, ties to the least name."""
     rows = inputs.located_observations(spark, data_dir)
-    by_species = rows.select(*HexGrid(resolution).cell_of(*POSITION), "common_name").groupBy("h3", "common_name").count()
+    binned = rows.select(*HexGrid(resolution).cell_of(*POSITION), "common_name")
+    by_species = binned.groupBy("h3", "common_name").count()
     return by_species.groupBy("h3").agg(
         F.sum("count").alias("num"),
         F.count("common_name").alias("n_species"),
@@ -74,25 +75,20 @@ def observation_hex_density(spark: SparkSession, data_dir: str, resolution: int
 def approx_sites_per_geohash(spark: SparkSession, data_dir: str, longest: int = 4) -> DataFrame:
     """A zoomable density map: per geohash of each length, its rows and about how many positions and species it has.
 
-    Rows are sketched once, in the finest cells, and the sketches are merged for the coarser ones.
+    Rows are sketched once, in the finest cells, and the sketches are merged for the coarser ones. An estimate depends
+    only on the set of values, so repeats and row order do not change it.
     """
-    finest = (
+    # Sketches ignore empty text, which is a name like any other.
+    counted = {"approx_positions": F.xxhash64(*POSITION), "approx_species": F.expr("'=' || common_name")}
+    sketches = (F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted)
+    return (
         inputs.located_observations(spark, data_dir)
         .groupBy(geohash(*POSITION, longest).alias("cell"))
-        .agg(
-            F.count("*").alias("num"),
-            F.hll_sketch_agg(F.xxhash64(*POSITION), _SKETCH_BITS).alias("positions"),
-            # Sketches ignore empty text, which is a name like any other.
-            F.hll_sketch_agg(F.expr("'=' || common_name"), _SKETCH_BITS).alias("species"),
-        )
-    )
-    return (
-        finest.selectExpr("*", f"explode(sequence(1, {longest})) AS n_chars")
+        .agg(F.count("*").alias("num"), *sketches)
+        .selectExpr("*", f"explode(sequence(1, {longest})) AS n_chars")
         .groupBy(F.expr("left(cell, n_chars) AS geohash"), "n_chars")
-        .agg(
-            F.sum("num").alias("num"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("positions", "species")),
-        )
+        .agg(F.sum("num").alias("num"), *estimates)
     )
 
 

@@ -9,8 +9,8 @@ from geoloom.functions.measures import area
 from geoloom.functions.topology import RELATIONS_OF
 from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.grids import HexGrid
+from geoloom.operators.joins import largest_extent, stage_shapes
 from geoloom.operators.keyed import number_rows, top_per_group
-from geoloom.operators.spatial_join import largest_extent, stage_shapes
 from geoloom.plans import deliveries, formats, inputs
 from geoloom.plans.inputs import POSITION
 from geoloom.plans.observations import observation_sample
@@ -97,11 +97,14 @@ def observation_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame
 def top_species_per_region(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The most observed species strictly inside each region, with their share of its named observations."""
     named = inputs.located_observations(spark, data_dir).where("common_name IS NOT NULL")
-    located = AreaIndex(inputs.divisions(spark, data_dir, "region")).join_points(spread(named, "observation_id"), *POSITION)
+    regions = AreaIndex(inputs.divisions(spark, data_dir, "region"))
+    located = regions.join_points(spread(named, "observation_id"), *POSITION)
     counts = checkpoint(located.groupBy("region_id", "common_name").agg(F.count("*").alias("num")))
     leaders = top_per_group(counts, ["region_id"], [F.desc("num"), "common_name"], top, "sort_no")
     totals = counts.groupBy("region_id").agg(F.sum("num").alias("total"))
-    return leaders.join(totals, "region_id").selectExpr("region_id", "sort_no", "common_name", "num", "num / total AS share")
+    return leaders.join(totals, "region_id").selectExpr(
+        "region_id", "sort_no", "common_name", "num", "num / total AS share"
+    )
 
 
 def sampled_country_counts(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
@@ -141,6 +144,7 @@ def county_road_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     located_homes = counties.join_points(inputs.homes(spark, data_dir), "x", "y")
     home_counts = located_homes.groupBy("county_id").agg(F.count("*").alias("n_homes"))
-    names = inputs.table(spark, data_dir, "division_areas").where("subtype = 'county'").selectExpr("id AS county_id", "name")
+    areas = inputs.table(spark, data_dir, "division_areas")
+    names = areas.where("subtype = 'county'").selectExpr("id AS county_id", "name")
     profile = names.join(road_counts, "county_id", "left").join(home_counts, "county_id", "left")
     return profile.fillna(0, ["n_segments", "n_inside", "n_motorways", "n_homes"])

@@ -19,9 +19,9 @@ from geoloom.functions.measures import centroid
 from geoloom.functions.topology import meets
 from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.grids import HexGrid, SquareGrid
+from geoloom.operators.joins import spatial_join
 from geoloom.operators.keyed import latest
 from geoloom.operators.scoring import Term, feature_ranges, with_score
-from geoloom.operators.spatial_join import spatial_join
 from geoloom.plans import edits, inputs
 from geoloom.plans.assets import Country, as_assets
 from geoloom.plans.corridor import ASSET_COUNTS, RETURN_PERIODS, Corridor
@@ -139,7 +139,8 @@ def road_risk_incremental_refresh(
     fresh = stage(winners.join(applied, "change_id", "anti"))
     edited = fresh.derive(fresh.frame.select("layer", "id")).join_side()
     # Edits carry no speed rules, so an edited road keeps those that it has on the map.
-    speeds = inputs.map_features(spark, data_dir, ["road"]).join(edited, ["layer", "id"], "semi").drop("class", "geometry")
+    roads = inputs.map_features(spark, data_dir, ["road"])
+    speeds = roads.join(edited, ["layer", "id"], "semi").drop("class", "geometry")
     upserts = as_assets(fresh.frame.where("NOT deleted")).join(speeds, ["layer", "id"], "left")
     added = checkpoint(_as_scored(area.touching(upserts)).select(*assets.columns))
     removed, kept = (assets.join(edited, ["layer", "id"], how) for how in ("semi", "anti"))

@@ -6,24 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.sphere import length_m
+from geoloom.functions.wkb import with_geometry
+from geoloom.operators.joins import meeting_lines
 from geoloom.operators.keyed import balanced_join
 from geoloom.operators.network import distances_from, with_components, with_end_nodes
 from geoloom.operators.proximity import distance_join
-from geoloom.operators.spatial_join import meeting_lines
 from geoloom.plans import inputs
-from geoloom.runtime.staging import stage
+from geoloom.runtime.staging import spread, stage
 
 
 def road_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roads that meet a motorway without sharing an end point with it: bridges, or missing junctions."""
-    motorways = _links(spark, data_dir, "class = 'motorway'").selectExpr(
-        "id AS motorway_id", "array(start, end) AS motorway_ends", "geometry AS motorway"
+    """The roads that meet a motorway without sharing an end point with it: bridges, or missing junctions.
+
+    A line that is listed under several ids is compared once.
+    """
+    segments = inputs.table(spark, data_dir, "road_segments").selectExpr(
+        "*", "class <=> 'motorway' AS is_motorway", "unhex(sha2(geometry, 256)) AS line"
     )
-    others = _links(spark, data_dir, "class IS DISTINCT FROM 'motorway'").selectExpr(
-        "id AS road_id", "class AS road_class", "array(start, end) AS road_ends", "geometry AS road"
+    distinct = spread(segments.select("is_motorway", "line", "geometry"), "line").distinct()
+    lines = with_end_nodes(with_geometry(distinct)).selectExpr("*", "array(start, end) AS ends")
+    sides = {"motorway": "is_motorway", "road": "NOT is_motorway"}
+    motorways, others = (
+        lines.where(condition).selectExpr(f"line AS {side}_line", f"ends AS {side}_ends", f"geometry AS {side}")
+        for side, condition in sides.items()
     )
-    meeting = meeting_lines(motorways, others, "motorway", "road")
-    return meeting.where("NOT arrays_overlap(motorway_ends, road_ends)").select("motorway_id", "road_id", "road_class")
+    meeting = meeting_lines(motorways, others, *sides).where("NOT arrays_overlap(motorway_ends, road_ends)")
+    pairs = meeting.select("motorway_line", "road_line")
+    for side, condition in sides.items():
+        listed = segments.where(f"{condition} AND line IS NOT NULL")
+        named = listed.selectExpr(f"line AS {side}_line", f"id AS {side}_id", f"class AS {side}_class")
+        pairs = pairs.join(named, f"{side}_line")
+    return pairs.select("motorway_id", "road_id", "road_class")
 
 
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +66,9 @@ def emergency_road_distance(
     sources = distance_join(nodes, sites, ("x", "y"), ("site_x", "site_y"), access_m)
     reached = stage(distances_from(links, "length_m", sources, limit_m))
     ends = balanced_join(links.frame.selectExpr("id", "length_m", "explode(array(a, b)) AS node"), reached, ["node"])
-    return ends.groupBy("id", "length_m").agg(F.min("distance").alias("distance_m")).select("id", "distance_m", "length_m")
+    return ends.groupBy("id").agg(F.min("distance").alias("distance_m"), F.first("length_m").alias("length_m"))
 
 
-def _links(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    segments = inputs.table(spark, data_dir, "road_segments").where(condition).select("id", "class", "geometry")
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    segments = inputs.table(spark, data_dir, "road_segments").select("id", "class", "geometry")
     return with_end_nodes(inputs.decoded(segments))

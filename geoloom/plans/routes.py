@@ -12,9 +12,9 @@ from geoloom.functions.wkb import wkb_hex
 from geoloom.functions.wkt import to_wkt
 from geoloom.operators.aggregates import line_through, route_legs
 from geoloom.operators.area_index import AreaIndex
+from geoloom.operators.joins import largest_extent, stage_shapes
 from geoloom.operators.keyed import balanced_join
 from geoloom.operators.proximity import distance_join
-from geoloom.operators.spatial_join import largest_extent, stage_shapes
 from geoloom.plans import inputs
 from geoloom.plans.inputs import POSITION
 from geoloom.runtime.staging import checkpoint, spread, stage
@@ -76,7 +76,8 @@ def routes_through_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = checkpoint(_route_stops(spark, data_dir))
     legs = stage_shapes(route_legs(stops, "route_id", *POSITION, STOP_ORDER), "leg")
     counties = AreaIndex(inputs.divisions(spark, data_dir, "county"), largest_shape=largest_extent(legs))
-    passing = counties.relate_shapes(spread(legs.frame, "route_id", "leg_no"), "leg").select("route_id", "county_id", "leg_no")
+    met = counties.relate_shapes(spread(legs.frame, "route_id", "leg_no"), "leg")
+    passing = met.select("route_id", "county_id", "leg_no")
     stopping = counties.join_points(stops, *POSITION).select("route_id", "county_id", "stop_id")
     return (
         passing.unionByName(stopping, allowMissingColumns=True)

@@ -12,11 +12,10 @@ from geoloom.functions.wkb import wkb_hex
 from geoloom.functions.wkt import to_wkt
 from geoloom.operators.aggregates import convex_ranges, union_of_points
 from geoloom.operators.grids import SquareGrid
-from geoloom.operators.keyed import balanced_join
-from geoloom.operators.spatial_join import related_pairs
+from geoloom.operators.joins import related_pairs
 from geoloom.plans import inputs
 from geoloom.plans.inputs import POSITION
-from geoloom.runtime.staging import checkpoint, stage
+from geoloom.runtime.staging import checkpoint
 
 # The species whose ranges are mapped by default. The apostrophe is the typographic one, U+2019.
 MAPPED_SPECIES = ("california towhee", "steller’s jay", "mountain chickadee", "eastern bluebird")

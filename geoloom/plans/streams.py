@@ -66,7 +66,8 @@ def stream_region_daily_counts(spark: SparkSession, data_dir: str, output: str |
     root = output_folder(spark, output, "region-daily-counts")
     detections = _observations(spark, data_dir, root, "observed_at").dropDuplicates(["observation_id"])
     regions = AreaIndex(inputs.divisions(spark, data_dir, "region"))
-    by_day = regions.join_points(detections, *POSITION, boundary=True, how="left").groupBy("region_id", F.expr(_UTC_DAY))
+    located = regions.join_points(detections, *POSITION, boundary=True, how="left")
+    by_day = located.groupBy("region_id", F.expr(_UTC_DAY))
     counts = by_day.agg(F.count("*").alias("num"), F.max("observed_at").alias("last_at"))
     return keep_current(counts, root, ["region_id", "day"])
 
@@ -95,13 +96,15 @@ def stream_species_ranges(spark: SparkSession, data_dir: str, output: str | None
     def extend(arrived: DataFrame, batch: int) -> None:
         points = arrived.selectExpr("common_name", *POSITION, "1L AS weight")
         if batch:
-            corners = ranges.read(batch - 1).selectExpr("*", f"posexplode({vertices.sql('geometry')}) AS (place, corner)")
+            each_corner = f"posexplode({vertices.sql('geometry')}) AS (place, corner)"
+            corners = ranges.read(batch - 1).selectExpr("*", each_corner)
             points = points.union(corners.selectExpr("common_name", "corner.x", "corner.y", "IF(place = 0, num, 0)"))
         ranges.save(convex_ranges(points, "common_name", *POSITION, weight="weight").drop("n_positions"), batch)
 
     drain(_observations(spark, data_dir, root, "common_name"), root, extend)
     n_corners = F.expr(f"{num_vertices.sql('geometry')} - int(geometry.kind = {POLYGON}) AS n_corners")
-    return ranges.read().select("common_name", "num", n_corners, area("geometry").alias("area_deg2"), *bounds_of("geometry"))
+    size = area("geometry").alias("area_deg2")
+    return ranges.read().select("common_name", "num", n_corners, size, *bounds_of("geometry"))
 
 
 def stream_service_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,14 +113,16 @@ def stream_service_counts(spark: SparkSession, data_dir: str, output: str | None
     For each edited place, what it used to add to the counts is taken off and what it adds now is put on.
     """
     root, grid = output_folder(spark, output, "service-counts"), SquareGrid()
-    places, counts = UpsertTable(spark, f"{root}/places", ["feature_id"]), UpsertTable(spark, f"{root}/table", grid.keys)
+    places = UpsertTable(spark, f"{root}/places", ["feature_id"])
+    counts = UpsertTable(spark, f"{root}/table", grid.keys)
 
     def totals(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in _SERVICE_COUNTS)
         return rows.dropna(subset=list(grid.keys)).groupBy(*grid.keys).agg(*sums)
 
     def apply(changes: DataFrame, batch: int) -> None:
-        edited = stage(latest(_contributions(edits.usable(edits.parse_edits(changes)), grid), ["feature_id"], edits.PRECEDENCE))
+        arrived = _contributions(edits.usable(edits.parse_edits(changes)), grid)
+        edited = stage(latest(arrived, ["feature_id"], edits.PRECEDENCE))
         before = checkpoint(places.read(batch, only=edited))
         after = checkpoint(latest(edited.frame.unionByName(before), ["feature_id"], edits.PRECEDENCE))
         shifts = stage(totals(after.unionByName(before.withColumns({name: -F.col(name) for name in _SERVICE_COUNTS}))))

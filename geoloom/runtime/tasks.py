@@ -56,7 +56,7 @@ class BatchFunction:
         return F.arrow_udf(self.kernel, self.return_type)
 
     def __call__(self, *columns: Column | str) -> Column:
-        return self.udf(SparkSession.active())(*columns)
+        return self.udf(SparkSession.active())(*columns).alias(self.__name__)
 
 
 def batch_function(return_type: str) -> Callable[[Callable[..., pa.Array]], BatchFunction]:

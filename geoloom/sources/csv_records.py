@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoloom.functions.geometry import point
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime import storage
 from geoloom.runtime.staging import stage
@@ -19,6 +20,12 @@ from geoloom.sources.files import is_file_table, list_files
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_corrupt"}
 
 
+def read_point_csv(spark: SparkSession, path: str, x: str, y: str, schema: str | None = None, **options) -> DataFrame:
+    """CSV files that can be trusted, with a point `location`. Without a `schema`, Spark infers one in an extra pass."""
+    rows = spark.read.csv(path, schema, header=True, inferSchema=schema is None, **options)
+    return rows.withColumn("location", point(*(f"try_cast(`{axis}` AS double)" for axis in (x, y))))
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines after the header of each file in a tree or file table.
 
@@ -68,15 +75,20 @@ def split_fields(lines: DataFrame, headers: Sequence[Sequence[str]]) -> DataFram
     parsed, choices = [], []
     for number, header in enumerate(headers):
         names, version = (*header, "_corrupt"), f"fields.v{number}"
-        spellings = [mark + ",".join(form.format(name) for name in header) for mark in ("", "\ufeff") for form in ("{}", '"{}"')]
         values = F.from_csv("line", ", ".join(f"`{name}` string" for name in names), _CSV_OPTIONS)
-        parsed.append(F.when(F.col("header").isin(spellings), values).alias(f"v{number}"))
+        parsed.append(F.when(F.col("header").isin(_spellings(header)), values).alias(f"v{number}"))
         texts = {name: f"nullif({version}.`{name}`, '')" if name in names else "string(NULL)" for name in every_name}
         choices.append(f"WHEN {version} IS NOT NULL THEN struct({', '.join(f'{texts[n]} AS `{n}`' for n in texts)})")
     by_version = with_column_once(lines.where("line != ''"), "fields", F.struct(*parsed))
     return with_column_once(by_version, "fields", F.expr(f"CASE {' '.join(choices)} END"))
 
 
+def _spellings(header: Sequence[str]) -> list[str]:
+    """A header line with and without quotes and a byte order mark."""
+    lines = ",".join(header), ",".join(f'"{name}"' for name in header)
+    return [mark + line for mark in ("", "\ufeff") for line in lines]
+
+
 def whole_number(text: str) -> Column:
     """A field as a 64-bit integer; null unless it is only digits, with or without a sign."""
     return F.expr(rf"IF({text} RLIKE r'\A[-+]?\d+\z', try_cast({text} AS bigint), NULL)")

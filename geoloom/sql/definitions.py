@@ -6,7 +6,20 @@ serves to name an intermediate value while leaving the whole foldable.
 
 from __future__ import annotations
 
-from geoloom.functions import buffers, cells, geometry, h3, hull, measures, predicates, raster, sphere, topology, wkb, wkt
+from geoloom.functions import (
+    buffers,
+    cells,
+    geometry,
+    h3,
+    hull,
+    measures,
+    predicates,
+    raster,
+    sphere,
+    topology,
+    wkb,
+    wkt,
+)
 from geoloom.functions.batched import for_python, only_if
 from geoloom.functions.geometry import GEOMETRY, MULTIPOINT, PARTS, POINT
 from geoloom.functions.raster import RASTER
@@ -27,11 +40,9 @@ def _for_points(body: str) -> str:
 
 
 def _related(predicate: str, native_case: str = "false", native_test: str = "NULL") -> str:
-    """A predicate whose Python step sees only pairs with meeting bounds, and vanishes if a native case always holds."""
+    """A predicate whose Python step sees only the pairs that have meeting bounds and no native test."""
     needs_python = f"NOT ({native_case}) AND {predicates.bounds_meet.sql('a', 'b')}"
-    # Catalyst looks into the constructor of an argument, and so learns its kind, only if it is used field by field.
-    copies = (geometry.from_fields.sql(*geometry.bounds_of(g), f"{g}.kind", f"{g}.parts") for g in "ab")
-    relation = f"geoloom_relation({', '.join(only_if.sql(needs_python, copy) for copy in copies)})"
+    relation = f"geoloom_relation({only_if.sql(needs_python, 'a')}, {only_if.sql(needs_python, 'b')})"
     holds = f"{relation} IN ({', '.join(map(repr, topology.RELATIONS_OF[predicate]))})"
     return predicates.if_bounds_meet("a", "b", f"IF(NOT ({native_case}), {holds}, {native_test})")
 
@@ -75,6 +86,7 @@ def _measures() -> dict:
 
 
 def _predicates() -> dict:
+    """`st_intersects` and `st_containspoint` have no Python step, so they also work in the ON of an outer join."""
     point_in_polygon = f"b.kind = {POINT} AND {geometry.is_polygonal.sql('a')}"
     strictly_inside = f"{predicates.locate.sql(geometry.edges.sql('a'), 'b.xmin', 'b.ymin')} = {predicates.INSIDE}"
     contains = _related("contains", "is_native", strictly_inside)
@@ -82,6 +94,7 @@ def _predicates() -> dict:
     return {
         "geoloom_relation": topology.relation,
         "st_intersects": _function(_PAIR, predicates.intersects.sql("a", "b")),
+        "st_containspoint": _function(_PAIR, predicates.contains_point.sql("a", "b")),
         "geoloom_contains": _function(f"{_PAIR}, is_native boolean", contains),
         "st_contains": _function(_PAIR, f"geoloom_contains(a, b, {point_in_polygon})"),
         "st_within": _function(_PAIR, "st_contains(b, a)"),
@@ -119,7 +132,6 @@ def _rasters() -> dict:
     header = "geoloom_tiff_header(named_struct('uri', uri, 'content', binary(NULL)))"
     tile, tiles = f"tile_x int, tile_y int, tile {RASTER}", f"SELECT inline({raster.cut_tiles.sql('r', 'w', 'h')})"
     one_band = raster.raster_sql("r", num_bands=1, nodata="array()", bands="array(pixels)")
-    zone = for_python.sql("g")
     total = "aggregate(pixels, double(NULL), (total, pixel) -> coalesce(total, 0) + pixel)"
     statistic = f"""CASE lower(name) WHEN 'count' THEN array_size(pixels) WHEN 'sum' THEN {total}
         WHEN 'min' THEN array_min(pixels) WHEN 'max' THEN array_max(pixels)
@@ -137,7 +149,7 @@ def _rasters() -> dict:
         "rs_band": _function(f"{_IMAGE}, n int", raster.band_values.sql("r", "n")),
         "rs_withband": _function(f"{_IMAGE}, pixels array<double>", one_band),
         "geoloom_zone_values": row_functions.zone_values,
-        "rs_zonevalues": _function(f"{_IMAGE}, {_SHAPE}", f"geoloom_zone_values(r, {only_if.sql('r.width > 0', zone)})"),
+        "rs_zonevalues": _function(f"{_IMAGE}, {_SHAPE}", f"geoloom_zone_values(r, {for_python.sql('g')})"),
         "geoloom_statistic": _function("pixels array<double>, name string", statistic),
         "rs_zonalstats": _function(f"{_IMAGE}, {_SHAPE}, name string", "geoloom_statistic(rs_zonevalues(r, g), name)"),
     }

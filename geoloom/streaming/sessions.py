@@ -20,7 +20,11 @@ def keep_sessions(events: DataFrame, root: str, keys: Sequence[str], time: str,
     gap = gap_seconds * 1_000_000
     span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("num").alias("num")
     moments = events.selectExpr(
-        *keys, f"floor(unix_micros({time}) / {gap}) AS slot", f"{time} AS started_at", f"{time} AS ended_at", "1L AS num"
+        *keys,
+        f"floor(unix_micros({time}) / {gap}) AS slot",
+        f"{time} AS started_at",
+        f"{time} AS ended_at",
+        "1L AS num",
     )
     slots = keep_current(moments.groupBy(*keys, "slot").agg(*span), root, [*keys, "slot"])
 

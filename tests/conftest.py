@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The inputs are too small to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -17,9 +17,13 @@ EMPTIES = [Shape(kind, []) for kind in range(1, 7)]
 
 vertices = st.tuples(*[st.floats(allow_nan=False, allow_infinity=False)] * 2)
 paths = st.lists(vertices, min_size=2, max_size=5)
-MEMBERS = {1: vertices.map(lambda at: [[at]]), 2: paths.map(lambda path: [path]), 0: st.lists(paths, min_size=1, max_size=3)}
+MEMBERS = {
+    1: vertices.map(lambda at: [[at]]), 2: paths.map(lambda path: [path]), 0: st.lists(paths, min_size=1, max_size=3)
+}
 any_shape = st.integers(1, 6).flatmap(
-    lambda kind: st.lists(MEMBERS[kind % 3] | st.just([]) if kind > 3 else MEMBERS[kind % 3], max_size=3 if kind > 3 else 1).map(
+    lambda kind: st.lists(
+        MEMBERS[kind % 3] | st.just([]) if kind > 3 else MEMBERS[kind % 3], max_size=3 if kind > 3 else 1
+    ).map(
         lambda members: Shape(kind, members)
     )
 )
@@ -32,7 +36,9 @@ def evaluate(spark, shapes, column):
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.none() | any_shape, st.sampled_from("<>"))))
 def test_wkb_of_either_byte_order_comes_back_unchanged(cases):
-    decoded = wkb.decode(pa.array([None] + [shape and shape.wkb(order) for shape, order in cases], pa.binary())[1:]).to_arrow()
+    decoded = wkb.decode(
+        pa.array([None] + [shape and shape.wkb(order) for shape, order in cases], pa.binary())[1:]
+    ).to_arrow()
     assert list(map(Shape.from_row, decoded.to_pylist())) == [shape for shape, _ in cases]
     assert wkb.encode(Shapes.from_arrow(decoded)).to_pylist() == [shape and shape.wkb() for shape, _ in cases]
 
@@ -49,7 +55,13 @@ def test_damaged_wkb_is_null_and_spares_its_neighbours(spark):
 
 def test_wkt_loses_nothing(spark):
     long_line = Shape.line([(step / 7, math.sin(step) * 1e-9) for step in range(20_000)])
-    shapes = [*random_shapes(random.Random(1), 60), *EMPTIES, None, long_line, Shape.point(1e300, -2.2250738585072014e-308)]
+    shapes = [
+        *random_shapes(random.Random(1), 60),
+        *EMPTIES,
+        None,
+        long_line,
+        Shape.point(1e300, -2.2250738585072014e-308),
+    ]
     assert [text and Shape.from_wkt(text) for text in evaluate(spark, shapes, wkt.to_wkt("geometry"))] == shapes
     assert list(map(Shape.from_row, evaluate(spark, shapes, wkt.from_wkt(wkt.to_wkt("geometry"))))) == shapes
 
@@ -65,7 +77,16 @@ def test_wkt_spellings_and_faults(spark):
         "POLYGON ((0 0, 1 0, 1 1, 0 1, 0.0 0e0))": Shape.box(0, 0, 1, 1),
     }
     # Texts that are malformed on purpose.
-    faulty = ["", "POINT", "POINT (1)", "POINT (1 2 3)", "POINT Z (1 2 3)", "POINT (1 2", "POINT (1 2) x", "POINT (1 2, 3 4)"]
+    faulty = [
+        "",
+        "POINT",
+        "POINT (1)",
+        "POINT (1 2 3)",
+        "POINT Z (1 2 3)",
+        "POINT (1 2",
+        "POINT (1 2) x",
+        "POINT (1 2, 3 4)",
+    ]
     faulty += ["POINT (1e999 0)", "POINT (NaN 0)", "LINESTRING (1 2)", "POLYGON ((0 0, 1 1, 0 0))", "POINTEMPTY", None]
     faulty += ["POLYGON ((0 0, 1 0, 1 1, 0 1))", "GEOMETRYCOLLECTION (POINT (1 2))", "POLYGON (0 0, 1 0, 1 1, 0 0)"]
     texts = spark.createDataFrame([[text] for text in (*well_formed, *faulty)], "text string")
@@ -76,14 +97,17 @@ def test_wkt_spellings_and_faults(spark):
 def test_measures_agree_with_jts(spark):
     shapes = random_shapes(random.Random(2), 150)
     centre = measures.centroid("geometry")
-    found = frame_of(spark, shapes).select("id", measures.area("geometry"), measures.length("geometry"), centre.xmin, centre.ymin)
+    found = frame_of(spark, shapes).select(
+        "id", measures.area("geometry"), measures.length("geometry"), centre.xmin, centre.ymin
+    )
     known = [(shape.java, shape.java.getCentroid()) for shape in shapes]
     expected = [(n, own.getArea(), own.getLength(), at.getX(), at.getY()) for n, (own, at) in enumerate(known)]
     assert_same_rows(found, expected, absolute=1e-12)
 
 
 def test_centroids_of_odd_shapes(spark):
-    flat, still, tiny = Shape.box(0, 1, 4, 1), Shape.line([(2, 3), (2, 3)]), Shape.box(179, 89, 179 + 2**-30, 89 + 2**-30)
+    flat, still = Shape.box(0, 1, 4, 1), Shape.line([(2, 3), (2, 3)])
+    tiny = Shape.box(179, 89, 179 + 2**-30, 89 + 2**-30)
     found = map(Shape.from_row, evaluate(spark, [flat, still, tiny, None, *EMPTIES], measures.centroid("geometry")))
     assert list(found) == [Shape.point(2, 1), Shape.point(2, 3), Shape.point(*tiny.centroid), None, *[Shape(1, [])] * 6]
 
@@ -98,7 +122,9 @@ def test_convex_hulls_are_exact(spark):
 def test_constructors_take_names_numbers_and_columns(spark):
     origin, corner = geometry.point(0, 0.0), geometry.point(F.col("id") + 3, "id + 4")
     line = geometry.make_line(F.array(origin, geometry.point("NULL", 1), corner))
-    row = spark.range(1).select(line, geometry.make_line(F.array(origin)), geometry.rectangle(0, "id - 1", 2.5, 3)).first()
+    row = spark.range(1).select(
+        line, geometry.make_line(F.array(origin)), geometry.rectangle(0, "id - 1", 2.5, 3)
+    ).first()
     assert list(map(Shape.from_row, row)) == [Shape.line([(0, 0), (3, 4)]), None, Shape.box(0, -1, 2.5, 3)]
 
 
@@ -110,7 +136,9 @@ def test_python_functions_take_the_result_of_any_formula(spark):
 
 
 def test_planar_buffer(spark):
-    unit, nothing, empty = map(Shape.from_row, evaluate(spark, [Shape.point(5, 5), None, EMPTIES[0]], buffers.buffer("geometry", 1)))
+    unit, nothing, empty = map(
+        Shape.from_row, evaluate(spark, [Shape.point(5, 5), None, EMPTIES[0]], buffers.buffer("geometry", 1))
+    )
     assert (len(unit.vertices), unit.area, nothing, empty) == (33, pytest.approx(3.12144515225805), None, Shape(3, []))
     with pytest.raises(Exception, match="Only points"):
         evaluate(spark, [Shape.box(0, 0, 1, 1)], buffers.buffer("geometry", 1))

@@ -10,7 +10,8 @@ HOLED = Shape(3, [Shape.box(0, 0, 10, 10).rings + Shape.box(4, 4, 6, 6).rings])
 
 def decide(spark, pairs, *tests):
     rows = [(number, a and a.value, b and b.value) for number, (a, b) in enumerate(pairs)]
-    return spark.createDataFrame(rows, f"id int, a {GEOMETRY}, b {GEOMETRY}").select("id", *(test("a", "b") for test in tests))
+    frame = spark.createDataFrame(rows, f"id int, a {GEOMETRY}, b {GEOMETRY}")
+    return frame.select("id", *(test("a", "b") for test in tests))
 
 
 def test_truth_table_of_a_square_with_a_hole(spark):
@@ -34,7 +35,9 @@ def test_truth_table_of_a_square_with_a_hole(spark):
     }
     tests = predicates.intersects, topology.contains, topology.overlaps
     found = decide(spark, [(HOLED, shape) for shape in intersects_contains_overlaps], *tests)
-    assert_same_rows(found, [(number, *answers) for number, answers in enumerate(intersects_contains_overlaps.values())])
+    assert_same_rows(
+        found, [(number, *answers) for number, answers in enumerate(intersects_contains_overlaps.values())]
+    )
 
 
 def test_every_relation_of_every_kind_agrees_with_jts(spark):
@@ -44,9 +47,13 @@ def test_every_relation_of_every_kind_agrees_with_jts(spark):
     expected = []
     for number, (a, b) in enumerate(pairs):
         relation = a.relation(b)
-        expected.append((number, relation, relation != "disjoint", (relation, a.kind % 3, b.kind) == ("contains", 0, 1)))
+        expected.append(
+            (number, relation, relation != "disjoint", (relation, a.kind % 3, b.kind) == ("contains", 0, 1))
+        )
     assert len({row[1] for row in expected}) == 8
-    assert_same_rows(decide(spark, pairs, topology.relation, predicates.intersects, predicates.contains_point), expected)
+    assert_same_rows(
+        decide(spark, pairs, topology.relation, predicates.intersects, predicates.contains_point), expected
+    )
 
 
 def test_a_line_through_the_point_where_a_hole_touches_its_shell_stays_outside(spark):

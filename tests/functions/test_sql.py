@@ -45,7 +45,9 @@ def test_functions_by_name(spark, query, answer):
 def test_h3_cover_of_a_line(spark):
     line = Shape.line([(5, 52), (5.4, 52.1)])
     expected = [cell for cell, outline in hexagon_outlines(hexagons_around(line)).items() if outline.intersects(line)]
-    found = spatial_sql(spark, "SELECT ST_H3CellIDs(ST_GeomFromWKT(:line), 6, true)", line="LINESTRING (5 52, 5.4 52.1)")
+    found = spatial_sql(
+        spark, "SELECT ST_H3CellIDs(ST_GeomFromWKT(:line), 6, true)", line="LINESTRING (5 52, 5.4 52.1)"
+    )
     assert sorted(found.first()[0]) == sorted(expected)
 
 

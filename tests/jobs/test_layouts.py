@@ -30,7 +30,9 @@ def data_files(folder):
 
 
 def stored_positions(file):
-    return [Shape.from_wkb(value).vertices[0] for value in pq.ParquetFile(file).read()["location"].drop_null().to_pylist()]
+    return [
+        Shape.from_wkb(value).vertices[0] for value in pq.ParquetFile(file).read()["location"].drop_null().to_pylist()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -40,7 +42,9 @@ def stored_positions(file):
 def test_cell_partitioned_exports(run, sample, tmp_path, job, column, key_of):
     cell_at = functools.cache(lambda at: at and key_of(*at, 2))
     for _ in range(2):
-        assert_same_rows(run(job, output=str(tmp_path)), extents((cell_at(r.at), r.at) for r in sample.observations), rel=0)
+        assert_same_rows(
+            run(job, output=str(tmp_path)), extents((cell_at(r.at), r.at) for r in sample.observations), rel=0
+        )
     for file in data_files(tmp_path):
         footer = json.loads(pq.read_schema(file).metadata[b"geo"])["columns"]["location"]
         assert file.parent.name.startswith(f"{column}=")
@@ -48,7 +52,9 @@ def test_cell_partitioned_exports(run, sample, tmp_path, job, column, key_of):
 
 
 def test_state_partitioned_export(run, sample):
-    codes_at = by_position(Layer((fields["iso_3166_2"], shape) for _, fields, shape in sample.boundaries("states")).meeting)
+    codes_at = by_position(
+        Layer((fields["iso_3166_2"], shape) for _, fields, shape in sample.boundaries("states")).meeting
+    )
     expected = extents((code, row.at) for row in sample.located for code in codes_at(row.at))
     assert_same_rows(run(layouts.state_partitioned_export), expected)
 
@@ -96,7 +102,14 @@ def test_file_extent_skipping(run, sample, tmp_path):
     totals = len(sample.located), in_window(row.at for row in sample.located)
     held = {file.name: Shape.line(stored_positions(file)) for file in data_files(tmp_path)}
     expected = [
-        (name, len(own.vertices), *own.bounds, own.bounds_meet(Shape.box(*STUDY_WINDOW)), in_window(own.vertices), *totals)
+        (
+            name,
+            len(own.vertices),
+            *own.bounds,
+            own.bounds_meet(Shape.box(*STUDY_WINDOW)),
+            in_window(own.vertices),
+            *totals,
+        )
         for name, own in held.items()
     ]
     assert_same_rows(found, expected, rel=0)

@@ -16,14 +16,20 @@ def ends(road):
 
 @pytest.fixture(scope="module")
 def stops(sample):
-    return [stop for stop in {s.stop_id: s for s in sample.rows("city_stops")}.values() if position(stop.longitude, stop.latitude)]
+    return [
+        stop
+        for stop in {s.stop_id: s for s in sample.rows("city_stops")}.values()
+        if position(stop.longitude, stop.latitude)
+    ]
 
 
 @pytest.fixture(scope="module")
 def ordered_routes(stops):
     usable = [stop for stop in stops if None not in (stop.route_id, stop.stop_no)]
     by_route = grouped((stop.route_id, stop) for stop in sorted(usable, key=lambda stop: (stop.stop_no, stop.stop_id)))
-    return {route: (Shape.line([(s.longitude, s.latitude) for s in own]), own) for route, own in by_route.items() if own[1:]}
+    return {
+        route: (Shape.line([(s.longitude, s.latitude) for s in own]), own) for route, own in by_route.items() if own[1:]
+    }
 
 
 def test_city_buffers_and_the_services_in_them(run, sample, stops):

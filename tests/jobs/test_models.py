@@ -29,7 +29,9 @@ def test_site_clusters(run, sample):
     assert found[:, 0].tolist() == list(range(32)) and found[:, 1:3].tolist() == sorted(found[:, 1:3].tolist())
     assert found[:, 3].tolist() == np.bincount(owner).tolist()
     assert found[:, 4] == pytest.approx(np.bincount(owner, distance))
-    fullest = sorted(grouped((geohash_of(*at, 2), at) for at in sites.tolist()).items(), key=lambda c: (-len(c[1]), c[0]))
+    fullest = sorted(
+        grouped((geohash_of(*at, 2), at) for at in sites.tolist()).items(), key=lambda c: (-len(c[1]), c[0])
+    )
     assert distance.sum() <= nearest([np.mean(held, axis=0) for _, held in fullest[:32]])[1].sum()
     assert sum(sites[owner == n].var(axis=0).sum() * (owner == n).sum() for n in range(32)) >= 0.98 * distance.sum()
 
@@ -39,7 +41,9 @@ def test_speed_limits_on_held_out_roads(run, sample, caplog):
         found = rows_of(run(models.speed_limit_imputation))
     assert_same_rows([row[:3] for row in found], [(r.id, r.speed, split(r, r.speed)) for r in sample.layer("road")])
     predicted, sides = {row[0]: row[3] for row in found}, grouped((split(r, r.speed), r) for r in sample.layer("road"))
-    usual = {kind: fmean(speeds) for kind, speeds in grouped((road.kind, road.speed) for road in sides["train"]).items()}
+    usual = {
+        kind: fmean(speeds) for kind, speeds in grouped((road.kind, road.speed) for road in sides["train"]).items()
+    }
     overall = fmean(road.speed for road in sides["train"])
 
     def error(predict):

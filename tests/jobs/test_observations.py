@@ -12,7 +12,9 @@ from tests.support.shapes import Layer, Shape, hull_of
 
 def test_species_extract(run, sample):
     chickadees = (row for row in sample.observations if row.common_name == "mountain chickadee")
-    expected = [(r.observation_id, r.observed_at, r.scientific_name, r.at and Shape.point(*r.at).hex) for r in chickadees]
+    expected = [
+        (r.observation_id, r.observed_at, r.scientific_name, r.at and Shape.point(*r.at).hex) for r in chickadees
+    ]
     assert_same_rows(run(observations.species_extract), expected)
 
 
@@ -21,7 +23,10 @@ def test_sample_is_fair_and_does_not_depend_on_splits(run, sample, configure, fr
     drawn = rows_of(run(observations.observation_sample, fraction=fraction))
     assert not Counter(row[0] for row in drawn) - Counter(row.observation_id for row in sample.observations)
     kept = Counter(row[4] for row in drawn) + Counter({"all": len(drawn)})
-    for name, count in [*Counter(row.common_name for row in sample.observations).items(), ("all", len(sample.observations))]:
+    for name, count in [
+        *Counter(row.common_name for row in sample.observations).items(),
+        ("all", len(sample.observations)),
+    ]:
         assert abs(kept[name] - count * fraction) <= 5 * math.sqrt(count * fraction) + 5
     configure({"spark.sql.files.maxPartitionBytes": "16k"})
     assert_same_rows(run(observations.observation_sample, fraction=fraction), drawn)
@@ -57,11 +62,15 @@ def test_default_sql_question_runs_without_python(run):
 
 def test_sql_question_can_be_replaced(run, sample):
     question = "SELECT count(*) FROM observation_points WHERE st_y(location) > 40"
-    assert_same_rows(run(observations.spatial_sql_report, question=question), [[sum(r.at[1] > 40 for r in sample.located)]])
+    assert_same_rows(
+        run(observations.spatial_sql_report, question=question), [[sum(r.at[1] > 40 for r in sample.located)]]
+    )
 
 
 def test_species_ranges(run, sample):
-    seen = grouped((row.common_name, row.at) for row in sample.observations if row.common_name in species.MAPPED_SPECIES)
+    seen = grouped(
+        (row.common_name, row.at) for row in sample.observations if row.common_name in species.MAPPED_SPECIES
+    )
 
     def row(name):
         positions = set(seen[name]) - {None}
@@ -103,7 +112,9 @@ def test_range_model_predicts_held_out_feeders_better_than_prevalence(spark, sam
     training = [visit for visit in visits if visit[1:] not in held_out]
     model = species.occurrence_model(spark.createDataFrame(training, ["common_name", *inputs.POSITION]), SquareGrid(1))
     learned = {(row.common_name, row.cell_x, row.cell_y): row.probability for row in model.collect()}
-    prevalence = {name: count / (len(feeders) - len(held_out)) for name, count in Counter(v[0] for v in training).items()}
+    prevalence = {
+        name: count / (len(feeders) - len(held_out)) for name, count in Counter(v[0] for v in training).items()
+    }
 
     def squared_error(predict):
         return sum((predict(name, x, y) - ((name, x, y) in visits)) ** 2 for name in prevalence for x, y in held_out)

@@ -42,7 +42,9 @@ def test_raster_catalog(run, sample):
 
 def test_ortho_band_index(spark, run, sample, tmp_path):
     tiles = [tile for photo in photos(sample, bands=2) for tile in photo.green_red_index().tiles()]
-    expected = [(t.path, x, y, *t.size, len(t.valid), least(t.valid), greatest(t.valid), mean(t.valid)) for x, y, t in tiles]
+    expected = [
+        (t.path, x, y, *t.size, len(t.valid), least(t.valid), greatest(t.valid), mean(t.valid)) for x, y, t in tiles
+    ]
     assert_same_rows(run(imagery.ortho_band_index, output=str(tmp_path)), expected, absolute=1e-12)
     corners = "x0 + col_off * dx AS west", "y0 + row_off * dy AS north"
     stored = Snapshots(spark, str(tmp_path)).read().select("raster.*").selectExpr("path", "num_bands", *corners)
@@ -81,9 +83,20 @@ def test_parcel_greenness(run, sample):
 def test_hazard_tile_ingest(spark, run, sample):
     maps = [sheet for sheet, _, srid, _ in filter(None, sample.images.values()) if srid == 4326]
     expected = [
-        (tile.path, x, y, tile.path.split("/")[-1], tile.period, *tile.size, *tile.footprint.bounds, greatest(tile.valid))
+        (
+            tile.path,
+            x,
+            y,
+            tile.path.split("/")[-1],
+            tile.period,
+            *tile.size,
+            *tile.footprint.bounds,
+            greatest(tile.valid),
+        )
         for sheet in maps
-        if (sheet.path.startswith("landslide/") or sheet.period in (10, 50, 100)) and sample.country.meeting(sheet.footprint)
+        if (
+            sheet.path.startswith("landslide/") or sheet.period in (10, 50, 100)
+        ) and sample.country.meeting(sheet.footprint)
         for x, y, tile in sheet.tiles()
     ]
     assert_same_rows(run(hazards.hazard_tile_ingest), expected)
@@ -122,7 +135,9 @@ def test_building_flood_depth(run, sample):
 
     def row(home):
         spots = [home.shape.centroid] if home.shape and home.shape.vertices else []
-        depths = {n: greatest(depth for at in spots for sheet in sheets[n] for depth in sheet.under(*at)) for n in sheets}
+        depths = {
+            n: greatest(depth for at in spots for sheet in sheets[n] for depth in sheet.under(*at)) for n in sheets
+        }
         return home.id, *depths.values(), least(period for period, depth in depths.items() if depth is not None)
 
     homes = [building for building in sample.layer("building") if building.kind in inputs.HOME_CLASSES]
@@ -139,14 +154,18 @@ def test_motorway_landslide_exposure(run, sample):
 
 
 def test_flood_depth_difference(run, sample):
-    frequent = {place: depth for sheet in sample.sheets if sheet.period == 10 for place, depth in sheet.on_grid().items()}
+    frequent = {
+        place: depth for sheet in sample.sheets if sheet.period == 10 for place, depth in sheet.on_grid().items()
+    }
 
     def row(sheet):
         depths = sheet.on_grid()
         rises = [depth - frequent.get(place, 0) for place, depth in depths.items()]
         return sheet.path, len(rises), len(depths.keys() - frequent.keys()), greatest(rises), mean(rises)
 
-    assert_same_rows(run(hazards.flood_depth_difference), [row(sheet) for sheet in sample.sheets if sheet.period == 100])
+    assert_same_rows(
+        run(hazards.flood_depth_difference), [row(sheet) for sheet in sample.sheets if sheet.period == 100]
+    )
 
 
 def test_contiguous_flood_zones(run, sample):

@@ -29,7 +29,11 @@ def test_observations_per_state(run, sample):
     records = [(number, attributes["iso_3166_2"], shape) for number, attributes, shape in sample.boundaries("states")]
     codes_at = by_position(Layer(record[1:] for record in records).meeting)
     counts = Counter(code for row in sample.located for code in codes_at(row.at))
-    expected = [(n, code, counts[code], shape and shape.area, len(counts)) for n, code, shape in records if code and counts[code]]
+    expected = [
+        (n, code, counts[code], shape and shape.area, len(counts))
+        for n, code, shape in records
+        if code and counts[code]
+    ]
     assert_same_rows(run(regions.observations_per_state), expected)
 
 
@@ -38,7 +42,12 @@ def test_observations_per_watershed(run, sample):
     codes_at = by_position(Layer(basins).containing)
     inside = grouped((code, row) for row in sample.located for code in set(codes_at(row.at)))
     expected = [
-        (code, len(inside[code]), len({r.at for r in inside[code]}), len({r.common_name for r in inside[code]} - {None}))
+        (
+            code,
+            len(inside[code]),
+            len({r.at for r in inside[code]}),
+            len({r.common_name for r in inside[code]} - {None}),
+        )
         for code in dict(basins)
     ]
     assert_same_rows(run(regions.observations_per_watershed), expected)
@@ -58,8 +67,12 @@ def test_top_species_per_region(run, sample):
     named = (row for row in sample.located if row.common_name is not None)
     expected = [
         (region, place, name, count, count / len(names))
-        for region, names in grouped((region, row.common_name) for row in named for region in regions_at(row.at)).items()
-        for place, (name, count) in enumerate(sorted(Counter(names).items(), key=lambda pair: (-pair[1], pair[0]))[:20], 1)
+        for region, names in grouped(
+            (region, row.common_name) for row in named for region in regions_at(row.at)
+        ).items()
+        for place, (name, count) in enumerate(
+            sorted(Counter(names).items(), key=lambda pair: (-pair[1], pair[0]))[:20], 1
+        )
     ]
     assert_same_rows(run(regions.top_species_per_region), expected)
 
@@ -98,7 +111,9 @@ def test_county_road_profile(run, sample):
     counties = sample.areas("county")
     roads = grouped((county, road) for road in sample.layer("road") for county in counties.meeting(road.shape))
     inside = Counter(county for road in sample.layer("road") for county in counties.containing(road.shape))
-    homes = Counter(county for home in sample.homes for county in counties.containing(Shape.point(*home.shape.centroid)))
+    homes = Counter(
+        county for home in sample.homes for county in counties.containing(Shape.point(*home.shape.centroid))
+    )
 
     def row(county):
         met = roads[county.id]

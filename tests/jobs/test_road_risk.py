@@ -22,7 +22,11 @@ class Expected:
 
     def __init__(self, sample, grid, features_of):
         self.assets = {
-            kind: {key: row for key, row in features_of(layer).items() if row.kind in classes and sample.country.meeting(row.shape)}
+            kind: {
+                key: row
+                for key, row in features_of(layer).items()
+                if row.kind in classes and sample.country.meeting(row.shape)
+            }
             for kind, (layer, classes) in assets.ASSETS.items()
         }
         self.speeds = {road.id: road.speed for road in sample.layer("road")}
@@ -60,7 +64,9 @@ class Expected:
 
     def classic_row(self, cell):
         speed, (repair, emergency, homes) = self.speeds.get(self.cells[cell][0]), self.counts(cell)
-        floods = [len(self.overlapping_tiles(cell, [s for s in self.sheets if s.period == period])) for period in PERIODS]
+        floods = [
+            len(self.overlapping_tiles(cell, [s for s in self.sheets if s.period == period])) for period in PERIODS
+        ]
         score = 2.6 + 0.3 * homes / 21042 - 0.5 * emergency / 113 - 0.5 * repair / 59
         score += (0 if speed is None else 0.3 * (speed - 30) / 100) + math.sumprod((0.4, 0.09, 0.07), floods) / 4
         return *cell, speed, repair, emergency, homes, *floods, score, (score - 2.191) / (4.25 - 1.337)
@@ -84,14 +90,18 @@ def scaled(values):
 
 @pytest.fixture(scope="module")
 def expected(sample):
-    return functools.cache(lambda grid: Expected(sample, grid, lambda layer: {row.id: row for row in sample.layer(layer)}))
+    return functools.cache(
+        lambda grid: Expected(sample, grid, lambda layer: {row.id: row for row in sample.layer(layer)})
+    )
 
 
 def test_country_asset_extract(spark, run, expected, caplog):
     extracts = expected(hexagons).assets
     with caplog.at_level(logging.INFO, "geoloom"):
         found = run(assets.country_asset_extract)
-    assert_same_rows(found, [(kind, r.id, r.kind, *r.shape.bounds) for kind in extracts for r in extracts[kind].values()])
+    assert_same_rows(
+        found, [(kind, r.id, r.kind, *r.shape.bounds) for kind in extracts for r in extracts[kind].values()]
+    )
     for kind, rows in extracts.items():
         assert f"'{kind}': {len(rows)}" in caplog.text
         assert spark.table(f"{kind}_assets").select("geometry").count() == len(rows)
@@ -100,12 +110,16 @@ def test_country_asset_extract(spark, run, expected, caplog):
 def test_motorway_hex_grid(run, expected):
     grid = expected(hexagons)
     found = [(*row[:6], Shape.from_wkt(row[6])) for row in rows_of(run(corridor.motorway_hex_grid))]
-    assert_same_rows(found, [(*c, len(met), *grid.outlines[c].bounds, grid.outlines[c]) for c, met in grid.cells.items()])
+    assert_same_rows(
+        found, [(*c, len(met), *grid.outlines[c].bounds, grid.outlines[c]) for c, met in grid.cells.items()]
+    )
 
 
 def test_hex_features(run, expected):
     grid = expected(hexagons)
-    assert_same_rows(run(corridor.hex_features), [(*cell, grid.top_speed(cell), *grid.counts(cell)) for cell in grid.cells])
+    assert_same_rows(
+        run(corridor.hex_features), [(*cell, grid.top_speed(cell), *grid.counts(cell)) for cell in grid.cells]
+    )
 
 
 def test_hex_landslide_class(run, expected):
@@ -120,7 +134,9 @@ def test_hex_flood_pivot(run, expected):
     assert_same_rows(run(corridor.hex_flood_pivot), rows)
 
 
-@pytest.mark.parametrize("job, cells", [(road_risk.road_risk_index, hexagons), (road_risk.road_risk_index_squares, squares)])
+@pytest.mark.parametrize(
+    "job, cells", [(road_risk.road_risk_index, hexagons), (road_risk.road_risk_index_squares, squares)]
+)
 def test_classic_index(spark, run, expected, tmp_path, job, cells):
     grid = expected(cells)
     rows = {cell: grid.classic_row(cell) for cell in grid.cells}
@@ -133,7 +149,13 @@ def test_classic_index(spark, run, expected, tmp_path, job, cells):
 def test_corrected_index(run, expected):
     grid = expected(squares)
     rows = [
-        (*cell, grid.top_speed(cell), *grid.counts(cell), *(grid.flooded(cell, n) or 0 for n in PERIODS), grid.landslide(cell))
+        (
+            *cell,
+            grid.top_speed(cell),
+            *grid.counts(cell),
+            *(grid.flooded(cell, n) or 0 for n in PERIODS),
+            grid.landslide(cell),
+        )
         for cell in grid.cells
     ]
     *features, classes = list(zip(*rows))[2:]
@@ -151,7 +173,10 @@ def test_feature_ranges(run, expected):
         "speed_limit": map(grid.top_speed, grid.cells),
         "landslide_class": map(grid.landslide, grid.cells),
         **dict(zip(corridor.ASSET_COUNTS.values(), zip(*map(grid.counts, grid.cells)))),
-        **{f"rp{period}": [grid.flooded(cell, period) or 0 for cell in grid.cells] for period in corridor.RETURN_PERIODS},
+        **{
+            f"rp{period}": [grid.flooded(cell, period) or 0 for cell in grid.cells]
+            for period in corridor.RETURN_PERIODS
+        },
     }
     known = {name: [float(value) for value in values if value is not None] for name, values in features.items()}
     assert_same_rows(run(road_risk.risk_feature_ranges), [(k, len(v), least(v), greatest(v)) for k, v in known.items()])

@@ -18,7 +18,7 @@ from tests.support.shapes import hull_of
 @pytest.fixture
 def resumed(run, tmp_path):
     def stop_and_resume(job, under="table"):
-        with failing_commit(version=1, under=under), pytest.raises(StreamingQueryException, match="stopped by the test"):
+        with failing_commit(1, under), pytest.raises(StreamingQueryException, match="stopped by the test"):
             run(job, output=str(tmp_path))
         return run(job, output=str(tmp_path))
 
@@ -35,13 +35,19 @@ def test_csv_to_geoparquet(spark, resumed, sample, tmp_path):
     found = resumed(streams.stream_csv_to_geoparquet, under="_extents")
     assert_same_rows(found, [(*key, len(own), len(set(own))) for key, own in ids.items()])
     quarantine = load_table(spark, *Snapshots(spark, f"{tmp_path}/quarantine").folders().values())
-    assert_same_rows(quarantine.select("path", "reason"), [(r.path, r.status) for r in sample.records if r.status != "ok"])
+    assert_same_rows(
+        quarantine.select("path", "reason"), [(r.path, r.status) for r in sample.records if r.status != "ok"]
+    )
 
 
 def test_region_daily_counts(resumed, sample, detections):
     regions_at = by_position(sample.areas("region").meeting)
-    times = grouped(((key, r.observed_at.date()), r.observed_at) for r in detections for key in regions_at(r.at) or [None])
-    assert_same_rows(resumed(streams.stream_region_daily_counts), [(*k, len(own), max(own)) for k, own in times.items()])
+    times = grouped(
+        ((key, r.observed_at.date()), r.observed_at) for r in detections for key in regions_at(r.at) or [None]
+    )
+    assert_same_rows(
+        resumed(streams.stream_region_daily_counts), [(*k, len(own), max(own)) for k, own in times.items()]
+    )
 
 
 def test_first_sightings(resumed, sample, detections):
@@ -52,7 +58,9 @@ def test_first_sightings(resumed, sample, detections):
         for county in counties_at(row.at)
         if row.common_name is not None
     )
-    assert_same_rows(resumed(streams.stream_first_sightings), [(*key, *min(own)[::-1]) for key, own in sightings.items()])
+    assert_same_rows(
+        resumed(streams.stream_first_sightings), [(*key, *min(own)[::-1]) for key, own in sightings.items()]
+    )
 
 
 def test_feeder_visits(resumed, detections):
@@ -69,15 +77,23 @@ def test_feeder_visits(resumed, detections):
 def test_species_ranges(resumed, sample):
     seen = grouped((row.common_name, row.at) for row in sample.located if row.common_name is not None)
     hulls = {name: hull_of(set(positions)) for name, positions in seen.items()}
-    expected = [(name, len(seen[name]), len(set(hull.vertices)), hull.area, *hull.bounds) for name, hull in hulls.items()]
+    expected = [
+        (name, len(seen[name]), len(set(hull.vertices)), hull.area, *hull.bounds) for name, hull in hulls.items()
+    ]
     assert_same_rows(resumed(streams.stream_species_ranges), expected)
 
 
 def test_service_counts(resumed, sample):
-    points = (row for row in sample.edited("place").values() if row.shape and row.shape.kind == 1 and row.shape.vertices)
+    points = (
+        row for row in sample.edited("place").values() if row.shape and row.shape.kind == 1 and row.shape.vertices
+    )
     cells = grouped((tuple(math.floor(16 * axis) for axis in row.shape.vertices[0]), row.kind) for row in points)
     counts = {
-        cell: [sum(kind in wanted for kind in kinds) for wanted in (inputs.REPAIR_CATEGORIES, inputs.EMERGENCY_CATEGORIES)]
+        cell: [
+            sum(kind in wanted for kind in kinds) for wanted in (inputs.REPAIR_CATEGORIES, inputs.EMERGENCY_CATEGORIES)
+        ]
         for cell, kinds in cells.items()
     }
-    assert_same_rows(resumed(streams.stream_service_counts), [(*cell, *own) for cell, own in counts.items() if any(own)])
+    assert_same_rows(
+        resumed(streams.stream_service_counts), [(*cell, *own) for cell, own in counts.items() if any(own)]
+    )

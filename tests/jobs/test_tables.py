@@ -19,12 +19,20 @@ def test_incremental_append_loads_each_file_once_across_a_stop(run, sample, tmp_
     with failing_commit(version=1), pytest.raises(InterruptedError):
         run(observation_tables.observation_incremental_append, output=str(tmp_path))
     for _ in range(2):
-        assert_same_rows(run(observation_tables.observation_incremental_append, output=str(tmp_path)), map(row, sources))
+        assert_same_rows(
+            run(observation_tables.observation_incremental_append, output=str(tmp_path)), map(row, sources)
+        )
 
 
 def test_upsert_is_repeatable_and_leaves_the_table_readable_if_stopped(spark, run, sample, tmp_path):
     current = {
-        row.observation_id: (*(row.at or (None, None)), row.observed_at, row.common_name, row.scientific_name, "archive")
+        row.observation_id: (
+            *(row.at or (None, None)),
+            row.observed_at,
+            row.common_name,
+            row.scientific_name,
+            "archive",
+        )
         for row in sample.observations
     }
     current |= {record.observation_id: (*record.values[1:], record.path) for record in sample.good_records}
@@ -53,14 +61,22 @@ def test_schema_evolution(run, sample):
 
 def test_feature_change_merge_is_repeatable(spark, run, sample, tmp_path):
     expected = [
-        (layer, key, row.kind, vars(row).get("change_id"), *((len(row.shape.vertices), *row.shape.bounds) if row.shape else [None] * 5))
+        (
+            layer,
+            key,
+            row.kind,
+            vars(row).get("change_id"),
+            *((len(row.shape.vertices), *row.shape.bounds) if row.shape else [None] * 5),
+        )
         for layer in inputs.FEATURE_LAYERS
         for key, row in sample.edited(layer).items()
     ]
     for _ in range(2):
         assert_same_rows(run(edits.feature_change_merge, output=str(tmp_path)), expected, rel=0)
     ignored = Snapshots(spark, str(tmp_path)).read(name="ignored").select("change_id")
-    assert_same_rows(ignored, [[change.change_id] for change in sample.changes if change.op == "upsert" and not change.shape])
+    assert_same_rows(
+        ignored, [[change.change_id] for change in sample.changes if change.op == "upsert" and not change.shape]
+    )
 
 
 def test_place_time_travel(run, sample):
@@ -71,4 +87,6 @@ def test_place_time_travel(run, sample):
         for number, places in enumerate(versions)
         for key, row in places.items()
     )
-    assert_same_rows(run(edits.place_time_travel), [(*key, len(is_new), sum(is_new)) for key, is_new in novelty.items()])
+    assert_same_rows(
+        run(edits.place_time_travel), [(*key, len(is_new), sum(is_new)) for key, is_new in novelty.items()]
+    )

@@ -6,9 +6,9 @@ import pytest
 from geoloom.operators.clustering import density_clusters, k_means
 from geoloom.operators.components import connected_components
 from geoloom.operators.network import distances_from, with_end_nodes
-from geoloom.operators.proximity import distance_join, nearest_join
+from geoloom.operators.proximity import distance_join, nearest_join, weight_within
 from geoloom.runtime.staging import stage
-from tests.support.compare import assert_same_rows, grouped, rows_of
+from tests.support.compare import assert_same_rows, grouped, plan_of, rows_of
 from tests.support.graphs import components_of, dbscan_of, distances_of
 from tests.support.shapes import Shape, frame_of, metres_between
 
@@ -37,6 +37,17 @@ def test_distance_join_anywhere_on_the_globe(spark, either_scale):
     assert_same_rows(found.select("a", "b", "distance_m"), [pair for pair in pairs if pair[2] <= 900])
 
 
+def test_weight_within_opens_only_the_clumps_on_the_rim(spark, either_scale):
+    left, right = scatter(9, 200, 0.0006, [(5, 52)]), [*scatter(10, 600, 0.00003, [(5, 52)]), *scatter(11, 60, 0.001)]
+    weighted = table(spark, right, *"bpq").selectExpr("p", "q", "b % 2 AS parity", "b AS weight")
+    found = weight_within(table(spark, left, *"axy"), weighted, ("x", "y"), ("p", "q"), 50)
+    near = ((a, b) for a, at in enumerate(left) for b in np.flatnonzero(metres_between(at, right) <= 50).tolist())
+    assert "_clump" in plan_of(found)
+    assert_same_rows(
+        found.drop("x", "y"), [(*k, sum(own)) for k, own in grouped(((a, b % 2), b) for a, b in near).items()]
+    )
+
+
 def test_nearest_join_however_far(spark, either_scale):
     rows, targets = scatter(3, 300, 0.5, [*AWKWARD_SPOTS, (-175, -52)]), scatter(4, 400, 0.05)
     found = nearest_join(table(spark, rows, *"axy"), table(spark, targets, *"bpq"), ("x", "y"), ("p", "q"), "b")
@@ -57,7 +68,13 @@ def test_density_clusters(spark, either_scale):
 
 
 def test_components_of_a_shuffled_chain_a_star_and_loops(spark, either_scale):
-    links = [*((n, n + 1) for n in range(300)), *((1000, n) for n in range(1001, 1150)), (2000, 2000), (2001, 2002), (2002, 2001)]
+    links = [
+        *((n, n + 1) for n in range(300)),
+        *((1000, n) for n in range(1001, 1150)),
+        (2000, 2000),
+        (2001, 2002),
+        (2002, 2001),
+    ]
     random.Random(6).shuffle(links)
     found = rows_of(connected_components(spark.createDataFrame(links, "a bigint, b bigint")))
     members = grouped((component, node) for node, component in found)

@@ -11,7 +11,7 @@ from geoloom.operators.tiling import explode_tiles, overviews, stack_rasters
 from geoloom.plans import inputs
 from tests.support.compare import assert_same_rows, greatest, least, plan_of, rows_of
 from tests.support.rasters import Sheet, frame_of_sheets, patches_of
-from tests.support.shapes import Shape, frame_of, random_shapes
+from tests.support.shapes import frame_of, random_shapes
 
 
 def speckled(path, corner, size, wet=0.6, pixel=1.0):
@@ -30,7 +30,9 @@ def test_zonal_stats_do_not_depend_on_tiling(spark, size, shift):
     found = zonal.zonal_stats(matches, "geometry", explode_tiles(rasters, size, size), ["id"]).where("n_pixels > 0")
 
     def selected(sheet, zone):
-        return sheet.under(*zone.vertices[0]) if zone.kind == 1 else sheet.along(zone) if zone.kind % 3 else sheet.inside(zone)
+        if zone.kind == 1:
+            return sheet.under(*zone.vertices[0])
+        return sheet.along(zone) if zone.kind % 3 else sheet.inside(zone)
 
     values = [[value for sheet in sheets for value in selected(sheet, zone)] for zone in zones]
     assert_same_rows(found, [(n, len(own), least(own), greatest(own), sum(own)) for n, own in enumerate(values) if own])
@@ -57,15 +59,23 @@ def test_zones_are_not_matched_to_a_projected_raster(spark):
 
 
 def test_patches_join_across_tiles_and_sheets(spark, either_scale):
-    sheets = [speckled(name, corner, (21, 17), pixel=0.25) for name, corner in (("a", (-3, 2)), ("b", (2.25, 1)), ("c", (0, -3.25)))]
+    sheets = [
+        speckled(name, corner, (21, 17), pixel=0.25)
+        for name, corner in (("a", (-3, 2)), ("b", (2.25, 1)), ("c", (0, -3.25)))
+    ]
     assert_same_rows(connected_patches(explode_tiles(frame_of_sheets(spark, sheets), 6, 4)), patches_of(sheets))
 
 
 def test_stacking_matches_pixels_by_position(spark):
-    base, others = speckled("base", (-5, 7), (11, 9)), [speckled("west", (-9, 3), (8, 9)), speckled("east", (1, 9), (3, 4))]
+    base, others = speckled("base", (-5, 7), (11, 9)), [
+        speckled("west", (-9, 3), (8, 9)),
+        speckled("east", (1, 9), (3, 4)),
+    ]
     stacked = stack_rasters(frame_of_sheets(spark, [base]), frame_of_sheets(spark, others), size=4)
     found = {}
-    for (tile,) in rows_of(stacked.select(map_algebra("raster", lambda top, under: 100 * top + F.coalesce(under, F.lit(0))))):
+    for (tile,) in rows_of(
+        stacked.select(map_algebra("raster", lambda top, under: 100 * top + F.coalesce(under, F.lit(0))))
+    ):
         pixels = np.array(tile["bands"], float).reshape(1, tile["height"], tile["width"])
         found |= Sheet("", tile["x0"] + tile["col_off"], tile["y0"] - tile["row_off"], 1, -1, pixels).on_grid()
     beneath = others[0].on_grid() | others[1].on_grid()

@@ -8,7 +8,7 @@ from geoloom.functions.geometry import Box
 from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.filters import meeting_window
 from geoloom.operators.grids import HexGrid, SquareGrid
-from geoloom.operators.spatial_join import meeting_lines, spatial_join
+from geoloom.operators.joins import meeting_lines, spatial_join
 from tests.support.cells import hexagon_outlines, hexagons_around
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.shapes import Layer, Shape, frame_of, random_shapes
@@ -32,7 +32,12 @@ def jagged(chance, east, north, corners=90):
 @pytest.fixture(scope="module")
 def areas(spark):
     chance = random.Random(10)
-    return [jagged(chance, 0, 0), jagged(chance, 20, 18), *random_shapes(chance, 12, kinds=(3, 6), spread=30), *ODD_SHAPES]
+    return [
+        jagged(chance, 0, 0),
+        jagged(chance, 20, 18),
+        *random_shapes(chance, 12, kinds=(3, 6), spread=30),
+        *ODD_SHAPES,
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +50,9 @@ def shapes(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_spatial_join_equals_comparing_all_pairs(spark, either_scale, areas, shapes, how):
-    found = spatial_join(frame_of(spark, shapes, "a", "shape"), frame_of(spark, areas, "b", "area"), "shape", "area", how=how)
+    found = spatial_join(
+        frame_of(spark, shapes, "a", "shape"), frame_of(spark, areas, "b", "area"), "shape", "area", how=how
+    )
     layer = Layer(enumerate(areas))
     matches = {a: layer.meeting(shape) for a, shape in enumerate(shapes)}
     expected = {
@@ -56,7 +63,10 @@ def test_spatial_join_equals_comparing_all_pairs(spark, either_scale, areas, sha
     }
     assert_same_rows(found.drop("shape", "area"), expected[how])
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
-    assert ("_salt" in plan_of(found), "BroadcastExchange" in plan_of(found)) == (either_scale == "large", either_scale == "small")
+    assert (
+        "_salt" in plan_of(found),
+        "BroadcastExchange" in plan_of(found),
+    ) == (either_scale == "large", either_scale == "small")
 
 
 def test_spatial_join_keeps_repeated_rows_and_takes_any_predicate(spark, shapes):
@@ -92,7 +102,9 @@ def test_area_index_locates_every_point_of_a_grid(spark, either_scale, areas, la
     related = [(n, key, area.relation(spot)) for n, spot in enumerate(spots) for key, area in layer.near(spot)]
     assert {"borders", "contains", "disjoint"} == {how for *_, how in related}
 
-    assert_same_rows(index.join_points(points, "x", "y").select("n", "id"), [row[:2] for row in related if row[2] == "contains"])
+    assert_same_rows(
+        index.join_points(points, "x", "y").select("n", "id"), [row[:2] for row in related if row[2] == "contains"]
+    )
     touching = [row[:2] for row in related if row[2] != "disjoint"]
     unmatched = [(n, None) for n in set(range(len(positions + unplaced))) - {n for n, _ in touching}]
     assert_same_rows(index.join_points(points, "x", "y", True, "left").select("n", "id"), touching + unmatched)
@@ -129,9 +141,16 @@ def test_squares_near_include_those_that_are_only_touched(spark):
 
 
 def test_hexagons_near_cover_a_pentagon_and_high_latitudes(spark):
-    shapes = [Shape.box(10.3, 64.6, 10.8, 64.8), Shape.line([(-0.3, -0.2), (0.4, 0.3)]), Shape.line([(15, 80), (16, 80.25)])]
+    shapes = [
+        Shape.box(10.3, 64.6, 10.8, 64.8),
+        Shape.line([(-0.3, -0.2), (0.4, 0.3)]),
+        Shape.line([(15, 80), (16, 80.25)]),
+    ]
     around = ((shape, hexagon_outlines(hexagons_around(shape, margin=0.3))) for shape in shapes)
     needed = {cell for shape, cells in around for cell, outline in cells.items() if shape.intersects(outline)}
-    found = {cell: Shape.from_row(value).bounds for cell, value in rows_of(HexGrid(6).cells_near(frame_of(spark, shapes), "geometry"))}
+    found = {
+        cell: Shape.from_row(value).bounds
+        for cell, value in rows_of(HexGrid(6).cells_near(frame_of(spark, shapes), "geometry"))
+    }
     assert needed <= set(found)
     assert max(xmax - xmin for xmin, _, xmax, _ in found.values()) < HexGrid(6).largest_cell(80.25)

@@ -17,7 +17,9 @@ def deliver(request, tmp_path):
         return str(tmp_path / "in box+%20")
 
     def as_table(files):
-        rows = [{"path": path, "modified_at": datetime(2025, 5, 1, tzinfo=UTC), "content": files[path]} for path in files]
+        rows = [
+            {"path": path, "modified_at": datetime(2025, 5, 1, tzinfo=UTC), "content": files[path]} for path in files
+        ]
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / "files.parquet")
         return str(tmp_path / "files.parquet")
 

@@ -22,14 +22,24 @@ def test_each_hole_goes_to_its_own_shell(spark, deliver):
     corner_lake = [(0, 0), (0.75, 0.25), (0.25, 0.75), (0, 0)]
     rings = [pond, lake, island[::-1], land[::-1], corner_lake]
     sets = {"map": shapefile_set(5, [rings], [("n", "N", 1, 0)], [["1"]])}
-    assert shapefile_rows(spark, deliver, sets) == [(Shape(6, [[island[::-1], pond], [land[::-1], lake, corner_lake]]),)]
+    assert shapefile_rows(spark, deliver, sets) == [
+        (Shape(6, [[island[::-1], pond], [land[::-1], lake, corner_lake]]),)
+    ]
 
 
 def test_shape_types_attribute_types_and_broken_sets(spark, deliver):
-    fields = [("name", "C", 8, 0), ("count", "N", 5, 0), ("share", "N", 5, 2), ("open", "L", 1, 0), ("since", "D", 8, 0)]
+    fields = [
+        ("name", "C", 8, 0),
+        ("count", "N", 5, 0),
+        ("share", "N", 5, 2),
+        ("open", "L", 1, 0),
+        ("since", "D", 8, 0),
+    ]
     full, blank, path = ["Zoë", "12", "0.25", "T", "20250303"], ["", "", "", "?", ""], [(0, 0), (1, 2)]
     sets = {
-        "points": shapefile_set(11, [[[(1, 2)]], [[(3, 4)]], None], fields, [full, full, blank], "ISO-8859-1", deleted=[2]),
+        "points": shapefile_set(
+            11, [[[(1, 2)]], [[(3, 4)]], None], fields, [full, full, blank], "ISO-8859-1", deleted=[2]
+        ),
         "lines": shapefile_set(3, [[path], [path, path]], fields, [full, full]),
         "dots": shapefile_set(8, [[path]], fields, [full]),
         "empty": shapefile_set(5, [], fields, []),
@@ -59,12 +69,18 @@ def test_every_tiff_layout_gives_the_same_pixels(spark, deliver):
     noise = np.random.default_rng(8).integers(-100, 30_000, (3, 37, 90))
     images, files = {}, {}
     sample_types = [("u1", 1), ("u2", 2), ("i4", 2), ("f4", 3), ("f8", 1)]
-    for number, ((dtype, predictor), *layout) in enumerate(itertools.product(sample_types, "<>", (None, 16), (1, 2), (1, 5, 8))):
+    for number, ((dtype, predictor), *layout) in enumerate(
+        itertools.product(sample_types, "<>", (None, 16), (1, 2), (1, 5, 8))
+    ):
         path = f"deep/{number % 3}/{number}.tif"
         images[path] = noise.astype(dtype)
         files[path] = tiff_bytes(images[path], (4, 53), 0.5, *layout, predictor, big=number % 5 == 0)
 
-    tiles = rows_of(read_tiles(catalog_rasters(list_files(spark, deliver(files))), size=32).select("pixel_type", "tile_x", "tile_y", "raster"))
+    tiles = rows_of(
+        read_tiles(
+            catalog_rasters(list_files(spark, deliver(files))), size=32
+        ).select("pixel_type", "tile_x", "tile_y", "raster")
+    )
     assert len(tiles) == 6 * len(files)
     for pixel_type, x, y, raster in tiles:
         window = images[raster["path"]][:, 32 * y : 32 * y + 32, 32 * x : 32 * x + 32]
@@ -76,7 +92,12 @@ def test_unreadable_tiffs_are_reported_and_skipped(spark, deliver):
     depths = np.array([[[1.5, -9999.9]]], "f4")
     whole = tiff_bytes(depths, nodata=-9999.9)
     # Files broken on purpose.
-    files = {"a.tif": whole, "cut.tif": whole[:-9], "text.tif": b"failed", "jpeg.tif": tiff_bytes(depths, compression=7)}
+    files = {
+        "a.tif": whole,
+        "cut.tif": whole[:-9],
+        "text.tif": b"failed",
+        "jpeg.tif": tiff_bytes(depths, compression=7),
+    }
     catalog = catalog_rasters(list_files(spark, deliver(files | {"a.tif.bak": whole}), suffixes=[".tif"]))
     problems = [None, "The file is cut off", "The file is not a TIFF", "Compression 7 is not supported"]
     assert_same_rows(catalog.selectExpr("path", "substring_index(problem, ': ', -1)"), zip(files, problems))

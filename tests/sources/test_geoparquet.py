@@ -39,8 +39,14 @@ def test_every_kind_is_written_and_read_back(spark, tmp_path):
     footer = json.loads(stored.schema.metadata[b"geo"])
     assert stored.sort_by("id")["geometry"].to_pylist() == [shape and shape.wkb() for shape in shapes]
     assert (footer["version"], footer["primary_column"]) == ("1.1.0", "geometry")
-    declared = {name: (column["encoding"], column["geometry_types"], column["bbox"]) for name, column in footer["columns"].items()}
-    assert declared == {"geometry": ("WKB", sorted(NAMES[1:]), [0, 0, 6, 6]), "gate": ("WKB", ["Point"], [0, -1, 66, -1])}
+    declared = {
+        name: (column["encoding"], column["geometry_types"], column["bbox"])
+        for name, column in footer["columns"].items()
+    }
+    assert declared == {
+        "geometry": ("WKB", sorted(NAMES[1:]), [0, 0, 6, 6]),
+        "gate": ("WKB", ["Point"], [0, -1, 66, -1]),
+    }
 
 
 def test_partition_values_come_back_unchanged(spark, tmp_path):
@@ -53,7 +59,9 @@ def test_partition_values_come_back_unchanged(spark, tmp_path):
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
-    write_geoparquet(diagonal(spark, 40_000).withColumn("key", F.expr("least(id, 5)")), str(tmp_path), partition_by="key")
+    write_geoparquet(
+        diagonal(spark, 40_000).withColumn("key", F.expr("least(id, 5)")), str(tmp_path), partition_by="key"
+    )
     assert len(list(tmp_path.glob("*/key=5/*.parquet"))) > 1
 
 

@@ -3,7 +3,7 @@ import random
 from datetime import UTC, datetime
 
 from geoloom.plans.deliveries import HEADER_V1, HEADER_V2, parse_records
-from geoloom.sources.csv_records import read_lines
+from geoloom.sources.csv_records import read_lines, read_point_csv
 from geoloom.sources.files import list_files
 from geoloom.sources.geojson import read_geojson
 from tests.support.compare import assert_same_rows, rows_of
@@ -45,12 +45,21 @@ def test_each_csv_line_is_judged_on_its_own(spark, deliver):
 def test_csv_values_survive_quoting_splits_and_time_zones(spark, deliver, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.files.maxPartitionBytes": 4096})
     lines = [f'{number},52.5,5.25,{NOON}.5," wren, ""grey"" ","",0.5' for number in range(500)]
-    records = parse_records(read_lines(spark, deliver({"v2/a.csv": "\n".join([",".join(HEADER_V2), *lines]).encode("utf-8-sig")})))
+    records = parse_records(
+        read_lines(spark, deliver({"v2/a.csv": "\n".join([",".join(HEADER_V2), *lines]).encode("utf-8-sig")}))
+    )
     columns = "observation_id", "location.xmin", "observed_at", "common_name", "scientific_name", "confidence"
     values = 5.25, datetime(2025, 3, 30, 12, 0, 0, 500_000, UTC), ' wren, "grey" ', None, 0.5
     assert rows_of(records.orderBy("line_order").select(*columns)) == [(number, *values) for number in range(500)]
 
 
+def test_points_from_plain_csv(spark, tmp_path):
+    (tmp_path / "stops.csv").write_text("n;east;north\n1;5.5;52\n2;;53\n")
+    for schema, numbers in ((None, [1, 2]), ("n string, east string, north string", ["1", "2"])):
+        found = read_point_csv(spark, str(tmp_path), "east", "north", schema, sep=";").select("n", "location.ymin")
+        assert_same_rows(found, zip(numbers, [52.0, None]))
+
+
 def test_geojson_of_every_kind(spark, deliver):
     def geometry(shape):
         unwrap = {1: lambda member: member[0][0], 2: lambda member: member[0], 0: list}[shape.kind % 3]
@@ -58,11 +67,15 @@ def test_geojson_of_every_kind(spark, deliver):
         return {"coordinates": members[0] if members and shape.kind <= 3 else members, "type": shape.name}
 
     shapes = [*random_shapes(random.Random(7), 30), Shape.point(0.1 + 0.2, 1e-7), Shape(3, []), Shape(1, []), None]
-    features = [{"geometry": shape and geometry(shape), "properties": {"n": n, "name": '"é\n'}} for n, shape in enumerate(shapes)]
+    features = [
+        {"geometry": shape and geometry(shape), "properties": {"n": n, "name": '"é\n'}}
+        for n, shape in enumerate(shapes)
+    ]
     text = json.dumps({"type": "FeatureCollection", "features": features}, indent=1)
     files = {
         "whole.geojson": text.encode("utf-8-sig"),
-        "odd.geojson": b'{"features": [{"geometry": {"type": "Point", "coordinates": [1, 2, 3]}, "properties": {"n": [1]}}]}',
+        "odd.geojson": b'{"features": [{"geometry": {"type": "Point", "coordinates": [1, 2, 3]}, '
+        b'"properties": {"n": [1]}}]}',
         "none.geojson": b'{"features": []}',
         # Files broken on purpose.
         "cut.geojson": text[:-1].encode(),

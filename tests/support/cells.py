@@ -21,7 +21,8 @@ def geohash_of(x, y, length):
 
 def hilbert_of(longitude, latitude, order):
     side = 2**order
-    x, y = min(side - 1, math.floor((longitude + 180) / 360 * side)), min(side - 1, math.floor((latitude + 90) / 180 * side))
+    x = min(side - 1, math.floor((longitude + 180) / 360 * side))
+    y = min(side - 1, math.floor((latitude + 90) / 180 * side))
     place = 0
     for half in (2**level for level in reversed(range(order))):
         east, north = int(x & half > 0), int(y & half > 0)

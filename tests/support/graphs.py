@@ -35,7 +35,9 @@ def distances_of(links, sources, limit):
 def dbscan_of(points, metres, min_points):
     """The rows of `density_clusters` for positions by id, from all pairwise distances."""
     ids, positions = list(points), np.array(list(points.values()))
-    near = {key: [ids[n] for n in np.flatnonzero(metres_between(at, positions) <= metres)] for key, at in points.items()}
+    near = {
+        key: [ids[n] for n in np.flatnonzero(metres_between(at, positions) <= metres)] for key, at in points.items()
+    }
     cores = {key for key in ids if len(near[key]) >= min_points}
     cluster = components_of((core, other) for core in cores for other in near[core] if other in cores)
     for key in ids:

@@ -68,7 +68,9 @@ class Sheet:
         for (x1, y1), (x2, y2) in np.array(line.edges, np.longdouble):
             rows = np.flatnonzero((ys[1:] <= max(y1, y2)) & (ys[:-1] >= min(y1, y2)))[:, None]
             columns = np.flatnonzero((xs[:-1] <= max(x1, x2)) & (xs[1:] >= min(x1, x2)))
-            sides = [(x2 - x1) * (ys[rows + j] - y1) - (y2 - y1) * (xs[columns + i] - x1) for i in (0, 1) for j in (0, 1)]
+            sides = [
+                (x2 - x1) * (ys[rows + j] - y1) - (y2 - y1) * (xs[columns + i] - x1) for i in (0, 1) for j in (0, 1)
+            ]
             met[rows, columns] |= (np.min(sides, axis=0) <= 0) & (np.max(sides, axis=0) >= 0)
         return self.values[met & ~np.isnan(self.values)].tolist()
 

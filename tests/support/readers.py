@@ -96,7 +96,9 @@ def shapefile_records(files, stem):
         body, at = shp[at + 8 : at + 8 + size], at + 8 + size
         record = io.BytesIO(dbf[header_size + number * record_size :][:record_size])
         if record.read(1) != b"*":
-            attributes = {name: record.read(width).decode(encoding).strip(" ") or None for name, width in widths.items()}
+            attributes = {
+                name: record.read(width).decode(encoding).strip(" ") or None for name, width in widths.items()
+            }
             yield number + 1, attributes, _polygon(body) if body[0] else None
 
 
@@ -108,7 +110,9 @@ def _polygon(body):
     clockwise = [sum((b[0] - a[0]) * (a[1] + b[1] - 2 * ring.bounds[1]) for a, b in ring.edges) > 0 for ring in rings]
     members = {ring: [ring.vertices] for ring, is_shell in zip(rings, clockwise) if is_shell}
     for hole in (ring for ring, is_shell in zip(rings, clockwise) if not is_shell):
-        members[min((shell for shell in members if shell.contains(hole)), key=lambda shell: shell.area)].append(hole.vertices)
+        members[
+            min((shell for shell in members if shell.contains(hole)), key=lambda shell: shell.area)
+        ].append(hole.vertices)
     return Shape(3 if len(members) == 1 else 6, members.values())
 
 

@@ -31,16 +31,24 @@ class Sample:
         return [SimpleNamespace(**row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
 
     def _files(self, name, prefix="", suffix=""):
-        return {row.path: row.content for row in self.rows(name) if row.path.startswith(prefix) and row.path.endswith(suffix)}
+        return {
+            row.path: row.content
+            for row in self.rows(name)
+            if row.path.startswith(prefix) and row.path.endswith(suffix)
+        }
 
     def _layer(self, name):
         """Map features with their `shape`, their class as `kind` and their top `speed`."""
-        rows = self.rows({"place": "places", "road": "road_segments", "building": "buildings"}.get(name, "division_areas"))
+        rows = self.rows(
+            {"place": "places", "road": "road_segments", "building": "buildings"}.get(name, "division_areas")
+        )
         for row in rows:
             fields = vars(row)
             row.shape = Shape.from_wkb(row.geometry)
             row.kind = (row.categories or {}).get("primary") if name == "place" else fields.get("class")
-            row.speed = greatest(((rule or {}).get("max_speed") or {}).get("value") for rule in fields.get("speed_limits") or ())
+            row.speed = greatest(
+                ((rule or {}).get("max_speed") or {}).get("value") for rule in fields.get("speed_limits") or ()
+            )
         return rows
 
     def areas(self, subtype, tag="id"):
@@ -48,7 +56,9 @@ class Sample:
 
     def drawn(self, name, kinds=None):
         """The features that have vertices and, if any are given, one of these classes."""
-        return [row for row in self.layer(name) if row.shape and row.shape.vertices and (not kinds or row.kind in kinds)]
+        return [
+            row for row in self.layer(name) if row.shape and row.shape.vertices and (not kinds or row.kind in kinds)
+        ]
 
     @property
     def homes(self):
@@ -116,7 +126,9 @@ class Sample:
 
     @functools.cached_property
     def images(self):
-        return {path: readers.tiff_image(path, content) for path, content in self.files("raster_files", "", ".tif").items()}
+        return {
+            path: readers.tiff_image(path, content) for path, content in self.files("raster_files", "", ".tif").items()
+        }
 
     @functools.cached_property
     def watersheds(self):
@@ -128,4 +140,6 @@ class Sample:
 
     @functools.cached_property
     def country(self):
-        return Layer((row.id, row.shape) for row in self.layer("division") if (row.country, row.subtype) == ("NL", "country"))
+        return Layer(
+            (row.id, row.shape) for row in self.layer("division") if (row.country, row.subtype) == ("NL", "country")
+        )

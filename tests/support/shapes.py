@@ -1,6 +1,7 @@
 """Geometry for expected answers: plain lists, exact fractions, and the JTS library that ships with Spark."""
 
 import functools
+import itertools
 import math
 import struct
 from fractions import Fraction
@@ -16,7 +17,8 @@ NAMES = [None, "Point", "LineString", "Polygon", "MultiPoint", "MultiLineString"
 @functools.cache
 def _jts():
     package = SparkSession.active()._jvm.org.locationtech.jts
-    return package.io.WKBReader(), package.io.WKTReader(), package.io.WKBWriter(), package.operation.relateng.RelateNG.relate
+    relate = package.operation.relateng.RelateNG.relate
+    return package.io.WKBReader(), package.io.WKTReader(), package.io.WKBWriter(), relate
 
 
 class Shape:
@@ -64,7 +66,9 @@ class Shape:
             return None
         if value["kind"] == 1:
             return cls(1, []) if value["xmin"] is None else cls.point(value["xmin"], value["ymin"])
-        shape = cls(value["kind"], [[[(at["x"], at["y"]) for at in ring] for ring in rings] for rings in value["parts"]])
+        shape = cls(
+            value["kind"], [[[(at["x"], at["y"]) for at in ring] for ring in rings] for rings in value["parts"]]
+        )
         assert shape.bounds == tuple(value[bound] for bound in ("xmin", "ymin", "xmax", "ymax"))
         return shape
 
@@ -115,7 +119,10 @@ class Shape:
 
     @functools.cached_property
     def java(self):
-        return _jts()[0].read(bytearray(self.wkb()))
+        # JTS misjudges a hole that touches its shell at a vertex that is listed twice, so each is listed once.
+        once = [[[at for at, _ in itertools.groupby(ring)] for ring in member] for member in self.members]
+        is_sound = self.kind % 3 == 0 and all(len(ring) > 3 for member in once for ring in member)
+        return _jts()[0].read(bytearray((Shape(self.kind, once) if is_sound else self).wkb()))
 
     def bounds_meet(self, other):
         a, b = self.bounds, other.bounds if other else (None,)
@@ -147,7 +154,7 @@ class Shape:
         for place, ring in (numbered for member in self.members for numbered in enumerate(member)):
             exact = [(Fraction(x), Fraction(y)) for x, y in ring]
             terms = [(a[0] * b[1] - b[0] * a[1], a[0] + b[0], a[1] + b[1]) for a, b in zip(exact, exact[1:])]
-            sums = sum(t[0] for t in terms) / 2, sum(t[0] * t[1] for t in terms) / 6, sum(t[0] * t[2] for t in terms) / 6
+            sums = sum(t[0] for t in terms) / 2, *(sum(t[0] * t[axis] for t in terms) / 6 for axis in (1, 2))
             sign = 1 if (sums[0] > 0) == (place == 0) else -1
             totals = [total + sign * part for total, part in zip(totals, sums)]
         return totals

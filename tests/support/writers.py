@@ -14,8 +14,15 @@ def tiff_bytes(
     across, down = (tile, tile) if tile else (width, 7)
     padded = np.pad(bands, ((0, 0), (0, -height % down * bool(tile)), (0, -width % across)))
     planes = padded[..., None] if planar == 2 else [padded.transpose(1, 2, 0)]
-    cuts = (plane[y : y + down, x : x + across] for plane in planes for y in range(0, height, down) for x in range(0, width, across))
-    blocks = [{5: _pack_lzw, 8: zlib.compress}.get(compression, bytes)(_predicted(cut, order, predictor)) for cut in cuts]
+    cuts = (
+        plane[y : y + down, x : x + across]
+        for plane in planes
+        for y in range(0, height, down)
+        for x in range(0, width, across)
+    )
+    blocks = [
+        {5: _pack_lzw, 8: zlib.compress}.get(compression, bytes)(_predicted(cut, order, predictor)) for cut in cuts
+    ]
 
     word, pointer = (8, "Q") if big else (4, "I")
     offsets = (2 * word + np.cumsum([0, *map(len, blocks)])).tolist()
@@ -24,7 +31,11 @@ def tiff_bytes(
     numbers |= {322: tile, 323: tile} if tile else {278: down}
     tags = {tag: ("H", [value]) for tag, value in numbers.items()} | where
     tags |= {258: ("H", [8 * bands.itemsize] * count), 339: ("H", [" uif".index(bands.dtype.kind)] * count)}
-    tags |= {33550: ("d", [pixel, pixel, 0]), 33922: ("d", [0, 0, 0, *corner, 0]), 34735: ("H", [1, 1, 0, 1, 2048, 0, 1, 4326])}
+    tags |= {
+        33550: ("d", [pixel, pixel, 0]),
+        33922: ("d", [0, 0, 0, *corner, 0]),
+        34735: ("H", [1, 1, 0, 1, 2048, 0, 1, 4326]),
+    }
     if nodata is not None:
         tags[42113] = "B", f"{nodata}\0".encode()
 
@@ -33,8 +44,12 @@ def tiff_bytes(
         packed = struct.pack(f"{order}{len(values)}{code}", *values)
         if len(packed) > word:
             body, packed = body + packed, struct.pack(order + pointer, 2 * word + len(body))
-        entries += struct.pack(f"{order}HH{pointer}{word}s", tag, {"B": 2, "H": 3, "I": 4, "d": 12}[code], len(values), packed)
-    mark = (b"II" if order == "<" else b"MM") + (struct.pack(f"{order}3H", 43, 8, 0) if big else struct.pack(f"{order}H", 42))
+        entries += struct.pack(
+            f"{order}HH{pointer}{word}s", tag, {"B": 2, "H": 3, "I": 4, "d": 12}[code], len(values), packed
+        )
+    mark = (b"II" if order == "<" else b"MM") + (
+        struct.pack(f"{order}3H", 43, 8, 0) if big else struct.pack(f"{order}H", 42)
+    )
     directory = struct.pack(order + ("Q" if big else "H"), len(tags)) + entries + bytes(word)
     return mark + struct.pack(order + pointer, 2 * word + len(body)) + body + directory
 
@@ -42,7 +57,8 @@ def tiff_bytes(
 def _predicted(block, order, predictor):
     rows, _, samples = block.shape
     if predictor == 3:
-        by_byte = np.ascontiguousarray(block, block.dtype.newbyteorder(">")).view("u1").reshape(rows, -1, block.itemsize)
+        big_endian = np.ascontiguousarray(block, block.dtype.newbyteorder(">"))
+        by_byte = big_endian.view("u1").reshape(rows, -1, block.itemsize)
         block = by_byte.transpose(0, 2, 1).reshape(rows, -1, samples)
     if predictor > 1:
         block = np.diff(block, axis=1, prepend=block.dtype.type(0))
@@ -94,7 +110,9 @@ def shapefile_set(shape_type, shapes, fields, records, code_page="UTF-8", delete
         shp += struct.pack(">ii", number, len(record) // 2) + record
     widths = [field[2] for field in fields]
     dbf = bytearray(struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + sum(widths)))
-    dbf += b"".join(struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), *sizes) for name, kind, *sizes in fields) + b"\r"
+    dbf += b"".join(
+        struct.pack("<11sc4xBB14x", name.encode(), kind.encode(), *sizes) for name, kind, *sizes in fields
+    ) + b"\r"
     for number, record in enumerate(records, 1):
         dbf += b"*" if number in deleted else b" "
         dbf += b"".join(text.encode(code_page).ljust(width) for text, width in zip(record, widths))

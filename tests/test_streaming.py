@@ -19,7 +19,9 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, configure):
     (tmp_path / "events").mkdir()
 
     def arrive(*seconds):
-        pq.write_table(pa.table({"key": [1] * len(seconds), "time": map(at, seconds)}), tmp_path / f"events/{seconds[0]}.parquet")
+        pq.write_table(
+            pa.table({"key": [1] * len(seconds), "time": map(at, seconds)}), tmp_path / f"events/{seconds[0]}.parquet"
+        )
         events = stream_table(spark, f"{tmp_path}/events", "key bigint, time timestamp", f"{tmp_path}/scratch", 2)
         return keep_sessions(events, f"{tmp_path}/out", ["key"], "time", 300).drop("key")
 
