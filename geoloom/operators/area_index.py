@@ -25,8 +25,9 @@ from geoloom.functions.geometry import Box, has_vertices, is_polygonal
 from geoloom.functions.predicates import INSIDE, ON_BOUNDARY, locate, meets_box
 from geoloom.functions.topology import outline_relation
 from geoloom.operators.area_pieces import WINDOW, cut_pieces
+from geoloom.operators.joins import stage_shapes
 from geoloom.operators.keyed import balanced_join
-from geoloom.runtime.staging import stage
+from geoloom.runtime.staging import Staged, stage
 from geoloom.runtime.tasks import Batches, map_batches, with_column_once
 
 _KEY = ("_level", "_column", "_row")
@@ -42,24 +43,26 @@ _LEVEL_STEP = 2
 _MOST_WINDOWS = 512
 
 
+def stage_areas(areas: DataFrame, geometry: str = "geometry") -> Staged:
+    """`stage_shapes` with the further measures that an `AreaIndex` needs, for areas that also have other uses."""
+    g = geometry
+    width, height = f"({g}.xmax - {g}.xmin)", f"({g}.ymax - {g}.ymin)"
+    vertices = f"greatest(sum(array_size(flatten(flatten({g}.parts)))), 1)"
+    # A window should hold a handful of edges, and there should be no more windows than vertices.
+    window = f"""greatest(6 * sum({width} + {height}) / {vertices}, sqrt(sum({width} * {height}) / {vertices}),
+        max(greatest({width}, {height})) / {_MOST_WINDOWS})"""
+    bounds = f"array(min({g}.xmin), min({g}.ymin), max({g}.xmax), max({g}.ymax))"
+    return stage_shapes(areas, geometry, window=F.expr(window), bounds=F.expr(bounds))
+
+
 class AreaIndex:
     """Polygons prepared for joins. Their other columns are added to every row that matches them.
 
     `largest_shape` bounds the width and height of the shapes that will be joined; leave it 0 for points alone.
     """
 
-    def __init__(self, areas: DataFrame, geometry: str = "geometry", largest_shape: float = 0.0):
-        g = geometry
-        width, height = f"({g}.xmax - {g}.xmin)", f"({g}.ymax - {g}.ymin)"
-        vertices = f"sum(size(flatten(flatten({g}.parts))))"
-        # A window should hold a handful of edges, and there should be no more windows than vertices.
-        window = f"""greatest(6 * sum({width} + {height}) / {vertices}, sqrt(sum({width} * {height}) / {vertices}),
-            max(greatest({width}, {height})) / {_MOST_WINDOWS})"""
-        polygons = stage(
-            areas.where(f"{is_polygonal.sql(g)} AND {has_vertices.sql(g)}"),
-            window=F.expr(window),
-            bounds=F.expr(f"array(min({g}.xmin), min({g}.ymin), max({g}.xmax), max({g}.ymax))"),
-        )
+    def __init__(self, areas: DataFrame | Staged, geometry: str = "geometry", largest_shape: float = 0.0):
+        polygons = areas if isinstance(areas, Staged) else stage_areas(areas, geometry)
         self._areas = polygons.rows
         self._bounds = Box(*(bound or 0.0 for bound in polygons.metrics["bounds"]))
         self._stride = WINDOW - _OVERLAP if largest_shape else WINDOW
@@ -67,9 +70,10 @@ class AreaIndex:
         while _OVERLAP * 2.0 ** self._levels[-1] < largest_shape:
             self._levels.append(self._levels[-1] + _LEVEL_STEP)
 
-        cut = functools.partial(_cut, geometry=g, levels=self._levels, stride=self._stride)
-        schema = StructType([field for field in areas.schema if field.name != g] + StructType.fromDDL(_PIECE).fields)
-        self._pieces = stage(map_batches(polygons.frame, cut, schema))
+        cut = functools.partial(_cut, geometry=geometry, levels=self._levels, stride=self._stride)
+        attributes = [field for field in polygons.frame.schema if field.name != geometry]
+        drawn = polygons.frame.where(f"{is_polygonal.sql(geometry)} AND {has_vertices.sql(geometry)}")
+        self._pieces = stage(map_batches(drawn, cut, StructType(attributes + StructType.fromDDL(_PIECE).fields)))
 
     def join_points(self, points: DataFrame, x: str, y: str, boundary: bool = False, how: str = "inner") -> DataFrame:
         """Join each point (x, y) to the areas that it is strictly inside or, with `boundary`, in or on."""

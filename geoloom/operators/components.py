@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = pieces.frame.groupBy("node").agg(F.min("component").alias("component"), F.count("*").alias("tasks"))
     shared = pieces.derive(labels.where("tasks > 1").selectExpr("node", "component AS b"))
     seams = balanced_join(pieces.frame.selectExpr("node", "component AS a"), shared, ["node"])
-    return _follow(labels.drop("tasks"), _contract(_distinct_links(seams), seed=0))
+    return _follow(labels.drop("tasks"), _shrink(_distinct_links(seams), seed=0))
 
 
 def label_graph(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def _distinct_links(links: DataFrame) -> Staged:
     return stage(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _contract(links: Staged, seed: int) -> Staged:
+def _shrink(links: Staged, seed: int) -> Staged:
     if links.rows <= LINKS_PER_TASK.value(links.frame.sparkSession):
         return links.derive(_merge_within_tasks(links.frame.coalesce(1)), 2)
 
@@ -58,7 +58,7 @@ def _contract(links: Staged, seed: int) -> Staged:
     for end in "ab":
         moved = balanced_join(moved.withColumnRenamed(end, "node"), moves, ["node"])
         moved = moved.drop("node").withColumnRenamed("component", end)
-    return stage(_follow(moves.frame, _contract(_distinct_links(moved), seed + 1)))
+    return stage(_follow(moves.frame, _shrink(_distinct_links(moved), seed + 1)))
 
 
 def _follow(labels: DataFrame, merged: Staged) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoloom.runtime.settings import HOT_KEY_ROWS
-from geoloom.runtime.staging import Staged, checkpoint, stage
+from geoloom.runtime.staging import Staged, stage
 
 # `monotonically_increasing_id` keeps the partition number above this many bits.
 _ROW_BITS = 33
@@ -55,11 +55,11 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Rows are sorted into ranges. Only the sizes of a group's slices, one per range, go through a window.
     """
     ranged = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    rows = checkpoint(ranged.withColumn("_row", F.monotonically_increasing_id()))
-    rows = rows.withColumn("_slice", F.struct(*keys, F.shiftright("_row", _ROW_BITS).alias("_range")))
+    staged = stage(ranged.withColumn("_row", F.monotonically_increasing_id()))
+    rows = staged.frame.withColumn("_slice", F.struct(*keys, F.shiftright("_row", _ROW_BITS).alias("_range")))
     slices = rows.groupBy("_slice").agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
     up_to_here = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._range")
-    shifts = stage(slices.select("_slice", (F.sum("_size").over(up_to_here) - F.col("_last")).alias("_shift")))
+    shifts = staged.derive(slices.select("_slice", (F.sum("_size").over(up_to_here) - F.col("_last")).alias("_shift")))
     return rows.join(shifts.join_side(), "_slice").select(*frame.columns, F.expr("_row + _shift").alias(name))
 
 
@@ -80,6 +80,6 @@ def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str], precedence
     Rows that no change names bypass the merge. Old, repeated or reordered changes have no effect.
     """
     winners = stage(latest(changes.select(*table.columns), keys, precedence))
-    named = winners.derive(winners.frame.select(*keys)).join_side()
+    named = winners.select(*keys).join_side()
     untouched, contested = (table.join(named, list(keys), how) for how in ("anti", "semi"))
     return untouched.unionByName(latest(contested.unionByName(winners.frame), keys, precedence)).select(*table.columns)

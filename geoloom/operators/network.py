@@ -17,11 +17,14 @@ from geoloom.functions.geometry import has_vertices, vertices
 from geoloom.operators.components import connected_components
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime.settings import LINKS_PER_TASK
-from geoloom.runtime.staging import Staged, checkpoint, stage
+from geoloom.runtime.staging import Staged, checkpoint, share_out, stage
 from geoloom.runtime.tasks import ship_package
 
 _LOCALITY_CHARACTERS = 8
 
+# Idle cores get districts of their own, but none so small that crossing their borders costs more than they save.
+_SMALLEST_DISTRICT = 20_000
+
 
 def with_end_nodes(lines: DataFrame, geometry: str = "geometry") -> DataFrame:
     """The non-empty lines as *links*: with their end vertices `start` and `end`, and names `a` and `b` for these."""
@@ -52,8 +55,10 @@ def distances_from(links: Staged, length: str, sources: DataFrame, limit: float)
     # One row for each district that a node is in, with the best distance that the district has found for it.
     known = roads.selectExpr("explode(array(a, b)) AS node", "district", "double(NULL) AS distance").distinct()
     seeds = known.join(sources.select("node").distinct(), "node").withColumn("distance", F.lit(0.0))
+    active = roads
     while True:
-        by_district = roads.groupBy("district").cogroup(seeds.withColumnRenamed("district", "seeded").groupBy("seeded"))
+        starts = share_out(seeds.withColumnRenamed("district", "seeded"), "seeded").groupBy("seeded")
+        by_district = share_out(active, "district").groupBy("district").cogroup(starts)
         found = by_district.applyInArrow(lambda left, right: _dijkstra(left, right, limit), known.schema)
         updated = stage(known.union(found).groupBy("node", "district").agg(F.min("distance").alias("distance")))
         known = updated.frame
@@ -63,11 +68,15 @@ def distances_from(links: Staged, length: str, sources: DataFrame, limit: float)
         if not pending.rows:
             return best.withColumnRenamed("best", "distance")
         seeds = pending.frame
+        active = roads.join(pending.derive(seeds.select("district").distinct()).join_side(), "district", "semi")
 
 
 def _in_districts(links: Staged, *columns: str) -> DataFrame:
     """The links partitioned into ranges of nearby ones that each fit a task."""
-    districts = max(math.ceil(links.rows / LINKS_PER_TASK.value(links.frame.sparkSession)), 1)
+    spark = links.frame.sparkSession
+    for_memory = math.ceil(links.rows / LINKS_PER_TASK.value(spark))
+    for_speed = min(links.rows // _SMALLEST_DISTRICT + 1, spark.sparkContext.defaultParallelism)
+    districts = max(for_memory, for_speed)
     located = links.frame.selectExpr(*columns, f"{geohash.sql('start.x', 'start.y', _LOCALITY_CHARACTERS)} AS _near")
     return located.distinct().repartitionByRange(districts, "_near", "a", "b").drop("_near")
 

@@ -7,7 +7,7 @@ stay where they were read while the bundles are small enough to broadcast.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +25,14 @@ from geoloom.operators.tiling import TILE_KEY, explode_tiles
 from geoloom.runtime.staging import Staged, stage
 from geoloom.runtime.tasks import Batches, map_batches
 
-# Results do not depend on the tile size. Where the caller is free to choose, this one keeps cutting to a minimum.
-COARSE_TILE_SIZE = 512
-
 # A tile's zones are split into bundles of about this much work, counted in edges.
 _BUNDLE_WORK = 200_000
 _WORK_PER_ZONE = 4
 _WORK_PER_WHOLE_TILE = 4_000
 
+# Tiles with their pixels, or a function that loads at least those whose key is in the table that it is given.
+Tiles = DataFrame | Callable[[DataFrame], DataFrame]
+
 _PARTIAL = "n_pixels bigint, min double, max double, sum double, values array<double>"
 
 
@@ -49,7 +49,7 @@ def match_tiles(
     return spatial_join(zones, footprints, geometry, "footprint", predicate)
 
 
-def zonal_stats(matches: DataFrame, geometry: str, tiles: DataFrame, by: Sequence[str]) -> DataFrame:
+def zonal_stats(matches: DataFrame, geometry: str, tiles: Tiles, by: Sequence[str]) -> DataFrame:
     """`n_pixels`, `min`, `max` and `sum` of the valid first-band pixels that each group of `matches` selects.
 
     A polygon selects the pixels whose centre is strictly inside it, a line those whose rectangle it meets, and a
@@ -61,12 +61,12 @@ def zonal_stats(matches: DataFrame, geometry: str, tiles: DataFrame, by: Sequenc
     return partial.groupBy(*by).agg(*map(F.expr, totals))
 
 
-def zone_pixels(matches: DataFrame, geometry: str, tiles: DataFrame, by: Sequence[str]) -> DataFrame:
+def zone_pixels(matches: DataFrame, geometry: str, tiles: Tiles, by: Sequence[str]) -> DataFrame:
     """The pixels of `zonal_stats` as one `value` per row, to be aggregated in any other way."""
     return _by_tile(matches, geometry, tiles, by, keep_values=True).select(*by, F.explode("values").alias("value"))
 
 
-def _by_tile(matches: DataFrame, g: str, tiles: DataFrame, by: Sequence[str], keep_values: bool) -> DataFrame:
+def _by_tile(matches: DataFrame, g: str, tiles: Tiles, by: Sequence[str], keep_values: bool) -> DataFrame:
     level_with_tile = f"""filter({edges.sql(g)}, _edge ->
         greatest(_edge.y1, _edge.y2) >= footprint.ymin AND least(_edge.y1, _edge.y2) <= footprint.ymax)"""
     covered = " * ".join(f"least(({g}.{a}max - {g}.{a}min) / (footprint.{a}max - footprint.{a}min), 1)" for a in "xy")
@@ -82,12 +82,14 @@ def _by_tile(matches: DataFrame, g: str, tiles: DataFrame, by: Sequence[str], ke
     bundled = staged.frame.withColumn("bundle", F.lit(0))
     if (staged.metrics["work"] or 0) > _BUNDLE_WORK:
         needed = staged.frame.groupBy(*TILE_KEY).agg(F.ceil(work / _BUNDLE_WORK).alias("bundles"))
-        bundled = bundled.join(stage(needed.where("bundles > 1")).join_side(), list(TILE_KEY), "left")
+        bundled = bundled.join(staged.derive(needed.where("bundles > 1")).join_side(), list(TILE_KEY), "left")
         bundled = bundled.withColumn("bundle", F.expr("pmod(xxhash64(tag), coalesce(bundles, 1))"))
     bundles = bundled.groupBy(*TILE_KEY, "bundle").agg(
         F.expr("collect_list(struct(tag, to_json(tag) AS name, dimension, edges)) AS zones")
     )
 
+    if not isinstance(tiles, DataFrame):
+        tiles = tiles(staged.derive(staged.frame.select(*TILE_KEY).distinct()).join_side())
     with_zones = tiles.join(staged.derive(bundles, 2).join_side(), list(TILE_KEY)).select("raster", "zones")
     schema = f"tag {zones.schema['tag'].dataType.simpleString()}, {_PARTIAL}"
     partial = map_batches(with_zones, functools.partial(_summarise, keep_values=keep_values), schema)

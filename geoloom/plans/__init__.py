@@ -17,6 +17,7 @@ from geoloom.plans import (
     observation_tables,
     observations,
     regions,
+    risk_refresh,
     road_risk,
     roads,
     routes,
@@ -77,7 +78,8 @@ JOBS = {
         road_risk.road_risk_index_squares,
         road_risk.road_risk_index_corrected,
         road_risk.risk_feature_ranges,
-        road_risk.road_risk_incremental_refresh,
+        road_risk.road_risk_from_geotiffs,
+        risk_refresh.road_risk_incremental_refresh,
         imagery.raster_catalog,
         imagery.ortho_band_index,
         imagery.raster_overviews,

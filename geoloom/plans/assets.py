@@ -18,6 +18,8 @@ from geoloom.runtime.tasks import with_column_once
 
 log = logging.getLogger(__name__)
 
+FEATURE_KEY = ["layer", "id"]
+
 # The map layer and the classes that make up each kind of asset.
 ASSETS = {
     "motorway": ("road", ("motorway",)),
@@ -38,7 +40,7 @@ class Country:
 
     def touching(self, features: DataFrame) -> DataFrame:
         """The map features whose `geometry` shares a point with the country."""
-        return self._area.filter_shapes(features, ["layer", "id"])
+        return self._area.filter_shapes(features, FEATURE_KEY)
 
     def touching_rasters(self, rasters: DataFrame) -> DataFrame:
         """The rows whose `raster` has a footprint that shares a point with the country."""

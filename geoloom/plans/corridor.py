@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import bounds_of
 from geoloom.functions.predicates import bounds_meet
-from geoloom.functions.raster import TILE_SIZE, without_pixels
 from geoloom.functions.topology import meets, overlaps
 from geoloom.functions.wkt import to_wkt
-from geoloom.operators.area_index import AreaIndex
+from geoloom.operators.area_index import AreaIndex, stage_areas
 from geoloom.operators.grids import Grid, HexGrid
-from geoloom.operators.joins import Predicate, spatial_join, stage_shapes
-from geoloom.operators.tiling import explode_tiles
-from geoloom.operators.zonal import COARSE_TILE_SIZE, match_tiles, tile_footprints, zonal_stats
+from geoloom.operators.joins import Predicate, spatial_join
+from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import inputs
 from geoloom.plans.assets import Country
-from geoloom.runtime.staging import concurrently, spread
+from geoloom.plans.hazard_maps import HazardMaps
+from geoloom.runtime.staging import concurrently
 
 # The return periods, in years, for which there are flood maps.
 RETURN_PERIODS = (10, 20, 30, 40, 50, 75, 100, 200, 500)
@@ -43,7 +42,7 @@ class Corridor:
         met = spatial_join(motorways, candidates, "geometry", "outline", meets).groupBy(*self.keys)
         speeds = F.max("speed_limit").alias("top_speed"), F.min_by("speed_limit", "id").alias("first_speed")
         cells = met.agg(F.count("*").alias("n_segments"), *speeds).withColumn("outline", grid.outline())
-        self.cells = stage_shapes(cells, "outline")
+        self.cells = stage_areas(cells, "outline")
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, code: str, grid: Grid, roads_only: bool = False) -> Corridor:
@@ -59,35 +58,32 @@ class Corridor:
     def asset_counts(self) -> DataFrame:
         """The `ASSET_COUNTS`: how many have their centroid strictly inside the cell."""
         points = inputs.at_centroids(self.assets.where("asset != 'motorway'").select("asset", "id", "geometry"))
-        located = AreaIndex(self.cells.frame.select(*self.keys, "outline"), "outline").join_points(points, "x", "y")
+        located = AreaIndex(self.cells.select(*self.keys, "outline"), "outline").join_points(points, "x", "y")
         counts = (F.expr(f"count_if(asset = '{kind}') AS {name}") for kind, name in ASSET_COUNTS.items())
         return located.groupBy(*self.keys).agg(*counts)
 
-    def flooded_pixels(self, periods: Sequence[int], prefix: str) -> DataFrame:
-        """Per return period, the valid flood pixels centred in the cell; null if no sheet of that period meets it."""
-        sheets = inputs.flood_sheets(self.country.spark, self.country.data_dir, periods)
-        matches = self._tiles(sheets, meets, COARSE_TILE_SIZE)
-        counts = self._zonal_stats(matches, sheets, "return_period", COARSE_TILE_SIZE)
+    def flooded_pixels(self, maps: HazardMaps, periods: Sequence[int], prefix: str) -> DataFrame:
+        """Per return period, the valid flood pixels centred in the cell; null if no map of that period meets it."""
+        floods = maps.floods(periods)
+        counts = zonal_stats(self._matches(floods, meets), "outline", floods.tiles, [*self.keys, "return_period"])
         return self._by_period(counts, "n_pixels", periods, prefix)
 
-    def flood_tiles(self, periods: Sequence[int], prefix: str) -> DataFrame:
+    def flood_tiles(self, maps: HazardMaps, periods: Sequence[int], prefix: str) -> DataFrame:
         """Per return period, the flood tiles that overlap the cell without either covering the other."""
-        sheets = inputs.flood_sheets(self.country.spark, self.country.data_dir, periods)
-        return self._by_period(self._tiles(sheets, overlaps).withColumn("one", F.lit(1)), "one", periods, prefix)
+        matches = self._matches(maps.floods(periods).in_standard_tiles(), overlaps)
+        return self._by_period(matches.withColumn("one", F.lit(1)), "one", periods, prefix)
 
-    def landslide_classes(self) -> DataFrame:
+    def landslide_classes(self, maps: HazardMaps) -> DataFrame:
         """The worst class centred in the cell, as `max_class`, and on overlapping tiles, as `max_class_overlapping`."""
-        sheets = inputs.hazard_sheets(self.country.spark, self.country.data_dir, "landslide")
-        matches = self._tiles(sheets, bounds_meet).withColumn("overlapping", overlaps("footprint", "outline"))
+        landslides = maps.landslides().in_standard_tiles()
+        matches = self._matches(landslides, bounds_meet).withColumn("overlapping", overlaps("footprint", "outline"))
+        classes = zonal_stats(matches, "outline", landslides.tiles, [*self.keys, "overlapping"])
         worst = "int(max(max)) AS max_class", "int(max(max) FILTER (WHERE overlapping)) AS max_class_overlapping"
-        return self._zonal_stats(matches, sheets, "overlapping").groupBy(*self.keys).agg(*map(F.expr, worst))
+        return classes.groupBy(*self.keys).agg(*map(F.expr, worst))
 
-    def _tiles(self, sheets: DataFrame, predicate: Predicate, size: int = TILE_SIZE) -> DataFrame:
-        touching = self.country.touching_rasters(sheets.withColumn("raster", without_pixels("raster")))
-        return match_tiles(self.cells, "outline", tile_footprints(touching, size), predicate)
-
-    def _zonal_stats(self, matches: DataFrame, sheets: DataFrame, by: str, size: int = TILE_SIZE) -> DataFrame:
-        return zonal_stats(matches, "outline", explode_tiles(spread(sheets, "path"), size, size), [*self.keys, by])
+    def _matches(self, maps: HazardMaps, predicate: Predicate) -> DataFrame:
+        footprints = tile_footprints(self.country.touching_rasters(maps.headers()), maps.tile_size)
+        return match_tiles(self.cells, "outline", footprints, predicate)
 
     def _by_period(self, rows: DataFrame, value: str, periods: Sequence[int], prefix: str) -> DataFrame:
         pivoted = rows.groupBy(*self.keys).pivot("return_period", list(periods)).sum(value)
@@ -110,11 +106,12 @@ def hex_features(spark: SparkSession, data_dir: str, country: str = "NL", resolu
 def hex_landslide_class(spark: SparkSession, data_dir: str, country: str = "NL", resolution: int = 6) -> DataFrame:
     """Each motorway hexagon's worst landslide class, and what is left of it if tiles must overlap the hexagon."""
     corridor = Corridor.of(spark, data_dir, country, HexGrid(resolution), roads_only=True)
-    return corridor.measure(corridor.landslide_classes).select("h3", "max_class", "max_class_overlapping")
+    cells = corridor.measure(lambda: corridor.landslide_classes(HazardMaps.stored(spark, data_dir)))
+    return cells.select("h3", "max_class", "max_class_overlapping")
 
 
 def hex_flood_pivot(spark: SparkSession, data_dir: str, country: str = "NL", resolution: int = 6) -> DataFrame:
     """Each motorway hexagon's flooded pixels, with one column per return period; null where there is no map."""
     corridor = Corridor.of(spark, data_dir, country, HexGrid(resolution), roads_only=True)
-    cells = corridor.measure(lambda: corridor.flooded_pixels(RETURN_PERIODS, "rp"))
+    cells = corridor.measure(lambda: corridor.flooded_pixels(HazardMaps.stored(spark, data_dir), RETURN_PERIODS, "rp"))
     return cells.select("h3", *(f"rp{period}" for period in RETURN_PERIODS))

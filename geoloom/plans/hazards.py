@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import bounds_of, point
-from geoloom.functions.raster import TILE_SIZE, WGS84_SRID, band_summary, footprint, map_algebra
+from geoloom.functions.raster import band_summary, footprint, map_algebra
 from geoloom.operators.joins import stage_shapes
 from geoloom.operators.patches import connected_patches
-from geoloom.operators.tiling import TILE_KEY, explode_tiles, stack_rasters
-from geoloom.operators.zonal import COARSE_TILE_SIZE, match_tiles, tile_footprints, zonal_stats, zone_pixels
-from geoloom.plans import imagery, inputs
+from geoloom.operators.tiling import TILE_KEY, stack_rasters
+from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats, zone_pixels
+from geoloom.plans import inputs
 from geoloom.plans.assets import Country
+from geoloom.plans.hazard_maps import HazardMaps
 from geoloom.runtime.staging import Staged, spread
 from geoloom.runtime.storage import output_folder
 from geoloom.sources.geotiff import read_tiles
@@ -32,10 +33,8 @@ def hazard_tile_ingest(
 
     The tiles are also left, as rasters, in the views `flood_tiles` and `landslide_tiles`.
     """
-    catalog = imagery.tiff_catalog(spark, data_dir).withColumn("return_period", inputs.return_period())
     is_hazard = F.col("path").startswith("landslide/") | F.col("return_period").isin(*periods)
-    in_degrees = F.col("raster.srid") == WGS84_SRID
-    maps = catalog.where(is_hazard & in_degrees).select("path", "return_period", "file", "raster")
+    maps = HazardMaps.delivered(spark, data_dir).rasters.where(is_hazard)
     tiles = read_tiles(Country(spark, data_dir, country).touching_rasters(maps), bands=1)
     for hazard in ("flood", "landslide"):
         tiles.where(F.col("path").startswith(f"{hazard}/")).createOrReplaceTempView(f"{hazard}_tiles")
@@ -52,7 +51,7 @@ def hazard_tile_ingest(
 
 def raster_tile_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all hazard sheets as a table of tiles, and give the footprint and statistics of each stored tile."""
-    tiles = _tiles(inputs.hazard_sheets(spark, data_dir), TILE_SIZE)
+    tiles = HazardMaps.stored(spark, data_dir).in_standard_tiles().tiles()
     stored = store_tiles(tiles, output_folder(spark, output, "hazard-tiles"))
     statistics = (f"band.{statistic} AS {statistic}_value" for statistic in ("min", "max", "sum"))
     return _described(stored).selectExpr(
@@ -67,18 +66,18 @@ def raster_tile_table(spark: SparkSession, data_dir: str, output: str | None = N
 
 def county_flood_zonal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flooded pixels and their depths in each county, for every return period."""
-    counties, sheets = inputs.divisions(spark, data_dir, "county"), inputs.flood_sheets(spark, data_dir)
+    counties, sheets = inputs.divisions(spark, data_dir, "county"), HazardMaps.stored(spark, data_dir).floods()
     by = ["county_id", "return_period"]
-    depths = zonal_stats(_matches(counties, sheets), "geometry", _tiles(sheets), by).where("n_pixels > 0")
+    depths = zonal_stats(_matches(counties, sheets), "geometry", sheets.tiles, by).where("n_pixels > 0")
     statistics = (f"{statistic} AS {statistic}_depth" for statistic in ("min", "max", "sum"))
     return depths.selectExpr(*by, "n_pixels", *statistics, "sum / n_pixels AS mean_depth")
 
 
 def approx_flood_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of flood depth per region and return period, from mergeable sketches."""
-    regions, sheets = inputs.divisions(spark, data_dir, "region"), inputs.flood_sheets(spark, data_dir)
+    regions, sheets = inputs.divisions(spark, data_dir, "region"), HazardMaps.stored(spark, data_dir).floods()
     by, percentiles = ["region_id", "return_period"], (50, 90, 99)
-    depths = zone_pixels(_matches(regions, sheets), "geometry", _tiles(sheets), by)
+    depths = zone_pixels(_matches(regions, sheets), "geometry", sheets.tiles, by)
     quantiles = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     summaries = depths.groupBy(*by).agg(F.count("*").alias("n_pixels"), quantiles.alias("depths"))
     return summaries.selectExpr(*by, "n_pixels", *(f"depths[{n}] AS p{name}" for n, name in enumerate(percentiles)))
@@ -87,8 +86,8 @@ def approx_flood_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def building_flood_depth(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = COMMON_PERIODS) -> DataFrame:
     """The flood depth at each home for some return periods, and the shortest of them in which it floods."""
     homes = stage_shapes(inputs.homes(spark, data_dir).select("id", point("x", "y").alias("geometry")))
-    sheets = inputs.flood_sheets(spark, data_dir, periods)
-    depths = zone_pixels(_matches(homes, sheets), "geometry", _tiles(sheets), ["id", "return_period"])
+    sheets = HazardMaps.stored(spark, data_dir).floods(periods)
+    depths = zone_pixels(_matches(homes, sheets), "geometry", sheets.tiles, ["id", "return_period"])
     return (
         depths.unionByName(homes.frame.select("id"), allowMissingColumns=True)
         .groupBy("id")
@@ -102,8 +101,8 @@ def building_flood_depth(spark: SparkSession, data_dir: str, periods: tuple[int,
 def motorway_landslide_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each motorway segment: the landslide pixels it runs through, how many are of a high class, and the worst."""
     segments = inputs.table(spark, data_dir, "road_segments").where("class = 'motorway'").select("id", "geometry")
-    sheets = inputs.hazard_sheets(spark, data_dir, "landslide")
-    classes = zone_pixels(_matches(inputs.decoded(segments), sheets), "geometry", _tiles(sheets), ["id"])
+    sheets = HazardMaps.stored(spark, data_dir).landslides()
+    classes = zone_pixels(_matches(inputs.decoded(segments), sheets), "geometry", sheets.tiles, ["id"])
     return (
         classes.unionByName(segments.select("id"), allowMissingColumns=True)
         .groupBy("id")
@@ -122,8 +121,8 @@ def flood_depth_difference(
 
     The rise is stored as georeferenced tiles. Their second band marks the pixels that the frequent flood leaves dry.
     """
-    maps = (spread(inputs.flood_sheets(spark, data_dir, [years]), "path") for years in (rare, frequent))
-    stacked = stack_rasters(*maps)
+    maps = HazardMaps.stored(spark, data_dir)
+    stacked = stack_rasters(*(spread(maps.floods([years]).rasters, "path") for years in (rare, frequent)))
     rise = map_algebra(
         "raster",
         lambda deep, shallow: deep - F.coalesce(shallow, F.lit(0.0)),
@@ -141,16 +140,12 @@ def flood_depth_difference(
 
 def contiguous_flood_zones(spark: SparkSession, data_dir: str, period: int = 100) -> DataFrame:
     """The connected bodies of water of one flood map, however its sheets divide them."""
-    zones = connected_patches(_tiles(inputs.flood_sheets(spark, data_dir, [period])))
+    zones = connected_patches(HazardMaps.stored(spark, data_dir).floods([period]).tiles())
     return zones.withColumnsRenamed({"n_images": "n_sheets", "max_value": "max_depth"})
 
 
-def _tiles(sheets: DataFrame, size: int = COARSE_TILE_SIZE) -> DataFrame:
-    return explode_tiles(spread(sheets, "path"), size, size)
-
-
-def _matches(zones: DataFrame | Staged, sheets: DataFrame) -> DataFrame:
-    return match_tiles(zones, "geometry", tile_footprints(sheets, COARSE_TILE_SIZE))
+def _matches(zones: DataFrame | Staged, maps: HazardMaps) -> DataFrame:
+    return match_tiles(zones, "geometry", tile_footprints(maps.headers(), maps.tile_size))
 
 
 def _described(tiles: DataFrame) -> DataFrame:

@@ -13,15 +13,10 @@ from geoloom.plans import formats, inputs
 from geoloom.runtime.staging import checkpoint
 from geoloom.runtime.storage import output_folder
 from geoloom.sources.files import file_name
-from geoloom.sources.geotiff import catalog_rasters, read_tiles
+from geoloom.sources.geotiff import read_tiles
 from geoloom.sources.tile_table import store_tiles
 
 
-def tiff_catalog(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Every .tif file at any depth under a folder of the raster deliveries, described by its header."""
-    return catalog_rasters(inputs.files(spark, data_dir, "raster_files", folder, [".tif"]))
-
-
 def green_red_index(red: Column, green: Column) -> Column:
     """The normalised difference of green and red: above 0 where plants grow."""
     return F.try_divide(green - red, green + red)
@@ -30,7 +25,7 @@ def green_red_index(red: Column, green: Column) -> Column:
 def raster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, bands, coordinate system and footprint of every delivered GeoTIFF, with unreadable ones flagged."""
     return (
-        tiff_catalog(spark, data_dir)
+        inputs.tiff_catalog(spark, data_dir)
         .withColumn("footprint", footprint("raster"))
         .select(
             "path",
@@ -64,7 +59,7 @@ def ortho_band_index(spark: SparkSession, data_dir: str, output: str | None = No
 
 def raster_overviews(spark: SparkSession, data_dir: str, factor: int = 8) -> DataFrame:
     """A reduced preview of every band of every aerial photo, scaled to 0-255 for display."""
-    return overviews(read_tiles(tiff_catalog(spark, data_dir, "ortho").select("path", "file", "raster")), factor)
+    return overviews(read_tiles(_photos(spark, data_dir)), factor)
 
 
 def parcel_greenness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +69,7 @@ def parcel_greenness(spark: SparkSession, data_dir: str) -> DataFrame:
     photos = _colour_photos(spark, data_dir).where(F.col("raster.srid") == WGS84_SRID)
     matches = match_tiles(parcels, "geometry", tile_footprints(photos.drop("file")))
     totals = (
-        zonal_stats(matches, "geometry", _index_tiles(photos), ["parcel_id", "path"])
+        zonal_stats(matches, "geometry", lambda wanted: _index_tiles(photos, wanted), ["parcel_id", "path"])
         .groupBy("parcel_id")
         .agg(
             F.expr("sum(n_pixels) AS n_pixels"),
@@ -85,9 +80,13 @@ def parcel_greenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcels.select("parcel_id").distinct().join(totals, "parcel_id", "left").fillna(0, ["n_pixels", "n_photos"])
 
 
+def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.tiff_catalog(spark, data_dir, "ortho").select("path", "file", "raster")
+
+
 def _colour_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiff_catalog(spark, data_dir, "ortho").where("raster.num_bands >= 2").select("path", "file", "raster")
+    return _photos(spark, data_dir).where("raster.num_bands >= 2")
 
 
-def _index_tiles(photos: DataFrame) -> DataFrame:
-    return read_tiles(photos, bands=2).withColumn("raster", map_algebra("raster", green_red_index))
+def _index_tiles(photos: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    return read_tiles(photos, bands=2, wanted=wanted).withColumn("raster", map_algebra("raster", green_red_index))

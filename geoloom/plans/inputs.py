@@ -8,18 +8,18 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import Box, has_vertices, is_position
 from geoloom.functions.measures import centroid
-from geoloom.functions.raster import WGS84_SRID, raster_sql
 from geoloom.functions.wkb import with_geometry
 from geoloom.runtime import storage
 from geoloom.runtime.staging import spread
 from geoloom.runtime.tasks import with_column_once
 from geoloom.sources import catalog
 from geoloom.sources.files import list_files
+from geoloom.sources.geotiff import catalog_rasters
 
 SCHEMAS = {
     "observations": """observation_id bigint, anonymized_longitude double, anonymized_latitude double,
@@ -178,24 +178,6 @@ def located_places(spark: SparkSession, data_dir: str, categories: Sequence[str]
     return located.selectExpr("id", "geometry.xmin AS x", "geometry.ymin AS y")
 
 
-def return_period(path: str = "path") -> Column:
-    """n for a file under flood/ whose name has RPn as its second `_`-separated piece, and otherwise null."""
-    digits = rf"regexp_extract(substring_index({path}, '/', -1), r'\A[^_]*_RP([1-9]\d*)(_|\z)', 1)"
-    return F.expr(f"IF(startswith({path}, 'flood/'), try_cast({digits} AS int), NULL)")
-
-
-def hazard_sheets(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """`(path, return_period, raster)` for the sheets in a folder. On landslide sheets, class 0 is a fill value."""
-    fills = "array_compact(array(nodata, IF(startswith(path, 'landslide/'), 0D, NULL)))"
-    stored = {name: name for name in ("path", "x0", "y0", "dx", "dy", "width", "height")}
-    whole_image = {"srid": WGS84_SRID, "num_bands": 1, "col_off": 0, "row_off": 0}
-    raster = F.expr(raster_sql(nodata=fills, bands="array(pixels)", **whole_image, **stored))
-    sheets = table(spark, data_dir, "hazard_rasters").where(F.col("path").startswith(f"{folder}/" if folder else ""))
-    return sheets.select("path", return_period().alias("return_period"), raster.alias("raster"))
-
-
-def flood_sheets(spark: SparkSession, data_dir: str, periods: Sequence[int] | None = None) -> DataFrame:
-    """The flood sheets of these return periods, or of any."""
-    period = F.col("return_period")
-    is_wanted = period.isNotNull() if periods is None else period.isin(*periods)
-    return hazard_sheets(spark, data_dir, "flood").where(is_wanted)
+def tiff_catalog(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Every .tif file at any depth under a folder of the raster deliveries, described by its header."""
+    return catalog_rasters(files(spark, data_dir, "raster_files", folder, [".tif"]))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.measures import area
 from geoloom.functions.topology import RELATIONS_OF
-from geoloom.operators.area_index import AreaIndex
+from geoloom.operators.area_index import AreaIndex, stage_areas
 from geoloom.operators.grids import HexGrid
 from geoloom.operators.joins import largest_extent, stage_shapes
 from geoloom.operators.keyed import number_rows, top_per_group
 from geoloom.plans import deliveries, formats, inputs
 from geoloom.plans.inputs import POSITION
 from geoloom.plans.observations import observation_sample
-from geoloom.runtime.staging import checkpoint, spread, stage
+from geoloom.runtime.staging import Staged, checkpoint, spread, stage
 from geoloom.runtime.storage import output_folder
 from geoloom.sources.geoparquet_writer import write_geoparquet
 
@@ -27,24 +27,26 @@ def observations_per_country(spark: SparkSession, data_dir: str, output: str | N
     The counts are also written, each with a shape of its country, as a single GeoParquet file for mapping.
     """
     records = formats.boundary_records(spark, data_dir, "countries", "NAME_EN", "name")
-    countries = checkpoint(records.selectExpr("struct(path, record_no) AS record", "name", "geometry"))
+    countries = stage_areas(records.selectExpr("struct(path, record_no) AS record", "name", "geometry"))
     points = deliveries.good_records(deliveries.parse_records(deliveries.delivered_lines(spark, data_dir)))
     matches = AreaIndex(countries).join_points(points, "location.xmin", "location.ymin")
     by_record = matches.groupBy("name", "record").count()
     by_name = checkpoint(by_record.groupBy("name").agg(F.sum("count").alias("num"), F.min("record").alias("record")))
 
     order = F.desc("num"), F.asc_nulls_last("name")
-    shapes = by_name.join(countries.drop("name"), "record").select("num", "geometry", "name")
+    shapes = by_name.join(
+        countries.select("record", "geometry").join_side(), "record"
+    ).select("num", "geometry", "name")
     write_geoparquet(shapes.repartition(1).sortWithinPartitions(*order), output_folder(spark, output, "country-counts"))
     return number_rows(by_name, [], order, "sort_no").selectExpr("name", "num", "int(sort_no) AS sort_no")
 
 
-def states(spark: SparkSession, data_dir: str) -> DataFrame:
+def states(spark: SparkSession, data_dir: str) -> Staged:
     """The records of the states Shapefile, with their ISO code as `state`."""
-    return formats.boundary_records(spark, data_dir, "states", "iso_3166_2", "state")
+    return stage_areas(formats.boundary_records(spark, data_dir, "states", "iso_3166_2", "state"))
 
 
-def tag_with_state(observations: DataFrame, records: DataFrame) -> DataFrame:
+def tag_with_state(observations: DataFrame, records: Staged) -> DataFrame:
     """One row per observation and state record that it lies in or on, with the record's `state`."""
     index = AreaIndex(records.select("state", "geometry"))
     return index.join_points(spread(observations, "observation_id"), *POSITION, boundary=True)
@@ -52,17 +54,17 @@ def tag_with_state(observations: DataFrame, records: DataFrame) -> DataFrame:
 
 def observations_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each state record, the observations that touch any record of its code, and the record's own area."""
-    records = checkpoint(states(spark, data_dir))
+    records = states(spark, data_dir)
     tagged = tag_with_state(inputs.located_observations(spark, data_dir), records)
     counts = stage(tagged.groupBy("state").agg(F.count("*").alias("num")))
-    return records.join(counts.join_side(), "state").selectExpr(
+    return records.frame.join(counts.join_side(), "state").selectExpr(
         "record_no", "state", "num", f"{area.sql('geometry')} AS area_deg2", f"{counts.rows}L AS n_states"
     )
 
 
 def observations_per_watershed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations, feeder positions and species strictly inside each watershed; 0 where there are none."""
-    basins = checkpoint(formats.watersheds(spark, data_dir).where("huc6 IS NOT NULL").select("huc6", "geometry"))
+    basins = stage_areas(formats.watersheds(spark, data_dir).where("huc6 IS NOT NULL").select("huc6", "geometry"))
     sightings = inputs.located_observations(spark, data_dir).groupBy(*POSITION, "common_name").count()
     totals = (
         AreaIndex(basins)
@@ -75,7 +77,7 @@ def observations_per_watershed(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("common_name").alias("n_species"),
         )
     )
-    return basins.select("huc6").distinct().join(totals, "huc6", "left").fillna(0)
+    return basins.frame.select("huc6").distinct().join(totals, "huc6", "left").fillna(0)
 
 
 def observation_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +122,9 @@ def sampled_country_counts(spark: SparkSession, data_dir: str, one_in: int = 100
 def region_hex_cover(spark: SparkSession, data_dir: str, resolution: int = 6) -> DataFrame:
     """A lookup between each region and the H3 hexagons that meet it, telling which lie wholly inside."""
     grid = HexGrid(resolution)
-    farthest = F.expr("coalesce(max(greatest(abs(geometry.ymin), abs(geometry.ymax))), 0)")
-    regions = stage(inputs.divisions(spark, data_dir, "region"), latitude=farthest)
-    index = AreaIndex(regions.frame, largest_shape=grid.largest_cell(regions.metrics["latitude"]))
+    regions = stage_areas(inputs.divisions(spark, data_dir, "region"))
+    _, south, _, north = (bound or 0 for bound in regions.metrics["bounds"])
+    index = AreaIndex(regions, largest_shape=grid.largest_cell(max(-south, north)))
     cover = index.relate_shapes(grid.cells_near(regions.frame, "geometry"), "outline")
     return cover.select("region_id", "h3", F.col("relation").isin(*RELATIONS_OF["covers"]).alias("is_inside"))
 

@@ -8,29 +8,18 @@ bounds. The *corrected* ones measure each of these properly and take their bound
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.functions.geometry import WORLD
-from geoloom.functions.measures import centroid
-from geoloom.functions.topology import meets
-from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.grids import HexGrid, SquareGrid
-from geoloom.operators.joins import spatial_join
-from geoloom.operators.keyed import latest
 from geoloom.operators.scoring import Term, feature_ranges, with_score
-from geoloom.plans import edits, inputs
-from geoloom.plans.assets import Country, as_assets
 from geoloom.plans.corridor import ASSET_COUNTS, RETURN_PERIODS, Corridor
-from geoloom.runtime.staging import checkpoint, stage
+from geoloom.plans.hazard_maps import HazardMaps
+from geoloom.runtime.staging import stage
 from geoloom.runtime.storage import output_folder
 from geoloom.sources.geoparquet_writer import write_geoparquet
-from geoloom.sources.snapshots import Snapshots
-
-log = logging.getLogger(__name__)
 
 GRIDS = {"hexagons": HexGrid(6), "squares": SquareGrid(16)}
 SCORED_PERIODS = (10, 50, 100)
@@ -62,7 +51,8 @@ def road_risk_index(
     periods: tuple[int, ...] = SCORED_PERIODS,
 ) -> DataFrame:
     """Score the motorway hexagons by the classic rules, and write them with their outlines for mapping."""
-    return _publish_index(spark, data_dir, output, country, grid, periods, classic_scores)
+    corridor = _corridor(spark, data_dir, country, grid, periods)
+    return _publish(corridor, classic_scores(corridor, HazardMaps.stored(spark, data_dir), periods), output)
 
 
 def road_risk_index_squares(
@@ -86,105 +76,74 @@ def road_risk_index_corrected(
     periods: tuple[int, ...] = SCORED_PERIODS,
 ) -> DataFrame:
     """Score the motorway squares by the corrected rules, and write them with their outlines for mapping."""
-    return _publish_index(spark, data_dir, output, country, grid, periods, corrected_scores)
+    corridor = _corridor(spark, data_dir, country, grid, periods)
+    return _publish(corridor, corrected_scores(corridor, HazardMaps.stored(spark, data_dir), periods), output)
+
+
+def road_risk_from_geotiffs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    country: str = "NL",
+    grid: str = "hexagons",
+    periods: tuple[int, ...] = SCORED_PERIODS,
+) -> DataFrame:
+    """Score the motorway hexagons by the corrected rules, straight from delivered flood and landslide GeoTIFFs.
+
+    Where two studies overlap, the flooded pixels of both count.
+    """
+    corridor = _corridor(spark, data_dir, country, grid, periods)
+    maps = HazardMaps.delivered(spark, data_dir).without_class_zero()
+    return _publish(corridor, corrected_scores(corridor, maps, periods), output)
 
 
-def classic_scores(corridor: Corridor, periods: Sequence[int]) -> DataFrame:
+def classic_scores(corridor: Corridor, maps: HazardMaps, periods: Sequence[int]) -> DataFrame:
     """The features and scores of each cell. A score depends on nothing outside its cell."""
     counts = [*ASSET_COUNTS.values(), *(f"f{period}" for period in periods)]
-    cells = corridor.measure(corridor.asset_counts, lambda: corridor.flood_tiles(periods, "f")).fillna(0, counts)
+    cells = corridor.measure(corridor.asset_counts, lambda: corridor.flood_tiles(maps, periods, "f")).fillna(0, counts)
     features = cells.selectExpr(*corridor.keys, "outline", "first_speed AS speed_limit", *counts)
     floods = (Term(f"f{period}", FLOOD_WEIGHTS[period], CLASSIC_FLOOD_BOUNDS) for period in periods)
     scored = with_score(features, "risk_score", [*FEATURE_TERMS, *floods], BASE_SCORE + LANDSLIDE_TERM.weight)
     return scored.withColumn("norm_risk_score", (F.col("risk_score") - CLASSIC_OFFSET) / CLASSIC_SPAN)
 
 
-def corrected_scores(corridor: Corridor, periods: Sequence[int]) -> DataFrame:
+def corrected_scores(corridor: Corridor, maps: HazardMaps, periods: Sequence[int]) -> DataFrame:
     """The features and scores of each cell, normalised so that the safest cell has 0 and the riskiest 1."""
     terms = [Term(term.feature, term.weight) for term in FEATURE_TERMS]
     terms += [LANDSLIDE_TERM, *(Term(f"f{period}", FLOOD_WEIGHTS[period]) for period in periods)]
-    scored = with_score(_true_features(corridor, periods, "f"), "risk_score", terms, BASE_SCORE)
+    scored = with_score(_true_features(corridor, maps, periods, "f"), "risk_score", terms, BASE_SCORE)
     return with_score(scored, "norm_risk_score", [Term("risk_score", 1.0)])
 
 
 def risk_feature_ranges(spark: SparkSession, data_dir: str, country: str = "NL", grid: str = "squares") -> DataFrame:
     """The range of each of the fourteen features over the motorway cells, from which scaling bounds are set."""
-    corridor = Corridor.of(spark, data_dir, country, GRIDS[grid])
-    features = _true_features(corridor, RETURN_PERIODS, "rp").drop(*corridor.keys, "outline")
+    corridor, maps = _corridor(spark, data_dir, country, grid, RETURN_PERIODS), HazardMaps.stored(spark, data_dir)
+    features = _true_features(corridor, maps, RETURN_PERIODS, "rp").drop(*corridor.keys, "outline")
     return feature_ranges(features, features.columns).withColumnRenamed("n_values", "n_cells")
 
 
-def road_risk_incremental_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NL", grid: str = "hexagons"
-) -> DataFrame:
-    """Bring a stored table of classic scores up to date with the map edits, rescoring only the cells that they touch.
+def _corridor(spark: SparkSession, data_dir: str, country: str, grid: str, periods: Sequence[int]) -> Corridor:
+    if grid not in GRIDS or not set(periods) <= set(FLOOD_WEIGHTS):
+        raise ValueError(f"The grid must be one of {list(GRIDS)} and the periods among {list(FLOOD_WEIGHTS)}")
+    return Corridor.of(spark, data_dir, country, GRIDS[grid])
 
-    A version of the table holds the scores, the assets behind them and the edits applied so far, so a later run deals
-    with new edits alone. The first run scores the unedited map to begin with. `rescored` marks this run's cells.
-    """
-    versions, cells = Snapshots(spark, output_folder(spark, output, "road-risk-table")), GRIDS[grid]
-    area, keys = Country(spark, data_dir, country), list(cells.keys)
-    feed = edits.usable(edits.parse_edits(inputs.table(spark, data_dir, "feature_changes")))
-    winners = latest(feed.withColumnRenamed("feature_id", "id"), ["layer", "id"], edits.PRECEDENCE)
-
-    def scores_of(assets: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        return classic_scores(Corridor(area, assets, cells, only), SCORED_PERIODS).withColumn("rescored", F.lit(True))
-
-    if not versions.folders():
-        assets = checkpoint(_as_scored(area.assets()))
-        no_edits = winners.select("change_id").where("false")
-        versions.save_together({"scores": scores_of(assets), "assets": assets, "applied": no_edits})
-    scores, assets, applied = (versions.read(name=name) for name in ("scores", "assets", "applied"))
-
-    fresh = stage(winners.join(applied, "change_id", "anti"))
-    edited = fresh.derive(fresh.frame.select("layer", "id")).join_side()
-    # Edits carry no speed rules, so an edited road keeps those that it has on the map.
-    roads = inputs.map_features(spark, data_dir, ["road"])
-    speeds = roads.join(edited, ["layer", "id"], "semi").drop("class", "geometry")
-    upserts = as_assets(fresh.frame.where("NOT deleted")).join(speeds, ["layer", "id"], "left")
-    added = checkpoint(_as_scored(area.touching(upserts)).select(*assets.columns))
-    removed, kept = (assets.join(edited, ["layer", "id"], how) for how in ("semi", "anti"))
-    current = kept.unionByName(added)
-
-    changed = checkpoint(removed.unionByName(added).select("geometry"))
-    dirty = stage(spatial_join(cells.cells_near(changed, "geometry"), changed, "outline", "geometry", meets, "semi"))
-    log.info("%d new edits touch %d cells", fresh.rows, dirty.rows)
-    dirty_area = AreaIndex(dirty.frame.select("outline"), "outline", largest_shape=WORLD.xmax - WORLD.xmin)
-    rescored = scores_of(checkpoint(dirty_area.filter_shapes(current, ["layer", "id"])), only=dirty.frame)
-    unchanged = scores.join(dirty.derive(dirty.frame.select(*keys)).join_side(), keys, "anti")
-    scores = unchanged.withColumn("rescored", F.lit(False)).unionByName(rescored)
-    applied = applied.union(fresh.frame.select("change_id"))
-    versions.save_together({"scores": scores, "assets": current, "applied": applied})
-    return versions.read(name="scores").drop("outline")
-
-
-def _as_scored(assets: DataFrame) -> DataFrame:
-    """Assets reduced to what a score depends on: a motorway's whole line, and the centroid of anything else."""
-    shape = F.when(F.col("asset") == "motorway", F.col("geometry")).otherwise(centroid("geometry"))
-    return assets.withColumn("geometry", shape)
-
-
-def _true_features(corridor: Corridor, periods: Sequence[int], prefix: str) -> DataFrame:
+
+def _true_features(corridor: Corridor, maps: HazardMaps, periods: Sequence[int], prefix: str) -> DataFrame:
+    cells = corridor.measure(
+        corridor.asset_counts,
+        lambda: corridor.landslide_classes(maps),
+        lambda: corridor.flooded_pixels(maps, periods, prefix),
+    )
     counts = [*ASSET_COUNTS.values(), *(f"{prefix}{period}" for period in periods)]
-    measures = corridor.asset_counts, corridor.landslide_classes, lambda: corridor.flooded_pixels(periods, prefix)
     columns = "outline", "top_speed AS speed_limit", *counts, "max_class AS landslide_class"
-    return corridor.measure(*measures).fillna(0, counts).selectExpr(*corridor.keys, *columns)
+    return cells.fillna(0, counts).selectExpr(*corridor.keys, *columns)
 
 
-def _publish_index(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    country: str,
-    grid: str,
-    periods: Sequence[int],
-    rules: Callable[[Corridor, Sequence[int]], DataFrame],
-) -> DataFrame:
-    if grid not in GRIDS or not set(periods) <= set(FLOOD_WEIGHTS):
-        raise ValueError(f"The grid must be one of {list(GRIDS)} and the periods among {list(FLOOD_WEIGHTS)}")
-    corridor = Corridor.of(spark, data_dir, country, GRIDS[grid])
-    scores = stage(rules(corridor, periods))
-    if scores.rows != corridor.cells.rows:
-        raise RuntimeError(f"{corridor.cells.rows} cells gave {scores.rows} scores")
-    write_geoparquet(scores.frame.withColumnRenamed("outline", "geometry"), output_folder(spark, output, "road-risk"))
-    return scores.frame.drop("outline")
+def _publish(corridor: Corridor, scores: DataFrame, output: str | None) -> DataFrame:
+    """Check that every cell has exactly one score, and write the scores with the cells' outlines as GeoParquet."""
+    checked = stage(scores)
+    if checked.rows != corridor.cells.rows:
+        raise RuntimeError(f"{corridor.cells.rows} cells gave {checked.rows} scores")
+    output = output_folder(scores.sparkSession, output, "road-risk")
+    write_geoparquet(checked.frame.withColumnRenamed("outline", "geometry"), output)
+    return checked.frame.drop("outline")

@@ -19,7 +19,7 @@ class Setting:
 
 
 # The largest measured size, in bytes, of a join side that is broadcast. Larger sides are shuffled.
-BROADCAST_BYTES = Setting("spark.geoloom.broadcastBytes", 128 << 20)
+BROADCAST_BYTES = Setting("spark.geoloom.broadcastBytes", 64 << 20)
 
 # A key of a shuffled join that has more rows than this is salted into pieces of this size.
 HOT_KEY_ROWS = Setting("spark.geoloom.hotKeyRows", 100_000)

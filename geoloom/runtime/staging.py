@@ -38,6 +38,9 @@ class Staged:
         """A frame computed from this one that holds at most `copies` of each row, so its size is known too."""
         return Staged(frame, self.rows * copies, self.size * copies, self.metrics)
 
+    def select(self, *columns: str) -> Staged:
+        return self.derive(self.frame.select(*columns))
+
     def join_side(self) -> DataFrame:
         """The frame, hinted to be broadcast if its measured size allows and to be sort-merged if not."""
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame.hint("merge")

@@ -40,18 +40,27 @@ def header_raster_sql(header: str, path: str) -> str:
     return raster_sql(header, path=path, col_off=0, row_off=0, nodata=nodata, bands="NULL")
 
 
-def read_tiles(catalog: DataFrame, bands: int | None = None, size: int = TILE_SIZE) -> DataFrame:
+def read_tiles(
+    catalog: DataFrame, bands: int | None = None, size: int = TILE_SIZE, wanted: DataFrame | None = None
+) -> DataFrame:
     """One row per tile of each readable raster, with `tile_x`, `tile_y` and the pixels of its first `bands` bands.
 
     Files in a tree are shared out in runs of tiles, so a large image is read by many tasks, each fetching only the
-    byte ranges that it needs. The `file` column is dropped.
+    byte ranges that it needs. Given a table `(path, tile_x, tile_y)` of `wanted` tiles, files and runs that hold none
+    of them are skipped. The `file` column is dropped.
     """
     rasters = catalog.where("raster IS NOT NULL")
     if bands is not None:
         fewer_bands = raster_sql("raster", num_bands=f"least(raster.num_bands, {bands})")
         rasters = rasters.withColumn("raster", F.expr(fewer_bands))
-    if not is_packed(catalog):
+    if is_packed(catalog):
+        rasters = rasters if wanted is None else rasters.join(wanted, "path", "semi")
+    else:
         runs = rasters.withColumn("raster", F.explode(cut_tiles("raster", size * _TILES_PER_READ, size).tile))
+        if wanted is not None:
+            run_of_tile = f"tile_y * {size}, (tile_x - tile_x % {_TILES_PER_READ}) * {size}"
+            holds_tile = F.expr(f"path = wanted_path AND array(raster.row_off, raster.col_off) = array({run_of_tile})")
+            runs = runs.join(wanted.withColumnRenamed("path", "wanted_path"), holds_tile, "semi")
         rasters = share_out(runs, "path", "raster.row_off", "raster.col_off")
 
     carried = F.struct(*(name for name in rasters.columns if name not in ("file", "raster")))

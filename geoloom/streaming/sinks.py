@@ -50,7 +50,7 @@ class UpsertTable:
         """The rows as of a version, by default the newest; with `only`, just those whose key is among its rows."""
         changes = self._changes(max(self._versions.folders()) if version is None else version)
         if only is not None:
-            changes = changes.join(only.derive(only.frame.select(*self._keys)).join_side(), self._keys, "semi")
+            changes = changes.join(only.select(*self._keys).join_side(), self._keys, "semi")
         return latest(changes, self._keys, ["_version"]).drop("_version")
 
     def _changes(self, version: int) -> DataFrame:

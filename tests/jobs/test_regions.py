@@ -1,7 +1,8 @@
 import math
 from collections import Counter
 
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from geoloom.plans import regions
 from geoloom.sources.geoparquet import file_extents, read_geoparquet
@@ -88,7 +89,7 @@ def test_sampled_country_counts(run, sample):
         assert abs(sampled - counts[code] / 1000) <= 5 * math.sqrt(counts[code] / 1000) + 5
 
 
-def test_region_hex_cover_of_the_smallest_regions_of_each_build(run, sample):
+def test_region_hex_cover_of_the_smallest_regions_of_each_build(spark, sample, tmp_path):
     def box_area(tagged):
         xmin, ymin, xmax, ymax = tagged[1].bounds
         return (xmax - xmin) * (ymax - ymin)
@@ -103,7 +104,10 @@ def test_region_hex_cover_of_the_smallest_regions_of_each_build(run, sample):
         for key, shape in chosen.items()
         for cell, outline in hexagon_outlines(hexagons_around(shape)).items()
     ]
-    found = run(regions.region_hex_cover).where(F.col("region_id").isin(*chosen))
+    areas = pq.read_table(f"{sample.folder}/division_areas.parquet")
+    is_kept = pc.field("id").isin(list(chosen)) | (pc.field("subtype") != "region")
+    pq.write_table(areas.filter(is_kept), tmp_path / "division_areas.parquet")
+    found = regions.region_hex_cover(spark, str(tmp_path))
     assert_same_rows(found, [(key, cell, how == "contains") for key, cell, how in related if how != "disjoint"])
 
 

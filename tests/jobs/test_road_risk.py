@@ -1,3 +1,4 @@
+import copy
 import functools
 import logging
 import math
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from geoloom.plans import assets, corridor, road_risk
+from geoloom.plans import assets, corridor, risk_refresh, road_risk
 from geoloom.sources.geoparquet import read_geoparquet
 from tests.support.cells import hexagon_outlines, hexagons_around
 from tests.support.compare import assert_same_rows, greatest, grouped, least, rows_of
@@ -60,7 +61,7 @@ class Expected:
     def landslide(self, cell, overlapping=False):
         sheets = [sheet for sheet in self.sheets if sheet.path.startswith("landslide/")]
         rasters = self.overlapping_tiles(cell, sheets) if overlapping else sheets
-        return greatest(int(value) for raster in rasters for value in raster.inside(self.outlines[cell]))
+        return greatest(int(value) for raster in rasters for value in raster.inside(self.outlines[cell]) if value)
 
     def classic_row(self, cell):
         speed, (repair, emergency, homes) = self.speeds.get(self.cells[cell][0]), self.counts(cell)
@@ -146,8 +147,7 @@ def test_classic_index(spark, run, expected, tmp_path, job, cells):
     assert_same_rows(mapped, [(grid.outlines[cell], row[-1]) for cell, row in rows.items()])
 
 
-def test_corrected_index(run, expected):
-    grid = expected(squares)
+def corrected_rows(grid):
     rows = [
         (
             *cell,
@@ -158,13 +158,23 @@ def test_corrected_index(run, expected):
         )
         for cell in grid.cells
     ]
-    *features, classes = list(zip(*rows))[2:]
+    *features, classes = list(zip(*rows))[-8:]
     scores = [
         2 + math.sumprod((0.3, -0.5, -0.5, 0.3, 0.4, 0.09, 0.07), values) + (0.6 * (worst - 1) / 4 if worst else 0)
         for *values, worst in zip(*map(scaled, features), classes)
     ]
-    scored = [(*row, *pair) for row, *pair in zip(rows, scores, scaled(scores))]
-    assert_same_rows(run(road_risk.road_risk_index_corrected), scored, absolute=1e-12)
+    return [(*row, *pair) for row, *pair in zip(rows, scores, scaled(scores))]
+
+
+def test_corrected_index(run, expected):
+    assert_same_rows(run(road_risk.road_risk_index_corrected), corrected_rows(expected(squares)), absolute=1e-12)
+
+
+def test_index_from_geotiffs(run, sample, expected):
+    grid = copy.copy(expected(hexagons))
+    images = (sheet for sheet, _, srid, _ in filter(None, sample.images.values()) if srid == 4326)
+    grid.sheets = [sheet for sheet in images if sample.country.meeting(sheet.footprint)]
+    assert_same_rows(run(road_risk.road_risk_from_geotiffs), corrected_rows(grid), absolute=1e-12)
 
 
 def test_feature_ranges(run, expected):
@@ -194,7 +204,7 @@ def test_refreshing_in_steps_equals_scoring_the_edited_map(spark, sample, tmp_pa
     (tmp_path / "feature_changes.parquet").mkdir()
 
     def refresh():
-        return rows_of(road_risk.road_risk_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/out"))
+        return rows_of(risk_refresh.road_risk_incremental_refresh(spark, str(tmp_path), f"{tmp_path}/out"))
 
     for name, arrived in (("first", ~is_early), ("late", is_early)):
         pq.write_table(feed.filter(arrived), tmp_path / "feature_changes.parquet" / f"{name}.parquet")

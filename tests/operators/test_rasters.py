@@ -8,7 +8,7 @@ from geoloom.functions.raster import map_algebra
 from geoloom.operators import zonal
 from geoloom.operators.patches import connected_patches
 from geoloom.operators.tiling import explode_tiles, overviews, stack_rasters
-from geoloom.plans import inputs
+from geoloom.plans.hazard_maps import HazardMaps
 from tests.support.compare import assert_same_rows, greatest, least, plan_of, rows_of
 from tests.support.rasters import Sheet, frame_of_sheets, patches_of
 from tests.support.shapes import frame_of, random_shapes
@@ -48,7 +48,7 @@ def test_a_crowded_tile_is_split_and_shapes_of_one_zone_count_a_pixel_once(spark
 
 
 def test_footprints_read_no_pixels(run):
-    assert "pixels" not in plan_of(zonal.tile_footprints(run(inputs.flood_sheets)))
+    assert "pixels" not in plan_of(zonal.tile_footprints(run(HazardMaps.stored).rasters))
 
 
 def test_zones_are_not_matched_to_a_projected_raster(spark):

@@ -3,7 +3,7 @@ from datetime import date
 
 import numpy as np
 
-from geoloom.sources.files import list_files
+from geoloom.sources.files import is_packed, list_files
 from geoloom.sources.geotiff import catalog_rasters, read_tiles
 from geoloom.sources.shapefile import SUFFIXES, read_shapefiles
 from tests.support.compare import assert_same_rows, rows_of
@@ -88,6 +88,15 @@ def test_every_tiff_layout_gives_the_same_pixels(spark, deliver):
         assert [raster[name] for name in ("srid", "x0", "y0", "dx", "dy")] == [4326, 4, 53, 0.5, -0.5]
 
 
+def test_files_and_runs_without_wanted_tiles_are_not_read(spark, deliver):
+    image = tiff_bytes(np.zeros((1, 4, 80), "u1"))
+    files = list_files(spark, deliver({"a.tif": image, "b.tif": image}))
+    wanted = spark.createDataFrame([("a.tif", 35, 1)], "path string, tile_x int, tile_y int")
+    found = read_tiles(catalog_rasters(files), size=2, wanted=wanted).select("path", "tile_x", "tile_y")
+    whole_file, one_run = (range(40), range(2)), (range(32, 40), [1])
+    assert_same_rows(found, itertools.product(["a.tif"], *(whole_file if is_packed(files) else one_run)))
+
+
 def test_unreadable_tiffs_are_reported_and_skipped(spark, deliver):
     depths = np.array([[[1.5, -9999.9]]], "f4")
     whole = tiff_bytes(depths, nodata=-9999.9)

@@ -12,7 +12,7 @@ from tests.support.shapes import Shape, random_shapes
 NOON = "2025-03-30 12:00:00"
 
 
-def test_each_csv_line_is_judged_on_its_own(spark, deliver):
+def test_each_csv_line_is_checked_on_its_own(spark, deliver):
     # Lines made up for the test, most of them faulty on purpose.
     statuses = {
         f"1,90,-180,{NOON},a,b": "ok",

@@ -119,7 +119,7 @@ class Shape:
 
     @functools.cached_property
     def java(self):
-        # JTS misjudges a hole that touches its shell at a vertex that is listed twice, so each is listed once.
+        # JTS misreads a hole that touches its shell at a vertex that is listed twice, so each is listed once.
         once = [[[at for at, _ in itertools.groupby(ring)] for ring in member] for member in self.members]
         is_sound = self.kind % 3 == 0 and all(len(ring) > 3 for member in once for ring in member)
         return _jts()[0].read(bytearray((Shape(self.kind, once) if is_sound else self).wkb()))
