@@ -43,8 +43,10 @@ def distance_join(left: DataFrame, right: DataFrame, left_at: LonLat, right_at:
     for axis in "uvw":
         first = f"floor(_right.{axis} / {2 * reach}D - 0.5D)"
         reached = reached.selectExpr("*", f"explode(array({first}, {first} + 1)) AS _cube_{axis}")
-    distance = great_circle_m.sql(*left_at, *right_at)
-    is_near = F.expr(f"{squared_chord.sql('_left', '_right')} <= {reach**2}D AND {distance} <= {metres}D")
+    # The chord settles nearly every pair without trigonometry.
+    chord, distance = squared_chord.sql("_left", "_right"), great_circle_m.sql(*left_at, *right_at)
+    surely = max(chord_of(metres) - _SLACK, 0.0)
+    is_near = F.expr(f"{chord} <= {reach**2}D AND ({chord} <= {surely**2}D OR {distance} <= {metres}D)")
     pairs = balanced_join(probes, located.derive(reached, 8), [f"_cube_{axis}" for axis in "uvw"], condition=is_near)
     return pairs.select(*left.columns, *right.columns, F.expr(distance).alias("distance_m"))
 
