@@ -1,7 +1,6 @@
 """Geometry for expected answers: plain lists, exact fractions, and the JTS library that ships with Spark."""
 
 import functools
-import itertools
 import math
 import struct
 from fractions import Fraction
@@ -119,10 +118,7 @@ class Shape:
 
     @functools.cached_property
     def java(self):
-        # JTS misreads a hole that touches its shell at a vertex that is listed twice, so each is listed once.
-        once = [[[at for at, _ in itertools.groupby(ring)] for ring in member] for member in self.members]
-        is_sound = self.kind % 3 == 0 and all(len(ring) > 3 for member in once for ring in member)
-        return _jts()[0].read(bytearray((Shape(self.kind, once) if is_sound else self).wkb()))
+        return _jts()[0].read(bytearray(self.wkb()))
 
     def bounds_meet(self, other):
         a, b = self.bounds, other.bounds if other else (None,)
@@ -130,7 +126,13 @@ class Shape:
 
     def matrix(self, other):
         """The DE-9IM matrix as nine characters."""
-        return _jts()[3](self.java, other.java).toString() if self.bounds_meet(other) else "FF2FF1212"
+        if not self.bounds_meet(other):
+            return "FF2FF1212"
+        # RelateNG in JTS 1.20 has a square overlap its own copy if that has a hole touching the shell.
+        has_hole = any(len(shape.rings) > len(shape.members) for shape in (self, other))
+        if has_hole and self.kind % 3 == other.kind % 3:
+            return self.java.relate(other.java).toString()
+        return _jts()[3](self.java, other.java).toString()
 
     def intersects(self, other):
         matrix = self.matrix(other)
