@@ -94,8 +94,9 @@ def listed_edges(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def to_numpy(values: pa.Array, null: float) -> np.ndarray:
-    """An Arrow array of numbers with `null` in place of missing ones."""
-    return pc.fill_null(values, null).to_numpy(zero_copy_only=False)
+    """An Arrow array of numbers with `null` in place of missing ones; as doubles if `null` is one."""
+    numbers = values.cast(pa.float64()) if isinstance(null, float) else values
+    return pc.fill_null(numbers, null).to_numpy(zero_copy_only=False)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

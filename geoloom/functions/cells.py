@@ -15,11 +15,9 @@ from geoloom.runtime.tasks import batch_function
 # The base-32 digits of a geohash.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 MAX_GEOHASH_LENGTH = 12
+MAX_HILBERT_ORDER = 31
 MAX_S2_LEVEL = 30
 
-# Levels of the Hilbert curve that one table lookup descends.
-_HILBERT_STRIDE = 3
-
 
 @formula
 def grid_index(coordinate: str, limit: int, bits: int) -> str:
@@ -45,25 +43,19 @@ def geohash(longitude: str, latitude: str, length: str | int) -> str:
     return f"IF({is_position.sql(longitude, latitude)} AND {length} >= 0, concat({', '.join(characters)}), NULL)"
 
 
-@formula
-def hilbert_key(longitude: str, latitude: str, order: int) -> str:
-    """The place of a position's cell on a Hilbert curve over the globe; null off the globe.
+@batch_function("bigint")
+def hilbert_key(longitudes: pa.Array, latitudes: pa.Array, orders: pa.Array) -> pa.Array:
+    """The place of a position's cell on a Hilbert curve of order 0 to 31 over the globe; null off the globe.
 
     The grid has 2**order cells each way, and the curve runs from its south-west to its south-east cell.
     """
-    side = 2**order
-    x = f"least(floor(({longitude} + 180) / 360 * {side}), {side - 1})"
-    y = f"least(floor(({latitude} + 90) / 180 * {side}), {side - 1})"
-    pose, terms = "0", []
-    for remaining in range(order, 0, -_HILBERT_STRIDE):
-        levels = min(remaining, _HILBERT_STRIDE)
-        shift, width = remaining - levels, 2**levels
-        cell = f"(shiftright({x}, {shift}) & {width - 1}) * {width} + (shiftright({y}, {shift}) & {width - 1})"
-        table = f"from_json('{_hilbert_table(levels)}', 'array<bigint>')"
-        entry = f"{table}[int({pose} * {width * width} + {cell})]"
-        terms.append(f"shiftleft(shiftright({entry}, 2), {2 * shift})")
-        pose = f"({entry} & 3)"
-    return f"IF({is_position.sql(longitude, latitude)}, {' + '.join(terms)}, NULL)"
+    longitude, latitude, order = to_numpy(longitudes, np.nan), to_numpy(latitudes, np.nan), to_numpy(orders, -1)
+    known = (np.abs(longitude) <= 180) & (np.abs(latitude) <= 90) & (order >= 0) & (order <= MAX_HILBERT_ORDER)
+    deepest = int(order[known].max(initial=0))
+    shares = np.where(known, [(longitude + 180) / 360, (latitude + 90) / 180], 0)
+    x, y = np.minimum(np.floor(shares * 2**deepest), 2**deepest - 1).astype(np.int64)
+    place = _descend_hilbert(x, y, deepest, np.zeros_like(x))
+    return pa.array(place >> (2 * (deepest - order) * known), mask=~known)
 
 
 @batch_function("bigint")
@@ -80,7 +72,7 @@ def s2_cell(longitudes: pa.Array, latitudes: pa.Array, levels: pa.Array) -> pa.A
     known = on_globe & (level >= 0) & (level <= MAX_S2_LEVEL)
     deepest = level[known].max(initial=0)
     i, j = (_s2_leaf_index(along) >> (MAX_S2_LEVEL - deepest) for along in (u, v))
-    place, _ = _descend_hilbert(i, j, deepest, face & 1)
+    place = _descend_hilbert(i, j, deepest, face & 1)
     cell = (face << 61) | (place << (61 - 2 * deepest))
     marker = 1 << (60 - 2 * np.where(known, level, 0))
     return pa.array((cell & -marker) | marker, mask=~known)
@@ -101,23 +93,15 @@ def _s2_leaf_index(along_face: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(np.where(along_face >= 0, half, 1 - half) * cells), 0, cells - 1).astype(np.int64)
 
 
-def _descend_hilbert(x: np.ndarray, y: np.ndarray, levels: int, pose: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of cell (x, y) on the curve, and the curve's pose in it: bit 0 swaps the axes, bit 1 mirrors both."""
+def _descend_hilbert(x: np.ndarray, y: np.ndarray, levels: int, pose: np.ndarray) -> np.ndarray:
+    """The place of cell (x, y) on a curve in some `pose`, whose bit 0 swaps the axes and whose bit 1 mirrors both."""
     place = np.zeros_like(x)
     for level in reversed(range(levels)):
         east, north = ((x >> level) & 1) ^ (pose >> 1), ((y >> level) & 1) ^ (pose >> 1)
         quadrant = 2 * np.where(pose & 1, north, east) + (east ^ north)
         place = 4 * place + quadrant
         pose = pose ^ np.array([1, 0, 0, 3])[quadrant]
-    return place, pose
-
-
-@functools.cache
-def _hilbert_table(levels: int) -> list[int]:
-    """4 * place + final pose, for every starting pose, x and y."""
-    pose, x, y = np.indices((4, 2**levels, 2**levels)).reshape(3, -1)
-    place, pose = _descend_hilbert(x, y, levels, pose)
-    return (4 * place + pose).tolist()
+    return place
 
 
 @functools.cache

@@ -68,7 +68,7 @@ class HexGrid:
         return h3.h3_outline("h3")
 
     def cell_of(self, x: str, y: str) -> list[Column]:
-        return [h3.h3_cell(x, y, F.lit(self.resolution)).alias("h3")]
+        return [h3.h3_cell(x, y, self.resolution).alias("h3")]
 
     def cells_near(self, shapes: DataFrame, geometry: str) -> DataFrame:
         blocks = share_out(_squares_near(shapes, geometry, self._block_size), "_row", "_column")

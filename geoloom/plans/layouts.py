@@ -149,7 +149,7 @@ def _by_geohash(rows: DataFrame, root: str) -> DataFrame:
 
 
 def _by_s2(rows: DataFrame, root: str) -> DataFrame:
-    return _partitioned(rows, root, "s2", s2_cell(*POSITION, F.lit(S2_LEVEL)))
+    return _partitioned(rows, root, "s2", s2_cell(*POSITION, S2_LEVEL))
 
 
 def _partitioned(rows: DataFrame, root: str, name: str, key: Column) -> DataFrame:

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job runs many small stages, whose generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile methods longer than this, so a stage that big runs faster when it is not fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every Column operation makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -55,7 +55,8 @@ class BatchFunction:
         ship_package(spark)
         return F.arrow_udf(self.kernel, self.return_type)
 
-    def __call__(self, *columns: Column | str) -> Column:
+    def __call__(self, *arguments: Column | str | float) -> Column:
+        columns = (value if isinstance(value, (Column, str)) else F.lit(value) for value in arguments)
         return self.udf(SparkSession.active())(*columns).alias(self.__name__)
 
 

@@ -15,13 +15,13 @@ POSITIONS += [(0.0, 0.0), (180.0, 90.0), (-180.0, -90.0), (11.25, 5.625), (math.
 OFF_THE_GLOBE = [(None, 0.0), (0.0, math.nan), (999.0, 0.0), (0.0, -90.1)]
 
 
-def s2(x, y, level):
-    return cells.s2_cell(x, y, F.lit(level))
-
-
 @pytest.mark.parametrize(
     "function, definition, depths",
-    [(cells.geohash, geohash_of, (1, 2, 12)), (cells.hilbert_key, hilbert_of, (1, 10, 14)), (s2, s2_of, (0, 2, 30))],
+    [
+        (cells.geohash, geohash_of, (1, 2, 12)),
+        (cells.hilbert_key, hilbert_of, (1, 10, 14)),
+        (cells.s2_cell, s2_of, (0, 2, 30)),
+    ],
 )
 def test_keys_follow_their_definitions(spark, function, definition, depths):
     rows = spark.createDataFrame(POSITIONS + OFF_THE_GLOBE, "x double, y double")
@@ -31,7 +31,7 @@ def test_keys_follow_their_definitions(spark, function, definition, depths):
 
 def test_well_known_keys(spark):
     cities = spark.createDataFrame([(-122.4194, 37.7749), (-74.006, 40.7128)], ["x", "y"])
-    found = cities.select(cells.geohash("x", "y", 5), F.hex(s2("x", "y", 10)))
+    found = cities.select(cells.geohash("x", "y", 5), F.hex(cells.s2_cell("x", "y", 10)))
     assert_same_rows(found, [("9q8yy", "8085810000000000"), ("dr5re", "89C25B0000000000")])
 
 
@@ -71,5 +71,5 @@ def test_h3_outlines_are_exactly_where_the_id_changes(resolution):
 
 
 def test_h3_is_null_off_the_globe(spark):
-    rows = spark.createDataFrame(OFF_THE_GLOBE, "x double, y double").select(h3.h3_cell("x", "y", F.lit(6)).alias("h3"))
+    rows = spark.createDataFrame(OFF_THE_GLOBE, "x double, y double").select(h3.h3_cell("x", "y", 6).alias("h3"))
     assert_same_rows(rows.select("h3", h3.h3_outline("h3")), [(None, None)] * len(OFF_THE_GLOBE))
