@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.runtime.settings import BROADCAST_BYTES
-from geoloom.runtime.storage import shared_folder, unique_token
+from geoloom.runtime.storage import is_local, shared_folder, unique_token
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,10 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The configured number, except that a local session which sets none gets one per core instead of 200."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def share_out(frame: DataFrame, *keys: str) -> DataFrame:

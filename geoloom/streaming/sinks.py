@@ -6,20 +6,36 @@ number that it has, so the repeat changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.operators.keyed import latest
-from geoloom.runtime.staging import Staged
+from geoloom.runtime.staging import SHUFFLE_PARTITIONS, Staged, shuffle_partitions
 from geoloom.sources.snapshots import Snapshots, load_table
 
 
 def drain(stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass on all that has arrived since the last run under `root`, batch by batch, and stop."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/_progress")
-    writer.trigger(availableNow=True).foreachBatch(on_batch).start().awaitTermination()
+    with _state_partitions(stream.sparkSession):
+        query = writer.trigger(availableNow=True).foreachBatch(on_batch).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let a starting stream see `shuffle_partitions`. It opens a state store for each, and never merges small ones."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 class UpsertTable:

@@ -3,9 +3,9 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from geoloom.runtime.staging import stage
+from geoloom.runtime.staging import SHUFFLE_PARTITIONS, stage
 from geoloom.streaming.sessions import keep_sessions
-from geoloom.streaming.sinks import UpsertTable
+from geoloom.streaming.sinks import UpsertTable, keep_current
 from geoloom.streaming.sources import stream_table
 from tests.support.compare import assert_same_rows
 
@@ -29,6 +29,16 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, configure):
     assert_same_rows(arrive(300), [(at(0), at(600), 3), (at(900.000001), at(900.000001), 1)])
 
 
+def test_an_untuned_local_session_gets_a_state_store_per_core(spark, tmp_path):
+    untuned = spark.newSession()
+    untuned.conf.unset(SHUFFLE_PARTITIONS)
+    pq.write_table(pa.table({"key": [1, 1, 2]}), tmp_path / "events.parquet")
+    events = stream_table(untuned, f"{tmp_path}/events.parquet", "key bigint", f"{tmp_path}/scratch", 1)
+    assert_same_rows(keep_current(events.groupBy("key").count(), f"{tmp_path}/out", ["key"]), [(1, 2), (2, 1)])
+    assert len(list(tmp_path.glob("out/_progress/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert untuned.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def test_upsert_table_keeps_its_history_through_compaction(spark, tmp_path):
     table, current, history = UpsertTable(spark, str(tmp_path), ["key"], compact_every=2), {}, []
     for version, changes in enumerate([{1: "a", None: "b"}, {1: "c", 2: "d"}, {}, {None: "e"}, {3: "f"}]):
