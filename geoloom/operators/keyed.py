@@ -24,7 +24,8 @@ def balanced_join(
     """
     columns, other = probe.columns, build.frame
     if not build.fits_broadcast and not probe.isStreaming:
-        probe, other, keys = _salt_hot_keys(probe, other, list(keys))
+        pieces = F.ceil(F.count("*") / HOT_KEY_ROWS.value(probe.sparkSession)).alias("_pieces")
+        probe, other, keys = salt_hot_keys(probe, other, list(keys), probe.groupBy(*keys).agg(pieces))
     renamed = {key: f"_build_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in renamed.items()))
     other = build.derive(other.withColumnsRenamed(renamed)).join_side()
@@ -33,9 +34,11 @@ def balanced_join(
     return joined.select(*columns, *(name for name in joined.columns if name not in helpers))
 
 
-def _salt_hot_keys(probe: DataFrame, build: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    pieces = F.ceil(F.count("*") / HOT_KEY_ROWS.value(probe.sparkSession))
-    hot = stage(probe.groupBy(*keys).agg(pieces.alias("_pieces")).where("_pieces > 1"))
+def salt_hot_keys(
+    probe: DataFrame, build: DataFrame, keys: list[str], pieces: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The sides and keys of a join in which each key's `probe` rows are dealt into as many `_pieces` as are listed."""
+    hot = stage(pieces.where("_pieces > 1"))
     if not hot.rows:
         return probe, build, keys
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -26,3 +28,16 @@ HOT_KEY_ROWS = Setting("spark.geoloom.hotKeyRows", 100_000)
 
 # The most links of a graph that one task holds in memory.
 LINKS_PER_TASK = Setting("spark.geoloom.linksPerTask", 200_000)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """For the length of a block, give a value to each of these Spark options that the user has not set."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

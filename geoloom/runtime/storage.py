@@ -45,23 +45,23 @@ def unique_token() -> str:
 
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, so that it means the same to Spark and to a Python task."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
-    filesystem, location = _hadoop(spark, folder)
+    filesystem, location = hadoop_path(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
@@ -69,7 +69,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, failing if it is already there."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     stream = filesystem.create(location, False)
     try:
         stream.write(bytearray(content))
@@ -79,7 +79,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -96,6 +96,7 @@ def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path behind a URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
