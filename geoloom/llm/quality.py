@@ -14,21 +14,21 @@ from geoloom.runtime.staging import spread
 
 
 class Rule(NamedTuple):
-    """A text of at least `from_words` words fails if `count` divided by `per` is below `least` or above `most`."""
+    """A text fails if `count` divided by `per` is below `least` or above `most`, once `per` reaches `support`."""
 
     name: str
     count: str
     per: str | None = None
     least: float | None = None
     most: float | None = None
-    from_words: int = 0
+    support: int = 0
 
     def fails(self, counts: Column) -> Column:
         """Compares in decimals and without dividing, so a ratio that is exactly on a threshold passes."""
         count, unit = counts[self.count], counts[self.per] if self.per else F.lit(1)
         too_low = F.lit(False) if self.least is None else count < unit * F.lit(Decimal(str(self.least)))
         too_high = F.lit(False) if self.most is None else count > unit * F.lit(Decimal(str(self.most)))
-        return (counts["n_words"] >= self.from_words) & (too_low | too_high)
+        return (unit >= self.support) & (too_low | too_high)
 
 
 # No text is worth training on if it is this short or this repetitive.
@@ -37,16 +37,16 @@ BASE_RULES = (
     Rule("repetition", "n_repeat_words", "n_words", most=0.2),
 )
 
-# The other rules follow Rae et al. (2021), widened for languages other than English. Ratios say little about short
-# texts, so most start at some length.
+# The other rules follow Rae et al. (2021), widened for languages other than English. A ratio of a few words or
+# lines says little, so most rules wait for enough of them.
 RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", "n_words", least=2, most=15),
-    Rule("symbols", "n_symbols", "word_chars", most=0.1),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=50),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", most=0.3, from_words=50),
-    Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9, from_words=50),
-    Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", most=0.3, from_words=50),
+    Rule("symbols", "n_symbols", "n_words", most=0.25, support=20),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.02, support=50),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", most=0.3, support=10),
+    Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9, support=10),
+    Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", most=0.3, support=10),
 )
 
 # The commonest function words of English, French, German and Spanish.

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from geoloom.llm.corpus import read_documents
 from geoloom.llm.exact_dedup import exact_duplicates
+from geoloom.llm.language_model import BloomLanguageModel
+from geoloom.llm.minhash import MinHash
 from geoloom.llm.mixing import plan_mix
+from geoloom.llm.near_dedup import near_duplicates
 from geoloom.llm.packing import best_fit, cut_pieces
 from geoloom.llm.quality import BASE_RULES, quality_report
 from geoloom.llm.records import read_records, write_records
+from geoloom.llm.relative_lz import remove_repeated_words
+from geoloom.llm.suffix_index import remove_repeated_bytes
 from geoloom.llm.token_counts import count_tokens
 from geoloom.llm.tokenizer import ID_TYPE, Tokenizer
 from geoloom.runtime.storage import output_folder
@@ -33,6 +38,33 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model learnt from nine tenths of them; a checksum of the id picks those held out."""
+    docs, held_out = read_documents(spark, data_dir), F.expr("crc32(string(doc_id)) % 10 <=> 0")
+    model = BloomLanguageModel.train(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return model.score(docs).select(*columns)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the strings of 50 bytes that an earlier document has, and report what goes and what stays."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "size AS n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose four-word shingles are 80% alike, and keep the smallest id in each group."""
+    return near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=4))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the runs of 50 words that an earlier document has, and report what goes and what stays."""
+    cleaned = remove_repeated_words(read_documents(spark, data_dir))
+    return cleaned.selectExpr("doc_id", "size AS n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and say which quality rules it fails."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
