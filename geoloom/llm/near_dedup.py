@@ -71,8 +71,10 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
         if further.rows:
             components = checkpoint(connected_components(components.toDF("a", "b").union(further.frame)))
 
-        linked = tables.store(nodes.join(components, "node").select("digest", "component", itself.alias("row")), "linked")
-        firsts = linked.join(checkpoint(linked.groupBy("component").agg(F.min("row").alias("first"))), "component")
+        placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = tables.store(placed.select("digest", "component", itself.alias("row")), "placed")
+        least = tables.store(placed.groupBy("component").agg(F.min("row").alias("first")), "least")
+        firsts = placed.join(least, "component")
         rows = signed.join(firsts.select("digest", "first"), "digest", "left")
         return checkpoint(rows.select("doc_id", "n_shingles", F.coalesce("first", itself).alias("first")))
 

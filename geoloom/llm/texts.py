@@ -71,7 +71,7 @@ class Texts(NamedTuple):
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range."""
-        eights, lengths = self.eights(), ends - starts
+        eights, lengths = self.eights(), np.subtract(ends, starts, dtype=np.int64)
         hashes = mix((eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
         if len(long := np.flatnonzero(lengths > 8)):
             further = (lengths[long] - 1) >> 3
