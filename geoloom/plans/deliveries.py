@@ -13,9 +13,9 @@ from geoloom.runtime.staging import checkpoint
 from geoloom.runtime.storage import output_folder
 from geoloom.runtime.tasks import with_column_once
 from geoloom.sources.csv_records import finite_decimal, read_lines, split_fields, utc_time, whole_number
+from geoloom.sources.datasets import Dataset
 from geoloom.sources.geoparquet import read_geoparquet
-from geoloom.sources.geoparquet_writer import write_geoparquet
-from geoloom.sources.snapshots import Snapshots
+from geoloom.sources.geoparquet_writer import ONLY_POINTS, write_geoparquet
 
 # The header of each version of the delivery format.
 HEADER_V1 = (
@@ -79,7 +79,7 @@ def bad_lines(records: DataFrame) -> DataFrame:
 def observation_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every delivered line with its status and, if it is good, its typed values. Bad lines go to `quarantine`."""
     records = checkpoint(parse_records(delivered_lines(spark, data_dir)).drop("header"))
-    Snapshots(spark, f"{output_folder(spark, output, 'csv-ingest')}/quarantine").save(bad_lines(records))
+    Dataset(spark, f"{output_folder(spark, output, 'csv-ingest')}/quarantine").save(bad_lines(records))
     return records.selectExpr("path", "status", *FLAT_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def observation_geoparquet_etl(
     """
     output = output_folder(spark, output, "observations")
     records = good_records(parse_records(delivered_lines(spark, data_dir)))
-    narrowed = point("float(location.xmin)", "float(location.ymin)").alias("location")
+    narrowed = point("float(location.xmin)", "float(location.ymin)").alias("location", metadata=ONLY_POINTS)
     write_geoparquet(records.select(narrowed, *ATTRIBUTES), output, files=files)
     in_window = f"{inside_box.sql('location', *STUDY_WINDOW)} AS in_window"
     return read_geoparquet(spark, output).selectExpr(*FLAT_COLUMNS, in_window)

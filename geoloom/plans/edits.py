@@ -16,7 +16,9 @@ from geoloom.plans import inputs
 from geoloom.runtime.staging import checkpoint, spread
 from geoloom.runtime.storage import output_folder
 from geoloom.runtime.tasks import with_column_once
+from geoloom.sources.datasets import Dataset
 from geoloom.sources.snapshots import Snapshots
+from geoloom.streaming.sinks import UpsertTable
 
 FEATURE_KEY = ("layer", "feature_id")
 PRECEDENCE = ("changed_at", "change_id")
@@ -43,14 +45,16 @@ def unedited(spark: SparkSession, data_dir: str, *layers: str) -> DataFrame:
 def feature_change_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the feed to the stored layers, or at first to the map itself, and describe the features that are left.
 
-    Upserts whose text is not well-formed are set aside in the table `ignored` of the same version.
+    Only the features that change are written to `layers`. Upserts whose text is not well-formed go to `ignored`.
     """
-    versions, feed = Snapshots(spark, output_folder(spark, output, "edited-layers")), _feed(spark, data_dir)
-    current = versions.read(name="layers") if versions.folders() else unedited(spark, data_dir, *inputs.FEATURE_LAYERS)
-    ignored = feed.where("op = 'upsert' AND geometry IS NULL").drop("deleted", "geometry")
-    versions.save_together({"layers": upsert(current, usable(feed), FEATURE_KEY, PRECEDENCE), "ignored": ignored})
+    root, feed = output_folder(spark, output, "edited-layers"), _feed(spark, data_dir)
+    layers = UpsertTable(spark, f"{root}/layers", FEATURE_KEY)
+    if not layers.has(0):
+        layers.upsert(unedited(spark, data_dir, *inputs.FEATURE_LAYERS), 0)
+    Dataset(spark, f"{root}/ignored").save(feed.where("op = 'upsert' AND geometry IS NULL").drop("deleted", "geometry"))
+    layers.merge(usable(feed), PRECEDENCE)
     shape = num_vertices("geometry").alias("n_vertices"), *bounds_of("geometry")
-    return versions.read(name="layers").where("NOT deleted").select(*FEATURE_KEY, "class", "change_id", *shape)
+    return layers.read().where("NOT deleted").select(*FEATURE_KEY, "class", "change_id", *shape)
 
 
 def place_time_travel(

@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 import functools
+import math
 import statistics
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoloom.functions.cells import geohash, hilbert_key, s2_cell
+from geoloom.functions.cells import geohash, grid_index, hilbert_key, s2_cell
 from geoloom.functions.geometry import BOUNDS, point
 from geoloom.functions.predicates import inside_box, meets_box
 from geoloom.operators.partitioning import Rectangles, quadtree_leaves
 from geoloom.plans import inputs, regions
 from geoloom.plans.deliveries import ATTRIBUTES
 from geoloom.plans.inputs import POSITION, STUDY_WINDOW
-from geoloom.runtime.staging import concurrently, shuffle_partitions, stage
-from geoloom.runtime.storage import output_folder
+from geoloom.runtime.settings import FILE_BYTES
+from geoloom.runtime.staging import concurrently, stage
+from geoloom.runtime.storage import output_folder, size_of
+from geoloom.sources.datasets import Dataset
 from geoloom.sources.geoparquet import file_extents, read_geoparquet
-from geoloom.sources.geoparquet_writer import write_geoparquet
-from geoloom.sources.snapshots import Snapshots
+from geoloom.sources.geoparquet_writer import ONLY_POINTS, write_geoparquet
 
 GEOHASH_LENGTH = 2
 S2_LEVEL = 2
 HILBERT_ORDER = 10
 
-# A clustered copy has a file per shuffle partition, but enough of them for skipping to be worthwhile.
+# However small a clustered copy is, it has enough files for skipping to be worthwhile.
 _FEWEST_CLUSTERED_FILES = 16
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
@@ -69,7 +71,7 @@ def quadtree_partitions(spark: SparkSession, data_dir: str, pieces: int = 64, ma
 def hilbert_clustered_rewrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy all observations in Hilbert-curve order, so that nearby rows share files, and tell each key's file."""
     output = output_folder(spark, output, "clustered")
-    stored = _clustered(inputs.observations(spark, data_dir), output, split_keys=False)
+    stored = _clustered(inputs.observations(spark, data_dir), output, _files_for(spark, data_dir), split_keys=False)
     by_key = stored.groupBy("hilbert_key", "_metadata.file_name").agg(F.count("*").alias("num"))
     return by_key.select("hilbert_key", "num", "file_name")
 
@@ -77,7 +79,7 @@ def hilbert_clustered_rewrite(spark: SparkSession, data_dir: str, output: str |
 def file_extent_skipping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a clustered copy, and count a window's observations from only the files whose stored extent meets it."""
     output = output_folder(spark, output, "clustered")
-    _clustered(inputs.located_observations(spark, data_dir), output)
+    _clustered(inputs.located_observations(spark, data_dir), output, _files_for(spark, data_dir))
     inside = read_geoparquet(spark, output, STUDY_WINDOW).where(inside_box("location", *STUDY_WINDOW))
     matches = inside.groupBy("_metadata.file_name").agg(F.count("*").alias("matches"))
     scanned = meets_box("extent", *STUDY_WINDOW).alias("scanned")
@@ -129,15 +131,15 @@ def layout_timing_report(spark: SparkSession, data_dir: str, output: str | None
 def _write_layouts(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
     """Write each layout to a folder of its name, and return them as read back."""
     rows = inputs.located_observations(spark, data_dir)
-    layouts = {"csv": _as_csv, "plain": _plain, "geohash": _by_geohash, "s2": _by_s2, "clustered": _clustered}
+    clustered = functools.partial(_clustered, files=_files_for(spark, data_dir))
+    layouts = {"csv": _as_csv, "plain": _plain, "geohash": _by_geohash, "s2": _by_s2, "clustered": clustered}
     writes = (functools.partial(write, rows, f"{root}/{layout}") for layout, write in layouts.items())
     return dict(zip(layouts, concurrently(spark, *writes)))
 
 
 def _as_csv(rows: DataFrame, root: str) -> DataFrame:
-    writer = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_OPTIONS)
-    folder = Snapshots(rows.sparkSession, root).publish(writer.csv)
-    return _with_location(rows.sparkSession.read.csv(folder, rows.schema, **_CSV_OPTIONS))
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return _with_location(Dataset(rows.sparkSession, root).save(rows, format="csv", **untrimmed, **_CSV_OPTIONS))
 
 
 def _plain(rows: DataFrame, root: str) -> DataFrame:
@@ -156,20 +158,41 @@ def _partitioned(rows: DataFrame, root: str, name: str, key: Column) -> DataFram
     return _stored(_with_location(rows, key.alias(name)), root, partition_by=name)
 
 
-def _clustered(rows: DataFrame, root: str, split_keys: bool = True) -> DataFrame:
-    """In ranges of Hilbert key. With `split_keys` a crowded cell may span files, which keeps their sizes even."""
-    order = ["hilbert_key", *(("location.xmin", "location.ymin", "observation_id") if split_keys else ())]
-    keyed = _with_location(rows, hilbert_key(*POSITION, HILBERT_ORDER).alias("hilbert_key"))
-    files = max(shuffle_partitions(rows.sparkSession), _FEWEST_CLUSTERED_FILES)
-    return _stored(keyed.repartitionByRange(files, *order).sortWithinPartitions(*order), root)
+def _files_for(spark: SparkSession, data_dir: str) -> int:
+    n_bytes = size_of(spark, inputs.table_path(data_dir, "observations"))
+    return max(math.ceil(n_bytes / FILE_BYTES.value(spark)), _FEWEST_CLUSTERED_FILES)
 
 
-def _with_location(rows: DataFrame, *keys: Column) -> DataFrame:
-    return rows.select(point(*POSITION).alias("location"), *ATTRIBUTES, *keys)
+def _clustered(rows: DataFrame, root: str, files: int, split_keys: bool = True) -> DataFrame:
+    """In about so many ranges of Hilbert key.
+
+    With `split_keys` a crowded cell may span files, which keeps their sizes even; without, it gets a file of its own.
+    Keys are worked out once per occupied cell, of which the grid has at most 4 ** `HILBERT_ORDER`.
+    """
+    x, y = POSITION
+    column, row = grid_index(x, 180, HILBERT_ORDER), grid_index(y, 90, HILBERT_ORDER)
+    rows = rows.withColumn("cell", F.when(F.col(x).isNull(), -1).otherwise(F.shiftleft(column, HILBERT_ORDER) + row))
+    occupied = rows.groupBy("cell").agg(F.count("*").alias("num"), F.min(x).alias(x), F.min(y).alias(y))
+    cells = stage(occupied.select("cell", "num", hilbert_key(x, y, HILBERT_ORDER).alias("hilbert_key")), rows=F.sum("num"))
+    if split_keys:
+        keyed, order = rows.join(cells.join_side(), "cell"), ["hilbert_key", x, y, "observation_id"]
+        dealt = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    else:
+        per_file, so_far = (cells.metrics["rows"] or 0) // files + 1, Window.orderBy("hilbert_key")
+        crowded_so_far = F.count_if(F.col("num") >= per_file).over(so_far)
+        file = F.floor((F.sum("num").over(so_far) - F.col("num")) / per_file) + crowded_so_far
+        keyed = rows.join(cells.derive(cells.frame.withColumn("file", file.cast("int")), 2).join_side(), "cell")
+        dealt = keyed.repartitionById(2 * files, "file").sortWithinPartitions("hilbert_key")
+    return _stored(_with_location(dealt, "hilbert_key"), root)
+
+
+def _with_location(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    return rows.select(point(*POSITION).alias("location", metadata=ONLY_POINTS), *ATTRIBUTES, *keys)
 
 
 def _stored(frame: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
-    return read_geoparquet(frame.sparkSession, write_geoparquet(frame, root, partition_by))
+    write_geoparquet(frame, root, partition_by)
+    return read_geoparquet(frame.sparkSession, root)
 
 
 def _extents(stored: DataFrame, *keys: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import BOUNDS, GEOMETRY, point
-from geoloom.operators.keyed import balanced_join, upsert
+from geoloom.operators.keyed import balanced_join
 from geoloom.plans import inputs
 from geoloom.plans.deliveries import ATTRIBUTES, FLAT_COLUMNS, bad_lines, delivered_lines, good_records, parse_records
 from geoloom.plans.inputs import POSITION
@@ -17,6 +17,7 @@ from geoloom.runtime.storage import output_folder
 from geoloom.sources import catalog
 from geoloom.sources.snapshots import Snapshots, load_table
 from geoloom.sql import spatial_sql
+from geoloom.streaming.sinks import UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -129,18 +130,18 @@ def observation_incremental_append(
 def observation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge delivered records and corrections into the table, keeping the last delivered row for each detection.
 
-    The table starts as the archive. Each merge is a new version, so readers keep the earlier one until it is complete.
+    The table starts as the archive. A merge writes only the rows that it changes, as a new version, so readers keep the
+    earlier one until it is complete.
     """
-    versions = Snapshots(spark, output_folder(spark, output, "current-observations"))
+    table = UpsertTable(spark, output_folder(spark, output, "current-observations"), ["observation_id"])
     records = good_records(parse_records(delivered_lines(spark, data_dir))).withColumnRenamed("path", "source")
-    if versions.folders():
-        current = versions.read()
-    else:
-        current = (
+    if not table.has(0):
+        archive = (
             inputs.observations(spark, data_dir)
             .distinct()
             .select(point(*POSITION).alias("location"), *ATTRIBUTES, F.lit(ARCHIVE).alias("source"))
             .withColumns({name: F.lit(None).cast(records.schema[name].dataType) for name in _DELIVERY_ONLY})
         )
-    versions.save(upsert(current, records, ["observation_id"], ["modified_at", "source", "line_order"]))
-    return versions.read().selectExpr(*FLAT_COLUMNS, "source")
+        table.upsert(archive, 0)
+    table.merge(records.select("location", *ATTRIBUTES, "source", *_DELIVERY_ONLY), ["modified_at", "source", "line_order"])
+    return table.read().selectExpr(*FLAT_COLUMNS, "source")

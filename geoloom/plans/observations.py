@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from geoloom.operators.filters import points_near
 from geoloom.operators.grids import HexGrid
 from geoloom.plans import inputs
 from geoloom.plans.inputs import POSITION, STUDY_POINT, STUDY_RADIUS
+from geoloom.runtime import storage
 from geoloom.runtime.staging import spread
 from geoloom.sql import spatial_sql
 
@@ -47,9 +50,12 @@ def species_extract(spark: SparkSession, data_dir: str, species: str = "mountain
 def observation_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 1) -> DataFrame:
     """A random share of the observations, for a quick look.
 
-    A row is drawn by its place in its file, so the same files give the same sample however Spark splits them.
+    A row is drawn by its file's path within the table and its place in that file, so the same files give the same sample
+    wherever the table is kept and however Spark splits it.
     """
-    draw = F.expr(f"xxhash64({seed}, _metadata.file_name, _metadata.row_index) / pow(2, 64) + 0.5D")
+    depth = len(re.findall("[^/]+", storage.qualify(spark, inputs.table_path(data_dir, "observations"))))
+    within_table = f"regexp_replace(_metadata.file_path, '^([^/]+/*){{{depth}}}', '')"
+    draw = F.expr(f"xxhash64({seed}, {within_table}, _metadata.row_index) / pow(2, 64) + 0.5D")
     return inputs.table(spark, data_dir, "observations").where(draw < fraction)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoloom.functions.measures import area
@@ -10,7 +10,7 @@ from geoloom.functions.topology import RELATIONS_OF
 from geoloom.operators.area_index import AreaIndex, stage_areas
 from geoloom.operators.grids import HexGrid
 from geoloom.operators.joins import largest_extent, stage_shapes
-from geoloom.operators.keyed import number_rows, top_per_group
+from geoloom.operators.keyed import top_per_group
 from geoloom.plans import deliveries, formats, inputs
 from geoloom.plans.inputs import POSITION
 from geoloom.plans.observations import observation_sample
@@ -34,11 +34,9 @@ def observations_per_country(spark: SparkSession, data_dir: str, output: str | N
     by_name = checkpoint(by_record.groupBy("name").agg(F.sum("count").alias("num"), F.min("record").alias("record")))
 
     order = F.desc("num"), F.asc_nulls_last("name")
-    shapes = by_name.join(
-        countries.select("record", "geometry").join_side(), "record"
-    ).select("num", "geometry", "name")
+    shapes = by_name.join(countries.select("record", "geometry").join_side(), "record").select("num", "geometry", "name")
     write_geoparquet(shapes.repartition(1).sortWithinPartitions(*order), output_folder(spark, output, "country-counts"))
-    return number_rows(by_name, [], order, "sort_no").selectExpr("name", "num", "int(sort_no) AS sort_no")
+    return by_name.select("name", "num", F.row_number().over(Window.orderBy(*order)).alias("sort_no"))
 
 
 def states(spark: SparkSession, data_dir: str) -> Staged:

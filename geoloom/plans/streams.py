@@ -21,13 +21,13 @@ from geoloom.plans.inputs import POSITION
 from geoloom.plans.layouts import GEOHASH_LENGTH
 from geoloom.runtime.staging import checkpoint, concurrently, stage
 from geoloom.runtime.storage import output_folder
-from geoloom.sources.csv_records import attach_headers
+from geoloom.sources.csv_records import lines_of
 from geoloom.sources.geoparquet import read_geoparquet
 from geoloom.sources.geoparquet_writer import append_geoparquet
 from geoloom.sources.snapshots import Snapshots
 from geoloom.streaming.sessions import keep_sessions
 from geoloom.streaming.sinks import UpsertTable, drain, keep_current
-from geoloom.streaming.sources import stream_table, stream_text
+from geoloom.streaming.sources import stream_files, stream_table
 
 BATCHES = 3
 
@@ -45,8 +45,8 @@ def stream_csv_to_geoparquet(spark: SparkSession, data_dir: str, output: str | N
     root = output_folder(spark, output, "csv-stream")
     dataset, quarantine = f"{root}/observations", Snapshots(spark, f"{root}/quarantine")
 
-    def load(lines: DataFrame, batch: int) -> None:
-        records = checkpoint(deliveries.parse_records(attach_headers(lines)).drop("header"))
+    def load(files: DataFrame, batch: int) -> None:
+        records = checkpoint(deliveries.parse_records(lines_of(files)).drop("header"))
         cell = geohash("location.xmin", "location.ymin", GEOHASH_LENGTH).alias("geohash")
         rows = deliveries.good_records(records).select("location", *deliveries.ATTRIBUTES, "confidence", cell)
         concurrently(
@@ -56,7 +56,7 @@ def stream_csv_to_geoparquet(spark: SparkSession, data_dir: str, output: str | N
         )
 
     inbox = inputs.files_root(spark, data_dir, "observation_files")
-    drain(stream_text(spark, inbox, f"{root}/inbox", BATCHES), root, load)
+    drain(stream_files(spark, inbox, f"{root}/inbox", BATCHES), root, load)
     by_day = read_geoparquet(spark, dataset).groupBy("geohash", F.expr(_UTC_DAY))
     return by_day.agg(F.count("*").alias("num"), F.count_distinct("observation_id").alias("n_ids"))
 

@@ -26,6 +26,15 @@ BROADCAST_BYTES = Setting("spark.geoloom.broadcastBytes", 64 << 20)
 # A key of a shuffled join that has more rows than this is salted into pieces of this size.
 HOT_KEY_ROWS = Setting("spark.geoloom.hotKeyRows", 100_000)
 
+# A key whose rows on the two sides of a join make more pairs than this is salted too.
+PAIRS_PER_TASK = Setting("spark.geoloom.pairsPerTask", 50_000_000)
+
+# The most input that one batch of a stream takes, unless a single file is larger.
+BATCH_BYTES = Setting("spark.geoloom.batchBytes", 32 << 30)
+
+# The input that goes into one file of a clustered copy.
+FILE_BYTES = Setting("spark.geoloom.fileBytes", 256 << 20)
+
 # The most links of a graph that one task holds in memory.
 LINKS_PER_TASK = Setting("spark.geoloom.linksPerTask", 200_000)
 

@@ -59,6 +59,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isFile()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def file_identity(spark: SparkSession, path: str) -> str:
+    """Text that changes whenever the file is rewritten."""
+    filesystem, location = hadoop_path(spark, path)
+    status = filesystem.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     filesystem, location = hadoop_path(spark, folder)

@@ -1,6 +1,7 @@
 """Readers and writers of vector and raster files, and versioned output folders."""
 
 from geoloom.sources.csv_records import read_point_csv
+from geoloom.sources.datasets import Dataset
 from geoloom.sources.files import list_files
 from geoloom.sources.geojson import read_geojson
 from geoloom.sources.geoparquet import audit_footers, file_extents, read_geoparquet, read_geoparquet_files
@@ -11,6 +12,7 @@ from geoloom.sources.snapshots import Snapshots
 from geoloom.sources.tile_table import store_tiles
 
 __all__ = [
+    "Dataset",
     "Snapshots",
     "append_geoparquet",
     "audit_footers",

@@ -5,17 +5,26 @@ Fields may be quoted, with a doubled quote for a quote, but hold no line break.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import point
-from geoloom.operators.keyed import balanced_join
-from geoloom.runtime import storage
-from geoloom.runtime.staging import stage
-from geoloom.runtime.tasks import with_column_once
-from geoloom.sources.files import is_file_table, list_files
+from geoloom.runtime.staging import share_out
+from geoloom.runtime.tasks import Batches, map_batches, with_column_once
+from geoloom.sources.files import is_packed, list_files, open_file
+
+# A file in a tree is read by as many tasks as it has blocks of this size.
+BLOCK_BYTES = 8 << 20
+
+_SEARCH_BYTES = 16 << 10
+_BLOCKS = "path string, modified_at timestamp, header binary, block bigint, content binary"
+
+# A decimal number of any length, with an optional sign, fraction and exponent.
+DECIMAL = r"\A[-+]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][-+]?\d++)?\z"
 
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -26,43 +35,51 @@ def read_point_csv(spark: SparkSession, path: str, x: str, y: str, schema: str |
     return rows.withColumn("location", point(*(f"try_cast(`{axis}` AS double)" for axis in (x, y))))
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines after the header of each file in a tree or file table.
+def read_lines(spark: SparkSession, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`lines_of` all files in a tree or file table."""
+    return lines_of(list_files(spark, root), block_bytes)
+
+
+def lines_of(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The lines after the header of each listed file, with an empty one in place of the header.
 
     The columns are `path`, `modified_at`, `header`, `line` and `line_order`, which sorts the lines of one file.
     """
-    if not is_file_table(root):
-        root = storage.qualify(spark, root)
-        return attach_headers(text_lines(spark.read.text(root, recursiveFileLookup=True), root))
+    if is_packed(files):
+        header = "substring_index(string(file.content), '\\n', 1) AS header"
+        blocks = files.selectExpr("path", "modified_at", header, "0L AS block", "file.content")
+    else:
+        starts = F.expr(f"explode(sequence(0, greatest(n_bytes - 1, 0), {block_bytes})) AS block")
+        ranges = share_out(files.select("path", "modified_at", "file", starts), "path", "block")
+        blocks = map_batches(ranges, functools.partial(_read_blocks, size=block_bytes), _BLOCKS)
+    header = r"regexp_replace(string(header), r'\r?\n?\z', '') AS header"
     return (
-        list_files(spark, root)
-        .selectExpr("path", "modified_at", r"split(string(file.content), '\r?\n') AS lines")
-        .withColumn("header", F.col("lines")[0])
+        blocks.selectExpr("path", "modified_at", header, "block", r"split(string(content), '\r?\n') AS lines")
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (row, line)")
-        .where("row > 0")
-        .selectExpr("* EXCEPT (row)", "struct(0L AS block, bigint(row) AS row) AS line_order")
+        .withColumn("line", F.expr("IF(block = 0 AND row = 0, '', line)"))
+        .selectExpr("* EXCEPT (block, row)", "struct(block, bigint(row) AS row) AS line_order")
     )
 
 
-def text_lines(text: DataFrame, root: str) -> DataFrame:
-    """Tag the rows of a batch or stream of text files under `root` with where they come from."""
-    uri = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    after_scheme = root.partition(":")[2].lstrip("/")
-    return text.selectExpr(
-        f"substr(regexp_replace({uri}, '^[^:]*:/*', ''), {len(after_scheme) + 2}) AS path",
-        "_metadata.file_modification_time AS modified_at",
-        "value AS line",
-        "_metadata.file_block_start AS block",
-    )
+def _read_blocks(batches: Batches, size: int) -> Batches:
+    """A block holds the lines that start in it."""
+    for batch in batches:
+        for row, (file, block) in enumerate(zip(batch["file"], batch["block"].to_pylist())):
+            with open_file(file) as handle:
+                start, end = _line_start(handle, block), _line_start(handle, block + size)
+                header, content = handle.read_at(_line_start(handle, 1), 0), handle.read_at(end - start, start)
+            origin = {name: batch[name][row : row + 1] for name in ("path", "modified_at")}
+            yield pa.record_batch({**origin, "header": [header], "block": [block], "content": [content]})
 
 
-def attach_headers(lines: DataFrame) -> DataFrame:
-    """Turn `text_lines` into the columns of `read_lines`. A large file stays split over many tasks."""
-    ordered = lines.selectExpr("* EXCEPT (block)", "struct(block, monotonically_increasing_id() AS row) AS line_order")
-    first_of_block = F.expr("min_by(line, line_order.row) AS header"), F.expr("min(line_order.row) AS header_row")
-    headers = stage(ordered.where("line_order.block = 0").groupBy("path").agg(*first_of_block))
-    records = balanced_join(ordered, headers, ["path"]).where("line_order.row != header_row")
-    return records.select("path", "modified_at", "header", "line", "line_order")
+def _line_start(handle: pa.NativeFile, offset: int) -> int:
+    """Where the first line at or after `offset` starts, or else where the file ends."""
+    if offset == 0:
+        return 0
+    for start in range(offset - 1, handle.size(), _SEARCH_BYTES):
+        if (found := handle.read_at(_SEARCH_BYTES, start).find(b"\n")) >= 0:
+            return start + found + 1
+    return handle.size()
 
 
 def split_fields(lines: DataFrame, headers: Sequence[Sequence[str]]) -> DataFrame:
@@ -95,9 +112,9 @@ def whole_number(text: str) -> Column:
 
 
 def finite_decimal(text: str) -> Column:
-    """A field as a double; null for anything but a decimal number that is far from overflowing."""
-    pattern = r"\A[-+]?(?:\d{1,200}+(?:\.\d*+)?|\.\d++)(?:[eE](?:-\d++|\+?\d\d?))?\z"
-    return F.expr(f"IF({text} RLIKE r'{pattern}', try_cast({text} AS double), NULL)")
+    """A field as a double; null unless it is a decimal number that does not overflow."""
+    number = f"try_cast({text} AS double)"
+    return F.expr(f"IF({text} RLIKE r'{DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)")
 
 
 def utc_time(text: str) -> Column:

@@ -7,17 +7,24 @@ usual for great numbers of small files. A listing hides the difference. It has `
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.runtime import storage
-from geoloom.runtime.staging import spread
-from geoloom.runtime.tasks import batch_function
+from geoloom.runtime.staging import share_out, spread, stage
+from geoloom.runtime.tasks import Batches, batch_function, map_batches
 
 FILE_TABLE = "path string, modified_at timestamp, content binary"
+TREE_ENTRY = "path string, modified_at timestamp, n_bytes bigint"
+
+# Hadoop keeps the checksums of a local file beside it under such a name. They belong to the storage, not the delivery.
+_CHECKSUM_FILE = re.compile(r"\..+\.crc")
 
 
 def is_file_table(root: str) -> bool:
@@ -27,24 +34,53 @@ def is_file_table(root: str) -> bool:
 def list_files(spark: SparkSession, root: str, folder: str = "", suffixes: Sequence[str] = ("",)) -> DataFrame:
     """The files at any depth under `folder` of a tree or file table whose names end in one of `suffixes`.
 
-    Files of a tree are not read: `file` only points to them. Spark does not list those that are empty.
+    Files of a tree are not read: `file` only points to them.
     """
-    prefix = f"{folder}/" if folder else ""
+    wanted = F.expr(" OR ".join(f"endswith(path, '{suffix}')" for suffix in suffixes))
     if is_file_table(root):
-        wanted = F.expr(" OR ".join(f"endswith(path, '{suffix}')" for suffix in suffixes))
-        packed = spark.read.schema(FILE_TABLE).parquet(root).where(F.col("path").startswith(prefix) & wanted)
+        in_folder = F.col("path").startswith(f"{folder}/" if folder else "")
+        return as_listing(spread(spark.read.schema(FILE_TABLE).parquet(root).where(in_folder & wanted), "path"))
+    return as_listing(share_out(walk(spark, root, folder).where(wanted), "path"), storage.qualify(spark, root))
+
+
+def as_listing(rows: DataFrame, tree: str | None = None) -> DataFrame:
+    """The listing of rows of a file table, or of what `walk` found under the URI `tree`."""
+    if tree is None:
         file = F.expr("struct(string(NULL) AS uri, content)").alias("file", metadata={"packed": True})
-        return spread(packed, "path").select("path", "modified_at", F.expr("bigint(length(content)) AS n_bytes"), file)
-
-    root = storage.qualify(spark, root)
-    pattern = f"*{{{','.join(suffixes)}}}"
-    found = spark.read.load(f"{root}/{prefix}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return found.selectExpr(
-        f"substr(path, {len(root) + 2}) AS path",
-        "modificationTime AS modified_at",
-        "length AS n_bytes",
-        "struct(path AS uri, binary(NULL) AS content) AS file",
-    )
+        return rows.select("path", "modified_at", F.expr("bigint(length(content)) AS n_bytes"), file)
+    file = F.struct(F.concat(F.lit(f"{tree}/"), "path").alias("uri"), F.expr("binary(NULL) AS content"))
+    return rows.select("path", "modified_at", "n_bytes", file.alias("file"))
+
+
+def walk(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """The `TREE_ENTRY` of every file under `folder` of a tree, listed by the executors one depth at a time.
+
+    Unlike Spark's own listing, this includes empty files and names that begin with `_` or `.`.
+    """
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"There is no folder {root}")
+    task = functools.partial(_list_folders, root=storage.qualify(spark, root))
+    folders, files = spark.range(1, numPartitions=1).select(F.lit(folder).alias("path")), []
+    while True:
+        entries = stage(map_batches(folders, task, TREE_ENTRY), files=F.count("n_bytes"))
+        files.append(entries.frame.where("n_bytes IS NOT NULL"))
+        if entries.metrics["files"] == entries.rows:
+            return functools.reduce(DataFrame.union, files)
+        folders = share_out(entries.frame.where("n_bytes IS NULL").select("path"), "path")
+
+
+def _list_folders(batches: Batches, root: str) -> Batches:
+    filesystem, root = storage.task_filesystem(root)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        listed = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
+        entries = [entry for entry in listed if not _CHECKSUM_FILE.fullmatch(entry.base_name)]
+        yield pa.record_batch(
+            {
+                "path": pa.array([f"{folder}/{entry.base_name}".removeprefix("/") for entry in entries], pa.string()),
+                "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+                "n_bytes": pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64()),
+            }
+        )
 
 
 def is_packed(files: DataFrame) -> bool:

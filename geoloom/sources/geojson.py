@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from geoloom.functions.formula import formula, let
 from geoloom.functions.geometry import KIND_NAMES, PARTS, from_parts, vertex
 from geoloom.runtime.tasks import with_column_once
-from geoloom.sources.files import whole_content
+from geoloom.sources.files import is_packed, whole_content
 
 # Coordinates are kept as text at first, because how deeply they nest depends on the geometry's type.
 _COLLECTION = """_corrupt string,
@@ -32,7 +32,9 @@ def read_geojson(files: DataFrame, properties: str | None = None) -> DataFrame:
     if properties is not None:
         fields = StructType.fromDDL(properties)
         typed = F.struct(*(typed[field.name].try_cast(field.dataType).alias(field.name) for field in fields))
-    return features.selectExpr("path", "ok", "posexplode(features) AS (place, feature)").select(
+    features = features.selectExpr("path", "ok", "posexplode(features) AS (place, feature)")
+    # Files are packed because they are small. Any other may be large, so its coordinates are parsed by many tasks.
+    return (features if is_packed(files) else features.hint("rebalance")).select(
         "path",
         F.expr("IF(ok, place + 1, NULL) AS feature_no"),
         F.expr("IF(ok, 'ok', 'unreadable') AS status"),

@@ -14,15 +14,19 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from geoloom.functions.geometry import BOUNDS, Box
+from geoloom.functions.geometry import BOUNDS, PARTS, POINT, Box
 from geoloom.functions.predicates import meets_box
 from geoloom.functions.wkb import from_wkb, with_geometry
+from geoloom.runtime.staging import checkpoint, share_out, stage
 from geoloom.runtime.tasks import Batches, batch_function, map_batches, with_column_once
-from geoloom.sources.files import open_file, open_uri
-from geoloom.sources.geoparquet_writer import EXTENTS_FOLDER, bounds_column, geometry_columns
-from geoloom.sources.snapshots import Snapshots, load_schema, load_table
+from geoloom.sources.datasets import Dataset
+from geoloom.sources.files import is_packed, open_file, open_uri
+from geoloom.sources.geoparquet_writer import ONLY_POINTS, bounds_column, geometry_columns
+
+# If a window needs more files than this, the scan is not given their names but skips the others by their footers.
+_MOST_NAMED_FILES = 10_000
 
 _GEO_FOOTER = """version string, primary_column string, columns map<string, struct<
     encoding: string, geometry_types: array<string>, crs: string, orientation: string, edges: string, epoch: double,
@@ -40,8 +44,8 @@ def read_geoparquet(spark: SparkSession, path: str, window: Box | None = None, p
     vertices are asked for, and files whose extent misses `window` are not even listed. For a partitioned dataset from
     elsewhere, declare `partitions`, as in 'geohash string', or Spark reads a key such as '9d' as a number.
     """
-    folder = dataset_folder(spark, path)
-    schema = load_schema(spark, folder)
+    dataset = Dataset(spark, path)
+    folder, schema = dataset.root, dataset.schema()
     if schema is None:
         return _read_foreign(spark, folder, window, partitions)
 
@@ -53,29 +57,25 @@ def read_geoparquet(spark: SparkSession, path: str, window: Box | None = None, p
         stored.add(bounds_column(name), StructType(schema[name].dataType.fields[: len(BOUNDS)]))
     files = [folder]
     if window is not None:
-        needed = file_extents(spark, path).alias("extent").where(meets_box("extent", *window))
-        files = [f"{folder}/{row.file}" for row in needed.select("file").collect()]
+        needed = dataset.files().alias("extent").where(meets_box("extent", *window)).take(_MOST_NAMED_FILES + 1)
+        files = files if len(needed) > _MOST_NAMED_FILES else [f"{folder}/{row.file}" for row in needed]
     scan = spark.read.schema(stored).option("basePath", folder).parquet(*(files or [folder]))
-    typed = scan.withColumns({name: _stored_geometry(name) for name in geometries}).select(*schema.names)
+    typed = scan.withColumns({name: _stored_geometry(schema[name]) for name in geometries}).select(*schema.names)
     return typed if window is None else typed.where(meets_box(geometries[0], *window) & F.lit(bool(files)))
 
 
-def dataset_folder(spark: SparkSession, path: str) -> str:
-    """Where the files of a dataset are: in its newest version, if it has versions."""
-    versions = Snapshots(spark, path)
-    return versions.folder() if versions.folders() else versions.root
-
-
 def file_extents(spark: SparkSession, path: str) -> DataFrame:
     """`(file, num, n_bytes, xmin, ymin, xmax, ymax)` for each file of a dataset written by this library."""
-    batches = Snapshots(spark, f"{dataset_folder(spark, path)}/{EXTENTS_FOLDER}")
-    return load_table(spark, *batches.folders().values())
+    return Dataset(spark, path).files()
 
 
-def _stored_geometry(name: str) -> Column:
+def _stored_geometry(field: StructField) -> Column:
     """Extending the stored bounds, instead of building a new struct, is what lets filters through to the scan."""
-    kind = f"tinyint(ascii(string(substr(`{name}`, 2, 1))))"
-    return F.col(bounds_column(name)).withField("kind", F.expr(kind)).withField("parts", from_wkb(name).parts)
+    if ONLY_POINTS.items() <= field.metadata.items():
+        kind, parts = f"tinyint({POINT})", F.expr(f"CAST(array() AS {PARTS})")
+    else:
+        kind, parts = f"tinyint(ascii(string(substr(`{field.name}`, 2, 1))))", from_wkb(field.name).parts
+    return F.col(bounds_column(field.name)).withField("kind", F.expr(kind)).withField("parts", parts)
 
 
 def _read_foreign(spark: SparkSession, folder: str, window: Box | None, partitions: str) -> DataFrame:
@@ -101,11 +101,21 @@ def read_geoparquet_files(files: DataFrame, properties: str) -> DataFrame:
 
     The geometry is the column that each file's footer names as primary. `properties` declares the other columns to
     read, as in 'name string, height double'; one that a file lacks is null. A file that cannot be read whole gives
-    a single row whose status is 'unreadable', or 'no_geo' if it is plain Parquet, instead of 'ok'.
+    a single row whose status is 'unreadable', or 'no_geo' if it is plain Parquet, instead of 'ok'. The row groups of a
+    file in a tree are shared out, so a large one is read by many tasks.
     """
     schema = StructType.fromDDL(f"path string, status string, properties struct<{properties}>, geometry binary")
-    task = functools.partial(_read_files, schema=to_arrow_schema(schema))
-    return with_geometry(map_batches(files.select("path", "file"), task, schema))
+    task = functools.partial(_read_pieces, schema=to_arrow_schema(schema))
+    if is_packed(files):
+        return with_geometry(map_batches(files.selectExpr("path", "file", "int(NULL) AS row_group"), task, schema))
+
+    row_groups = "explode_outer(IF(footer.n_groups > 1, sequence(0, footer.n_groups - 1), NULL)) AS row_group"
+    pieces = with_column_once(files, "footer", _read_footer("file")).selectExpr("path", "file", row_groups)
+    pieces = checkpoint(share_out(pieces, "path", "row_group"))
+    faults = map_batches(pieces.where("row_group IS NOT NULL"), functools.partial(task, faults_only=True), schema)
+    damaged = stage(faults.dropDuplicates(["path"]))
+    sound = pieces.join(damaged.select("path").join_side(), "path", "anti")
+    return with_geometry(map_batches(sound, task, schema).unionByName(damaged.frame))
 
 
 def audit_footers(files: DataFrame) -> DataFrame:
@@ -153,41 +163,46 @@ def _delivered(file: pa.StructScalar) -> Iterator[pq.ParquetFile]:
             raise _Rejected("unreadable") from failure
 
 
-@batch_function("struct<status:string,n_rows:bigint,geo:string>")
+@batch_function("struct<status:string,n_rows:bigint,n_groups:int,geo:string>")
 def _read_footer(files: pa.Array) -> pa.Array:
     def footer(file: pa.StructScalar) -> tuple:
         try:
             with _delivered(file) as parquet:
                 geo = _geo_entry(parquet)
-                return "no_geo" if geo is None else "ok", parquet.metadata.num_rows, geo
+                return "no_geo" if geo is None else "ok", parquet.metadata.num_rows, parquet.num_row_groups, geo
         except _Rejected as rejected:
-            return str(rejected), None, None
+            return str(rejected), None, None, None
 
-    fields = {"status": pa.string(), "n_rows": pa.int64(), "geo": pa.string()}
+    fields = {"status": pa.string(), "n_rows": pa.int64(), "n_groups": pa.int32(), "geo": pa.string()}
     return pa.array([footer(file) for file in files], pa.struct(fields))
 
 
-def _read_files(batches: Batches, schema: pa.Schema) -> Batches:
+def _read_pieces(batches: Batches, schema: pa.Schema, faults_only: bool = False) -> Batches:
+    """A piece is one row group of a file or, where none is named, all of it."""
     for batch in batches:
-        for path, file in zip(batch["path"], batch["file"]):
+        for path, file, row_group in zip(batch["path"], batch["file"], batch["row_group"].to_pylist()):
+            read = functools.partial(_read_rows, path, file, None if row_group is None else [row_group], schema)
+            if row_group is not None and not faults_only:
+                yield from read()
+                continue
             try:
                 # A file adds all of its rows or none, so one of several batches is first read through to its end.
-                rows = _read_rows(path, file, schema)
+                rows = read()
                 first, is_long = next(rows, None), sum(1 for _ in rows) > 0
             except _Rejected as rejected:
                 yield pa.RecordBatch.from_pylist([{"path": path.as_py(), "status": str(rejected)}], schema)
             else:
-                yield from _read_rows(path, file, schema) if is_long else filter(None, [first])
+                yield from () if faults_only else read() if is_long else filter(None, [first])
 
 
-def _read_rows(path: pa.Scalar, file: pa.StructScalar, schema: pa.Schema) -> Batches:
+def _read_rows(path: pa.Scalar, file: pa.StructScalar, row_groups: list[int] | None, schema: pa.Schema) -> Batches:
     wanted = list(schema.field("properties").type)
     with _delivered(file) as parquet:
         if (geo := _geo_entry(parquet)) is None:
             raise _Rejected("no_geo")
         primary = json.loads(geo)["primary_column"]
         present = [field.name for field in wanted if field.name in parquet.schema_arrow.names]
-        for rows in parquet.iter_batches(columns=[primary, *present], use_threads=False):
+        for rows in parquet.iter_batches(row_groups=row_groups, columns=[primary, *present], use_threads=False):
             absent = pa.nulls(len(rows))
             values = [(rows[field.name] if field.name in present else absent).cast(field.type) for field in wanted]
             labels = pa.repeat(path, len(rows)), pa.repeat("ok", len(rows))

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,12 +27,12 @@ from geoloom.functions.batched import for_python
 from geoloom.functions.geometry import BOUNDS, KIND_NAMES
 from geoloom.runtime import storage
 from geoloom.runtime.tasks import Batches, map_batches
-from geoloom.sources.snapshots import Snapshots, load_schema, save_schema
+from geoloom.sources.datasets import Dataset
 
-EXTENTS_FOLDER = "_extents"
+# Column metadata by which a writer promises that a geometry column holds only points. Readers then never decode it.
+ONLY_POINTS = {"only_points": True}
 
 _EXTENT = pa.schema({"file": "string", "num": "int64", "n_bytes": "int64", **dict.fromkeys(BOUNDS, "double")}.items())
-_STAGING_FOLDER = "_staging"
 _ROW_GROUP_BYTES = 64 << 20
 
 # A stored Arrow schema would hide the footer entry, which is added last, from Arrow readers.
@@ -54,34 +53,32 @@ def bounds_column(geometry: str) -> str:
     return f"{geometry}_bbox"
 
 
-def write_geoparquet(frame: DataFrame, root: str, partition_by: str | None = None, files: int | None = None) -> str:
-    """Replace the dataset at `root`, and return the folder that now holds its files.
+def write_geoparquet(frame: DataFrame, root: str, partition_by: str | None = None, files: int | None = None) -> None:
+    """Replace the dataset at `root`.
 
     `partition_by` gives one `column=value` folder per value, with a large value spread over several files. Otherwise
     `files` sets the number of files, which by default is one per non-empty partition of `frame`, in its row order.
     """
-    if files is not None:
-        frame = frame.repartition(files)
-    return Snapshots(frame.sparkSession, root).publish(lambda folder: append_geoparquet(frame, folder, 0, partition_by))
+    _publish(frame if files is None else frame.repartition(files), root, None, partition_by)
 
 
-def append_geoparquet(frame: DataFrame, folder: str, batch: int, partition_by: str | None = None) -> None:
-    """Add rows to the dataset in `folder`. Repeating a `batch` number completes that batch and adds nothing."""
-    spark = frame.sparkSession
-    folder, geometries = storage.qualify(spark, folder), geometry_columns(frame.schema)
+def append_geoparquet(frame: DataFrame, root: str, batch: int, partition_by: str | None = None) -> None:
+    """Add rows to the dataset at `root`. Repeating a `batch` number completes that batch and adds nothing."""
+    _publish(frame, root, batch, partition_by)
+
+
+def _publish(frame: DataFrame, root: str, batch: int | None, partition_by: str | None) -> None:
+    geometries = geometry_columns(frame.schema)
     if not geometries:
         raise ValueError("GeoParquet needs a geometry column")
-    if load_schema(spark, folder) is None:
-        save_schema(frame, folder)
-    if partition_by:
-        frame = frame.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
+    rows = frame.hint("rebalance", partition_by).sortWithinPartitions(partition_by) if partition_by else frame
+    rows = rows.withColumns({name: for_python(f"`{name}`") for name in geometries})
+
+    def write(folder: str) -> DataFrame:
+        task = functools.partial(_write_files, folder=folder, geometries=geometries, partition_by=partition_by)
+        return map_batches(rows, task, from_arrow_schema(_EXTENT))
 
-    frame = frame.withColumns({name: for_python(f"`{name}`") for name in geometries})
-    write = functools.partial(_write_files, folder=folder, geometries=geometries, partition_by=partition_by)
-    extents = Snapshots(spark, f"{folder}/{EXTENTS_FOLDER}")
-    extents.save(map_batches(frame, write, from_arrow_schema(_EXTENT)), batch)
-    moved = map_batches(extents.read(batch).select("file"), functools.partial(_reveal, folder=folder), "file string")
-    moved.write.format("noop").mode("append").save()
+    Dataset(frame.sparkSession, root).publish(frame, write, batch)
 
 
 class _File:
@@ -90,9 +87,9 @@ class _File:
     def __init__(self, folder: str, partition: str, geometries: Sequence[str]):
         name = f"part-{TaskContext.get().partitionId():05d}-{storage.unique_token()}.parquet"
         self.partition, self._name = partition, partition + name
-        self._filesystem, staging = storage.task_filesystem(f"{folder}/{_STAGING_FOLDER}")
-        self._filesystem.create_dir(staging)
-        self._path = f"{staging}/{name}"
+        self._filesystem, self._path = storage.task_filesystem(folder)
+        self._filesystem.create_dir(f"{self._path}/{partition}")
+        self._path += f"/{self._name}"
         self._bounds = {geometry: np.full(4, np.nan) for geometry in geometries}
         self._kinds = {geometry: set() for geometry in geometries}
         self._writer, self._held, self._held_bytes, self._rows = None, [], 0, 0
@@ -168,14 +165,3 @@ def _by_partition(batches: Batches, key: str | None) -> Iterator[tuple[str, pa.R
 def _escape(value: str) -> str:
     """Percent-encode for a folder name. Spark decodes single bytes only, so other scripts are left as they are."""
     return "".join(quote(character, safe="") if character.isascii() else character for character in value)
-
-
-def _reveal(batches: Batches, folder: str) -> Batches:
-    filesystem, root = storage.task_filesystem(folder)
-    for batch in batches:
-        for file in batch["file"].to_pylist():
-            parent, _, name = f"{root}/{file}".rpartition("/")
-            if filesystem.get_file_info(f"{parent}/{name}").type == fs.FileType.NotFound:
-                filesystem.create_dir(parent)
-                filesystem.move(f"{root}/{_STAGING_FOLDER}/{name}", f"{parent}/{name}")
-        yield batch

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geoloom.sources.snapshots import Snapshots
+from geoloom.sources.datasets import Dataset
 
 # Pixels compress so well that a row group sized by bytes would not fit in memory when it is read as one batch.
 _TILES_PER_ROW_GROUP = 64
@@ -12,6 +12,4 @@ _TILES_PER_ROW_GROUP = 64
 
 def store_tiles(tiles: DataFrame, root: str) -> DataFrame:
     """Replace the tile table at `root`, and return it as read back."""
-    versions = Snapshots(tiles.sparkSession, root)
-    versions.save(tiles, **{"parquet.block.row.count.limit": _TILES_PER_ROW_GROUP})
-    return versions.read()
+    return Dataset(tiles.sparkSession, root).save(tiles, **{"parquet.block.row.count.limit": _TILES_PER_ROW_GROUP})

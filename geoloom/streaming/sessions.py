@@ -7,28 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoloom.streaming.sinks import keep_current
+from geoloom.runtime.staging import stage
+from geoloom.streaming.sinks import UpsertTable, drain
 
 
 def keep_sessions(events: DataFrame, root: str, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
     """Drain a stream, and return `(keys, started_at, ended_at, num)` for each run of events at most a gap apart.
 
-    Spark's session windows need a watermark, past which they drop events. Here the stream keeps totals per *slot* as
-    long as the gap, whose events are always in one session, and sessions are put together from slots on reading. So a
-    late event can join two sessions, and a busy key has no more slots than a quiet one that is seen as regularly.
+    Spark's session windows need a watermark, past which they drop events. Here sessions are stored instead. A batch is
+    reduced to *slots* as long as the gap, whose events are always in one session, so a busy key has no more of them than
+    a quiet one that is seen as regularly. Slots are merged with the stored sessions of their keys, and only the sessions
+    that this changes are written. One that is absorbed into an earlier one stays behind with no events.
     """
     gap = gap_seconds * 1_000_000
-    span = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("num").alias("num")
-    moments = events.selectExpr(
+    sessions = UpsertTable(events.sparkSession, f"{root}/table", [*keys, "started_at"])
+
+    def extend(arrived: DataFrame, batch: int) -> None:
+        slots = arrived.groupBy(*keys, F.floor(F.unix_micros(time) / gap).alias("slot"))
+        slots = stage(slots.agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("num")))
+        parts = slots.frame.drop("slot").withColumn("is_new", F.lit(True))
+        if batch:
+            stored = sessions.read(batch - 1, only=slots.select(*keys))
+            parts = parts.unionByName(stored.withColumn("is_new", F.lit(False)))
+        sessions.upsert(_changed_sessions(parts, keys, gap), batch)
+
+    drain(events, root, extend)
+    return sessions.read().where("num > 0").select(*keys, "started_at", "ended_at", "num")
+
+
+def _changed_sessions(parts: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("started_at", "is_new")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.unix_micros("started_at") - F.unix_micros(reached) > gap, F.lit(True))
+    numbered = parts.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+    whole = Window.partitionBy(*keys, "session")
+    merged = numbered.select(
         *keys,
-        f"floor(unix_micros({time}) / {gap}) AS slot",
-        f"{time} AS started_at",
-        f"{time} AS ended_at",
-        "1L AS num",
+        "started_at",
+        F.max("ended_at").over(whole).alias("ended_at"),
+        F.when(F.col("opens"), F.sum("num").over(whole)).otherwise(0).alias("num"),
+        (F.max("is_new").over(whole) & (F.col("opens") | ~F.col("is_new"))).alias("changed"),
     )
-    slots = keep_current(moments.groupBy(*keys, "slot").agg(*span), root, [*keys, "slot"])
-
-    in_order = Window.partitionBy(*keys).orderBy("slot")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-    numbered = slots.withColumn("pause", pause).withColumn("session", F.count_if(F.col("pause") > gap).over(in_order))
-    return numbered.groupBy(*keys, "session").agg(*span).drop("session")
+    return merged.where("changed").drop("changed")

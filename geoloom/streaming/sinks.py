@@ -6,38 +6,29 @@ number that it has, so the repeat changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.operators.keyed import latest
-from geoloom.runtime.staging import SHUFFLE_PARTITIONS, Staged, shuffle_partitions
+from geoloom.runtime.session import STATE_SETTINGS
+from geoloom.runtime.settings import session_defaults
+from geoloom.runtime.staging import SHUFFLE_PARTITIONS, Staged, shuffle_partitions, stage
 from geoloom.sources.snapshots import Snapshots, load_table
 
 
 def drain(stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass on all that has arrived since the last run under `root`, batch by batch, and stop."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/_progress")
-    with _state_partitions(stream.sparkSession):
+    # A stream opens a state store for each shuffle partition, and never merges small ones.
+    partitions = {SHUFFLE_PARTITIONS: shuffle_partitions(stream.sparkSession)}
+    with session_defaults(stream.sparkSession, STATE_SETTINGS | partitions):
         query = writer.trigger(availableNow=True).foreachBatch(on_batch).start()
     query.awaitTermination()
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Let a starting stream see `shuffle_partitions`. It opens a state store for each, and never merges small ones."""
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
-
-
 class UpsertTable:
     """A table with one current row per key, at a cost per batch that follows the size of the batch.
 
@@ -62,17 +53,40 @@ class UpsertTable:
             changes = latest(changes.unionByName(self._changes(version - 1)), self._keys, ["_version"])
         self._versions.save(changes, version)
 
+    def newer(self, changes: DataFrame, precedence: Sequence[str], version: int | None = None) -> DataFrame:
+        """Each key's greatest change by `precedence`, unless the row as of a version is as great already."""
+        winners = stage(latest(changes, self._keys, precedence))
+        stored = self.read(version, only=winners).withColumn("_stored", F.lit(True))
+        rivals = stored.unionByName(winners.frame.withColumn("_stored", F.lit(False)).select(*stored.columns))
+        return latest(rivals, self._keys, [*precedence, "_stored"]).where("NOT _stored").drop("_stored")
+
+    def merge(self, changes: DataFrame, precedence: Sequence[str]) -> None:
+        """Commit the `newer` changes as the next version. Old, repeated or reordered changes have no effect."""
+        self.upsert(self.newer(changes, precedence), len(self._versions.folders()))
+
     def read(self, version: int | None = None, only: Staged | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest; with `only`, just those whose key is among its rows."""
-        changes = self._changes(max(self._versions.folders()) if version is None else version)
+        """The rows as of a version, by default the newest; with `only`, just those that match it in the keys it has."""
+        version = max(self._versions.folders()) if version is None else version
         if only is not None:
-            changes = changes.join(only.select(*self._keys).join_side(), self._keys, "semi")
-        return latest(changes, self._keys, ["_version"]).drop("_version")
+            keys = [key for key in self._keys if key in only.frame.columns]
+            wanted = self._changes(version).join(only.select(*keys).join_side(), keys, "semi")
+            return latest(wanted, self._keys, ["_version"]).drop("_version")
+
+        # Rows that have not changed since the table was last written whole bypass the merge.
+        whole, *later = (load_table(self._versions.spark, folder) for folder in self._since_compaction(version))
+        if not later:
+            return whole.drop("_version")
+        changed = functools.reduce(DataFrame.unionByName, later)
+        names = changed.select(F.struct(*self._keys).alias("_key"))
+        untouched = whole.join(names, F.struct(*self._keys) == F.col("_key"), "anti")
+        return untouched.unionByName(latest(changed, self._keys, ["_version"])).drop("_version")
 
     def _changes(self, version: int) -> DataFrame:
+        return load_table(self._versions.spark, *self._since_compaction(version))
+
+    def _since_compaction(self, version: int) -> list[str]:
         folders = self._versions.folders()
-        since_compaction = range(version - version % self._compact_every, version + 1)
-        return load_table(self._versions.spark, *(folders[number] for number in since_compaction))
+        return [folders[number] for number in range(version - version % self._compact_every, version + 1)]
 
 
 def keep_current(aggregate: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:

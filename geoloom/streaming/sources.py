@@ -1,63 +1,74 @@
-"""Streams over stored tables and delivered files, as used to backfill a streaming job."""
+"""Streams over stored tables and delivered files. Each run of a job gets all that has arrived since its last run."""
 
 from __future__ import annotations
 
-import functools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from geoloom.runtime import storage
-from geoloom.runtime.staging import shuffle_partitions
-from geoloom.runtime.tasks import Batches, map_batches
-from geoloom.sources.csv_records import text_lines
-from geoloom.sources.files import is_file_table, list_files
-from geoloom.sources.snapshots import Snapshots
+from geoloom.runtime.settings import BATCH_BYTES
+from geoloom.runtime.staging import shuffle_partitions, stage
+from geoloom.sources.datasets import Dataset
+from geoloom.sources.files import FILE_TABLE, TREE_ENTRY, as_listing, is_file_table, walk
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, scratch: str, batches: int) -> DataFrame:
-    """A Parquet table as a stream that takes the files now there in about `batches` batches, and later ones after.
+def stream_table(spark: SparkSession, path: str, schema: str, inbox: str, batches: int) -> DataFrame:
+    """A Parquet table as a stream. A batch is the `batches`-th part of it, but never more than `BATCH_BYTES`.
 
-    Streams advance file by file, so a table that is a single file is first copied, once, into several in `scratch`.
+    Streams advance file by file and take no notice when one is rewritten. So if the table is a single file, the rows that
+    each new state of that file adds are copied into several files in `inbox`, which the stream follows instead.
     """
     if storage.is_file(spark, path):
-        rows = spark.read.schema(schema).parquet(path)
-        path = Snapshots(spark, scratch).save(rows.repartition(max(shuffle_partitions(spark), batches)), version=0)
-    backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", _per_batch(backlog, batches)).parquet(path)
+        copied = f"{inbox}/_copied/{storage.file_identity(spark, path)}"
+        if not storage.exists(spark, copied):
+            added = spark.read.schema(schema).parquet(path)
+            if (earlier := _received(spark, inbox)) is not None:
+                added = added.exceptAll(earlier)
+            files = math.ceil(storage.size_of(spark, path) / _batch_bytes(spark, storage.size_of(spark, path), batches))
+            _receive(added.repartition(max(files, shuffle_partitions(spark))), inbox)
+            storage.write_bytes(spark, copied, b"")
+        path = inbox
+    limit = _batch_bytes(spark, storage.size_of(spark, path), batches)
+    return _reader(spark, schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
-def stream_text(spark: SparkSession, root: str, scratch: str, batches: int) -> DataFrame:
-    """The `text_lines` of a watched folder tree. A file table is first unpacked, once, into a tree in `scratch`."""
+def stream_files(spark: SparkSession, root: str, inbox: str, batches: int) -> DataFrame:
+    """The listing of a tree or file table as a stream, with batches sized as in `stream_table`.
+
+    Spark's own watching of a tree passes over names that begin with `_` or `.`. So the tree is walked, and the names of
+    its new files are put in `inbox`, one list per batch. No delivered file is copied.
+    """
     if is_file_table(root):
-        root = Snapshots(spark, scratch).publish(functools.partial(_unpack, list_files(spark, root)), version=0)
-    root = storage.qualify(spark, root)
-    backlog = len(spark.read.text(root, recursiveFileLookup=True).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", _per_batch(backlog, batches))
-    # By default Spark ignores files that are a week older than the newest, but a delivery may be any amount late.
-    return text_lines(reader.option("maxFileAge", "36500d").text(root, recursiveFileLookup=True), root)
-
-
-def _per_batch(files: int, batches: int) -> int:
-    return max(math.ceil(files / batches), 1)
-
-
-def _unpack(files: DataFrame, folder: str) -> None:
-    storage.write_bytes(files.sparkSession, f"{folder}/_UNPACKING", b"")
-    written = map_batches(files.select("path", "file.content"), functools.partial(_write, folder=folder), "path string")
-    written.write.format("noop").mode("append").save()
-
-
-def _write(batches: Batches, folder: str) -> Batches:
-    filesystem, root = storage.task_filesystem(folder)
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            if ".." in path.split("/"):
-                raise ValueError(f"{path} leads out of its folder")
-            # A file takes its name only when it is whole, so a task that is run twice does no harm.
-            unfinished, target = f"{root}/_{storage.unique_token()}", f"{root}/{path}"
-            filesystem.create_dir(target.rpartition("/")[0])
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_buffer())
-            filesystem.move(unfinished, target)
-        yield batch.select(["path"])
+        return as_listing(stream_table(spark, root, FILE_TABLE, inbox, batches))
+    found = walk(spark, root)
+    if (earlier := _received(spark, inbox)) is not None:
+        found = found.join(earlier, "path", "anti")
+    new = stage(found, n_bytes=F.coalesce(F.sum("n_bytes"), F.lit(0)))
+    if new.rows or earlier is None:
+        lists = math.ceil(new.metrics["n_bytes"] / _batch_bytes(spark, new.metrics["n_bytes"], batches))
+        _receive(new.frame.repartition(max(lists, 1)), inbox)
+    listed = _reader(spark, TREE_ENTRY).option("maxFilesPerTrigger", 1).parquet(inbox)
+    return as_listing(listed, storage.qualify(spark, root))
+
+
+def _batch_bytes(spark: SparkSession, total: int, batches: int) -> int:
+    return min(total // batches + 1, BATCH_BYTES.value(spark))
+
+
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """By default Spark ignores files that are a week older than the newest, but these may be any amount late."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
+def _received(spark: SparkSession, inbox: str) -> DataFrame | None:
+    """All rows of the inbox, once its last batch has been completed in case a run was stopped there."""
+    dataset = Dataset(spark, inbox)
+    return dataset.save(spark.createDataFrame([], dataset.schema()), dataset.batches()[-1]) if dataset.batches() else None
+
+
+def _receive(rows: DataFrame, inbox: str) -> None:
+    dataset = Dataset(rows.sparkSession, inbox)
+    dataset.save(rows, len(dataset.batches()))

@@ -3,7 +3,6 @@ from statistics import fmean
 import numpy as np
 
 from geoloom.plans import hazards, imagery, inputs
-from geoloom.sources.snapshots import Snapshots
 from tests.support import readers
 from tests.support.compare import assert_same_rows, greatest, grouped, least, rows_of
 from tests.support.rasters import patches_of
@@ -47,7 +46,7 @@ def test_ortho_band_index(spark, run, sample, tmp_path):
     ]
     assert_same_rows(run(imagery.ortho_band_index, output=str(tmp_path)), expected, absolute=1e-12)
     corners = "x0 + col_off * dx AS west", "y0 + row_off * dy AS north"
-    stored = Snapshots(spark, str(tmp_path)).read().select("raster.*").selectExpr("path", "num_bands", *corners)
+    stored = spark.read.parquet(str(tmp_path)).select("raster.*").selectExpr("path", "num_bands", *corners)
     assert_same_rows(stored, [(tile.path, 1, tile.x0, tile.y0) for _, _, tile in tiles])
 
 

@@ -1,99 +1,43 @@
 """Each stream is stopped in its second batch, between writing and committing, and then started again."""
 
-import math
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from geoloom.plans import inputs, streams
+from geoloom.plans import JOBS
 from geoloom.sources.snapshots import Snapshots, load_table
-from tests.support.cells import geohash_of
-from tests.support.compare import assert_same_rows, grouped
+from tests.support import streams
+from tests.support.compare import assert_same_rows
 from tests.support.faults import failing_commit
-from tests.support.sample import by_position
-from tests.support.shapes import hull_of
 
 
 @pytest.fixture
 def resumed(run, tmp_path):
     def stop_and_resume(job, under="table"):
         with failing_commit(1, under), pytest.raises(StreamingQueryException, match="stopped by the test"):
-            run(job, output=str(tmp_path))
-        return run(job, output=str(tmp_path))
+            run(JOBS[job], output=str(tmp_path))
+        return run(JOBS[job], output=str(tmp_path))
 
     return stop_and_resume
 
 
-@pytest.fixture(scope="module")
-def detections(sample):
-    return [row for row in {row.observation_id: row for row in sample.located}.values() if row.observed_at]
-
-
 def test_csv_to_geoparquet(spark, resumed, sample, tmp_path):
-    ids = grouped(((geohash_of(r.x, r.y, 2), r.observed_at.date()), r.observation_id) for r in sample.good_records)
-    found = resumed(streams.stream_csv_to_geoparquet, under="_extents")
-    assert_same_rows(found, [(*key, len(own), len(set(own))) for key, own in ids.items()])
+    found = resumed("stream_csv_to_geoparquet", under="observations/_writes")
+    assert_same_rows(found, streams.stream_csv_to_geoparquet(sample))
     quarantine = load_table(spark, *Snapshots(spark, f"{tmp_path}/quarantine").folders().values())
     assert_same_rows(
         quarantine.select("path", "reason"), [(r.path, r.status) for r in sample.records if r.status != "ok"]
     )
 
 
-def test_region_daily_counts(resumed, sample, detections):
-    regions_at = by_position(sample.areas("region").meeting)
-    times = grouped(
-        ((key, r.observed_at.date()), r.observed_at) for r in detections for key in regions_at(r.at) or [None]
-    )
-    assert_same_rows(
-        resumed(streams.stream_region_daily_counts), [(*k, len(own), max(own)) for k, own in times.items()]
-    )
-
-
-def test_first_sightings(resumed, sample, detections):
-    counties_at = by_position(sample.areas("county").containing)
-    sightings = grouped(
-        ((county, row.common_name), (row.observed_at, row.observation_id))
-        for row in detections
-        for county in counties_at(row.at)
-        if row.common_name is not None
-    )
-    assert_same_rows(
-        resumed(streams.stream_first_sightings), [(*key, *min(own)[::-1]) for key, own in sightings.items()]
-    )
-
-
-def test_feeder_visits(resumed, detections):
-    seen = grouped(((*row.at, row.common_name), row.observed_at) for row in detections if row.common_name is not None)
-    visits = []
-    for key, times in seen.items():
-        for time in sorted(times):
-            if not visits or visits[-1][0] != key or time - visits[-1][1][-1] > timedelta(seconds=300):
-                visits.append((key, []))
-            visits[-1][1].append(time)
-    assert_same_rows(resumed(streams.stream_feeder_visits), [(*key, own[0], own[-1], len(own)) for key, own in visits])
-
-
-def test_species_ranges(resumed, sample):
-    seen = grouped((row.common_name, row.at) for row in sample.located if row.common_name is not None)
-    hulls = {name: hull_of(set(positions)) for name, positions in seen.items()}
-    expected = [
-        (name, len(seen[name]), len(set(hull.vertices)), hull.area, *hull.bounds) for name, hull in hulls.items()
-    ]
-    assert_same_rows(resumed(streams.stream_species_ranges), expected)
-
-
-def test_service_counts(resumed, sample):
-    points = (
-        row for row in sample.edited("place").values() if row.shape and row.shape.kind == 1 and row.shape.vertices
-    )
-    cells = grouped((tuple(math.floor(16 * axis) for axis in row.shape.vertices[0]), row.kind) for row in points)
-    counts = {
-        cell: [
-            sum(kind in wanted for kind in kinds) for wanted in (inputs.REPAIR_CATEGORIES, inputs.EMERGENCY_CATEGORIES)
-        ]
-        for cell, kinds in cells.items()
-    }
-    assert_same_rows(
-        resumed(streams.stream_service_counts), [(*cell, *own) for cell, own in counts.items() if any(own)]
-    )
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_region_daily_counts",
+        "stream_first_sightings",
+        "stream_feeder_visits",
+        "stream_species_ranges",
+        "stream_service_counts",
+    ],
+)
+def test_a_stored_result_survives_a_stop(resumed, sample, job):
+    assert_same_rows(resumed(job), getattr(streams, job)(sample))

@@ -4,7 +4,7 @@ from statistics import fmean
 import pytest
 
 from geoloom.plans import edits, inputs, observation_tables
-from geoloom.sources.snapshots import Snapshots
+from geoloom.streaming.sinks import UpsertTable
 from tests.support.compare import assert_same_rows, greatest, grouped, least
 from tests.support.faults import failing_commit
 
@@ -39,9 +39,9 @@ def test_upsert_is_repeatable_and_leaves_the_table_readable_if_stopped(spark, ru
     for _ in range(2):
         found = run(observation_tables.observation_upsert, output=str(tmp_path))
         assert_same_rows(found, [(key, *values) for key, values in current.items()], rel=0)
-    with failing_commit(version=2), pytest.raises(InterruptedError):
+    with failing_commit(version=3), pytest.raises(InterruptedError):
         run(observation_tables.observation_upsert, output=str(tmp_path))
-    assert Snapshots(spark, str(tmp_path)).read().count() == len(current)
+    assert UpsertTable(spark, str(tmp_path), ["observation_id"]).read().count() == len(current)
 
 
 def test_table_load_starts_afresh_each_time(run, sample, tmp_path):
@@ -73,7 +73,7 @@ def test_feature_change_merge_is_repeatable(spark, run, sample, tmp_path):
     ]
     for _ in range(2):
         assert_same_rows(run(edits.feature_change_merge, output=str(tmp_path)), expected, rel=0)
-    ignored = Snapshots(spark, str(tmp_path)).read(name="ignored").select("change_id")
+    ignored = spark.read.parquet(f"{tmp_path}/ignored").select("change_id")
     assert_same_rows(
         ignored, [[change.change_id] for change in sample.changes if change.op == "upsert" and not change.shape]
     )

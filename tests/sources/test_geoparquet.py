@@ -35,7 +35,7 @@ def test_every_kind_is_written_and_read_back(spark, tmp_path):
     write_geoparquet(frame, str(tmp_path), files=1)
     assert_same_rows(read_geoparquet(spark, str(tmp_path)), frame)
 
-    stored = pq.read_table(*tmp_path.glob("*/part-*.parquet"))
+    stored = pq.read_table(*tmp_path.glob("part-*.parquet"))
     footer = json.loads(stored.schema.metadata[b"geo"])
     assert stored.sort_by("id")["geometry"].to_pylist() == [shape and shape.wkb() for shape in shapes]
     assert (footer["version"], footer["primary_column"]) == ("1.1.0", "geometry")
@@ -62,7 +62,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, configure)
     write_geoparquet(
         diagonal(spark, 40_000).withColumn("key", F.expr("least(id, 5)")), str(tmp_path), partition_by="key"
     )
-    assert len(list(tmp_path.glob("*/key=5/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("key=5/*.parquet"))) > 1
 
 
 def test_a_window_skips_files_and_reaches_the_scan_without_python(spark, tmp_path):

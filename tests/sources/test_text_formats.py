@@ -3,7 +3,7 @@ import random
 from datetime import UTC, datetime
 
 from geoloom.plans.deliveries import HEADER_V1, HEADER_V2, parse_records
-from geoloom.sources.csv_records import read_lines, read_point_csv
+from geoloom.sources.csv_records import finite_decimal, read_lines, read_point_csv
 from geoloom.sources.files import list_files
 from geoloom.sources.geojson import read_geojson
 from tests.support.compare import assert_same_rows, rows_of
@@ -17,6 +17,8 @@ def test_each_csv_line_is_checked_on_its_own(spark, deliver):
     statuses = {
         f"1,90,-180,{NOON},a,b": "ok",
         f"-2,1e-3,.5,{NOON}.123456789,,": "ok",
+        f"14,5.2e+001,{'0' * 300}1,{NOON},a,b": "ok",
+        f"15,1e999,0,{NOON},a,b": "bad_position",
         f'3,0,0,{NOON},"unclosed,b': "bad_shape",
         f"4,0,0,{NOON},a,b,": "bad_shape",
         f"5,0,0,{NOON},a": "bad_shape",
@@ -53,6 +55,23 @@ def test_csv_values_survive_quoting_splits_and_time_zones(spark, deliver, config
     assert rows_of(records.orderBy("line_order").select(*columns)) == [(number, *values) for number in range(500)]
 
 
+def test_every_file_and_line_is_read_whatever_the_block_size(spark, deliver):
+    long = [f"{number},{'é' * (number % 40)}" for number in range(120)]
+    files = {"a/empty.csv": [], "a/_resent.csv": ["n,t", *long], ".b/.hidden.csv": ["n,t", "n,t", "1,2"], "c": ["n,t"]}
+    root = deliver({path: "\r\n".join(lines).encode() for path, lines in files.items()})
+    assert_same_rows(list_files(spark, root).select("path"), [[path] for path in files])
+    expected = [(path, "n,t", line) for path, lines in sorted(files.items()) for line in lines[1:]]
+    for block_bytes in (5, 64, 1 << 20):
+        lines = read_lines(spark, root, block_bytes).where("line != ''").orderBy("path", "line_order")
+        assert rows_of(lines.select("path", "header", "line")) == expected
+
+
+def test_decimals_of_any_length_are_numbers_unless_they_overflow(spark):
+    numbers = {"5.2e+001": 52.0, "1e100": 1e100, "1" + "0" * 250: 1e250, "1e-999": 0.0, "1e309": None, "Infinity": None}
+    texts = spark.createDataFrame([[text] for text in numbers], "text string")
+    assert_same_rows(texts.select("text", finite_decimal("text")), numbers.items())
+
+
 def test_points_from_plain_csv(spark, tmp_path):
     (tmp_path / "stops.csv").write_text("n;east;north\n1;5.5;52\n2;;53\n")
     for schema, numbers in ((None, [1, 2]), ("n string, east string, north string", ["1", "2"])):

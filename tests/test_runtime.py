@@ -44,4 +44,4 @@ def test_command_line_runs_a_job_on_folders_of_files(spark, run, sample, tmp_pat
             (tmp_path / name / path).write_bytes(content)
     cli.main(["observations_per_country", str(tmp_path), "--output", f"{tmp_path}/map", "--result", f"{tmp_path}/rows"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), run(JOBS["observations_per_country"]))
-    assert len(list(tmp_path.glob("map/*/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("map/*.parquet"))) == 1
