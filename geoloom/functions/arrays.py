@@ -16,7 +16,7 @@ from geoloom.functions.geometry import BOUNDS, POINT
 _PAIRS_PER_CHUNK = 1 << 17
 
 # Bound on the relative error of a 2x2 determinant in doubles (Shewchuk, 1997).
-_DETERMINANT_ERROR = 4e-16
+DETERMINANT_ERROR = 4e-16
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,7 @@ def orientation(x1, y1, x2, y2, x, y) -> np.ndarray:
     """Exactly 1 where (x, y) lies left of the line from (x1, y1) to (x2, y2), -1 where right, and 0 on it."""
     left, right = (x2 - x1) * (y - y1), (y2 - y1) * (x - x1)
     sign = np.sign(left - right).astype(np.int8)
-    doubtful = (np.abs(left - right) < _DETERMINANT_ERROR * (np.abs(left) + np.abs(right))) & ((x != x2) | (y != y2))
+    doubtful = (np.abs(left - right) < DETERMINANT_ERROR * (np.abs(left) + np.abs(right))) & ((x != x2) | (y != y2))
     for row in np.flatnonzero(doubtful):
         ax, ay, bx, by, px, py = (Fraction(axis[row]) for axis in (x1, y1, x2, y2, x, y))
         exact = (bx - ax) * (py - ay) - (by - ay) * (px - ax)

@@ -100,6 +100,11 @@ def spacing_degrees(resolution: int) -> float:
 
 def cells_around(xmin: np.ndarray, ymin: np.ndarray, xmax: np.ndarray, ymax: np.ndarray, resolution: int) -> np.ndarray:
     """The distinct ids of all cells that meet any of the rectangles, and of a few more around them."""
+    return np.unique(cells_sampled(xmin, ymin, xmax, ymax, resolution)[1])
+
+
+def cells_sampled(xmin, ymin, xmax, ymax, resolution: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs, with repeats, of a rectangle's number and a cell on or around it."""
     spacing = spacing_degrees(resolution)
     step, overhang = _SAMPLE_STEP * spacing, _OVERHANG * spacing
 
@@ -114,7 +119,7 @@ def cells_around(xmin: np.ndarray, ymin: np.ndarray, xmax: np.ndarray, ymax: np.
     west, east = xmin[box] - aside, xmax[box] + aside
     line, x = evenly(west, east, np.maximum((east - west) * np.cos(np.radians(y)), step))
     vectors, on_globe = unit_vectors((x + 180) % 360 - 180, y[line])
-    return np.unique(cells_at(vectors[on_globe], resolution))
+    return box[line][on_globe], cells_at(vectors[on_globe], resolution)
 
 
 class _Icosahedron:

@@ -1,11 +1,14 @@
 """The spatial tests that run natively: bounds, point in polygon, and intersects for every kind.
 
-All are planar and use no snapping distance. They give null for a null geometry and false for an empty one.
+All are planar and exact, with no snapping distance. They give null for a null geometry and false for an empty one.
 The tests that tell interiors from boundaries of lines and polygons are in `geoloom.functions.topology`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from geoloom.functions.arrays import DETERMINANT_ERROR
 from geoloom.functions.formula import formula, let
 from geoloom.functions.geometry import POINT, edges, is_polygonal, rings
 
@@ -32,27 +35,32 @@ def inside_box(g: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
 
 @formula
 def side_of(edge: str, x: str, y: str) -> str:
-    """Positive if (x, y) lies left of the directed edge, negative if right, and 0 on its line."""
-    return f"({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1)"
+    """1 if (x, y) lies left of the directed edge, -1 if right, and 0 on its line.
+
+    Doubles decide unless their rounding could have changed the sign; then the determinant is worked out exactly.
+    """
+    x1, y1, x2, y2 = (f"{edge}.{name}" for name in ("x1", "y1", "x2", "y2"))
+    left, right = f"({x2} - {x1}) * ({y} - {y1})", f"({y2} - {y1}) * ({x} - {x1})"
+    is_sure = f"abs({left} - {right}) >= {3 * DETERMINANT_ERROR}D * abs({left}) OR ({x} = {x2} AND {y} = {y2})"
+    exact = _leading_term_of_dot_product((x1, f"-{x2}", x2, f"-{x}", x, f"-{x1}"), (y2, y1, y, y2, y1, y))
+    return f"sign(IF({is_sure}, {left} - {right}, {exact}))"
 
 
 @formula
 def locate(outline: str, x: str, y: str) -> str:
     """INSIDE, ON_BOUNDARY or OUTSIDE, by how many edges of `outline` a ray going east from (x, y) crosses."""
-    side = side_of.sql("_e", x, y)
-    return f"""aggregate({outline}, {OUTSIDE}, (_place, _e) -> CASE
-        WHEN (_e.y1 > {y} AND _e.y2 > {y}) OR (_e.y1 < {y} AND _e.y2 < {y}) OR (_e.x1 < {x} AND _e.x2 < {x})
-            THEN _place
-        WHEN (_e.x1 <= {x} OR _e.x2 <= {x}) AND {side} = 0 THEN {ON_BOUNDARY}
-        WHEN (_e.y1 > {y}) != (_e.y2 > {y}) AND ({side} > 0) = (_e.y2 > _e.y1) THEN -_place
-        ELSE _place END)"""
+    falls, rises = f"IF(_e.y1 > {y}, -1, 1)", f"IF(_e.y2 > {y}, -1, 1)"
+    in_line = f"IF(_e.x1 <= {x} OR _e.x2 <= {x}, {ON_BOUNDARY}, 1)"
+    return f"""aggregate({outline}, {OUTSIDE}, (_place, _e) -> IF(
+        (_e.y1 > {y} AND _e.y2 > {y}) OR (_e.y1 < {y} AND _e.y2 < {y}) OR (_e.x1 < {x} AND _e.x2 < {x}), _place,
+        _place * array({falls}, {in_line}, {rises})[int({side_of.sql("_e", x, y)}) + 1]))"""
 
 
 @formula
 def edges_meet(a: str, b: str) -> str:
     """Whether two edges share a point. Either may have no length."""
     box = f"least({b}.x1, {b}.x2)", f"least({b}.y1, {b}.y2)", f"greatest({b}.x1, {b}.x2)", f"greatest({b}.y1, {b}.y2)"
-    return f"{_edge_near_box(a, *box)} AND {_straddles(a, b)} AND {_straddles(b, a)}"
+    return f"{edge_near_box(a, *box)} AND {_straddles(a, b)} AND {_straddles(b, a)}"
 
 
 @formula
@@ -62,7 +70,7 @@ def outline_meets(outline: str, is_filled: str, g: str) -> str:
     Unless two edges meet, one shape can only share points with the other by having a whole ring inside it.
     """
     starts_inside = f"exists({rings.sql(g)}, _start -> {locate.sql(outline, '_start[0].x', '_start[0].y')} >= 0)"
-    near = f"filter({outline}, _a -> {_edge_near_box('_a', f'{g}.xmin', f'{g}.ymin', f'{g}.xmax', f'{g}.ymax')})"
+    near = f"filter({outline}, _a -> {edge_near_box('_a', f'{g}.xmin', f'{g}.ymin', f'{g}.xmax', f'{g}.ymax')})"
     reached = f"""exists(_near, _a -> exists(_own, _b -> {edges_meet.sql("_a", "_b")})
         OR ({is_polygonal.sql(g)} AND {locate.sql("_own", "_a.x1", "_a.y1")} >= 0))"""
     any_reached = let("_near", near, f"size(_near) > 0 AND {let('_own', edges.sql(g), reached)}")
@@ -82,6 +90,14 @@ def contains_point(polygon: str, g: str) -> str:
     return if_bounds_meet(polygon, g, f"{g}.kind = {POINT} AND {is_polygonal.sql(polygon)} AND {inside}")
 
 
+@formula
+def in_interior(shape: str, x: str, y: str) -> str:
+    """Whether (x, y) is in the interior of a shape. Where an even number of lines end, they run on into each other."""
+    ends_here = " + ".join(f"int({end}.x = {x} AND {end}.y = {y})" for end in ("_ring[0]", "element_at(_ring, -1)"))
+    return f"""{locate.sql(edges.sql(shape), x, y)} = IF({is_polygonal.sql(shape)}, {INSIDE}, {ON_BOUNDARY})
+        AND aggregate({rings.sql(shape)}, 0, (_ends, _ring) -> _ends + {ends_here}) % 2 = 0"""
+
+
 @formula
 def point_within(g: str, polygon: str) -> str:
     """`contains_point` with the arguments swapped."""
@@ -94,7 +110,8 @@ def if_bounds_meet(a: str, b: str, test: str) -> str:
         WHEN {a}.kind IS NOT NULL AND {b}.kind IS NOT NULL THEN false END"""
 
 
-def _edge_near_box(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+def edge_near_box(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """SQL for whether the bounds of an edge meet a closed rectangle."""
     return f"""({e}.x1 <= {xmax} OR {e}.x2 <= {xmax}) AND ({e}.x1 >= {xmin} OR {e}.x2 >= {xmin})
         AND ({e}.y1 <= {ymax} OR {e}.y2 <= {ymax}) AND ({e}.y1 >= {ymin} OR {e}.y2 >= {ymin})"""
 
@@ -102,4 +119,22 @@ def _edge_near_box(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
 def _straddles(edge: str, line: str) -> str:
     """Whether the ends of `edge` are not both on one side of `line`."""
     start, end = (side_of.sql(line, f"{edge}.x{end}", f"{edge}.y{end}") for end in "12")
-    return f"sign({start}) * sign({end}) <= 0"
+    return f"{start} * {end} <= 0"
+
+
+def _leading_term_of_dot_product(a: Sequence[str], b: Sequence[str]) -> str:
+    """SQL for a double with the exact sign of a dot product (Shewchuk, 1997).
+
+    Each factor is split into halves whose products need no rounding. These are added into an *expansion*: doubles of
+    rising size that do not overlap, and whose sum is exact.
+    """
+    high = f"({2**27 + 1}D * _v - ({2**27 + 1}D * _v - _v))"
+    a, b = (f"transform(array({', '.join(map(str, factors))}), _v -> array({high}, _v - {high}))" for factors in (a, b))
+    products = f"zip_with({a}, {b}, (_p, _q) -> array(_p[0] * _q[0], _p[0] * _q[1], _p[1] * _q[0], _p[1] * _q[1]))"
+    total, rounded = "(_sums[0] + _part)", "(_sums[0] + _part - _sums[0])"
+    error = f"(_sums[0] - ({total} - {rounded})) + (_part - {rounded})"
+    grown = f"""aggregate(_expansion, array(_term),
+        (_sums, _part) -> array({total}) || slice(_sums, 2, size(_sums)) || array({error}),
+        _sums -> filter(slice(_sums, 2, size(_sums)) || array(_sums[0]), _part -> _part != 0))"""
+    return f"""aggregate(flatten({products}), CAST(array() AS array<double>), (_expansion, _term) -> {grown},
+        _expansion -> coalesce(try_element_at(_expansion, -1), 0D))"""

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.functions.formula import let
+from geoloom.functions.formula import formula, let
 from geoloom.functions.geometry import LINESTRING, MULTIPOINT, POINT, from_parts, has_vertices, segment, vertex
 from geoloom.functions.hull import convex_hull, hull_corners
 from geoloom.operators.keyed import number_rows
@@ -82,11 +82,27 @@ def union_of_points(geometry: str) -> Column:
 def line_through(x: str, y: str, order: Sequence[str]) -> Column:
     """Aggregate: the line through a group's points by the `order` columns; null for fewer than two.
 
+    The whole group is sorted in one buffer. Build long lines from stretches with `path_through` and `line_of_paths`.
+    """
+    return _line(path_through(x, y, order))
+
+
+def path_through(x: str, y: str, order: Sequence[str]) -> Column:
+    """Aggregate: the vertices of a group's points by the `order` columns."""
+    return F.expr(f"sort_array(collect_list(struct({', '.join(order)}, {vertex.sql(x, y)} AS _vertex)))._vertex")
+
+
+def line_of_paths(path: str, order: str) -> Column:
+    """Aggregate: the line along a group's paths, by the `order` column; null for fewer than two vertices.
+
     The result is one value. To work with routes too long for that, use `route_legs`.
     """
-    stops = f"sort_array(collect_list(struct({', '.join(order)}, {vertex.sql(x, y)} AS _vertex)))._vertex"
-    line = from_parts.sql(LINESTRING, "array(array(_path))")
-    return F.expr(let("_path", stops, f"IF(size(_path) < 2, NULL, {line})"))
+    return _line(F.expr(f"flatten(sort_array(collect_list(struct({order}, {path} AS _path)))._path)"))
+
+
+@formula
+def _line(path: str) -> str:
+    return f"IF(size({path}) < 2, NULL, {from_parts.sql(LINESTRING, f'array(array({path}))')})"
 
 
 def route_legs(stops: DataFrame, route: str, x: str, y: str, order: Sequence[str]) -> DataFrame:

@@ -64,7 +64,7 @@ class AreaIndex:
     def __init__(self, areas: DataFrame | Staged, geometry: str = "geometry", largest_shape: float = 0.0):
         polygons = areas if isinstance(areas, Staged) else stage_areas(areas, geometry)
         self._areas = polygons.rows
-        self._bounds = Box(*(bound or 0.0 for bound in polygons.metrics["bounds"]))
+        self.bounds = Box(*(bound or 0.0 for bound in polygons.metrics["bounds"]))
         self._stride = WINDOW - _OVERLAP if largest_shape else WINDOW
         self._levels = [math.ceil(math.log2((polygons.metrics["window"] or 1) / WINDOW))]
         while _OVERLAP * 2.0 ** self._levels[-1] < largest_shape:
@@ -77,7 +77,7 @@ class AreaIndex:
 
     def join_points(self, points: DataFrame, x: str, y: str, boundary: bool = False, how: str = "inner") -> DataFrame:
         """Join each point (x, y) to the areas that it is strictly inside or, with `boundary`, in or on."""
-        xmin, ymin, xmax, ymax = self._bounds
+        xmin, ymin, xmax, ymax = self.bounds
         in_reach = f"{x} >= {xmin}D AND {x} <= {xmax}D AND {y} >= {ymin}D AND {y} <= {ymax}D"
         square = f"{2.0 ** self._levels[0]}D"
         bit = f"{WINDOW} * {self._offset(y, square, '_row')} + {self._offset(x, square, '_column')}"
@@ -96,7 +96,7 @@ class AreaIndex:
         fits = (f"WHEN {extent} < {(WINDOW - self._stride) * 2.0**level}D THEN {level}" for level in self._levels)
         too_large = f"WHEN {extent} >= 0 THEN raise_error('A shape is larger than the area index was built for')"
         level = F.expr(f"CASE {' '.join(fits)} {too_large} END")
-        sized = with_column_once(shapes.where(meets_box(g, *self._bounds)), "_level", level)
+        sized = with_column_once(shapes.where(meets_box(g, *self.bounds)), "_level", level)
         keyed = sized.selectExpr(
             "*",
             f"floor(floor({g}.xmin / {square}) / {self._stride}) AS _column",

@@ -11,11 +11,13 @@ from geoloom.functions.cells import geohash
 from geoloom.functions.sphere import cube_of
 from geoloom.operators.components import connected_components
 from geoloom.operators.keyed import balanced_join
-from geoloom.operators.proximity import weight_within
+from geoloom.operators.proximity import distance_join, weight_within
 from geoloom.runtime.staging import checkpoint, share_out, stage
 
 Centre = tuple[float, float]
 
+_MOST_LLOYD_STEPS = 300
+
 
 def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataFrame:
     """DBSCAN (Ester et al., 1996) of rows `(id, x, y)`, giving `(id, n_near, role, cluster_id)`.
@@ -25,21 +27,26 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
     point joins the least cluster that it touches.
 
     Points that share a position are handled once. Core points are linked through cubes so small that all those in
-    one are neighbours (Gan and Tao, 2015), so the graph grows with the area covered and not with the density.
+    one are neighbours (Gan and Tao, 2015), so the graph grows with the area covered and not with the density. Dense
+    spots are searched once, by clumps. A second search is only for the cores of cubes with fewer than `min_points`.
     """
     at, near_at = ("x", "y"), ("near_x", "near_y")
     points = checkpoint(points.select("id", *at))
     sites = points.groupBy(*at).agg(F.count("*").alias("weight"), F.min("id").alias("least_id"))
-    sites = checkpoint(share_out(sites, *at))
+    sites = checkpoint(share_out(sites, *at).withColumn("cube", cube_of(*at, metres)))
 
-    neighbours = sites.selectExpr("x AS near_x", "y AS near_y", "weight")
-    near = weight_within(sites.drop("weight"), neighbours, at, near_at, metres).withColumnRenamed("weight", "n_near")
-    counted = checkpoint(near.withColumn("core_cube", F.when(F.col("n_near") >= min_points, cube_of(*at, metres))))
+    neighbours = sites.selectExpr("x AS near_x", "y AS near_y", "cube AS node", "weight")
+    reached = weight_within(sites.drop("weight"), neighbours, at, near_at, metres).groupBy(*at, "least_id", "cube")
+    near = reached.agg(F.sum("weight").alias("n_near"), F.collect_list("node").alias("nodes"))
+    counted = checkpoint(near.withColumn("core_cube", F.when(F.col("n_near") >= min_points, F.col("cube"))))
 
     cores = counted.where("core_cube IS NOT NULL")
-    core_neighbours = cores.selectExpr("x AS near_x", "y AS near_y", "core_cube AS node", "1 AS weight")
-    probes = share_out(counted.select(*at, "core_cube"), *at)
-    touched = checkpoint(weight_within(probes, core_neighbours, at, near_at, metres).drop("weight"))
+    sparse = stage(counted.where("core_cube IS NULL").selectExpr("cube AS node").distinct())
+    all_core = balanced_join(counted.select(*at, "core_cube", F.explode("nodes").alias("node")), sparse, ["node"], "anti")
+    lone_cores = cores.selectExpr("x AS near_x", "y AS near_y", "cube AS node", "1 AS weight")
+    lone_cores = balanced_join(lone_cores, sparse, ["node"], "semi")
+    some_core = distance_join(counted.select(*at, "core_cube"), lone_cores, at, near_at, metres)
+    touched = checkpoint(all_core.union(some_core.select(*all_core.columns)))
     links = touched.where("core_cube IS NOT NULL").selectExpr("core_cube AS a", "node AS b").distinct()
     components = stage(connected_components(links))
 
@@ -64,7 +71,7 @@ def k_means(sites: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
     size, *mean = F.count("*").alias("n_sites"), F.avg("x").alias("x"), F.avg("y").alias("y")
     cells = sites.groupBy(geohash("x", "y", 2).alias("cell")).agg(size, *mean)
     found = cells.orderBy(F.desc("n_sites"), "cell").limit(k).collect()
-    while True:
+    for _ in range(_MOST_LLOYD_STEPS):
         centres = _fill_up(sites, sorted({(row.x, row.y) for row in found}), k)
         by_centre = _nearest_centre(sites, centres).groupBy("cluster_no", "centre_x", "centre_y")
         clusters = by_centre.agg(size, F.sum("distance").alias("sse"), *mean)
@@ -72,6 +79,7 @@ def k_means(sites: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
         gain = sum(row.n_sites * math.dist((row.x, row.y), (row.centre_x, row.centre_y)) ** 2 for row in found)
         if len(found) == len(centres) and gain <= tolerance * sum(row.sse for row in found):
             return clusters.drop("x", "y")
+    raise RuntimeError(f"The centres did not settle in {_MOST_LLOYD_STEPS} steps; allow a larger tolerance")
 
 
 def _fill_up(sites: DataFrame, centres: list[Centre], k: int) -> list[Centre]:

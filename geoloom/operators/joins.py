@@ -20,7 +20,8 @@ from geoloom.functions.geometry import edges, has_vertices
 from geoloom.functions.predicates import bounds_meet, edges_meet, intersects
 from geoloom.functions.topology import relation
 from geoloom.operators.keyed import balanced_join
-from geoloom.runtime.staging import Staged, concurrently, spread, stage
+from geoloom.runtime.settings import PAIRS_PER_TASK
+from geoloom.runtime.staging import Staged, concurrently, measure, spread, stage
 from geoloom.runtime.tasks import with_column_once
 
 Predicate = Callable[[str, str], Column]
@@ -39,24 +40,29 @@ def spatial_join(
     right_geometry: str,
     predicate: Predicate = intersects,
     how: str = "inner",
+    left_key: str | None = None,
 ) -> DataFrame:
     """Join rows whose geometries satisfy `predicate`, which must imply that their bounds meet.
 
     `how` is 'inner', 'left', 'semi' or 'anti'. The sides must have no column name in common. Null and empty geometry
-    matches nothing. A side that is used in several inner joins can be prepared once with `stage_shapes`.
+    matches nothing. Neither side is stored: each is computed once to measure it and again for the join, so prepare one
+    that is costly or not deterministic with `stage_shapes`. Only to tell left rows apart, in a join that is not inner and
+    is given no unique, non-null `left_key`, are they numbered and checkpointed.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unknown join type {how!r}")
     if shared := set(_frame(left).columns) & set(_frame(right).columns):
         raise ValueError(f"Both sides have the columns {sorted(shared)}; rename them on one side")
-    if how != "inner":
-        left = _frame(left).withColumn("_left_row", F.monotonically_increasing_id())
-    left, right = _stage_both(left, right, left_geometry, right_geometry)
+    if how != "inner" and left_key is None:
+        left_key = "_left_row"
+        left = stage_shapes(_frame(left).withColumn(left_key, F.monotonically_increasing_id()), left_geometry)
+    left, right = _measure_both(left, right, left_geometry, right_geometry)
     pairs = _pairs(left, right, left_geometry, right_geometry, predicate)
     if how == "inner":
         return pairs
-    matches = pairs.select("_left_row", *right.frame.columns) if how == "left" else pairs.select("_left_row").distinct()
-    return left.frame.join(matches.hint("merge"), "_left_row", how).drop("_left_row")
+    added = right.frame.columns if how == "left" else []
+    matches = pairs.select(left_key, *added) if added else pairs.select(left_key).distinct()
+    return left.frame.join(matches.hint("merge"), left_key, how).select(*left.frame.columns, *added).drop("_left_row")
 
 
 def related_pairs(shapes: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
@@ -91,8 +97,7 @@ def meeting_lines(left: DataFrame, right: DataFrame, left_geometry: str, right_g
 
 def stage_shapes(frame: DataFrame, geometry: str = "geometry", **metrics: Column) -> Staged:
     """`stage` a table together with the sizes of its shapes, from which a join picks its grids."""
-    size = f"IF({has_vertices.sql(geometry)}, {_size(geometry)}, NULL)"
-    return stage(frame, sizes=F.expr(f"collect_set({size})"), typical_size=F.expr(f"avg({size})"), **metrics)
+    return stage(frame, **_size_metrics(geometry), **metrics)
 
 
 def largest_extent(shapes: Staged) -> float:
@@ -104,13 +109,18 @@ def _frame(side: DataFrame | Staged) -> DataFrame:
     return side.frame if isinstance(side, Staged) else side
 
 
-def _stage_both(left, right, left_geometry: str, right_geometry: str) -> list[Staged]:
+def _measure_both(left, right, left_geometry: str, right_geometry: str) -> list[Staged]:
     def prepare(side: DataFrame | Staged, geometry: str) -> Callable[[], Staged]:
-        return lambda: side if isinstance(side, Staged) else stage_shapes(side, geometry)
+        return lambda: side if isinstance(side, Staged) else measure(side, **_size_metrics(geometry))
 
     return concurrently(_frame(left).sparkSession, prepare(left, left_geometry), prepare(right, right_geometry))
 
 
+def _size_metrics(geometry: str) -> dict[str, Column]:
+    size = f"IF({has_vertices.sql(geometry)}, {_size(geometry)}, NULL)"
+    return {"sizes": F.expr(f"collect_set({size})"), "typical_size": F.expr(f"avg({size})")}
+
+
 def _size(g: str) -> str:
     """SQL for the least n such that the shape is smaller than 2**n both ways."""
     return f"int(floor(log2(greatest({g}.xmax - {g}.xmin, {g}.ymax - {g}.ymin, {2.0 ** (_SMALLEST_SIZE - 1)}D)))) + 1"
@@ -124,7 +134,8 @@ def _pairs(left: Staged, right: Staged, a: str, b: str, predicate: Predicate) ->
         AND floor(greatest({a}.xmin, {b}.xmin) / pow(2, _level)) = _column
         AND floor(greatest({a}.ymin, {b}.ymin) / pow(2, _level)) = _row"""
     build, probe = sorted((left_cells, right_cells), key=lambda side: side.size)
-    pairs = balanced_join(probe.frame, build, _CELL, condition=F.expr(reports_pair) & predicate(a, b))
+    may_crowd = left.rows * right.rows > PAIRS_PER_TASK.value(left.frame.sparkSession)
+    pairs = balanced_join(probe.frame, build, _CELL, "inner", F.expr(reports_pair) & predicate(a, b), may_crowd)
     return pairs.select(*left.frame.columns, *right.frame.columns)
 
 

@@ -7,25 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoloom.runtime.settings import HOT_KEY_ROWS
-from geoloom.runtime.staging import Staged, stage
+from geoloom.runtime.settings import HOT_KEY_ROWS, PAIRS_PER_TASK
+from geoloom.runtime.staging import Staged, share_out, stage
 
 # `monotonically_increasing_id` keeps the partition number above this many bits.
 _ROW_BITS = 33
 
+# The rows of a stream cannot be counted beforehand, so every key is dealt into this many pieces.
+_STREAM_SALTS = 16
+
 
 def balanced_join(
-    probe: DataFrame, build: Staged, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+    probe: DataFrame,
+    build: Staged,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """Inner, left, semi or anti join on equal `keys` and an optional further condition.
 
     If the measured size of `build` allows, it is broadcast and `probe` is not shuffled at all. Otherwise both are
-    shuffled, with the rows of each hot key of `probe` salted over as many tasks as they need.
+    shuffled, with the rows of each hot key of `probe` salted over as many tasks as they need. With `many_to_many`, a key
+    is also hot if its rows make too many pairs, and then it is spread over tasks even if `build` is broadcast.
     """
-    columns, other = probe.columns, build.frame
-    if not build.fits_broadcast and not probe.isStreaming:
+    columns, other, keys = probe.columns, build.frame, list(keys)
+    if many_to_many and (pieces := _pieces_by_pairs(probe, build, keys)) is not None:
+        probe, salted, salted_keys = salt_hot_keys(probe, other, keys, pieces)
+        probe = probe if salted_keys == keys else share_out(probe, *salted_keys)
+        other, keys = (other, keys) if build.fits_broadcast else (salted, salted_keys)
+    elif not build.fits_broadcast and probe.isStreaming:
+        probe = probe.withColumn("_salt", F.pmod(_content_hash(probe), F.lit(_STREAM_SALTS)))
+        other, keys = other.withColumn("_salt", F.expr(f"explode(sequence(0L, {_STREAM_SALTS - 1}))")), [*keys, "_salt"]
+    elif not build.fits_broadcast:
         pieces = F.ceil(F.count("*") / HOT_KEY_ROWS.value(probe.sparkSession)).alias("_pieces")
-        probe, other, keys = salt_hot_keys(probe, other, list(keys), probe.groupBy(*keys).agg(pieces))
+        probe, other, keys = salt_hot_keys(probe, other, keys, probe.groupBy(*keys).agg(pieces))
     renamed = {key: f"_build_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in renamed.items()))
     other = build.derive(other.withColumnsRenamed(renamed)).join_side()
@@ -34,6 +50,24 @@ def balanced_join(
     return joined.select(*columns, *(name for name in joined.columns if name not in helpers))
 
 
+def _pieces_by_pairs(probe: DataFrame, build: Staged, keys: list[str]) -> DataFrame | None:
+    """The tasks that each key's pairs need; None if no key has so many `build` rows that counting `probe` is not enough."""
+    pairs = PAIRS_PER_TASK.value(probe.sparkSession)
+    few = max(pairs // HOT_KEY_ROWS.value(probe.sparkSession), 1)
+    if build.rows <= few:
+        return None
+    crowded = stage(build.frame.groupBy(*keys).agg(F.count("*").alias("_partners")).where(F.col("_partners") > few))
+    if not crowded.rows:
+        return None
+    counts = probe.groupBy(*keys).agg(F.count("*").alias("_rows")).join(crowded.join_side(), keys, "left")
+    return counts.select(*keys, F.expr(f"least(ceil(_rows / {pairs} * coalesce(_partners, {few})), _rows) AS _pieces"))
+
+
+def _content_hash(frame: DataFrame) -> Column:
+    """A salt that comes from the row's content, so a task that is run again sends each row to the same place."""
+    return F.xxhash64(*(name for name, data_type in frame.dtypes if "map<" not in data_type))
+
+
 def salt_hot_keys(
     probe: DataFrame, build: DataFrame, keys: list[str], pieces: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -42,8 +76,7 @@ def salt_hot_keys(
     if not hot.rows:
         return probe, build, keys
 
-    # The salt comes from the row's content, so a task that is run again sends each row to the same place.
-    content = F.xxhash64(*(name for name, data_type in probe.dtypes if "map<" not in data_type))
+    content = _content_hash(probe)
     matches_nothing = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
     salt = F.when(matches_nothing, content).otherwise(F.pmod(content, F.expr("coalesce(_pieces, 1)")))
     every_salt = F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import functools
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.functions.geometry import is_position
-from geoloom.functions.sphere import chord_of, cube_of, great_circle_m, squared_chord, unit_vector
+from geoloom.functions.geometry import edges, is_position, known_point, rectangle
+from geoloom.functions.predicates import bounds_meet
+from geoloom.functions.sphere import EARTH_RADIUS_M, chord_of, cube_of, great_circle_m, squared_chord, unit_vector
+from geoloom.operators.joins import spatial_join
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime.staging import Staged, concurrently, share_out, stage
+from geoloom.runtime.tasks import with_column_once
 
 # The names of a longitude and a latitude column.
 LonLat = tuple[str, str]
@@ -19,8 +23,11 @@ LonLat = tuple[str, str]
 _SLACK = 1e-12
 
 # A clump is this many times narrower than the search radius, and has at least this many rows.
-_CLUMPS_PER_RADIUS = 12
-_SMALLEST_CLUMP = 32
+_CLUMPS_PER_RADIUS = 7
+_SMALLEST_CLUMP = 5
+
+# Each step towards the nearest point of an edge gains about three digits at a distance of a few kilometres.
+_NEWTON_STEPS = 3
 
 # The nearest search splits cells 2**_SPLIT_BITS ways along each axis, until a row has _FEW_CANDIDATES on average.
 _SPLIT_BITS = 3
@@ -47,10 +54,47 @@ def distance_join(left: DataFrame, right: DataFrame, left_at: LonLat, right_at:
     chord, distance = squared_chord.sql("_left", "_right"), great_circle_m.sql(*left_at, *right_at)
     surely = max(chord_of(metres) - _SLACK, 0.0)
     is_near = F.expr(f"{chord} <= {reach**2}D AND ({chord} <= {surely**2}D OR {distance} <= {metres}D)")
-    pairs = balanced_join(probes, located.derive(reached, 8), [f"_cube_{axis}" for axis in "uvw"], condition=is_near)
+    cube = [f"_cube_{axis}" for axis in "uvw"]
+    pairs = balanced_join(probes, located.derive(reached, 8), cube, condition=is_near, many_to_many=True)
     return pairs.select(*left.columns, *right.columns, F.expr(distance).alias("distance_m"))
 
 
+def line_distance_join(points: DataFrame, lines: DataFrame, at: LonLat, geometry: str, metres: float) -> DataFrame:
+    """The distinct pairs of a point and a line, less its geometry, at most `metres` apart, with their `distance_m`.
+
+    A line runs straight in degrees between its vertices. Edges are joined instead of whole lines, each by its bounds
+    widened by the distance. The nearest point of an edge is first found on a flat map around the point, and then moved
+    by Newton's method on the haversine.
+    """
+    (x, y), rise = at, math.degrees(metres / EARTH_RADIUS_M) * (1 + 1e-9)
+    others = [name for name in lines.columns if name != geometry]
+    aside = f"least({rise}D / cos(radians(least(greatest(abs(y1), abs(y2)) + {rise}D, 90))), 360)"
+    reach = rectangle(
+        f"least(x1, x2) - {aside}", f"least(y1, y2) - {rise}D", f"greatest(x1, x2) + {aside}", f"greatest(y1, y2) + {rise}D"
+    )
+    edge = F.expr("struct(x1, y1, x2 - x1 AS dx, y2 - y1 AS dy) AS _e")
+    by_edge = lines.select(*others, F.inline(edges(geometry))).select(*others, edge, reach.alias("_reach"))
+    located = points.where(is_position(x, y)).withColumn("_point", known_point(x, y))
+    pairs = spatial_join(located, by_edge, "_point", "_reach", bounds_meet)
+
+    def clamped(share: str) -> Column:
+        return F.expr(f"least(greatest({share}, 0D), 1D)")
+
+    flat = f"pow(cos(radians({y})), 2)"
+    along = f"try_divide({flat} * ({x} - _e.x1) * _e.dx + ({y} - _e.y1) * _e.dy, {flat} * pow(_e.dx, 2) + pow(_e.dy, 2))"
+    pairs = pairs.withColumn("_share", clamped(along))
+    nearest = "(_e.x1 + _share * _e.dx)", "(_e.y1 + _share * _e.dy)"
+    east, north, latitude = f"radians({nearest[0]} - {x})", f"radians({nearest[1]} - {y})", f"radians({nearest[1]})"
+    shrink = f"cos(radians({y})) * cos({latitude})"
+    slope = f"""(sin({north}) - 2 * cos(radians({y})) * sin({latitude}) * pow(sin({east} / 2), 2)) * _e.dy
+        + {shrink} * sin({east}) * _e.dx"""
+    for _ in range(_NEWTON_STEPS):
+        step = f"try_divide(degrees({slope}), {shrink} * pow(_e.dx, 2) + pow(_e.dy, 2))"
+        pairs = pairs.withColumn("_share", clamped(f"_share - {step}"))
+    near = with_column_once(pairs, "distance_m", great_circle_m(x, y, *nearest)).where(F.col("distance_m") <= metres)
+    return near.groupBy(*points.columns, *others).agg(F.min("distance_m").alias("distance_m"))
+
+
 def weight_within(left: DataFrame, right: DataFrame, left_at: LonLat, right_at: LonLat, metres: float) -> DataFrame:
     """For each distinct left row, the total `weight` of the right rows within `metres`, by their other columns.
 
@@ -60,23 +104,37 @@ def weight_within(left: DataFrame, right: DataFrame, left_at: LonLat, right_at:
     by = [name for name in right.columns if name not in (*right_at, "weight")]
     width = metres / _CLUMPS_PER_RADIUS
     members = right.withColumn("_clump", F.struct(cube_of(*right_at, width).alias("_cube"), *by))
-    totals = F.sum("weight").alias("weight"), *(F.first(axis).alias(axis) for axis in right_at)
-    clumps = stage(members.groupBy("_clump").agg(F.count("*").alias("_n"), *totals).where(f"_n >= {_SMALLEST_CLUMP}"))
+    clumps = stage(_clumps(members, right_at))
     if not clumps.rows:
         found = [distance_join(left, right, left_at, right_at, metres)]
     else:
         loose, packed = (balanced_join(members, clumps, ["_clump"], how) for how in ("anti", "semi"))
         near = distance_join(left, clumps.frame, left_at, right_at, metres + width)
-        rim = near.where(F.col("distance_m") > metres - width).select(*left.columns, "_clump")
+        rim = near.where(f"abs(distance_m - {metres}D) < _radius").select(*left.columns, "_clump")
+        in_range = great_circle_m(*left_at, *right_at) <= metres
         found = [
             distance_join(left, loose, left_at, right_at, metres),
-            near.where(F.col("distance_m") <= metres - width).select("*", "_clump.*"),
-            balanced_join(rim, stage(packed), ["_clump"], condition=great_circle_m(*left_at, *right_at) <= metres),
+            near.where(f"distance_m - {metres}D <= -_radius").select("*", "_clump.*"),
+            balanced_join(rim, stage(packed), ["_clump"], condition=in_range, many_to_many=True),
         ]
     weights = functools.reduce(DataFrame.union, (pairs.select(*left.columns, *by, "weight") for pairs in found))
     return weights.groupBy(*left.columns, *by).agg(F.sum("weight").alias("weight"))
 
 
+def _clumps(members: DataFrame, at: LonLat) -> DataFrame:
+    """The `weight` of each `_clump` that has enough members, and a position from which all are within `_radius` metres."""
+    u, v, w = (f"(min(_at.{axis}) + max(_at.{axis})) / 2" for axis in "uvw")
+    reach = f"sqrt({' + '.join(f'pow(max(_at.{axis}) - min(_at.{axis}), 2)' for axis in 'uvw')}) / 2 + {_SLACK}D"
+    measures = (
+        "count(1) AS _n",
+        "sum(weight) AS weight",
+        f"degrees(atan2({v}, {u})) AS {at[0]}",
+        f"degrees(atan2({w}, hypot({u}, {v}))) AS {at[1]}",
+        f"{EARTH_RADIUS_M}D * asin(({reach}) / hypot({w}, hypot({u}, {v}))) AS _radius",
+    )
+    return _with_vector(members, at, "_at").groupBy("_clump").agg(*map(F.expr, measures)).where(f"_n >= {_SMALLEST_CLUMP}")
+
+
 def nearest_join(rows: DataFrame, targets: DataFrame, row_at: LonLat, target_at: LonLat, target_id: str) -> DataFrame:
     """Give each positioned row the `target_id` of its nearest target, ties going to the least, and `distance_m`.
 

@@ -60,15 +60,18 @@ def _stack(rasters: pa.Array, beneath: pa.Array) -> pa.Array:
     return bands_to_arrow(stacks)
 
 
-def overviews(tiles: DataFrame, factor: int) -> DataFrame:
+def overviews(tiles: DataFrame, factor: int, tile_size: int = 1) -> DataFrame:
     """A preview of each image: one row per band and block of `factor` by `factor` pixels.
 
     `shade` is the block's mean, stretched so that the band's least and greatest valid pixel in the whole image become
-    0 and 255. It is null without valid pixels, and 0 if the band is all one value.
+    0 and 255. It is null without valid pixels, and 0 if the band is all one value. If the `tile_size` is given and
+    is a multiple of `factor`, no block crosses a tile and blocks are not shuffled.
     """
-    totals = "sum(count) AS count", "try_divide(sum(sum), sum(count)) AS mean", "min(min) AS min", "max(max) AS max"
-    parts = map_batches(tiles.select("raster"), functools.partial(_reduce_blocks, factor=factor), _BLOCK)
-    blocks = checkpoint(parts.groupBy("path", "band", "block_x", "block_y").agg(*map(F.expr, totals)))
+    blocks = map_batches(tiles.select("raster"), functools.partial(_reduce_blocks, factor=factor), _BLOCK)
+    if tile_size % factor:
+        totals = "sum(count) AS count", "sum(sum) AS sum", "min(min) AS min", "max(max) AS max"
+        blocks = blocks.groupBy("path", "band", "block_x", "block_y").agg(*map(F.expr, totals))
+    blocks = checkpoint(blocks.selectExpr("* EXCEPT (sum)", "try_divide(sum, count) AS mean"))
     ranges = stage(blocks.groupBy("path", "band").agg(F.min("min").alias("low"), F.max("max").alias("high")))
     shade = "CASE WHEN count = 0 THEN NULL WHEN high = low THEN 0 ELSE 255 * (mean - low) / (high - low) END AS shade"
     with_range = balanced_join(blocks, ranges, ["path", "band"])

@@ -20,7 +20,7 @@ from geoloom.functions.geometry import dimension, edges
 from geoloom.functions.pixels import Tile
 from geoloom.functions.predicates import bounds_meet
 from geoloom.functions.raster import TILE_SIZE, lon_lat_footprint, without_pixels
-from geoloom.operators.joins import Predicate, spatial_join
+from geoloom.operators.joins import Predicate, spatial_join, stage_shapes
 from geoloom.operators.tiling import TILE_KEY, explode_tiles
 from geoloom.runtime.staging import Staged, stage
 from geoloom.runtime.tasks import Batches, map_batches
@@ -43,10 +43,10 @@ def tile_footprints(rasters: DataFrame, size: int = TILE_SIZE) -> DataFrame:
 
 
 def match_tiles(
-    zones: DataFrame | Staged, geometry: str, footprints: DataFrame | Staged, predicate: Predicate = bounds_meet
+    zones: DataFrame | Staged, geometry: str, footprints: DataFrame, predicate: Predicate = bounds_meet
 ) -> DataFrame:
     """Pair each zone with the `tile_footprints` that may hold its pixels, or that pass a stricter predicate."""
-    return spatial_join(zones, footprints, geometry, "footprint", predicate)
+    return spatial_join(zones, stage_shapes(footprints, "footprint"), geometry, "footprint", predicate)
 
 
 def zonal_stats(matches: DataFrame, geometry: str, tiles: Tiles, by: Sequence[str]) -> DataFrame:

@@ -37,6 +37,7 @@ class Country:
         areas = inputs.table(spark, data_dir, "division_areas").where("subtype = 'country'")
         outlines = with_geometry(areas.where(F.col("country") == code).select("geometry"))
         self._area = AreaIndex(outlines, largest_shape=WORLD.xmax - WORLD.xmin)
+        self.bounds = self._area.bounds
 
     def touching(self, features: DataFrame) -> DataFrame:
         """The map features whose `geometry` shares a point with the country."""
@@ -50,7 +51,7 @@ class Country:
     def assets(self, kinds: Sequence[str] = tuple(ASSETS), read=inputs.table) -> DataFrame:
         """The country's assets of these kinds, checkpointed. How many there are of each is logged."""
         layers = list(dict.fromkeys(ASSETS[kind][0] for kind in kinds))
-        features = as_assets(inputs.map_features(self.spark, self.data_dir, layers, read), kinds)
+        features = as_assets(inputs.map_features(self.spark, self.data_dir, layers, read, self.bounds), kinds)
         counts = {kind: F.count_if(F.col("asset") == kind) for kind in kinds}
         extract = stage(self.touching(inputs.decoded(features)), **counts)
         log.info("Assets in %s: %s", self.code, extract.metrics)

@@ -14,12 +14,12 @@ from geoloom.functions.topology import meets, overlaps
 from geoloom.functions.wkt import to_wkt
 from geoloom.operators.area_index import AreaIndex, stage_areas
 from geoloom.operators.grids import Grid, HexGrid
-from geoloom.operators.joins import Predicate, spatial_join
+from geoloom.operators.joins import Predicate, spatial_join, stage_shapes
 from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import inputs
 from geoloom.plans.assets import Country
 from geoloom.plans.hazard_maps import HazardMaps
-from geoloom.runtime.staging import concurrently
+from geoloom.runtime.staging import Staged, concurrently
 
 # The return periods, in years, for which there are flood maps.
 RETURN_PERIODS = (10, 20, 30, 40, 50, 75, 100, 200, 500)
@@ -35,10 +35,10 @@ class Corridor:
     which is that of the one with the least id. Each measure gives rows for just the cells where it found something.
     """
 
-    def __init__(self, country: Country, assets: DataFrame, grid: Grid, only: DataFrame | None = None):
+    def __init__(self, country: Country, assets: DataFrame, grid: Grid, only: Staged | None = None):
         self.country, self.assets, self.keys = country, assets, list(grid.keys)
         motorways = assets.where("asset = 'motorway'").select("id", "speed_limit", "geometry")
-        candidates = grid.cells_near(motorways, "geometry") if only is None else only
+        candidates = only or stage_shapes(grid.cells_near(motorways, "geometry"), "outline")
         met = spatial_join(motorways, candidates, "geometry", "outline", meets).groupBy(*self.keys)
         speeds = F.max("speed_limit").alias("top_speed"), F.min_by("speed_limit", "id").alias("first_speed")
         cells = met.agg(F.count("*").alias("n_segments"), *speeds).withColumn("outline", grid.outline())
@@ -64,18 +64,18 @@ class Corridor:
 
     def flooded_pixels(self, maps: HazardMaps, periods: Sequence[int], prefix: str) -> DataFrame:
         """Per return period, the valid flood pixels centred in the cell; null if no map of that period meets it."""
-        floods = maps.floods(periods)
+        floods = maps.floods(periods).near(self.country.bounds)
         counts = zonal_stats(self._matches(floods, meets), "outline", floods.tiles, [*self.keys, "return_period"])
         return self._by_period(counts, "n_pixels", periods, prefix)
 
     def flood_tiles(self, maps: HazardMaps, periods: Sequence[int], prefix: str) -> DataFrame:
         """Per return period, the flood tiles that overlap the cell without either covering the other."""
-        matches = self._matches(maps.floods(periods).in_standard_tiles(), overlaps)
+        matches = self._matches(maps.floods(periods).near(self.country.bounds).in_standard_tiles(), overlaps)
         return self._by_period(matches.withColumn("one", F.lit(1)), "one", periods, prefix)
 
     def landslide_classes(self, maps: HazardMaps) -> DataFrame:
         """The worst class centred in the cell, as `max_class`, and on overlapping tiles, as `max_class_overlapping`."""
-        landslides = maps.landslides().in_standard_tiles()
+        landslides = maps.landslides().near(self.country.bounds).in_standard_tiles()
         matches = self._matches(landslides, bounds_meet).withColumn("overlapping", overlaps("footprint", "outline"))
         classes = zonal_stats(matches, "outline", landslides.tiles, [*self.keys, "overlapping"])
         worst = "int(max(max)) AS max_class", "int(max(max) FILTER (WHERE overlapping)) AS max_class_overlapping"

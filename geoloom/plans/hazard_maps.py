@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoloom.functions.geometry import Box
 from geoloom.functions.raster import TILE_SIZE, WGS84_SRID, raster_sql, without_pixels
 from geoloom.operators.tiling import explode_tiles
 from geoloom.plans import inputs
@@ -63,6 +64,13 @@ class HazardMaps:
     def landslides(self) -> HazardMaps:
         return replace(self, rasters=self.rasters.where(F.col("path").startswith("landslide/")))
 
+    def near(self, window: Box) -> HazardMaps:
+        """The maps whose footprint meets a rectangle. A scan of stored sheets skips data by their corners."""
+        raster = F.col("raster")
+        east, south = raster.x0 + raster.width * raster.dx, raster.y0 + raster.height * raster.dy
+        meets = (raster.x0 <= window.xmax) & (raster.y0 >= window.ymin) & (east >= window.xmin) & (south <= window.ymax)
+        return replace(self, rasters=self.rasters.where(meets))
+
     def in_standard_tiles(self) -> HazardMaps:
         """The same maps, for results that are about tiles and so depend on their size."""
         return replace(self, tile_size=TILE_SIZE)
@@ -72,7 +80,8 @@ class HazardMaps:
         return self.rasters.select("path", "return_period", without_pixels("raster").alias("raster"))
 
     def tiles(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The tiles with their pixels. Files are read only as far as is needed to include the `wanted` ones."""
+        """The tiles with their pixels. Only the maps that hold one of the `wanted` tiles are cut."""
         if "file" in self.rasters.columns:
             return read_tiles(self.rasters, bands=1, size=self.tile_size, wanted=wanted)
-        return explode_tiles(spread(self.rasters, "path"), self.tile_size, self.tile_size)
+        sheets = spread(self.rasters, "path")
+        return explode_tiles(sheets if wanted is None else sheets.join(wanted, "path", "semi"), self.tile_size, self.tile_size)

@@ -35,10 +35,10 @@ def hazard_tile_ingest(
     """
     is_hazard = F.col("path").startswith("landslide/") | F.col("return_period").isin(*periods)
     maps = HazardMaps.delivered(spark, data_dir).rasters.where(is_hazard)
-    tiles = read_tiles(Country(spark, data_dir, country).touching_rasters(maps), bands=1)
+    tiles = read_tiles(Country(spark, data_dir, country).touching_rasters(maps), bands=1, summary_as="band")
     for hazard in ("flood", "landslide"):
         tiles.where(F.col("path").startswith(f"{hazard}/")).createOrReplaceTempView(f"{hazard}_tiles")
-    return _described(tiles).selectExpr(
+    return tiles.withColumn("footprint", footprint("raster")).selectExpr(
         *TILE_KEY,
         "substring_index(path, '/', -1) AS file_name",
         "return_period",
@@ -54,7 +54,7 @@ def raster_tile_table(spark: SparkSession, data_dir: str, output: str | None = N
     tiles = HazardMaps.stored(spark, data_dir).in_standard_tiles().tiles()
     stored = store_tiles(tiles, output_folder(spark, output, "hazard-tiles"))
     statistics = (f"band.{statistic} AS {statistic}_value" for statistic in ("min", "max", "sum"))
-    return _described(stored).selectExpr(
+    return stored.withColumns({"footprint": footprint("raster"), "band": band_summary("raster", 0)}).selectExpr(
         *TILE_KEY,
         "raster.width",
         "raster.height",
@@ -146,7 +146,3 @@ def contiguous_flood_zones(spark: SparkSession, data_dir: str, period: int = 100
 
 def _matches(zones: DataFrame | Staged, maps: HazardMaps) -> DataFrame:
     return match_tiles(zones, "geometry", tile_footprints(maps.headers(), maps.tile_size))
-
-
-def _described(tiles: DataFrame) -> DataFrame:
-    return tiles.withColumns({"footprint": footprint("raster"), "band": band_summary("raster", 0)})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import Box, has_vertices, is_position
 from geoloom.functions.measures import centroid
+from geoloom.functions.predicates import meets_box
 from geoloom.functions.wkb import with_geometry
 from geoloom.runtime import storage
 from geoloom.runtime.staging import spread
@@ -36,6 +37,10 @@ SCHEMAS = {
         pixels array<double>""",
 }
 
+# The usual names of the bounds that GeoParquet stores beside a `geometry` column. A table that lacks one reads it as null.
+COVERINGS = ("bbox", "geometry_bbox")
+_COVERING_COLUMNS = "".join(f", {name} struct<xmin: double, ymin: double, xmax: double, ymax: double>" for name in COVERINGS)
+
 # The table and the class column of each map layer.
 LAYERS = {
     "place": ("places", "categories.primary"),
@@ -93,15 +98,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str, more_columns: str = "") -> DataFrame:
     """A table as stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name] + more_columns).parquet(table_path(data_dir, name))
 
 
-def catalog_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def catalog_table(spark: SparkSession, data_dir: str, name: str, more_columns: str = "") -> DataFrame:
     """A table as stored, read through the catalog so that SQL users find it there afterwards."""
     location = storage.qualify(spark, table_path(data_dir, name))
-    return catalog.declare_table(spark, catalog.table_name(spark, name, location), SCHEMAS[name], location)
+    return catalog.declare_table(spark, catalog.table_name(spark, name, location), SCHEMAS[name] + more_columns, location)
 
 
 def files_root(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -145,14 +150,22 @@ def divisions(spark: SparkSession, data_dir: str, subtype: str) -> DataFrame:
     return decoded(areas).select(F.col("id").alias(f"{subtype}_id"), "geometry")
 
 
-def map_features(spark: SparkSession, data_dir: str, layers: Sequence[str] = FEATURE_LAYERS, read=table) -> DataFrame:
-    """Several layers as one table `(layer, id, class, speed_limit, geometry)`, whose geometry is still WKB."""
+def map_features(
+    spark: SparkSession, data_dir: str, layers: Sequence[str] = FEATURE_LAYERS, read=table, near: Box | None = None
+) -> DataFrame:
+    """Several layers as one table `(layer, id, class, speed_limit, geometry)`, whose geometry is still WKB.
+
+    Where a layer has one of the `COVERINGS`, its scan skips the features whose bounds miss the rectangle `near`.
+    """
 
     def layer(name: str) -> DataFrame:
         source, class_column = LAYERS[name]
         speed_limit = TOP_SPEED if name == "road" else "int(NULL)"
         columns = f"'{name}' AS layer", "id", f"{class_column} AS class", f"{speed_limit} AS speed_limit", "geometry"
-        return read(spark, data_dir, source).selectExpr(*columns)
+        if near is None:
+            return read(spark, data_dir, source).selectExpr(*columns)
+        may_meet = (f"({covering}.xmin IS NULL OR {meets_box.sql(covering, *near)})" for covering in COVERINGS)
+        return read(spark, data_dir, source, _COVERING_COLUMNS).where(" AND ".join(may_meet)).selectExpr(*columns)
 
     return union(map(layer, layers))
 

@@ -23,7 +23,7 @@ def feature_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_within_window(spark: SparkSession, data_dir: str, window: tuple[float, ...] = MAP_WINDOW) -> DataFrame:
     """The places, roads and buildings that meet a rectangle, and whether each lies within it."""
-    features = inputs.decoded(inputs.map_features(spark, data_dir))
+    features = inputs.decoded(inputs.map_features(spark, data_dir, near=Box(*window)))
     return meeting_window(features, "geometry", Box(*window), "is_within").select("layer", "id", "is_within")
 
 
@@ -44,6 +44,7 @@ def places_in_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
         "footprint",
         point_within,
         how="left",
+        left_key="place_id",
     )
     return matches.select("place_id", "building_id", "category", "building_class")
 

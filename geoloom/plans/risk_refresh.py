@@ -1,7 +1,8 @@
 """Keeping a stored table of road-risk scores up to date with map edits.
 
-A version of the table holds the `scores`, the `assets` behind them and the edits `applied` so far, so a run deals with
-new edits alone. The classic rules are used, because under them a score depends on nothing outside its cell.
+Each run files the `edits` that it has not seen as a batch, and then writes just the `features` and `scores` that they
+change, under the batch's number. A batch that was filed but not finished is taken up by the next run. The classic rules
+are used, because under them a score depends on nothing outside its cell.
 """
 
 from __future__ import annotations
@@ -23,12 +24,15 @@ from geoloom.plans.assets import FEATURE_KEY, Country, as_assets
 from geoloom.plans.corridor import Corridor
 from geoloom.plans.hazard_maps import HazardMaps
 from geoloom.plans.road_risk import GRIDS, SCORED_PERIODS, classic_scores
-from geoloom.runtime.staging import Staged, checkpoint, stage
+from geoloom.runtime.staging import Staged, checkpoint, spread, stage
 from geoloom.runtime.storage import output_folder
-from geoloom.sources.snapshots import Snapshots
+from geoloom.sources.snapshots import Snapshots, load_table
+from geoloom.streaming.sinks import UpsertTable
 
 log = logging.getLogger(__name__)
 
+_ASSET = (*FEATURE_KEY, "asset", "speed_limit", "geometry")
+
 
 def road_risk_incremental_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, country: str = "NL", grid: str = "hexagons"
@@ -37,43 +41,48 @@ def road_risk_incremental_refresh(
 
     The first run scores the unedited map to begin with. `rescored` marks the cells that this run worked out anew.
     """
-    versions = Snapshots(spark, output_folder(spark, output, "road-risk-table"))
+    root, feed = output_folder(spark, output, "road-risk-table"), inputs.table(spark, data_dir, "feature_changes")
     area, cells, maps = Country(spark, data_dir, country), GRIDS[grid], HazardMaps.stored(spark, data_dir)
-    feed = edits.usable(edits.parse_edits(inputs.table(spark, data_dir, "feature_changes")))
-    winners = latest(feed.withColumnRenamed("feature_id", "id"), FEATURE_KEY, edits.PRECEDENCE)
+    batches, features = Snapshots(spark, f"{root}/edits"), UpsertTable(spark, f"{root}/features", FEATURE_KEY)
+    scores = UpsertTable(spark, f"{root}/scores", cells.keys)
 
     def scores_of(assets: DataFrame, only: Staged | None = None) -> DataFrame:
-        corridor = Corridor(area, assets, cells, only)
-        return classic_scores(corridor, maps, SCORED_PERIODS).withColumn("rescored", F.lit(True))
-
-    if not versions.folders():
-        assets, no_edits = checkpoint(_as_scored(area.assets())), winners.select("change_id").where("false")
-        versions.save_together({"scores": scores_of(assets), "assets": assets, "applied": no_edits})
-    scores, assets, applied = (versions.read(name=name) for name in ("scores", "assets", "applied"))
-
-    fresh = stage(winners.join(applied, "change_id", "anti"))
-    assets, changed = _edit_assets(assets, fresh, area)
-    dirty = _cells_touched(changed, cells)
-    log.info("%d new edits touch %d cells", fresh.rows, dirty.rows)
-
-    dirty_area = AreaIndex(dirty.select("outline"), "outline", WORLD.xmax - WORLD.xmin)
-    rescored = scores_of(checkpoint(dirty_area.filter_shapes(assets, FEATURE_KEY)), only=dirty)
-    unchanged = scores.join(dirty.join_side(), list(cells.keys), "anti").withColumn("rescored", F.lit(False))
-    applied = applied.union(fresh.frame.select("change_id"))
-    versions.save_together({"scores": unchanged.unionByName(rescored), "assets": assets, "applied": applied})
-    return versions.read(name="scores").drop("outline")
-
-
-def _edit_assets(assets: DataFrame, fresh: Staged, area: Country) -> tuple[DataFrame, DataFrame]:
-    """The assets after the edits, and those that the edits took away or added."""
-    edited = fresh.select(*FEATURE_KEY).join_side()
+        return classic_scores(Corridor(area, assets, cells, only), maps, SCORED_PERIODS).drop("outline")
+
+    if not scores.has(0):
+        batches.save(feed.where("false"), 0)
+        unedited = "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
+        features.upsert(_as_scored(area.assets()).selectExpr(*_ASSET, *unedited), 0)
+        scores.upsert(scores_of(features.read(0)).withColumn("batch", F.lit(0)), 0)
+    batches.save(feed.join(load_table(spark, *batches.folders().values()).select("change_id"), "change_id", "anti"))
+
+    unfinished = [batch for batch in batches.folders() if not scores.has(batch)]
+    for batch in unfinished:
+        fresh = stage(features.newer(_edited_features(batches.read(batch), area), edits.PRECEDENCE, batch - 1))
+        features.upsert(fresh.frame, batch)
+        changed = features.read(batch - 1, only=fresh).unionByName(fresh.frame)
+        dirty = _cells_touched(changed.where("asset IS NOT NULL"), cells)
+        log.info("%d edited features touch %d cells", fresh.rows, dirty.rows)
+
+        dirty_area = AreaIndex(dirty.select("outline"), "outline", WORLD.xmax - WORLD.xmin)
+        rescored = scores_of(checkpoint(dirty_area.filter_shapes(features.read(batch), FEATURE_KEY)), only=dirty)
+        # A cell that has lost its last motorway stays in the table without a score.
+        every_dirty = dirty.frame.select(*cells.keys).join(rescored, list(cells.keys), "left")
+        scores.upsert(every_dirty.withColumn("batch", F.lit(batch)), batch)
+    current = scores.read().where("risk_score IS NOT NULL")
+    return current.withColumn("rescored", F.col("batch") >= unfinished[0]).drop("batch")
+
+
+def _edited_features(changes: DataFrame, area: Country) -> DataFrame:
+    """What each usable edit makes of its feature. Unless that is an asset of the country, only its key is left."""
+    parsed = edits.usable(edits.parse_edits(spread(changes, "change_id"))).withColumnRenamed("feature_id", "id")
+    winners = stage(latest(parsed, FEATURE_KEY, edits.PRECEDENCE))
     # Edits carry no speed rules, so an edited road keeps those that it has on the map.
     roads = inputs.map_features(area.spark, area.data_dir, ["road"])
-    speeds = roads.join(edited, FEATURE_KEY, "semi").select(*FEATURE_KEY, "speed_limit")
-    upserts = as_assets(fresh.frame.where("NOT deleted")).join(speeds, FEATURE_KEY, "left")
-    added = checkpoint(_as_scored(area.touching(upserts)).select(*assets.columns))
-    removed, kept = (assets.join(edited, FEATURE_KEY, how) for how in ("semi", "anti"))
-    return kept.unionByName(added), removed.unionByName(added)
+    speeds = roads.join(winners.select(*FEATURE_KEY).join_side(), FEATURE_KEY, "semi").select(*FEATURE_KEY, "speed_limit")
+    upserts = as_assets(winners.frame.where("NOT deleted")).join(speeds, FEATURE_KEY, "left")
+    assets = _as_scored(area.touching(upserts)).select(*_ASSET)
+    return winners.frame.select(*FEATURE_KEY, *edits.PRECEDENCE).join(assets, FEATURE_KEY, "left")
 
 
 def _cells_touched(changed: DataFrame, grid: Grid) -> Staged:

@@ -10,7 +10,7 @@ from geoloom.functions.geometry import is_position, num_vertices, point
 from geoloom.functions.measures import area, length
 from geoloom.functions.wkb import wkb_hex
 from geoloom.functions.wkt import to_wkt
-from geoloom.operators.aggregates import line_through, route_legs
+from geoloom.operators.aggregates import line_of_paths, path_through, route_legs
 from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.joins import largest_extent, stage_shapes
 from geoloom.operators.keyed import balanced_join
@@ -22,6 +22,9 @@ from geoloom.runtime.tasks import with_column_once
 
 STOP_ORDER = ("stop_no", "stop_id")
 
+# A route is sorted in stretches of this many stop numbers, which tasks share out.
+_STOPS_PER_STRETCH = 1024
+
 # Nearer to a pole than this, a buffer is no longer a sensible polygon in degrees.
 _BUFFERED_LATITUDE = 89
 
@@ -57,14 +60,22 @@ def places_in_city_buffers(spark: SparkSession, data_dir: str, metres: float = 1
 def city_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line through the stops of each route that has two or more, with its end cities and its length."""
     order = F.struct(*STOP_ORDER)
+    stretch = F.floor(F.col("stop_no") / _STOPS_PER_STRETCH).alias("stretch")
     routes = (
         _route_stops(spark, data_dir)
-        .groupBy("route_id")
+        .groupBy("route_id", stretch)
         .agg(
-            F.count("*").cast("int").alias("n_stops"),
+            F.count("*").alias("n_stops"),
             F.min_by("city", order).alias("first_city"),
             F.max_by("city", order).alias("last_city"),
-            line_through(*POSITION, STOP_ORDER).alias("line"),
+            path_through(*POSITION, STOP_ORDER).alias("path"),
+        )
+        .groupBy("route_id")
+        .agg(
+            F.sum("n_stops").cast("int").alias("n_stops"),
+            F.min_by("first_city", "stretch").alias("first_city"),
+            F.max_by("last_city", "stretch").alias("last_city"),
+            line_of_paths("path", "stretch").alias("line"),
         )
     )
     measures = {"length_deg": length("line"), "wkb_hex": wkb_hex("line")}

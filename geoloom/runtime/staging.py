@@ -25,7 +25,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed frame with its row count, its size in memory and any further aggregates asked for."""
+    """A frame with its row count, its size in memory and any further aggregates asked for."""
 
     frame: DataFrame
     rows: int
@@ -51,13 +51,7 @@ class Staged:
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Checkpoint `frame`, computing its size and the named aggregates along the way."""
     name = f"stage-{unique_token()}"
-    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    observed = frame.observe(
-        name,
-        F.expr("count(1) AS _rows"),
-        F.expr(f"coalesce(sum(8L + {row_size}), 0) AS _size"),
-        *(metric.alias(label) for label, metric in metrics.items()),
-    )
+    observed = frame.observe(name, *_measures(frame, metrics))
     stored = checkpoint(observed)
     # An `Observation` would wait for a listener event, which a busy application may drop, and in Spark 4.1 it
     # leaves the session unserialisable, which breaks MLlib models.
@@ -65,6 +59,12 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     return Staged(stored, values.pop("_rows"), values.pop("_size"), values)
 
 
+def measure(frame: DataFrame, **metrics: Column) -> Staged:
+    """`stage` without the checkpoint, for a deterministic frame that is cheaper to compute again than to store."""
+    values = frame.agg(*_measures(frame, metrics)).first().asDict()
+    return Staged(frame, values.pop("_rows"), values.pop("_size"), values)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of `frame` in the shared folder, without measuring it."""
     shared_folder(frame.sparkSession)
@@ -96,6 +96,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def _measures(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
+    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    sizes = F.expr("count(1) AS _rows"), F.expr(f"coalesce(sum(8L + {row_size}), 0) AS _size")
+    return [*sizes, *(metric.alias(label) for label, metric in metrics.items())]
+
+
 def _fixed_size(data_type: T.DataType) -> int | None:
     if isinstance(data_type, T.StructType):
         sizes = [_fixed_size(field.dataType) for field in data_type]

@@ -71,11 +71,13 @@ def file_extents(spark: SparkSession, path: str) -> DataFrame:
 
 def _stored_geometry(field: StructField) -> Column:
     """Extending the stored bounds, instead of building a new struct, is what lets filters through to the scan."""
+    bounds = F.col(bounds_column(field.name))
     if ONLY_POINTS.items() <= field.metadata.items():
-        kind, parts = f"tinyint({POINT})", F.expr(f"CAST(array() AS {PARTS})")
+        # As bare constants these would not be nullable, and the casts that SQL functions then add would hide them.
+        kind, parts = (F.when(bounds.isNotNull(), F.expr(value)) for value in (f"{POINT}Y", f"CAST(array() AS {PARTS})"))
     else:
-        kind, parts = f"tinyint(ascii(string(substr(`{field.name}`, 2, 1))))", from_wkb(field.name).parts
-    return F.col(bounds_column(field.name)).withField("kind", F.expr(kind)).withField("parts", parts)
+        kind, parts = F.expr(f"tinyint(ascii(string(substr(`{field.name}`, 2, 1))))"), from_wkb(field.name).parts
+    return bounds.withField("kind", kind).withField("parts", parts)
 
 
 def _read_foreign(spark: SparkSession, folder: str, window: Box | None, partitions: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import logging
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,10 +14,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from geoloom.functions.pixels import bands_to_arrow
 from geoloom.functions.raster import TILE_SIZE, cut_tiles, raster_sql
-from geoloom.runtime.staging import share_out
+from geoloom.runtime.staging import checkpoint, share_out, stage
 from geoloom.runtime.tasks import Batches, batch_function, map_batches, with_column_once
-from geoloom.sources.files import is_packed, open_file, open_uri
-from geoloom.sources.tiff import Image
+from geoloom.sources.files import is_packed, open_file
+from geoloom.sources.tiff import DAMAGE, Image
+
+log = logging.getLogger(__name__)
 
 _HEADER = pa.struct(
     {
@@ -26,6 +32,8 @@ _HEADER = pa.struct(
 # A task reads this many tiles, side by side, from a file in a tree.
 _TILES_PER_READ = 32
 
+_SUMMARY = pa.struct({"n_pixels": pa.int64(), **dict.fromkeys(("min", "max", "sum"), pa.float64())})
+
 
 def catalog_rasters(files: DataFrame) -> DataFrame:
     """Add to a listing the `raster` without pixels and its `pixel_type`, or else the `problem` with the file."""
@@ -41,13 +49,22 @@ def header_raster_sql(header: str, path: str) -> str:
 
 
 def read_tiles(
-    catalog: DataFrame, bands: int | None = None, size: int = TILE_SIZE, wanted: DataFrame | None = None
+    catalog: DataFrame,
+    bands: int | None = None,
+    size: int = TILE_SIZE,
+    wanted: DataFrame | None = None,
+    band_math: Callable[..., np.ndarray] | None = None,
+    summary_as: str | None = None,
 ) -> DataFrame:
     """One row per tile of each readable raster, with `tile_x`, `tile_y` and the pixels of its first `bands` bands.
 
     Files in a tree are shared out in runs of tiles, so a large image is read by many tasks, each fetching only the
     byte ranges that it needs. Given a table `(path, tile_x, tile_y)` of `wanted` tiles, files and runs that hold none
-    of them are skipped. The `file` column is dropped.
+    of them are skipped. The `file` column is dropped. A file whose pixels turn out to be damaged is logged and gives no
+    tiles at all.
+
+    `band_math` turns the bands into one where they are decoded. It takes an array for each, with NaN for pixels that are
+    not valid. `summary_as` names a further column for the `band_summary` of the first band.
     """
     rasters = catalog.where("raster IS NOT NULL")
     if bands is not None:
@@ -56,21 +73,28 @@ def read_tiles(
     if is_packed(catalog):
         rasters = rasters if wanted is None else rasters.join(wanted, "path", "semi")
     else:
-        runs = rasters.withColumn("raster", F.explode(cut_tiles("raster", size * _TILES_PER_READ, size).tile))
+        runs = rasters.withColumn("_is_split", F.expr(f"raster.height > {size} OR raster.width > {size * _TILES_PER_READ}"))
+        runs = runs.withColumn("raster", F.explode(cut_tiles("raster", size * _TILES_PER_READ, size).tile))
         if wanted is not None:
             run_of_tile = f"tile_y * {size}, (tile_x - tile_x % {_TILES_PER_READ}) * {size}"
             holds_tile = F.expr(f"path = wanted_path AND array(raster.row_off, raster.col_off) = array({run_of_tile})")
             runs = runs.join(wanted.withColumnRenamed("path", "wanted_path"), holds_tile, "semi")
-        rasters = share_out(runs, "path", "raster.row_off", "raster.col_off")
+        runs = checkpoint(share_out(runs, "path", "raster.row_off", "raster.col_off"))
+        split = runs.where("_is_split").select("path", "file", cut_tiles("raster", size, size).tile.alias("tiles"))
+        damaged = stage(map_batches(split, _find_damaged, "path string"))
+        rasters = runs.drop("_is_split").join(damaged.join_side(), "path", "anti")
 
     carried = F.struct(*(name for name in rasters.columns if name not in ("file", "raster")))
     tiles = rasters.select("file", carried.alias("row"), cut_tiles("raster", size, size).tile.alias("tiles"))
     schema = tiles.selectExpr("row", "tiles[0] AS tile", "tiles[0].bands AS bands").schema
-    return map_batches(tiles, _load_tiles, schema).selectExpr(
+    task = functools.partial(_load_tiles, band_math=band_math, summarise=summary_as is not None)
+    computed = {"num_bands": 1, "nodata": "array()"} if band_math else {}
+    return map_batches(tiles, task, schema.add("summary", from_arrow_type(_SUMMARY))).selectExpr(
         "row.*",
         f"int(tile.col_off div {size}) AS tile_x",
         f"int(tile.row_off div {size}) AS tile_y",
-        f"{raster_sql('tile', bands='bands')} AS raster",
+        f"{raster_sql('tile', bands='bands', **computed)} AS raster",
+        *([f"summary AS {summary_as}"] if summary_as else []),
     )
 
 
@@ -82,30 +106,57 @@ def read_header(files: pa.Array) -> pa.Array:
         with open_file(file) as handle:
             try:
                 return Image(handle).header()
-            except (ValueError, LookupError, TypeError, ArithmeticError) as problem:
+            except DAMAGE as problem:
                 return {"problem": f"{type(problem).__name__}: {problem}"}
 
     return pa.array([describe(file) for file in files], _HEADER)
 
 
-def with_pixels(raster: pa.StructArray) -> pa.StructArray:
-    """Inside a task: an array of one raster, with its pixels read from its `path` if they are not loaded yet."""
-    if raster.null_count or raster[0]["bands"].is_valid:
-        return raster
-    with open_uri(raster[0]["path"].as_py()) as handle:
-        bands = bands_to_arrow([_read_window(Image(handle), raster[0])])
-    return pa.StructArray.from_arrays([*raster.flatten()[:-1], bands], raster.type.names).cast(raster.type)
+def read_window(image: Image, raster: pa.StructScalar) -> np.ndarray:
+    """Inside a task: the pixels of a raster that is a window onto `image`."""
+    return image.read(*(raster[name].as_py() for name in ("col_off", "row_off", "width", "height", "num_bands")))
 
 
-def _read_window(image: Image, raster: pa.StructScalar) -> np.ndarray:
-    return image.read(*(raster[name].as_py() for name in ("col_off", "row_off", "width", "height", "num_bands")))
+def _read_all(image: Image, tiles: pa.StructArray) -> Iterable[np.ndarray] | None:
+    """The pixels of every tile, or None if any are damaged. More than a task may hold are first read through."""
+    try:
+        if len(tiles) <= _TILES_PER_READ:
+            return [read_window(image, tile) for tile in tiles]
+        for tile in tiles:
+            read_window(image, tile)
+        return (read_window(image, tile) for tile in tiles)
+    except DAMAGE as problem:
+        log.warning("%s is set aside: %s", tiles[0]["path"], problem)
+        return None
+
+
+def _find_damaged(batches: Batches) -> Batches:
+    for batch in batches:
+        for row, (file, tiles) in enumerate(zip(batch["file"], batch["tiles"])):
+            with open_file(file) as handle:
+                if _read_all(Image(handle), tiles.values) is None:
+                    yield batch.select(["path"]).slice(row, 1)
 
 
-def _load_tiles(batches: Batches) -> Batches:
+def _load_tiles(batches: Batches, band_math: Callable[..., np.ndarray] | None, summarise: bool) -> Batches:
     for batch in batches:
         for row, (file, tiles) in enumerate(zip(batch["file"], batch["tiles"])):
             with open_file(file) as handle:
-                image, carried = Image(handle), batch["row"].take([row])
-                for place, tile in enumerate(tiles.values):
-                    bands = bands_to_arrow([_read_window(image, tile)])
-                    yield pa.record_batch({"row": carried, "tile": tiles.values.take([place]), "bands": bands})
+                carried, fills = batch["row"].take([row]), tiles[0]["nodata"].as_py()
+                for place, pixels in enumerate(_read_all(Image(handle), tiles.values) or ()):
+                    valid = np.where(np.isin(pixels, fills), np.nan, pixels) if band_math or summarise else None
+                    if band_math:
+                        pixels = valid = band_math(*valid)[None]
+                    yield pa.record_batch(
+                        {
+                            "row": carried,
+                            "tile": tiles.values.take([place]),
+                            "bands": bands_to_arrow([pixels]),
+                            "summary": pa.array([_summary(valid[0]) if summarise else None], _SUMMARY),
+                        }
+                    )
+
+
+def _summary(band: np.ndarray) -> tuple:
+    values = band[~np.isnan(band)]
+    return (len(values), values.min(), values.max(), values.sum()) if len(values) else (0, None, None, None)

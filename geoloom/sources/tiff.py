@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
+from geoloom.functions.arrays import offsets_of, unaligned
 from geoloom.functions.raster import TILE_SIZE
 from geoloom.sources.files import read_exactly
 
@@ -46,6 +47,14 @@ _PROJECTED_CRS_KEY, _GEOGRAPHIC_CRS_KEY = 3072, 2048
 # The first bytes of a file give the `struct` format of its offsets.
 _OFFSET_FORMATS = {b"II*\0": "<I", b"MM\0*": ">I", b"II+\0": "<Q", b"MM\0+": ">Q"}
 
+# What reading a file raises if the file itself is at fault, and not the storage.
+DAMAGE = ValueError, LookupError, TypeError, ArithmeticError, zlib.error
+
+# LZW's control codes, and the width and first bit of each code that follows a clearing of its table.
+_CLEAR, _END = 256, 257
+_CODE_BITS = np.array([min((_END + 1 + place).bit_length(), 12) for place in range(4096)])
+_CODE_STARTS = offsets_of(_CODE_BITS)
+
 
 class Image:
     """The first image of an open TIFF file. Its strips or tiles are *blocks*."""
@@ -152,28 +161,32 @@ def _read_tags(handle: pa.NativeFile) -> tuple[str, dict[str, np.ndarray]]:
 
 def _inflate_lzw(data: bytes) -> bytes:
     """TIFF's LZW: codes of 9 to 12 bits, most significant bit first, that widen one code early."""
-    clear, end = 256, 257
-    roots = [bytes([value]) for value in range(clear)] + [b"", b""]
-    table, pieces, previous = list(roots), [], b""
-    pending = pending_bits = 0
-    for byte in data:
-        pending, pending_bits = (pending << 8) | byte, pending_bits + 8
-        width = min((len(table) + 1).bit_length(), 12)
-        if pending_bits < width:
-            continue
-        pending_bits -= width
-        code, pending = divmod(pending, 1 << pending_bits)
-        if code == end:
-            break
-        if code == clear:
-            table, previous = list(roots), b""
-            continue
-        piece = table[code] if code < len(table) else previous + previous[:1]
-        if previous:
-            table.append(previous + piece[:1])
-        pieces.append(piece)
-        previous = piece
-    return b"".join(pieces)
+    words, bit, runs = unaligned(data + bytes(4), ">u4"), 0, []
+    while True:
+        count = np.searchsorted(_CODE_STARTS[1:], 8 * len(data) - bit, "right")
+        starts, widths = bit + _CODE_STARTS[:count], _CODE_BITS[:count]
+        codes = words[starts >> 3] >> (32 - widths - (starts & 7)) & (1 << widths) - 1
+        length = np.append((codes == _CLEAR) | (codes == _END), True).argmax()
+        runs.append(_expand_codes(codes[:length]) if length else b"")
+        if length == count or codes[length] == _END:
+            return b"".join(runs)
+        bit += _CODE_STARTS[length + 1]
+
+
+def _expand_codes(codes: np.ndarray) -> bytes:
+    """A phrase repeats the output of an earlier code and the byte after it. Chains of these are followed by doubling."""
+    places, is_phrase = np.arange(len(codes)), codes > _END
+    earlier = np.where(is_phrase, codes - _END - 1, places)
+    if (is_phrase & (earlier >= places)).any():
+        raise ValueError("An LZW code is used before it is defined")
+    depths, roots = is_phrase.astype(np.int64), earlier
+    while is_phrase[roots].any():
+        depths, roots = depths + depths[roots], roots[roots]
+    starts = offsets_of(depths + 1)
+    sources = np.arange(starts[-1]) + np.repeat(starts[earlier] - starts[:-1], depths + 1)
+    while ((further := sources[sources]) != sources).any():
+        sources = further
+    return np.repeat(codes.astype(np.uint8), depths + 1)[sources].tobytes()
 
 
 # Decompression by the value of the TIFF compression tag.

@@ -13,6 +13,7 @@ from geoloom.functions import (
     h3,
     hull,
     measures,
+    overlay,
     predicates,
     raster,
     sphere,
@@ -25,7 +26,7 @@ from geoloom.functions.geometry import GEOMETRY, MULTIPOINT, PARTS, POINT
 from geoloom.functions.raster import RASTER
 from geoloom.runtime.tasks import BatchFunction
 from geoloom.sources import geotiff
-from geoloom.sql import row_functions
+from geoloom.sql import h3_arrays, loaded_rasters
 
 _SHAPE, _PAIR, _IMAGE = f"g {GEOMETRY}", f"a {GEOMETRY}, b {GEOMETRY}", f"r {RASTER}"
 
@@ -39,19 +40,27 @@ def _for_points(body: str) -> str:
         WHEN g.xmin IS NOT NULL THEN {body} END"""
 
 
-def _related(predicate: str, native_case: str = "false", native_test: str = "NULL") -> str:
-    """A predicate whose Python step sees only the pairs that have meeting bounds and no native test."""
-    needs_python = f"NOT ({native_case}) AND {predicates.bounds_meet.sql('a', 'b')}"
-    relation = f"geoloom_relation({only_if.sql(needs_python, 'a')}, {only_if.sql(needs_python, 'b')})"
+def _related(predicate: str, for_points: str | None = None) -> str:
+    """A predicate whose Python step sees only pairs with meeting bounds, and no point `b` if there is a test for those.
+
+    Only fields of `b` are mentioned, so where it is known to be a point Catalyst removes the Python step altogether.
+    """
+    is_general = "true" if for_points is None else f"b.kind > {POINT}"
+    needs_python = f"{is_general} AND {predicates.bounds_meet.sql('a', 'b')}"
+    b = geometry.from_fields.sql(*geometry.bounds_of("b"), "b.kind", "b.parts")
+    relation = f"geoloom_relation({only_if.sql(needs_python, 'a')}, {only_if.sql(needs_python, b)})"
     holds = f"{relation} IN ({', '.join(map(repr, topology.RELATIONS_OF[predicate]))})"
-    return predicates.if_bounds_meet("a", "b", f"IF(NOT ({native_case}), {holds}, {native_test})")
+    return predicates.if_bounds_meet("a", "b", f"IF({is_general}, {holds}, {for_points or 'NULL'})")
 
 
 def _constructors() -> dict:
     members = f"flatten(transform(sort_array(points), g -> {_for_points(geometry.members.sql('g'))}))"
     bounds = ", ".join(f"{bound} double" for bound in geometry.BOUNDS)
+    # Spark casts a function's result unless its fields stay nullable, and such a cast would hide that it is a point.
+    known = "x IS NOT NULL AND y IS NOT NULL"
+    fields = (f"IF({known}, {value}, NULL)" for value in ("x", "y", "x", "y", POINT, "array()"))
     return {
-        "st_point": _function("x double, y double", geometry.point.sql("x", "y")),
+        "st_point": _function("x double, y double", f"IF({known}, {geometry.from_fields.sql(*fields)}, NULL)"),
         "st_polygonfromenvelope": _function(bounds, geometry.rectangle.sql(*geometry.BOUNDS)),
         "st_makeline": _function(f"stops array<{GEOMETRY}>", geometry.make_line.sql("stops")),
         "geoloom_multipoint": _function(f"parts {PARTS}", geometry.from_parts.sql(MULTIPOINT, "parts")),
@@ -76,6 +85,8 @@ def _measures() -> dict:
         "st_npoints": _function(_SHAPE, geometry.num_vertices.sql("g")),
         "st_area": _function(_SHAPE, measures.area.sql("g")),
         "st_length": _function(_SHAPE, measures.length.sql("g")),
+        "st_lengthsphere": _function(_SHAPE, sphere.length_m.sql("g")),
+        "st_intersection": _function(_PAIR, overlay.clip_line.sql("a", "b")),
         "st_distancesphere": _function(_PAIR, sphere.great_circle_m.sql("st_x(a)", "st_y(a)", "st_x(b)", "st_y(b)")),
         "st_envelope": _function(_SHAPE, geometry.rectangle.sql(*geometry.bounds_of("g"))),
         "st_centroid": _function(_SHAPE, measures.centroid.sql("g")),
@@ -87,42 +98,28 @@ def _measures() -> dict:
 
 def _predicates() -> dict:
     """`st_intersects` and `st_containspoint` have no Python step, so they also work in the ON of an outer join."""
-    point_in_polygon = f"b.kind = {POINT} AND {geometry.is_polygonal.sql('a')}"
-    strictly_inside = f"{predicates.locate.sql(geometry.edges.sql('a'), 'b.xmin', 'b.ymin')} = {predicates.INSIDE}"
-    contains = _related("contains", "is_native", strictly_inside)
+    contains = _related("contains", predicates.in_interior.sql("a", "b.xmin", "b.ymin"))
     others = "equals", "covers", "overlaps", "crosses", "touches"
     return {
         "geoloom_relation": topology.relation,
         "st_intersects": _function(_PAIR, predicates.intersects.sql("a", "b")),
         "st_containspoint": _function(_PAIR, predicates.contains_point.sql("a", "b")),
-        "geoloom_contains": _function(f"{_PAIR}, is_native boolean", contains),
-        "st_contains": _function(_PAIR, f"geoloom_contains(a, b, {point_in_polygon})"),
-        "st_within": _function(_PAIR, "st_contains(b, a)"),
+        "st_contains": _function(_PAIR, contains),
+        "st_within": _function(f"b {GEOMETRY}, a {GEOMETRY}", contains),
         **{f"st_{name}": _function(_PAIR, _related(name)) for name in others},
     }
 
 
 def _grid_cells() -> dict:
-    """Without `full_cover`, a polygon gets the H3 cells whose middle it holds."""
-
-    def middle(g: str) -> tuple[str, str]:
-        return f"({g}.xmin + {g}.xmax) / 2", f"({g}.ymin + {g}.ymax) / 2"
-
-    holds_middle = f"{predicates.locate.sql(geometry.edges.sql('g'), *middle('cell'))} = {predicates.INSIDE}"
-    wanted = f"""IF(full_cover OR NOT {geometry.is_polygonal.sql("g")},
-        {predicates.intersects.sql("g", "cell")}, {holds_middle})"""
-    chosen = f"array_compact(zip_with(ids, st_h3togeom(ids), (id, cell) -> IF({wanted}, id, NULL)))"
-    cover = "geoloom_h3_choose(g, geoloom_h3_candidates(g, resolution), full_cover)"
+    middle = "(g.xmin + g.xmax) / 2", "(g.ymin + g.ymax) / 2"
     return {
-        "st_geohash": _function(f"{_SHAPE}, n int", cells.geohash.sql(*middle("g"), "n")),
+        "st_geohash": _function(f"{_SHAPE}, n int", cells.geohash.sql(*middle, "n")),
         "geoloom_s2_cell": cells.s2_cell,
         "st_s2cellids": _function(f"{_SHAPE}, n int", _for_points("array(geoloom_s2_cell(g.xmin, g.ymin, n))")),
         "geoloom_h3_cell": h3.h3_cell,
         "st_h3cell": _function(f"{_SHAPE}, n int", _for_points("geoloom_h3_cell(g.xmin, g.ymin, n)")),
-        "st_h3togeom": row_functions.h3_outlines,
-        "geoloom_h3_candidates": row_functions.h3_candidates,
-        "geoloom_h3_choose": _function(f"{_SHAPE}, ids array<bigint>, full_cover boolean", chosen),
-        "st_h3cellids": _function(f"{_SHAPE}, resolution int, full_cover boolean", cover),
+        "st_h3togeom": h3_arrays.h3_outlines,
+        "st_h3cellids": h3_arrays.h3_cover,
     }
 
 
@@ -140,7 +137,7 @@ def _rasters() -> dict:
         "geoloom_tiff_header": geotiff.read_header,
         "geoloom_from_header": _function(f"header {geotiff.read_header.return_type}, uri string", described),
         "rs_frompath": _function("uri string", f"geoloom_from_header({header}, uri)"),
-        "rs_loadpixels": row_functions.load_pixels,
+        "rs_loadpixels": loaded_rasters.load_pixels,
         "rs_numbands": _function(_IMAGE, "r.num_bands"),
         "rs_bandpath": _function(_IMAGE, "r.path"),
         "rs_envelope": _function(_IMAGE, raster.footprint.sql("r")),
@@ -148,7 +145,7 @@ def _rasters() -> dict:
         "rs_tileexplode": f"({_IMAGE}, w int, h int) RETURNS TABLE ({tile}) RETURN {tiles}",
         "rs_band": _function(f"{_IMAGE}, n int", raster.band_values.sql("r", "n")),
         "rs_withband": _function(f"{_IMAGE}, pixels array<double>", one_band),
-        "geoloom_zone_values": row_functions.zone_values,
+        "geoloom_zone_values": loaded_rasters.zone_values,
         "rs_zonevalues": _function(f"{_IMAGE}, {_SHAPE}", f"geoloom_zone_values(r, {for_python.sql('g')})"),
         "geoloom_statistic": _function("pixels array<double>, name string", statistic),
         "rs_zonalstats": _function(f"{_IMAGE}, {_SHAPE}, name string", "geoloom_statistic(rs_zonevalues(r, g), name)"),

@@ -54,10 +54,21 @@ def configure(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Set limits so low that from then on the test takes the paths meant for very large inputs."""
+    limits = {
+        settings.BROADCAST_BYTES.key: 0,
+        settings.HOT_KEY_ROWS.key: 10,
+        settings.PAIRS_PER_TASK.key: 200,
+        settings.LINKS_PER_TASK.key: 40,
+    }
+    return lambda: configure({"spark.sql.autoBroadcastJoinThreshold": -1, **limits})
+
+
 @pytest.fixture(params=["small", "large"])
-def either_scale(request, configure):
-    """Run a test as it is, and again with limits so low that it takes the paths meant for very large inputs."""
+def either_scale(request, as_if_large):
+    """Run a test as it is, and again as if its inputs were very large."""
     if request.param == "large":
-        limits = {settings.BROADCAST_BYTES: 0, settings.HOT_KEY_ROWS: 10, settings.LINKS_PER_TASK: 40}
-        configure({"spark.sql.autoBroadcastJoinThreshold": -1, **{limit.key: value for limit, value in limits.items()}})
+        as_if_large()
     return request.param

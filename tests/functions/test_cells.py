@@ -42,6 +42,11 @@ def test_well_known_keys(spark):
         (37.7752702151959, -122.418307270836, 9, "8928308280fffff"),
         (40.689167, -74.044444, 10, "8a2a1072b59ffff"),
         (20, 123, 2, "824b9ffffffffff"),
+        (-33.8688, 151.2093, 3, "83be0efffffffff"),
+        (-23.5505, -46.6333, 3, "83a810fffffffff"),
+        (-33.9249, 18.4241, 3, "83ad36fffffffff"),
+        (-34.6037, -58.3816, 3, "83c2e3fffffffff"),
+        (-90, 0, 0, "80f3fffffffffff"),
         (0, 0, 0, "8075fffffffffff"),
         (0, 0, 15, "8f754e64992d6d8"),
     ],
@@ -52,7 +57,15 @@ def test_well_known_h3_ids(latitude, longitude, resolution, cell):
 
 def test_well_known_h3_outline():
     (outline,) = hexagon_outlines([0x85283473FFFFFFF]).values()
-    assert pytest.approx((-121.91508032705622, 37.271355866731895), abs=1e-11) in outline.vertices
+    corners = [
+        (-121.91508032705622, 37.271355866731895),
+        (-121.86222328902491, 37.353926450852256),
+        (-121.9235499963016, 37.42834118609435),
+        (-122.0377349642703, 37.42012867767778),
+        (-122.09042892904395, 37.33755608435298),
+        (-122.02910130919, 37.26319797461824),
+    ]
+    assert np.allclose(sorted(outline.vertices[:-1]), sorted(corners), rtol=0, atol=1e-11)
 
 
 @pytest.mark.parametrize("resolution", range(4))

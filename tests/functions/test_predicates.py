@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 from geoloom.functions import predicates, topology
 from geoloom.functions.geometry import GEOMETRY
@@ -67,3 +68,20 @@ def test_nearly_collinear_points_are_decided_exactly(spark):
     pairs = [(triangle, Shape.point(0.5 + i * 2**-53, 0.5 + j * 2**-53)) for i, j in steps]
     expected = ["borders" if i == j else "contains" if i < j else "disjoint" for i, j in steps]
     assert_same_rows(decide(spark, pairs, topology.relation), enumerate(expected))
+
+
+def test_points_within_rounding_of_a_slanted_edge_are_placed_exactly(spark):
+    chance, pairs, expected = random.Random(3), [], []
+    for number in range(2000):
+        scale = chance.choice([1e-9, 1, 100])
+        (x1, y1), (x2, y2) = sorted((chance.uniform(-scale, scale), chance.uniform(-scale, scale)) for _ in range(2))
+        if number % 4 == 0:
+            y1, y2 = 4 * x1, 4 * x2
+        share = chance.random()
+        x, y = x1 + share * (x2 - x1), y1 + share * (y2 - y1)
+        pairs.append((Shape(3, [[[(x1, y1), (x2, y2), (x1, 9 * scale), (x1, y1)]]]), Shape.point(x, y)))
+        x1, y1, x2, y2, x, y = map(Fraction, (x1, y1, x2, y2, x, y))
+        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+        expected.append((number, side >= 0, side > 0, side >= 0))
+    assert len({row[1:] for row in expected}) == 3
+    assert_same_rows(decide(spark, pairs, predicates.intersects, predicates.contains_point, topology.covers), expected)

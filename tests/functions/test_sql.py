@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
+from geoloom.functions.geometry import point
 from geoloom.sources.geoparquet import read_geoparquet
-from geoloom.sources.geoparquet_writer import write_geoparquet
+from geoloom.sources.geoparquet_writer import ONLY_POINTS, write_geoparquet
 from geoloom.sql import register_functions, spatial_sql
 from tests.support.cells import hexagon_outlines, hexagons_around, s2_of
 from tests.support.compare import assert_same_rows, plan_of
@@ -30,6 +31,10 @@ STOPS = "VALUES (3, 4), (0, 0), (3, 4), (3, 0) AS stops (x, y)"
         (f"ST_Covers({SQUARE}, ST_Point(0, 1))", True),
         (f"ST_Contains({SQUARE}, ST_GeomFromWKT('LINESTRING (0 0, 1 1)'))", True),
         (f"ST_Contains({SQUARE}, NULL)", None),
+        ("ST_Contains(ST_GeomFromWKT('LINESTRING (0 0, 2 2)'), ST_Point(1, 1))", True),
+        ("ST_Contains(ST_GeomFromWKT('LINESTRING (0 0, 2 2)'), ST_Point(2, 2))", False),
+        ("ST_Within(ST_Point(1, 2), ST_GeomFromWKT('MULTIPOINT (1 2, 3 4)'))", True),
+        (f"ST_Length(ST_Intersection(ST_GeomFromWKT('LINESTRING (-4 1, 4 1, 4 9, 9 9)'), {SQUARE}))", 7),
         (f"ST_Overlaps({SQUARE}, ST_Buffer(ST_Point(0, 0), 1))", True),
         (f"ST_Touches({SQUARE}, ST_Point(9, 9))", False),
         ("ST_GeoHash(ST_Point(-97.7431, 30.2672), 5)", "9v6kp"),
@@ -51,6 +56,31 @@ def test_h3_cover_of_a_line(spark):
     assert sorted(found.first()[0]) == sorted(expected)
 
 
+def test_h3_covers_become_rows_in_one_select_item(spark):
+    shapes = [Shape.line([(5, 52), (5.9, 52.4), (5.9, 52)]), Shape.box(4, 50, 4.3, 50.2), Shape.point(3, 3)]
+    frame_of(spark, [*shapes, Shape(2, []), None]).createOrReplaceTempView("shapes")
+    cells = [(n, *cell) for n, shape in enumerate(shapes) for cell in hexagon_outlines(hexagons_around(shape)).items()]
+    question = "SELECT id, EXPLODE(ST_H3CellIDs(geometry, 6, :full)) FROM shapes"
+    met = [(n, cell) for n, cell, outline in cells if outline.intersects(shapes[n])]
+    assert_same_rows(spatial_sql(spark, question, full=True), met)
+    middles = [(n, cell, Shape.point(*Shape.box(*outline.bounds).centroid)) for n, cell, outline in cells]
+    held = [(n, cell) for n, cell, middle in middles if n == 1 and shapes[n].contains(middle)]
+    assert_same_rows(spatial_sql(spark, question, full=False).where("id = 1"), held)
+
+
+def test_points_are_tested_against_a_window_without_python(spark, tmp_path):
+    spark.range(9).createOrReplaceTempView("steps")
+    write_geoparquet(spark.range(9).select("id", point("id", "id").alias("at", metadata=ONLY_POINTS)), str(tmp_path))
+    read_geoparquet(spark, str(tmp_path)).createOrReplaceTempView("stored")
+    for question in (
+        f"SELECT id FROM steps WHERE ST_Within(ST_Point(nullif(id, 7), id), {SQUARE})",
+        f"SELECT id FROM stored WHERE ST_Within(at, {SQUARE})",
+        f"SELECT id FROM stored WHERE ST_Contains({SQUARE}, at)",
+    ):
+        assert "EvalPython" not in plan_of(spatial_sql(spark, question)), question
+        assert_same_rows(spatial_sql(spark, question), [[1], [2], [3]])
+
+
 def test_a_window_filter_in_sql_reaches_the_scan(spark, tmp_path):
     register_functions(spark)
     write_geoparquet(frame_of(spark, [Shape.point(step, step) for step in range(9)]), str(tmp_path))

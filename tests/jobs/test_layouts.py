@@ -1,6 +1,7 @@
 import functools
 import itertools
 import json
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 
 from geoloom.plans import layouts
 from geoloom.plans.inputs import STUDY_WINDOW
+from geoloom.runtime.settings import FILE_BYTES
 from tests.support.cells import geohash_of, hilbert_of, s2_of
 from tests.support.compare import assert_same_rows, grouped, rows_of
 from tests.support.sample import by_position
@@ -97,6 +99,13 @@ def test_hilbert_clustered_rewrite(run, sample, tmp_path):
     assert all(key is None or key in keys[file] for key, _, file in found)
 
 
+def test_the_number_of_files_follows_the_bytes_and_a_crowded_cell_has_its_own(run, sample, configure):
+    configure({FILE_BYTES.key: os.path.getsize(f"{sample.folder}/observations.parquet") // 60})
+    keys = grouped((file, num) for _, num, file in rows_of(run(layouts.hilbert_clustered_rewrite)))
+    assert len(keys) > 30
+    assert all(len(own) == 1 for own in keys.values() if max(own) > len(sample.observations) / 50)
+
+
 def test_file_extent_skipping(run, sample, tmp_path):
     found = rows_of(run(layouts.file_extent_skipping, output=str(tmp_path)))
     totals = len(sample.located), in_window(row.at for row in sample.located)

@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from geoloom.plans import assets, corridor, risk_refresh, road_risk
 from geoloom.sources.geoparquet import read_geoparquet
 from tests.support.cells import hexagon_outlines, hexagons_around
-from tests.support.compare import assert_same_rows, greatest, grouped, least, rows_of
+from tests.support.compare import assert_same_rows, greatest, grouped, least, plan_of, rows_of
 from tests.support.shapes import Layer, Shape
 
 PERIODS = road_risk.SCORED_PERIODS
@@ -214,3 +215,23 @@ def test_refreshing_in_steps_equals_scoring_the_edited_map(spark, sample, tmp_pa
     assert_same_rows([row[:-1] for row in found], rows)
     assert not all(row[-1] for row in found)
     assert_same_rows(refresh(), [(*row, False) for row in rows])
+    written = [sum(f.stat().st_size for f in v.glob("*.parquet")) for v in sorted(tmp_path.glob("out/features/v*"))]
+    assert written[-1] < written[-2] < written[0] / 2
+
+
+def test_sheets_and_features_far_from_the_country_are_never_opened(spark, run, sample, tmp_path):
+    for name in ("division_areas", "places", "buildings"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample.folder}/{name}.parquet")
+    # Made up for the test, and far away: a sheet too large to cut into tiles, and a road whose bounds belie its line.
+    sheets, roads = (pq.read_table(f"{sample.folder}/{name}.parquet") for name in ("hazard_rasters", "road_segments"))
+    huge = {"path": "flood/far_RP10_a.tif", "x0": 100.0, "y0": -40.0, "dx": 1e-9, "dy": -1e-9, "pixels": [1.0]}
+    huge = pa.Table.from_pylist([huge | {"width": 2_000_000_000, "height": 2_000_000_000}], sheets.schema)
+    pq.write_table(pa.concat_tables([sheets, huge]), tmp_path / "hazard_rasters.parquet")
+    line = Shape.line([sample.country.items[0][1].bounds[:2], sample.country.items[0][1].bounds[2:]])
+    road = pa.Table.from_pylist([{"id": "far", "class": "motorway", "geometry": line.wkb()}], roads.schema)
+    road = road.append_column("bbox", [[{"xmin": 100.0, "ymin": -41.0, "xmax": 101.0, "ymax": -40.0}]])
+    pq.write_table(pa.concat_tables([roads, road], promote_options="default"), tmp_path / "road_segments.parquet")
+
+    found = corridor.hex_flood_pivot(spark, str(tmp_path))
+    assert "LessThanOrEqual(x0," in plan_of(found)
+    assert_same_rows(found, run(corridor.hex_flood_pivot))

@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoloom.functions import predicates, topology
 from geoloom.functions.geometry import Box
@@ -9,6 +10,7 @@ from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.filters import meeting_window
 from geoloom.operators.grids import HexGrid, SquareGrid
 from geoloom.operators.joins import meeting_lines, spatial_join
+from geoloom.runtime.settings import PAIRS_PER_TASK
 from tests.support.cells import hexagon_outlines, hexagons_around
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.shapes import Layer, Shape, frame_of, random_shapes
@@ -154,3 +156,12 @@ def test_hexagons_near_cover_a_pentagon_and_high_latitudes(spark):
     }
     assert needed <= set(found)
     assert max(xmax - xmin for xmin, _, xmax, _ in found.values()) < HexGrid(6).largest_cell(80.25)
+
+
+def test_a_cell_that_both_sides_crowd_is_spread_over_tasks(spark, either_scale, configure):
+    configure({PAIRS_PER_TASK.key: 200})
+    spots = frame_of(spark, [Shape.point(0.5, 0.5)] * 90, "spot", "at").coalesce(1)
+    boxes = frame_of(spark, [Shape.box(0.25, 0.25, 0.75, 0.75)] * 90, "box").coalesce(1)
+    pairs = spatial_join(spots, boxes, "at", "geometry", predicates.point_within)
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 90 * 90 and max(per_task) <= sum(per_task) / 2

@@ -111,3 +111,22 @@ def test_unreadable_tiffs_are_reported_and_skipped(spark, deliver):
     problems = [None, "The file is cut off", "The file is not a TIFF", "Compression 7 is not supported"]
     assert_same_rows(catalog.selectExpr("path", "substring_index(problem, ': ', -1)"), zip(files, problems))
     assert_same_rows(read_tiles(catalog).select("path", "raster.bands"), [("a.tif", [[1.5, None]])])
+
+
+def test_a_file_with_a_damaged_block_is_set_aside_whole(spark, deliver):
+    pixels = np.random.default_rng(2).integers(0, 9, (1, 40, 30), "u1")
+    files = {"sound.tif": tiff_bytes(pixels, compression=5)}
+    for compression in (5, 8):
+        # The first strip is overwritten on purpose; the header and the other strips stay sound.
+        content = tiff_bytes(pixels, compression=compression)
+        files[f"damaged-{compression}.tif"] = content[:9] + b"\x7f" * 8 + content[17:]
+    catalog = catalog_rasters(list_files(spark, deliver(files)))
+    for size, tiles in ((4, 80), (64, 1)):
+        assert_same_rows(read_tiles(catalog, size=size).groupBy("path").count(), [("sound.tif", tiles)])
+
+
+def test_lzw_across_table_resets_and_long_runs(spark, deliver):
+    noise = np.random.default_rng(3).integers(0, 256, (7, 3000), "u1")
+    pixels = np.hstack([noise, np.zeros((7, 9000), "u1"), noise % 3])[None]
+    catalog = catalog_rasters(list_files(spark, deliver({"wide.tif": tiff_bytes(pixels, compression=5)})))
+    assert rows_of(read_tiles(catalog, size=15_000).select("raster.bands")) == [([pixels.ravel().tolist()],)]

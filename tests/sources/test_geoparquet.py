@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import Box, point
 from geoloom.functions.predicates import inside_box
-from geoloom.sources.files import list_files
+from geoloom.sources.files import is_packed, list_files
 from geoloom.sources.geoparquet import audit_footers, file_extents, read_geoparquet, read_geoparquet_files
 from geoloom.sources.geoparquet_writer import append_geoparquet, write_geoparquet
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -21,11 +21,12 @@ def diagonal(spark, rows, files=4):
     return spark.range(0, rows, 1, files).withColumn("geometry", point("id", "id"))
 
 
-def foreign_file(shapes, column="geom", **declared):
+def foreign_file(shapes, column="geom", rows_per_group=None, **declared):
     geo = {"version": "1.0.0", "primary_column": column, "columns": {column: {"encoding": "WKB", **declared}}}
     table = pa.table({"n": range(len(shapes)), column: [shape.wkb(">") for shape in shapes]})
     content = io.BytesIO()
-    pq.write_table(table.replace_schema_metadata({"geo": json.dumps(geo)} if column != "plain" else None), content)
+    table = table.replace_schema_metadata({"geo": json.dumps(geo)} if column != "plain" else None)
+    pq.write_table(table, content, rows_per_group)
     return content.getvalue()
 
 
@@ -117,3 +118,13 @@ def test_mixed_deliveries(spark, deliver):
     assert_same_rows(counts, [("long.parquet", "ok", 2.0, 70_000, 0), *rejected])
     audit = audit_footers(listing).select("status", "n_rows", "crs", "ymax")
     assert_same_rows(audit, [("ok", 70_000, None, 4.0), ("no_geo", 1, None, None), ("unreadable", None, None, None)])
+
+
+def test_row_groups_are_shared_out_and_one_damaged_group_rejects_its_file(spark, deliver):
+    sound = foreign_file([Shape.point(n, n) for n in range(600)], rows_per_group=50)
+    # The last row group is overwritten on purpose.
+    at = pq.read_metadata(io.BytesIO(sound)).row_group(11).column(1).data_page_offset
+    listing = list_files(spark, deliver({"a.parquet": sound, "b.parquet": sound[:at] + b"\xff" * 20 + sound[at + 20 :]}))
+    rows = read_geoparquet_files(listing, "n int").withColumn("task", F.spark_partition_id())
+    counts = rows.groupBy("path", "status").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_same_rows(counts, [("a.parquet", "ok", 600, not is_packed(listing)), ("b.parquet", "unreadable", 1, False)])
