@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,28 @@ def with_components(links: Staged) -> DataFrame:
     return balanced_join(links.frame, components, ["a"])
 
 
+def components_by_scenario(links: Staged, closed: Staged, scenarios: Sequence[int]) -> DataFrame:
+    """Each link once per `scenario`, with its `component` when the links `(id, scenario)` in `closed` are taken away.
+
+    A closed link has a null component. The links that are never closed are contracted once for all scenarios, so the
+    graph of each scenario has only those that are at risk.
+    """
+    at_risk = closed.derive(closed.frame.select("id").distinct())
+    safe = links.derive(balanced_join(links.frame, at_risk, ["id"], "anti"))
+    islands, contracted = stage(connected_components(_in_districts(safe, "a", "b"))), links.frame
+    for end in "ab":
+        contracted = balanced_join(contracted, islands.derive(islands.frame.toDF(end, "_island")), [end], "left")
+        contracted = contracted.withColumn(end, F.coalesce("_island", end)).drop("_island")
+
+    each = checkpoint(contracted).withColumn("scenario", F.explode(F.lit(list(scenarios))))
+    each = each.withColumns({end: F.concat_ws(" in ", end, "scenario") for end in "ab"})
+    flags = closed.derive(closed.frame.selectExpr("id", "scenario", "true AS _closed"))
+    each = balanced_join(each, flags, ["id", "scenario"], "left")
+    bridges = balanced_join(each.where("_closed IS NULL"), at_risk, ["id"], "semi")
+    joined = balanced_join(each, stage(connected_components(bridges).toDF("a", "component")), ["a"], "left")
+    return joined.withColumn("component", F.expr("IF(_closed, NULL, coalesce(component, a))")).drop("a", "b", "_closed")
+
+
 def distances_from(links: Staged, length: str, sources: DataFrame, limit: float) -> DataFrame:
     """`(node, distance)` for the nodes at most `limit` along the links from any `node` of `sources`.
 

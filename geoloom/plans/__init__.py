@@ -40,6 +40,7 @@ JOBS = {
         species.species_range_model,
         deliveries.observation_csv_ingest,
         deliveries.observation_geoparquet_etl,
+        deliveries.csv_inferred_schema,
         formats.watersheds_by_state,
         formats.geojson_ingest,
         formats.shapefile_ingest,
@@ -56,6 +57,8 @@ JOBS = {
         regions.sampled_country_counts,
         regions.region_hex_cover,
         regions.county_road_profile,
+        regions.parcel_land_use_by_county,
+        regions.watershed_county_overlay,
         routes.city_buffers,
         routes.places_in_city_buffers,
         routes.city_routes,
@@ -69,6 +72,9 @@ JOBS = {
         roads.road_crossings,
         roads.road_network_components,
         roads.emergency_road_distance,
+        roads.flood_cut_off_roads,
+        roads.motorway_corridor_homes,
+        roads.road_density_sql,
         assets.country_asset_extract,
         corridor.motorway_hex_grid,
         corridor.hex_features,
@@ -84,6 +90,7 @@ JOBS = {
         imagery.ortho_band_index,
         imagery.raster_overviews,
         imagery.parcel_greenness,
+        imagery.ortho_mosaic,
         hazards.hazard_tile_ingest,
         hazards.raster_tile_table,
         hazards.county_flood_zonal_stats,

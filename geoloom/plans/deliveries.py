@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from geoloom.plans.inputs import POSITION, STUDY_WINDOW
 from geoloom.runtime.staging import checkpoint
 from geoloom.runtime.storage import output_folder
 from geoloom.runtime.tasks import with_column_once
+from geoloom.sources.csv_inference import infer_csv
 from geoloom.sources.csv_records import finite_decimal, read_lines, split_fields, utc_time, whole_number
 from geoloom.sources.datasets import Dataset
 from geoloom.sources.geoparquet import read_geoparquet
@@ -96,3 +99,22 @@ def observation_geoparquet_etl(
     write_geoparquet(records.select(narrowed, *ATTRIBUTES), output, files=files)
     in_window = f"{inside_box.sql('location', *STUDY_WINDOW)} AS in_window"
     return read_geoparquet(spark, output).selectExpr(*FLAT_COLUMNS, in_window)
+
+
+def csv_inferred_schema(
+    spark: SparkSession, data_dir: str, x: str = "anonymized_longitude", y: str = "anonymized_latitude"
+) -> DataFrame:
+    """Infer the column types of each folder of deliveries from its values, and report what each column holds.
+
+    The typed records of a folder, with a point `location`, are also left in a view such as `v1_records`.
+    """
+    files = inputs.files(spark, data_dir, "observation_files", "", [""])
+    folders = files.where(F.col("path").contains("/")).select(F.substring_index("path", "/", 1)).distinct()
+    report = []
+    for (folder,) in folders.toLocalIterator():
+        inferred = infer_csv(files.where(F.col("path").startswith(f"{folder}/")), x, y)
+        inferred.records.createOrReplaceTempView(re.sub(r"\W", "_", f"{folder}_records", flags=re.ASCII))
+        report += [(folder, *column, inferred.n_records, inferred.n_points) for column in inferred.columns]
+    columns = """folder string, column_name string, position int, inferred_type string, n_values bigint,
+        n_numbers bigint, n_times bigint, n_records bigint, n_points bigint"""
+    return spark.createDataFrame(report, columns)

@@ -15,6 +15,7 @@ from geoloom.runtime.staging import checkpoint, spread
 from geoloom.runtime.storage import output_folder
 from geoloom.runtime.tasks import with_column_once
 from geoloom.sources import shapefile
+from geoloom.sources.files import list_files
 from geoloom.sources.geojson import read_geojson
 from geoloom.sources.geoparquet import audit_footers, read_geoparquet, read_geoparquet_files
 from geoloom.sources.geoparquet_writer import write_geoparquet
@@ -41,9 +42,12 @@ def boundary_records(spark: SparkSession, data_dir: str, folder: str, field: str
     )
 
 
-def geoparquet_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parcels of every usable GeoParquet delivery, with the `path` of their file."""
-    files = inputs.files(spark, data_dir, "parcel_files", "geoparquet", [".parquet"])
+def geoparquet_parcels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The parcels of every usable GeoParquet file among the deliveries, or else in `folder`, with its `path`."""
+    if folder:
+        files = list_files(spark, folder, suffixes=[".parquet"])
+    else:
+        files = inputs.files(spark, data_dir, "parcel_files", "geoparquet", [".parquet"])
     return read_geoparquet_files(files, PARCEL).where("status = 'ok'").select("path", "properties.*", "geometry")
 
 

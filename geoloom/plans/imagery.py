@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import bounds_of
-from geoloom.functions.raster import WGS84_SRID, band_summary, footprint, map_algebra
+from geoloom.functions.raster import TILE_SIZE, WGS84_SRID, footprint
+from geoloom.operators.mosaic import mosaic
 from geoloom.operators.tiling import TILE_KEY, overviews
 from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import formats, inputs
@@ -14,12 +16,13 @@ from geoloom.runtime.staging import checkpoint
 from geoloom.runtime.storage import output_folder
 from geoloom.sources.files import file_name
 from geoloom.sources.geotiff import read_tiles
+from geoloom.sources.geotiff_writer import write_geotiffs
 from geoloom.sources.tile_table import store_tiles
 
 
-def green_red_index(red: Column, green: Column) -> Column:
+def green_red_index(red: np.ndarray, green: np.ndarray) -> np.ndarray:
     """The normalised difference of green and red: above 0 where plants grow."""
-    return F.try_divide(green - red, green + red)
+    return (green - red) / np.where(green + red == 0, np.nan, green + red)
 
 
 def raster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +48,8 @@ def raster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ortho_band_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the green-red index of every colour photo as georeferenced tiles, and summarise each tile."""
-    tiles = store_tiles(_index_tiles(_colour_photos(spark, data_dir)), output_folder(spark, output, "green-red-index"))
-    return tiles.withColumn("band", band_summary("raster", 0)).selectExpr(
+    tiles = read_tiles(_colour_photos(spark, data_dir), bands=2, band_math=green_red_index, summary_as="band")
+    return store_tiles(tiles, output_folder(spark, output, "green-red-index")).selectExpr(
         *TILE_KEY,
         "raster.width",
         "raster.height",
@@ -59,7 +62,7 @@ def ortho_band_index(spark: SparkSession, data_dir: str, output: str | None = No
 
 def raster_overviews(spark: SparkSession, data_dir: str, factor: int = 8) -> DataFrame:
     """A reduced preview of every band of every aerial photo, scaled to 0-255 for display."""
-    return overviews(read_tiles(_photos(spark, data_dir)), factor)
+    return overviews(read_tiles(_photos(spark, data_dir)), factor, TILE_SIZE)
 
 
 def parcel_greenness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +83,19 @@ def parcel_greenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcels.select("parcel_id").distinct().join(totals, "parcel_id", "left").fillna(0, ["n_pixels", "n_photos"])
 
 
+def ortho_mosaic(
+    spark: SparkSession, data_dir: str, output: str | None = None, pixels_per_degree: int = 32_768
+) -> DataFrame:
+    """Merge the colour photos into one mosaic, the newest on top, write it as GeoTIFF tiles, and summarise each."""
+    photos = inputs.tiff_catalog(spark, data_dir, "ortho").where(f"raster.srid = {WGS84_SRID} AND raster.num_bands >= 3")
+    tiles = read_tiles(photos.select("path", "modified_at", "pixel_type", "file", "raster"), bands=3)
+    merged = mosaic(tiles, ["modified_at", "path"], pixels_per_degree)
+    named = merged.withColumn("name", F.format_string("%06d-%06d", "tile_x", "tile_y"))
+    written = write_geotiffs(named, output_folder(spark, output, "mosaic"))
+    sums = (f"sums[{band}] AS sum_b{band}" for band in range(3))
+    return written.selectExpr("tile_x", "tile_y", "filled_pixels", "n_images AS n_photos", *sums)
+
+
 def _photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.tiff_catalog(spark, data_dir, "ortho").select("path", "file", "raster")
 
@@ -89,4 +105,4 @@ def _colour_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index_tiles(photos: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    return read_tiles(photos, bands=2, wanted=wanted).withColumn("raster", map_algebra("raster", green_red_index))
+    return read_tiles(photos, bands=2, wanted=wanted, band_math=green_red_index)

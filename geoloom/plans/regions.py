@@ -11,6 +11,7 @@ from geoloom.operators.area_index import AreaIndex, stage_areas
 from geoloom.operators.grids import HexGrid
 from geoloom.operators.joins import largest_extent, stage_shapes
 from geoloom.operators.keyed import top_per_group
+from geoloom.operators.overlay import shared_areas
 from geoloom.plans import deliveries, formats, inputs
 from geoloom.plans.inputs import POSITION
 from geoloom.plans.observations import observation_sample
@@ -148,3 +149,41 @@ def county_road_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     names = areas.where("subtype = 'county'").selectExpr("id AS county_id", "name")
     profile = names.join(road_counts, "county_id", "left").join(home_counts, "county_id", "left")
     return profile.fillna(0, ["n_segments", "n_inside", "n_motorways", "n_homes"])
+
+
+def parcel_land_use_by_county(spark: SparkSession, data_dir: str, parcels: str | None = None) -> DataFrame:
+    """Total the parcels of GeoParquet files from other tools by the county of their centroid and by land use.
+
+    `parcels` names a folder of such files to read instead of the deliveries. They are also left in the view `parcels`.
+    """
+    listed = formats.geoparquet_parcels(spark, data_dir, parcels)
+    listed.createOrReplaceTempView("parcels")
+    centred = inputs.at_centroids(listed.select("parcel_id", "land_use", "geometry", area("geometry").alias("area")))
+    return (
+        AreaIndex(inputs.divisions(spark, data_dir, "county"))
+        .join_points(centred, "x", "y", how="left")
+        .groupBy("county_id", "land_use")
+        .agg(
+            F.count("*").alias("n_parcels"),
+            F.count_distinct("parcel_id").alias("n_ids"),
+            F.expr("coalesce(sum(area), 0D) AS area_deg2"),
+        )
+    )
+
+
+def watershed_county_overlay(spark: SparkSession, data_dir: str, least_area: float = 1e-8) -> DataFrame:
+    """The area that each watershed shares with each county, as weights for moving figures from one to the other."""
+    basins = formats.watersheds(spark, data_dir).where("huc6 IS NOT NULL AND geometry IS NOT NULL")
+    whole_basin = F.sum(area("geometry")).over(Window.partitionBy("huc6"))
+    basins = basins.select("huc6", "geometry").distinct().withColumn("basin_area", whole_basin)
+    counties = inputs.divisions(spark, data_dir, "county").withColumn("county_area", area("geometry"))
+    return (
+        shared_areas(basins, counties)
+        .groupBy("huc6", "county_id")
+        .agg(
+            F.sum("shared_area").alias("area_deg2"),
+            F.expr("sum(shared_area / basin_area) AS watershed_share"),
+            F.expr("sum(shared_area / county_area) AS county_share"),
+        )
+        .where(F.col("area_deg2") > least_area)
+    )

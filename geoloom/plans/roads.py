@@ -7,12 +7,37 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.sphere import length_m
 from geoloom.functions.wkb import with_geometry
-from geoloom.operators.joins import meeting_lines
+from geoloom.operators.joins import meeting_lines, stage_shapes
 from geoloom.operators.keyed import balanced_join
-from geoloom.operators.network import distances_from, with_components, with_end_nodes
-from geoloom.operators.proximity import distance_join
+from geoloom.operators.network import components_by_scenario, distances_from, with_components, with_end_nodes
+from geoloom.operators.proximity import distance_join, line_distance_join
+from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import inputs
-from geoloom.runtime.staging import spread, stage
+from geoloom.plans.hazard_maps import HazardMaps
+from geoloom.plans.hazards import COMMON_PERIODS
+from geoloom.runtime.staging import Staged, checkpoint, concurrently, spread, stage
+from geoloom.sql import spatial_sql
+
+DENSITY_QUESTION = """
+WITH covered AS (
+    SELECT class, geometry, EXPLODE(ST_H3CellIDs(geometry, 6, true)) AS h3 FROM roads
+), outlined AS (
+    SELECT *, EXPLODE(ST_H3ToGeom(ARRAY(h3))) AS outline FROM covered
+), measured AS (
+    SELECT
+        h3,
+        class,
+        ST_Within(geometry, outline) AS is_within,
+        ST_LengthSphere(ST_Intersection(geometry, outline)) AS length_m
+    FROM outlined
+)
+SELECT h3, class, count(*) AS n_segments, count_if(is_within) AS n_within, sum(length_m) AS length_m
+FROM measured
+GROUP BY h3, class
+"""
+
+# The scenario in which nothing is flooded.
+_DRY = 0
 
 
 def road_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +85,76 @@ def emergency_road_distance(
     """
     measured = _links(spark, data_dir).withColumn("length_m", length_m("geometry"))
     links = stage(measured.select("id", "length_m", "start", "end", "a", "b"))
+    reached = stage(distances_from(links, "length_m", _access_nodes(spark, data_dir, links, access_m), limit_m))
+    ends = balanced_join(links.frame.selectExpr("id", "length_m", "explode(array(a, b)) AS node"), reached, ["node"])
+    return ends.groupBy("id").agg(F.min("distance").alias("distance_m"), F.first("length_m").alias("length_m"))
+
+
+def flood_cut_off_roads(
+    spark: SparkSession, data_dir: str, periods: tuple[int, ...] = COMMON_PERIODS, access_m: float = 150.0
+) -> DataFrame:
+    """For each flood, the segments that it covers and the dry ones that it cuts off from every emergency service.
+
+    `status` is 'flooded', 'served', 'cut_off', or 'never_served' if no service could reach the segment anyway.
+    """
+    lines = stage_shapes(_links(spark, data_dir).drop("class"))
+    links, floods = lines.select("id", "start", "end", "a", "b"), HazardMaps.stored(spark, data_dir).floods(periods)
+
+    def closures() -> Staged:
+        footprints = tile_footprints(floods.headers(), floods.tile_size)
+        matches = match_tiles(lines.select("id", "geometry"), "geometry", footprints)
+        depths = zonal_stats(matches, "geometry", floods.tiles, ["id", "return_period"]).where("n_pixels > 0")
+        return stage(depths.selectExpr("id", "return_period AS scenario", "max AS max_depth"))
+
+    def access_segments() -> Staged:
+        nodes = stage(_access_nodes(spark, data_dir, links, access_m).select("node").distinct())
+        ends = links.frame.selectExpr("id", "explode(array(a, b)) AS node")
+        return stage(balanced_join(ends, nodes, ["node"], "semi").select("id"))
+
+    closed, sources = concurrently(spark, closures, access_segments)
+    placed = checkpoint(components_by_scenario(links, closed, (_DRY, *periods)).select("id", "scenario", "component"))
+    served = stage(balanced_join(placed, sources, ["id"], "semi").selectExpr("component", "true AS served").distinct())
+    judged = balanced_join(balanced_join(placed, served, ["component"], "left"), closed, ["id", "scenario"], "left")
+    status = """CASE WHEN max_depth IS NOT NULL THEN 'flooded' WHEN served THEN 'served'
+        WHEN max(served) OVER (PARTITION BY id) THEN 'cut_off' ELSE 'never_served' END AS status"""
+    return judged.selectExpr("id", "scenario AS return_period", status, "max_depth").where(f"return_period != {_DRY}")
+
+
+def motorway_corridor_homes(spark: SparkSession, data_dir: str, metres: float = 1000.0) -> DataFrame:
+    """The homes within `metres` of a motorway, with the number of such segments and the nearest of them.
+
+    Segments whose distances agree to a millimetre count as equally near, and then the least id is given.
+    """
+    homes = checkpoint(inputs.homes(spark, data_dir).withColumnRenamed("id", "building_id"))
+    segments = inputs.table(spark, data_dir, "road_segments").where("class = 'motorway'").select("id", "geometry")
+    return (
+        line_distance_join(homes, inputs.decoded(segments), ("x", "y"), "geometry", metres)
+        .selectExpr("*", "min(distance_m) OVER (PARTITION BY building_id) AS least")
+        .groupBy("building_id")
+        .agg(
+            F.expr("min(id) FILTER (WHERE distance_m <= least + 0.001) AS road_id"),
+            F.min("distance_m").alias("distance_m"),
+            F.count("*").alias("n_motorways"),
+        )
+    )
+
+
+def road_density_sql(spark: SparkSession, data_dir: str, question: str = DENSITY_QUESTION) -> DataFrame:
+    """Answer SQL text that calls the spatial functions by name on the view `roads`.
+
+    By default it gives, per H3 hexagon and road class, the segments that meet the cell, those within it, and the metres
+    of them that lie in it.
+    """
+    inputs.decoded(inputs.table(spark, data_dir, "road_segments")).createOrReplaceTempView("roads")
+    return spatial_sql(spark, question)
+
+
+def _access_nodes(spark: SparkSession, data_dir: str, links: Staged, metres: float) -> DataFrame:
+    """The segment ends within `metres` of an emergency service, as `node`, once per service."""
     nodes = links.frame.selectExpr("inline(array(struct(a AS node, start.*), struct(b AS node, end.*)))").distinct()
     services = inputs.located_places(spark, data_dir, inputs.EMERGENCY_CATEGORIES)
     sites = services.selectExpr("x AS site_x", "y AS site_y").distinct()
-    sources = distance_join(nodes, sites, ("x", "y"), ("site_x", "site_y"), access_m)
-    reached = stage(distances_from(links, "length_m", sources, limit_m))
-    ends = balanced_join(links.frame.selectExpr("id", "length_m", "explode(array(a, b)) AS node"), reached, ["node"])
-    return ends.groupBy("id").agg(F.min("distance").alias("distance_m"), F.first("length_m").alias("length_m"))
+    return distance_join(nodes, sites, ("x", "y"), ("site_x", "site_y"), metres)
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
