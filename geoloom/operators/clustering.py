@@ -42,7 +42,8 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
 
     cores = counted.where("core_cube IS NOT NULL")
     sparse = stage(counted.where("core_cube IS NULL").selectExpr("cube AS node").distinct())
-    all_core = balanced_join(counted.select(*at, "core_cube", F.explode("nodes").alias("node")), sparse, ["node"], "anti")
+    cubes_reached = counted.select(*at, "core_cube", F.explode("nodes").alias("node"))
+    all_core = balanced_join(cubes_reached, sparse, ["node"], "anti")
     lone_cores = cores.selectExpr("x AS near_x", "y AS near_y", "cube AS node", "1 AS weight")
     lone_cores = balanced_join(lone_cores, sparse, ["node"], "semi")
     some_core = distance_join(counted.select(*at, "core_cube"), lone_cores, at, near_at, metres)

@@ -46,8 +46,8 @@ def spatial_join(
 
     `how` is 'inner', 'left', 'semi' or 'anti'. The sides must have no column name in common. Null and empty geometry
     matches nothing. Neither side is stored: each is computed once to measure it and again for the join, so prepare one
-    that is costly or not deterministic with `stage_shapes`. Only to tell left rows apart, in a join that is not inner and
-    is given no unique, non-null `left_key`, are they numbered and checkpointed.
+    that is costly or not deterministic with `stage_shapes`. Only to tell left rows apart, in a join that is not inner
+    and is given no unique, non-null `left_key`, are they numbered and checkpointed.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unknown join type {how!r}")

@@ -28,8 +28,8 @@ def balanced_join(
     """Inner, left, semi or anti join on equal `keys` and an optional further condition.
 
     If the measured size of `build` allows, it is broadcast and `probe` is not shuffled at all. Otherwise both are
-    shuffled, with the rows of each hot key of `probe` salted over as many tasks as they need. With `many_to_many`, a key
-    is also hot if its rows make too many pairs, and then it is spread over tasks even if `build` is broadcast.
+    shuffled, with the rows of each hot key of `probe` salted over as many tasks as they need. With `many_to_many`, a
+    key is also hot if its rows make too many pairs, and then it is spread over tasks even if `build` is broadcast.
     """
     columns, other, keys = probe.columns, build.frame, list(keys)
     if many_to_many and (pieces := _pieces_by_pairs(probe, build, keys)) is not None:
@@ -51,7 +51,7 @@ def balanced_join(
 
 
 def _pieces_by_pairs(probe: DataFrame, build: Staged, keys: list[str]) -> DataFrame | None:
-    """The tasks that each key's pairs need; None if no key has so many `build` rows that counting `probe` is not enough."""
+    """The tasks that each key's pairs need; None if every key has so few `build` rows that only `probe` matters."""
     pairs = PAIRS_PER_TASK.value(probe.sparkSession)
     few = max(pairs // HOT_KEY_ROWS.value(probe.sparkSession), 1)
     if build.rows <= few:

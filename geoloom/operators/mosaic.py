@@ -23,8 +23,8 @@ _TILES = "tile_x int, tile_y int, filled_pixels bigint, n_images bigint, sums ar
 def mosaic(tiles: DataFrame, precedence: Sequence[str], pixels_per_degree: int) -> DataFrame:
     """Tiles of a grid that starts at 180 W, 90 N, from loaded three-band tiles in degrees with their `pixel_type`.
 
-    A pixel takes the colour under its centre from the image that is greatest in the `precedence` columns, which must tell
-    images apart, among those that are valid there in all three bands. Sixteen-bit values are narrowed to eight.
+    A pixel takes the colour under its centre from the image that is greatest in the `precedence` columns, which must
+    tell images apart, among those that are valid there in all three bands. Sixteen-bit values are narrowed to eight.
 
     Each tile with a filled pixel comes with its place, its bytes as `rgba`, its `filled_pixels`, the `n_images` that
     show in it and the `sums` of its bands. Images stream past a tile, so any number of them may overlap.
@@ -60,7 +60,7 @@ def _resample(batches: Batches, pixels_per_degree: int) -> Batches:
 
 
 def _runs(corner: float, step: float, offset: int, size: int, origin: int, density: int) -> Iterator[tuple]:
-    """Along one axis: each grid tile that a window reaches, the first pixel reached, and the window's pixels from there."""
+    """Along one axis: each grid tile that a window reaches, the first pixel there, and the window's from then on."""
     low, high = ((corner + edge * step - origin) * density for edge in (offset, offset + size))
     targets = np.arange(math.floor(low) - 1, math.ceil(high) + 1)
     sources = np.floor((origin + (targets + 0.5) / density - corner) / step).astype(np.int64) - offset

@@ -1,8 +1,9 @@
 """The areas that the polygons of two layers share, as a sum over pairs of edges.
 
-Along any upright line, the length inside both polygons is minus half the sum, over each edge of one and each edge of the
-other that the line crosses, of their distance apart, signed by their directions. Integrating that takes no topology, so
-concave shapes, holes and shared borders are nothing special, and the work is an ordinary join on upright strips.
+Along any upright line, the length inside both polygons is minus half the sum, over each edge of one and each edge of
+the other that the line crosses, of their distance apart, signed by their directions. Integrating that takes no
+topology, so concave shapes, holes and shared borders are nothing special, and the work is an ordinary join on upright
+strips.
 """
 
 from __future__ import annotations

@@ -69,9 +69,8 @@ def line_distance_join(points: DataFrame, lines: DataFrame, at: LonLat, geometry
     (x, y), rise = at, math.degrees(metres / EARTH_RADIUS_M) * (1 + 1e-9)
     others = [name for name in lines.columns if name != geometry]
     aside = f"least({rise}D / cos(radians(least(greatest(abs(y1), abs(y2)) + {rise}D, 90))), 360)"
-    reach = rectangle(
-        f"least(x1, x2) - {aside}", f"least(y1, y2) - {rise}D", f"greatest(x1, x2) + {aside}", f"greatest(y1, y2) + {rise}D"
-    )
+    south_west = f"least(x1, x2) - {aside}", f"least(y1, y2) - {rise}D"
+    reach = rectangle(*south_west, f"greatest(x1, x2) + {aside}", f"greatest(y1, y2) + {rise}D")
     edge = F.expr("struct(x1, y1, x2 - x1 AS dx, y2 - y1 AS dy) AS _e")
     by_edge = lines.select(*others, F.inline(edges(geometry))).select(*others, edge, reach.alias("_reach"))
     located = points.where(is_position(x, y)).withColumn("_point", known_point(x, y))
@@ -81,8 +80,8 @@ def line_distance_join(points: DataFrame, lines: DataFrame, at: LonLat, geometry
         return F.expr(f"least(greatest({share}, 0D), 1D)")
 
     flat = f"pow(cos(radians({y})), 2)"
-    along = f"try_divide({flat} * ({x} - _e.x1) * _e.dx + ({y} - _e.y1) * _e.dy, {flat} * pow(_e.dx, 2) + pow(_e.dy, 2))"
-    pairs = pairs.withColumn("_share", clamped(along))
+    along = f"{flat} * ({x} - _e.x1) * _e.dx + ({y} - _e.y1) * _e.dy"
+    pairs = pairs.withColumn("_share", clamped(f"try_divide({along}, {flat} * pow(_e.dx, 2) + pow(_e.dy, 2))"))
     nearest = "(_e.x1 + _share * _e.dx)", "(_e.y1 + _share * _e.dy)"
     east, north, latitude = f"radians({nearest[0]} - {x})", f"radians({nearest[1]} - {y})", f"radians({nearest[1]})"
     shrink = f"cos(radians({y})) * cos({latitude})"
@@ -122,7 +121,7 @@ def weight_within(left: DataFrame, right: DataFrame, left_at: LonLat, right_at:
 
 
 def _clumps(members: DataFrame, at: LonLat) -> DataFrame:
-    """The `weight` of each `_clump` that has enough members, and a position from which all are within `_radius` metres."""
+    """The `weight` of each `_clump` with enough members, and a position within `_radius` metres of them all."""
     u, v, w = (f"(min(_at.{axis}) + max(_at.{axis})) / 2" for axis in "uvw")
     reach = f"sqrt({' + '.join(f'pow(max(_at.{axis}) - min(_at.{axis}), 2)' for axis in 'uvw')}) / 2 + {_SLACK}D"
     measures = (
@@ -132,7 +131,8 @@ def _clumps(members: DataFrame, at: LonLat) -> DataFrame:
         f"degrees(atan2({w}, hypot({u}, {v}))) AS {at[1]}",
         f"{EARTH_RADIUS_M}D * asin(({reach}) / hypot({w}, hypot({u}, {v}))) AS _radius",
     )
-    return _with_vector(members, at, "_at").groupBy("_clump").agg(*map(F.expr, measures)).where(f"_n >= {_SMALLEST_CLUMP}")
+    clumps = _with_vector(members, at, "_at").groupBy("_clump").agg(*map(F.expr, measures))
+    return clumps.where(f"_n >= {_SMALLEST_CLUMP}")
 
 
 def nearest_join(rows: DataFrame, targets: DataFrame, row_at: LonLat, target_at: LonLat, target_id: str) -> DataFrame:

@@ -84,4 +84,5 @@ class HazardMaps:
         if "file" in self.rasters.columns:
             return read_tiles(self.rasters, bands=1, size=self.tile_size, wanted=wanted)
         sheets = spread(self.rasters, "path")
-        return explode_tiles(sheets if wanted is None else sheets.join(wanted, "path", "semi"), self.tile_size, self.tile_size)
+        sheets = sheets if wanted is None else sheets.join(wanted, "path", "semi")
+        return explode_tiles(sheets, self.tile_size, self.tile_size)

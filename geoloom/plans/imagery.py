@@ -87,7 +87,8 @@ def ortho_mosaic(
     spark: SparkSession, data_dir: str, output: str | None = None, pixels_per_degree: int = 32_768
 ) -> DataFrame:
     """Merge the colour photos into one mosaic, the newest on top, write it as GeoTIFF tiles, and summarise each."""
-    photos = inputs.tiff_catalog(spark, data_dir, "ortho").where(f"raster.srid = {WGS84_SRID} AND raster.num_bands >= 3")
+    photos = inputs.tiff_catalog(spark, data_dir, "ortho")
+    photos = photos.where(f"raster.srid = {WGS84_SRID} AND raster.num_bands >= 3")
     tiles = read_tiles(photos.select("path", "modified_at", "pixel_type", "file", "raster"), bands=3)
     merged = mosaic(tiles, ["modified_at", "path"], pixels_per_degree)
     named = merged.withColumn("name", F.format_string("%06d-%06d", "tile_x", "tile_y"))

@@ -37,9 +37,10 @@ SCHEMAS = {
         pixels array<double>""",
 }
 
-# The usual names of the bounds that GeoParquet stores beside a `geometry` column. A table that lacks one reads it as null.
+# The usual names of the bounds that GeoParquet stores beside a `geometry` column. A missing one reads as null.
 COVERINGS = ("bbox", "geometry_bbox")
-_COVERING_COLUMNS = "".join(f", {name} struct<xmin: double, ymin: double, xmax: double, ymax: double>" for name in COVERINGS)
+_COVERING_TYPE = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
+_COVERING_COLUMNS = "".join(f", {name} {_COVERING_TYPE}" for name in COVERINGS)
 
 # The table and the class column of each map layer.
 LAYERS = {
@@ -106,7 +107,8 @@ def table(spark: SparkSession, data_dir: str, name: str, more_columns: str = "")
 def catalog_table(spark: SparkSession, data_dir: str, name: str, more_columns: str = "") -> DataFrame:
     """A table as stored, read through the catalog so that SQL users find it there afterwards."""
     location = storage.qualify(spark, table_path(data_dir, name))
-    return catalog.declare_table(spark, catalog.table_name(spark, name, location), SCHEMAS[name] + more_columns, location)
+    columns = SCHEMAS[name] + more_columns
+    return catalog.declare_table(spark, catalog.table_name(spark, name, location), columns, location)
 
 
 def files_root(spark: SparkSession, data_dir: str, name: str) -> str:

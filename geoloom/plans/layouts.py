@@ -173,7 +173,8 @@ def _clustered(rows: DataFrame, root: str, files: int, split_keys: bool = True)
     column, row = grid_index(x, 180, HILBERT_ORDER), grid_index(y, 90, HILBERT_ORDER)
     rows = rows.withColumn("cell", F.when(F.col(x).isNull(), -1).otherwise(F.shiftleft(column, HILBERT_ORDER) + row))
     occupied = rows.groupBy("cell").agg(F.count("*").alias("num"), F.min(x).alias(x), F.min(y).alias(y))
-    cells = stage(occupied.select("cell", "num", hilbert_key(x, y, HILBERT_ORDER).alias("hilbert_key")), rows=F.sum("num"))
+    occupied = occupied.select("cell", "num", hilbert_key(x, y, HILBERT_ORDER).alias("hilbert_key"))
+    cells = stage(occupied, rows=F.sum("num"))
     if split_keys:
         keyed, order = rows.join(cells.join_side(), "cell"), ["hilbert_key", x, y, "observation_id"]
         dealt = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)

@@ -143,5 +143,6 @@ def observation_upsert(spark: SparkSession, data_dir: str, output: str | None =
             .withColumns({name: F.lit(None).cast(records.schema[name].dataType) for name in _DELIVERY_ONLY})
         )
         table.upsert(archive, 0)
-    table.merge(records.select("location", *ATTRIBUTES, "source", *_DELIVERY_ONLY), ["modified_at", "source", "line_order"])
+    changes = records.select("location", *ATTRIBUTES, "source", *_DELIVERY_ONLY)
+    table.merge(changes, ["modified_at", "source", "line_order"])
     return table.read().selectExpr(*FLAT_COLUMNS, "source")

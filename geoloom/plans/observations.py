@@ -50,8 +50,8 @@ def species_extract(spark: SparkSession, data_dir: str, species: str = "mountain
 def observation_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 1) -> DataFrame:
     """A random share of the observations, for a quick look.
 
-    A row is drawn by its file's path within the table and its place in that file, so the same files give the same sample
-    wherever the table is kept and however Spark splits it.
+    A row is drawn by its file's path within the table and its place in that file, so the same files give the same
+    sample wherever the table is kept and however Spark splits it.
     """
     depth = len(re.findall("[^/]+", storage.qualify(spark, inputs.table_path(data_dir, "observations"))))
     within_table = f"regexp_replace(_metadata.file_path, '^([^/]+/*){{{depth}}}', '')"

@@ -35,7 +35,8 @@ def observations_per_country(spark: SparkSession, data_dir: str, output: str | N
     by_name = checkpoint(by_record.groupBy("name").agg(F.sum("count").alias("num"), F.min("record").alias("record")))
 
     order = F.desc("num"), F.asc_nulls_last("name")
-    shapes = by_name.join(countries.select("record", "geometry").join_side(), "record").select("num", "geometry", "name")
+    outlines = countries.select("record", "geometry").join_side()
+    shapes = by_name.join(outlines, "record").select("num", "geometry", "name")
     write_geoparquet(shapes.repartition(1).sortWithinPartitions(*order), output_folder(spark, output, "country-counts"))
     return by_name.select("name", "num", F.row_number().over(Window.orderBy(*order)).alias("sort_no"))
 

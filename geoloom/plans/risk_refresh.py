@@ -78,8 +78,8 @@ def _edited_features(changes: DataFrame, area: Country) -> DataFrame:
     parsed = edits.usable(edits.parse_edits(spread(changes, "change_id"))).withColumnRenamed("feature_id", "id")
     winners = stage(latest(parsed, FEATURE_KEY, edits.PRECEDENCE))
     # Edits carry no speed rules, so an edited road keeps those that it has on the map.
-    roads = inputs.map_features(area.spark, area.data_dir, ["road"])
-    speeds = roads.join(winners.select(*FEATURE_KEY).join_side(), FEATURE_KEY, "semi").select(*FEATURE_KEY, "speed_limit")
+    roads = inputs.map_features(area.spark, area.data_dir, ["road"]).select(*FEATURE_KEY, "speed_limit")
+    speeds = roads.join(winners.select(*FEATURE_KEY).join_side(), FEATURE_KEY, "semi")
     upserts = as_assets(winners.frame.where("NOT deleted")).join(speeds, FEATURE_KEY, "left")
     assets = _as_scored(area.touching(upserts)).select(*_ASSET)
     return winners.frame.select(*FEATURE_KEY, *edits.PRECEDENCE).join(assets, FEATURE_KEY, "left")

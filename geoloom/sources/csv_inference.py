@@ -42,8 +42,8 @@ def infer_csv_folder(spark: SparkSession, folder: str, x: str, y: str) -> Inferr
 def infer_csv(files: DataFrame, x: str, y: str) -> InferredCsv:
     """Read listed files that share a header, leaving out the lines that do not have as many fields as it.
 
-    A column is a bigint, a double or a timestamp if every value of it is one, and otherwise a string. Unlike Spark's own
-    inference, this trims nothing and is not swayed by the lines that are left out.
+    A column is a bigint, a double or a timestamp if every value of it is one, and otherwise a string. Unlike Spark's
+    own inference, this trims nothing and is not swayed by the lines that are left out.
     """
     lines = lines_of(files)
     names = _column_names(lines)

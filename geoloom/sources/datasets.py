@@ -1,9 +1,9 @@
 """Output folders in which any tool sees the current files and nothing else.
 
-Files are written out of sight and committed with a list of their names. Only then are they moved into view. A write that
-replaces the dataset first moves the files on the earlier lists back beside their own commits, where they stay: nothing
-is deleted, and files that this library did not write are not touched. A stopped write leaves the old files in view, and
-moves that were interrupted are completed by the next write.
+Files are written out of sight and committed with a list of their names. Only then are they moved into view. A write
+that replaces the dataset first moves the files on the earlier lists back beside their own commits, where they stay:
+nothing is deleted, and files that this library did not write are not touched. A stopped write leaves the old files in
+view, and moves that were interrupted are completed by the next write.
 """
 
 from __future__ import annotations

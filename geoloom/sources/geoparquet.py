@@ -74,7 +74,8 @@ def _stored_geometry(field: StructField) -> Column:
     bounds = F.col(bounds_column(field.name))
     if ONLY_POINTS.items() <= field.metadata.items():
         # As bare constants these would not be nullable, and the casts that SQL functions then add would hide them.
-        kind, parts = (F.when(bounds.isNotNull(), F.expr(value)) for value in (f"{POINT}Y", f"CAST(array() AS {PARTS})"))
+        constants = f"tinyint({POINT})", f"CAST(array() AS {PARTS})"
+        kind, parts = (F.when(bounds.isNotNull(), F.expr(constant)) for constant in constants)
     else:
         kind, parts = F.expr(f"tinyint(ascii(string(substr(`{field.name}`, 2, 1))))"), from_wkb(field.name).parts
     return bounds.withField("kind", kind).withField("parts", parts)

@@ -63,8 +63,8 @@ def read_tiles(
     of them are skipped. The `file` column is dropped. A file whose pixels turn out to be damaged is logged and gives no
     tiles at all.
 
-    `band_math` turns the bands into one where they are decoded. It takes an array for each, with NaN for pixels that are
-    not valid. `summary_as` names a further column for the `band_summary` of the first band.
+    `band_math` turns the bands into one where they are decoded. It takes an array for each, with NaN for pixels that
+    are not valid. `summary_as` names a further column for the `band_summary` of the first band.
     """
     rasters = catalog.where("raster IS NOT NULL")
     if bands is not None:
@@ -73,7 +73,8 @@ def read_tiles(
     if is_packed(catalog):
         rasters = rasters if wanted is None else rasters.join(wanted, "path", "semi")
     else:
-        runs = rasters.withColumn("_is_split", F.expr(f"raster.height > {size} OR raster.width > {size * _TILES_PER_READ}"))
+        is_split = F.expr(f"raster.height > {size} OR raster.width > {size * _TILES_PER_READ}")
+        runs = rasters.withColumn("_is_split", is_split)
         runs = runs.withColumn("raster", F.explode(cut_tiles("raster", size * _TILES_PER_READ, size).tile))
         if wanted is not None:
             run_of_tile = f"tile_y * {size}, (tile_x - tile_x % {_TILES_PER_READ}) * {size}"

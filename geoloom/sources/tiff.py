@@ -174,7 +174,7 @@ def _inflate_lzw(data: bytes) -> bytes:
 
 
 def _expand_codes(codes: np.ndarray) -> bytes:
-    """A phrase repeats the output of an earlier code and the byte after it. Chains of these are followed by doubling."""
+    """A phrase repeats the output of an earlier code and the byte after it. Chains are followed by doubling."""
     places, is_phrase = np.arange(len(codes)), codes > _END
     earlier = np.where(is_phrase, codes - _END - 1, places)
     if (is_phrase & (earlier >= places)).any():

@@ -15,16 +15,17 @@ def keep_sessions(events: DataFrame, root: str, keys: Sequence[str], time: str,
     """Drain a stream, and return `(keys, started_at, ended_at, num)` for each run of events at most a gap apart.
 
     Spark's session windows need a watermark, past which they drop events. Here sessions are stored instead. A batch is
-    reduced to *slots* as long as the gap, whose events are always in one session, so a busy key has no more of them than
-    a quiet one that is seen as regularly. Slots are merged with the stored sessions of their keys, and only the sessions
-    that this changes are written. One that is absorbed into an earlier one stays behind with no events.
+    reduced to *slots* as long as the gap, whose events are always in one session, so a busy key has no more of them
+    than a quiet one that is seen as regularly. Slots are merged with the stored sessions of their keys, and only the
+    sessions that this changes are written. One that is absorbed into an earlier one stays behind with no events.
     """
     gap = gap_seconds * 1_000_000
     sessions = UpsertTable(events.sparkSession, f"{root}/table", [*keys, "started_at"])
 
     def extend(arrived: DataFrame, batch: int) -> None:
         slots = arrived.groupBy(*keys, F.floor(F.unix_micros(time) / gap).alias("slot"))
-        slots = stage(slots.agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("num")))
+        span = F.min(time).alias("started_at"), F.max(time).alias("ended_at")
+        slots = stage(slots.agg(*span, F.count("*").alias("num")))
         parts = slots.frame.drop("slot").withColumn("is_new", F.lit(True))
         if batch:
             stored = sessions.read(batch - 1, only=slots.select(*keys))

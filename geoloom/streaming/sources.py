@@ -18,8 +18,8 @@ from geoloom.sources.files import FILE_TABLE, TREE_ENTRY, as_listing, is_file_ta
 def stream_table(spark: SparkSession, path: str, schema: str, inbox: str, batches: int) -> DataFrame:
     """A Parquet table as a stream. A batch is the `batches`-th part of it, but never more than `BATCH_BYTES`.
 
-    Streams advance file by file and take no notice when one is rewritten. So if the table is a single file, the rows that
-    each new state of that file adds are copied into several files in `inbox`, which the stream follows instead.
+    Streams advance file by file and take no notice when one is rewritten. So if the table is a single file, the rows
+    that each new state of that file adds are copied into several files in `inbox`, which the stream follows instead.
     """
     if storage.is_file(spark, path):
         copied = f"{inbox}/_copied/{storage.file_identity(spark, path)}"
@@ -66,7 +66,9 @@ def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
 def _received(spark: SparkSession, inbox: str) -> DataFrame | None:
     """All rows of the inbox, once its last batch has been completed in case a run was stopped there."""
     dataset = Dataset(spark, inbox)
-    return dataset.save(spark.createDataFrame([], dataset.schema()), dataset.batches()[-1]) if dataset.batches() else None
+    if not dataset.batches():
+        return None
+    return dataset.save(spark.createDataFrame([], dataset.schema()), dataset.batches()[-1])
 
 
 def _receive(rows: DataFrame, inbox: str) -> None:

@@ -84,7 +84,8 @@ def test_other_tools_see_one_copy_after_a_rerun(spark, run, tmp_path, job):
     for _ in range(2):
         run(JOBS[job], output=str(tmp_path))
         files.append(set(pq.ParquetDataset(tmp_path, partitioning=None).files))
-        counts += [sum(pq.read_metadata(file).num_rows for file in files[-1]), spark.read.parquet(str(tmp_path)).count()]
+        counts.append(sum(pq.read_metadata(file).num_rows for file in files[-1]))
+        counts.append(spark.read.parquet(str(tmp_path)).count())
     assert counts == [counts[0]] * 4 and counts[0] > 0 and not files[0] & files[1]
 
 

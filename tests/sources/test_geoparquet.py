@@ -124,7 +124,8 @@ def test_row_groups_are_shared_out_and_one_damaged_group_rejects_its_file(spark,
     sound = foreign_file([Shape.point(n, n) for n in range(600)], rows_per_group=50)
     # The last row group is overwritten on purpose.
     at = pq.read_metadata(io.BytesIO(sound)).row_group(11).column(1).data_page_offset
-    listing = list_files(spark, deliver({"a.parquet": sound, "b.parquet": sound[:at] + b"\xff" * 20 + sound[at + 20 :]}))
+    damaged = sound[:at] + b"\xff" * 20 + sound[at + 20 :]
+    listing = list_files(spark, deliver({"a.parquet": sound, "b.parquet": damaged}))
     rows = read_geoparquet_files(listing, "n int").withColumn("task", F.spark_partition_id())
     counts = rows.groupBy("path", "status").agg(F.count("*"), F.count_distinct("task") > 1)
     assert_same_rows(counts, [("a.parquet", "ok", 600, not is_packed(listing)), ("b.parquet", "unreadable", 1, False)])
