@@ -2,6 +2,9 @@
 
 A key with count c is entered once for each binary digit of c, as the events (key, 1), (key, 2) and so on. Its count is
 read back by probing these until one is missing. The answer is never below the true number of digits, and seldom above.
+
+The four bits of an event lie in one 64-bit word, and the events of a key in consecutive words (Putze, Sanders and
+Singler, 2007), so reading a count costs about one cache miss however large the filter is.
 """
 
 from __future__ import annotations
@@ -13,9 +16,8 @@ import numpy as np
 
 from geoloom.llm.texts import GOLDEN, mix, ranges
 
-# With these, about 1.2 in 100 events that were never entered are reported as present.
-BITS_PER_EVENT = 10
-HASHES = 4
+# With this many, about 1.5 in 100 events that were never entered are reported as present.
+BITS_PER_EVENT = 11
 
 _MOST_DIGITS = 63
 _HALF = np.uint64(32)
@@ -23,6 +25,9 @@ _HALF = np.uint64(32)
 # What each number of digits stands for: the geometric middle of the counts that have so many.
 _COUNTS = np.array([0, *(math.sqrt(2 ** (digits - 1) * (2**digits - 1)) for digits in range(1, _MOST_DIGITS + 1))])
 
+# Twelve bits of a hash choose two bits of a word.
+_TWO_BITS = np.array([1 << first | 1 << second for first in range(64) for second in range(64)], np.uint64)
+
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shards are equal ranges of the 64-bit keys, so sorted keys are in order of shard."""
@@ -30,7 +35,7 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 class LogFrequencyFilter(NamedTuple):
-    """The filters of all shards, end to end: that of shard i is `bits[bounds[i]:bounds[i + 1]]`."""
+    """The filters of all shards, end to end: that of shard i is the words `bits[bounds[i]:bounds[i + 1]]`."""
 
     bits: np.ndarray
     bounds: np.ndarray
@@ -39,34 +44,30 @@ class LogFrequencyFilter(NamedTuple):
     def build(cls, keys: np.ndarray, counts: np.ndarray) -> LogFrequencyFilter:
         """A filter of one shard, sized for these keys."""
         digits = np.frexp(counts)[1].astype(np.int64)
-        events = _events(np.repeat(keys, digits), ranges(np.ones_like(digits), digits))
-        size = max(math.ceil(len(events) * BITS_PER_EVENT / 8), 8)
-        bits = np.zeros(8 * size, bool)
-        for _ in range(HASHES):
-            bits[_places(events, np.uint64(8 * size))] = True
-            events *= GOLDEN
-        return cls(np.packbits(bits, bitorder="little"), np.array([0, size]))
+        size = math.ceil(digits.sum() * BITS_PER_EVENT / 64) + 1
+        bits, slots = np.zeros(size + _MOST_DIGITS, np.uint64), ranges(_first_slots(keys, np.uint64(size)), digits)
+        np.bitwise_or.at(bits, slots, _masks(np.repeat(keys, digits), ranges(np.zeros_like(digits), digits)))
+        return cls(bits, np.array([0, len(bits)]))
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The quantised count of each key."""
-        shard = shard_of(keys, len(self.bounds) - 1)
-        firsts, sizes = (8 * self.bounds)[shard], (8 * np.diff(self.bounds)).view(np.uint64)[shard]
+        shard, sizes = shard_of(keys, len(self.bounds) - 1), (np.diff(self.bounds) - _MOST_DIGITS).view(np.uint64)
+        slots = self.bounds[shard] + _first_slots(keys, sizes[shard])
         digits, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for digit in range(1, _MOST_DIGITS + 1):
-            events = _events(keys[present], np.array([digit]))
-            for _ in range(HASHES):
-                places = firsts[present] + _places(events, sizes[present])
-                is_set = np.flatnonzero(self.bits[places >> 3] >> (places.astype(np.uint8) & 7) & 1)
-                present, events = present[is_set], events[is_set] * GOLDEN
+        for digit in range(_MOST_DIGITS):
+            masks = _masks(keys[present], np.array([digit]))
+            present = present[self.bits[slots[present] + digit] & masks == masks]
             if not len(present):
                 break
-            digits[present] = digit
+            digits[present] = digit + 1
         return _COUNTS[digits]
 
 
-def _events(keys: np.ndarray, digits: np.ndarray) -> np.ndarray:
-    return mix(keys + digits.view(np.uint64) * GOLDEN)
+def _first_slots(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """From the low half of each key, since the keys of a shard are alike in their high bits."""
+    return (keys.astype(np.uint32) * sizes >> _HALF).view(np.int64)
 
 
-def _places(events: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return ((events >> _HALF) * sizes >> _HALF).view(np.int64)
+def _masks(keys: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    choices = mix(keys + digits.view(np.uint64) * GOLDEN).view(np.int64)
+    return _TWO_BITS[choices & 4095] | _TWO_BITS[choices >> 12 & 4095]

@@ -108,9 +108,20 @@ class BloomLanguageModel:
         smoothing = _Smoothing(self.order, self.n_tokens, self.shards.metrics["n_words"], pseudo_count, weight)
         texts = corpus.text_bytes(docs, corpus.doc_id())
         if self.shards.size <= MODEL_BROADCAST_BYTES.value(docs.sparkSession):
-            task = functools.partial(_score_locally, model=self._broadcast, smoothing=smoothing)
-            return map_batches(texts, task, _SCORES)
-
+            return self._score_by_broadcast(texts, smoothing)
+        return self._score_by_shuffle(texts, smoothing)
+
+    def _score_by_broadcast(self, texts: DataFrame, smoothing: _Smoothing) -> DataFrame:
+        """The scores are checkpointed, so that the workers can let go of the model."""
+        model = texts.sparkSession.sparkContext.broadcast(self._gather())
+        try:
+            with session_defaults(texts.sparkSession, STORED_STEP):
+                task = functools.partial(_score_locally, model=model, smoothing=smoothing)
+                return checkpoint(map_batches(texts, task, _SCORES))
+        finally:
+            model.destroy()
+
+    def _score_by_shuffle(self, texts: DataFrame, smoothing: _Smoothing) -> DataFrame:
         numbered = checkpoint(map_batches(texts, _number_chunks, "doc_id bigint, text binary, chunk bigint"))
         order, shards = self.order, self.shards.rows
         probes = numbered.groupBy("chunk").applyInArrow(lambda rows: _probes(rows, order, shards), _PROBES)
@@ -120,19 +131,17 @@ class BloomLanguageModel:
         answered = numbered.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         return answered.applyInArrow(lambda rows, found: _score_answered(rows, found, smoothing), _SCORES)
 
-    @functools.cached_property
-    def _broadcast(self) -> Broadcast:
+    def _gather(self) -> _Counts:
         """The shards, fetched one partition at a time into arrays of their final size."""
-        sizes = sorted(self.shards.frame.selectExpr("shard", "octet_length(bits)", "octet_length(words) div 8").collect())
+        sizes = sorted(self.shards.frame.selectExpr("shard", "octet_length(bits) div 8", "octet_length(words) div 8").collect())
         _, bit_bounds, word_bounds = map(bounds_of, np.array(sizes).T)
-        bits = np.empty(bit_bounds[-1], np.uint8)
+        bits = np.empty(bit_bounds[-1], np.uint64)
         words, counts = np.empty(word_bounds[-1], np.uint64), np.empty(word_bounds[-1], np.min_scalar_type(self.n_tokens))
         for row in self.shards.frame.toLocalIterator():
-            bits[slice(*bit_bounds[row.shard : row.shard + 2])] = np.frombuffer(row.bits, np.uint8)
+            bits[slice(*bit_bounds[row.shard : row.shard + 2])] = np.frombuffer(row.bits, np.uint64)
             own = slice(*word_bounds[row.shard : row.shard + 2])
             words[own], counts[own] = np.frombuffer(row.words, np.uint64), np.frombuffer(row.counts, np.int64)
-        model = _Counts(LogFrequencyFilter(bits, bit_bounds), words, counts)
-        return self.shards.frame.sparkSession.sparkContext.broadcast(model)
+        return _Counts(LogFrequencyFilter(bits, bit_bounds), words, counts)
 
 
 class _Ngrams(NamedTuple):
@@ -248,7 +257,7 @@ def _answer(batches: Batches) -> Batches:
             rows = batch[first:end]
             if is_shard[first]:
                 words, counts = unpack(rows["words"], np.uint64)[0], unpack(rows["counts"], np.int64)[0]
-                shard = _Counts(LogFrequencyFilter(*unpack(rows["bits"], np.uint8)), words, counts)
+                shard = _Counts(LogFrequencyFilter(*unpack(rows["bits"], np.uint64)), words, counts)
                 continue
             keys, bounds = unpack(rows["keys"], np.uint64)
             lengths = np.diff(bounds) * (rows["order"].to_numpy() == 1)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.runtime import storage
 from geoloom.runtime.settings import session_defaults
 
-# For steps whose result goes to shared storage. Their shuffle files are of no use afterwards, and a skewed join is
-# worth splitting even if that takes another shuffle.
+# For steps whose result goes to shared storage. Their shuffle files are of no use afterwards, a skewed join is
+# worth splitting even if that takes another shuffle, and texts are worked on a few megabytes at a time anyway.
 STORED_STEP = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
