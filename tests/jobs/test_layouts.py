@@ -28,7 +28,7 @@ def extents(keyed_positions):
 
 
 def data_files(folder):
-    return [path for path in folder.rglob("*.parquet") if "/_" not in str(path.relative_to(folder))]
+    return [path for path in folder.rglob("*.parquet") if "/_" not in f"/{path.relative_to(folder)}"]
 
 
 def stored_positions(file):
