@@ -114,6 +114,7 @@ JOBS = {
         observation_tables.observation_upsert,
         edits.feature_change_merge,
         edits.place_time_travel,
+        edits.road_speed_limit_merge,
         models.observation_site_clusters,
         models.speed_limit_imputation,
         models.residential_building_classifier,

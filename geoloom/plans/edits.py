@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.geometry import bounds_of, num_vertices
 from geoloom.functions.wkt import from_wkt
-from geoloom.operators.keyed import upsert
+from geoloom.operators.keyed import latest, upsert
 from geoloom.plans import inputs
 from geoloom.runtime.staging import checkpoint, spread
 from geoloom.runtime.storage import output_folder
@@ -88,6 +88,26 @@ def place_time_travel(
     )
 
 
+def road_speed_limit_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the speed rules of the roads current, and give the top limit of each road that the edits have left.
+
+    The latest list of rules replaces a road's whole list. Rules for a road that does not exist, or not yet, are stored
+    but not reported. `change_id` is null if a road's rules have never been edited.
+    """
+    rules = UpsertTable(spark, output_folder(spark, output, "speed-rules"), ["feature_id"])
+    no_edit = "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id"
+    mapped = inputs.table(spark, data_dir, "road_segments").selectExpr("id AS feature_id", "speed_limits", *no_edit)
+    if not rules.has(0):
+        rules.upsert(mapped, 0)
+    rules.merge(inputs.table(spark, data_dir, "speed_limit_changes"), PRECEDENCE)
+
+    edited = usable(_feed(spark, data_dir, "layer = 'road'")).select("feature_id", *PRECEDENCE, "deleted")
+    states = edited.unionByName(mapped.select("feature_id", *PRECEDENCE, F.lit(False).alias("deleted")))
+    roads = latest(states, ["feature_id"], PRECEDENCE).where("NOT deleted").select("feature_id")
+    current = roads.join(rules.read(), "feature_id", "left")
+    return current.selectExpr("feature_id", f"{inputs.TOP_SPEED} AS speed_limit", "change_id")
+
+
 def _feed(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
     changes = inputs.table(spark, data_dir, "feature_changes").where(condition)
     return checkpoint(parse_edits(spread(changes, "change_id")))

@@ -22,17 +22,20 @@ from geoloom.sources import catalog
 from geoloom.sources.files import list_files
 from geoloom.sources.geotiff import catalog_rasters
 
+_SPEED_LIMITS = """speed_limits array<struct<
+    max_speed: struct<value: int, unit: string>, min_speed: struct<value: int, unit: string>>>"""
+
 SCHEMAS = {
     "observations": """observation_id bigint, anonymized_longitude double, anonymized_latitude double,
         observed_at timestamp, common_name string, scientific_name string""",
     "city_stops": "stop_id bigint, route_id bigint, stop_no int, city string, longitude double, latitude double",
     "division_areas": "id string, geometry binary, country string, subtype string, region_code string, name string",
     "places": "id string, geometry binary, categories struct<primary: string, alternate: array<string>>, name string",
-    "road_segments": """id string, geometry binary, class string, speed_limits array<struct<
-        max_speed: struct<value: int, unit: string>, min_speed: struct<value: int, unit: string>>>""",
+    "road_segments": f"id string, geometry binary, class string, {_SPEED_LIMITS}",
     "buildings": "id string, geometry binary, class string, height double",
     "feature_changes": """change_id bigint, layer string, feature_id string, op string, changed_at timestamp,
         class string, wkt string""",
+    "speed_limit_changes": f"change_id bigint, feature_id string, changed_at timestamp, {_SPEED_LIMITS}",
     "hazard_rasters": """path string, width int, height int, x0 double, y0 double, dx double, dy double, nodata double,
         pixels array<double>""",
 }

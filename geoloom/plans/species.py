@@ -13,6 +13,7 @@ from geoloom.functions.wkt import to_wkt
 from geoloom.operators.aggregates import convex_ranges, union_of_points
 from geoloom.operators.grids import SquareGrid
 from geoloom.operators.joins import related_pairs
+from geoloom.operators.keyed import number_rows
 from geoloom.plans import inputs
 from geoloom.plans.inputs import POSITION
 from geoloom.runtime.staging import checkpoint
@@ -47,14 +48,17 @@ def species_range_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return related_pairs(measured, "species").select("species_a", "species_b", "area_a", "area_b", "relation")
 
 
-def species_sites(spark: SparkSession, data_dir: str, geohash_length: int = 5) -> DataFrame:
-    """A dot map in tiles: for each species and geohash cell, the multipoint of the feeders that it visited."""
-    rows = inputs.located_observations(spark, data_dir).where("common_name IS NOT NULL")
+def species_sites(spark: SparkSession, data_dir: str, geohash_length: int = 5, most_sites: int = 50_000) -> DataFrame:
+    """A dot map in tiles: for each species and geohash cell, the multipoint of the feeders that it visited.
+
+    A cell with over `most_sites` of them gives several rows, each a strip from west to east.
+    """
+    rows, keys = inputs.located_observations(spark, data_dir), ["common_name", "geohash"]
+    sites = rows.where("common_name IS NOT NULL").select("common_name", *POSITION).distinct()
     tiles = (
-        rows.select("common_name", *POSITION)
-        .distinct()
+        number_rows(sites.withColumn("geohash", geohash(*POSITION, geohash_length)), keys, POSITION, "site_no")
         .withColumn("location", point(*POSITION))
-        .groupBy("common_name", geohash(*POSITION, geohash_length).alias("geohash"))
+        .groupBy(*keys, F.ceil(F.col("site_no") / most_sites))
         .agg(union_of_points("location").alias("sites"))
     )
     return tiles.select("common_name", "geohash", num_vertices("sites").alias("n_sites"), to_wkt("sites").alias("wkt"))

@@ -90,3 +90,12 @@ def test_place_time_travel(run, sample):
     assert_same_rows(
         run(edits.place_time_travel), [(*key, len(is_new), sum(is_new)) for key, is_new in novelty.items()]
     )
+
+
+def test_road_speed_limit_merge(run, sample):
+    current = {road.id: (road.speed, None) for road in sample.layer("road")}
+    for change in sorted(sample.rows("speed_limit_changes"), key=lambda row: (row.changed_at, row.change_id)):
+        limits = (((rule or {}).get("max_speed") or {}).get("value") for rule in change.speed_limits or ())
+        current[change.feature_id] = greatest(limits), change.change_id
+    expected = [(key, *current.get(key, (None, None))) for key in sample.edited("road")]
+    assert_same_rows(run(edits.road_speed_limit_merge), expected)
