@@ -27,8 +27,9 @@ from geoloom.operators.keyed import top_per_group
 from geoloom.runtime.staging import checkpoint, stage
 from geoloom.runtime.tasks import Batches, map_batches
 
-# The shingles on each side of a tile, which one task holds in memory.
+# The most shingles on each side of a tile, which one task holds in memory, and how many times smaller a side may be.
 TILE_SHINGLES = 1_000_000
+_SMALLEST_TILE_SHARE = 32
 
 # What a member's band keys and sketch add to a tile, counted in shingles.
 _MEMBER_WEIGHT = 50
@@ -130,12 +131,17 @@ def _further_links(
 
 
 def _divided_buckets(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """The buckets with several components: the largest as `core`, and how many slices all and the outer members fill."""
+    """The buckets with several components: the largest as `core`, and how many slices all and the outer members fill.
+
+    Tiles are kept about square, so that a large core with a few outsiders goes to many small tasks.
+    """
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    outer = F.sum("weight") - F.max("weight")
+    side = F.least(F.greatest(outer, F.lit(tile_shingles // _SMALLEST_TILE_SHARE + 1)), F.lit(tile_shingles))
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("core"),
-        F.ceil(F.sum("weight") / tile_shingles).alias("slices"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("outer_slices"),
+        F.ceil(F.sum("weight") / side).alias("slices"),
+        F.ceil(outer / tile_shingles).alias("outer_slices"),
     )
     return buckets.where("outer_slices > 0")
 
