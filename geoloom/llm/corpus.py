@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.operators.keyed import top_per_group
-from geoloom.runtime.staging import spread
+from geoloom.runtime.staging import shuffle_partitions, spread
 
 # A word is a run of anything but the space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,6 +49,11 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(content()))).first()[0] or 0
 
 
+def dealt_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """`groupBy` for so many groups of like size, numbered from 0. Hashing would give some tasks several and some none."""
+    return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
+
+
 def chosen_rows(docs: DataFrame, choices: DataFrame, *more: Column | str) -> DataFrame:
     """Add to each row of `choices`, as the struct `document`, one whole row of `docs` that has its `IDENTITY`."""
     rows = docs.select(*identity(*more), F.struct("*").alias("document"))

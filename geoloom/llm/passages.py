@@ -55,7 +55,7 @@ def repeated_spans(docs: DataFrame, candidates: DataFrame, matcher: Matcher) ->
     items = F.sum(F.col("end") - F.col("start")).alias("items")
     blocks = max(math.ceil((candidates.agg(items).first()[0] or 0) / matcher.block_items), 1)
     celled = candidates.withColumn("cell", F.pmod("seed", F.lit(64 * blocks)))
-    crowded = stage(celled.groupBy("cell").agg(items).where(F.col("items") > matcher.block_items / 2))
+    crowded = stage(celled.groupBy("cell").agg(items).where(F.col("items") > matcher.block_items / 4))
     flagged = celled.join(crowded.join_side(), "cell", "left").withColumn("hot", F.col("items").isNotNull())
 
     wanted = flagged.select("rank", "start", "end", "seed", "hot").repartition("rank").groupBy("rank")
@@ -68,7 +68,7 @@ def repeated_spans(docs: DataFrame, candidates: DataFrame, matcher: Matcher) ->
 
     # A passage that is known to be a copy has no bytes any more, and only passes through some block.
     block = F.pmod(F.expr("IF(passage IS NULL, hash(rank, start), seed)"), F.lit(blocks))
-    spans = passages.withColumn("block", block).groupBy("block").applyInArrow(search, _SPANS)
+    spans = corpus.dealt_groups(passages.withColumn("block", block), "block", blocks).applyInArrow(search, _SPANS)
     packed = spans.select(*IDENTITY, F.expr("shiftleft(bigint(start), 32) + end AS span"))
     return checkpoint(packed.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set("span").alias("spans")))
 
@@ -102,12 +102,14 @@ def _cut_passages(batches: Batches, matcher: Matcher) -> Batches:
 
         passages = _passages(rows, texts, items, starts, ends, seeds)
         is_copy = _is_copy(passages)
-        hot &= ~is_copy
-        yield _without_bytes(passages, is_copy).filter(~hot)
-        if hot.any():
+        yield _copies(rows, items, starts[is_copy], ends[is_copy])
+        yield passages.filter(~is_copy & ~hot)
+        if (hot := hot & ~is_copy).any():
             starts, seeds = _windows(texts, items, starts[hot], ends[hot], matcher.window)
             windows = _passages(rows, texts, items, starts, starts + matcher.window, seeds)
-            yield _without_bytes(windows, _is_copy(windows))
+            is_copy = _is_copy(windows)
+            yield _copies(rows, items, starts[is_copy], starts[is_copy] + matcher.window)
+            yield windows.filter(~is_copy)
 
 
 def _windows(texts: Texts, items: Spans, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -143,8 +145,12 @@ def _is_later(group: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return ranks > least[group]
 
 
-def _without_bytes(passages: pa.RecordBatch, where: np.ndarray) -> pa.RecordBatch:
-    return passages.drop_columns("passage").append_column("passage", pc.if_else(where, None, passages["passage"]))
+def _copies(rows: pa.RecordBatch, items: Spans, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Passages that are known to repeat, joined where they overlap and without their bytes."""
+    row, starts, ends = merge_spans(owners(items.bounds, starts), starts, ends)
+    spans = _spans(rows, row, starts - items.bounds[row], ends - items.bounds[row])
+    spans = spans.append_column("seed", pa.nulls(len(row), pa.int32()))
+    return spans.append_column("passage", pa.nulls(len(row), pa.binary()))
 
 
 def _search_block(batches: Batches, matcher: Matcher) -> Batches:
