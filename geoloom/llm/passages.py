@@ -3,6 +3,7 @@
 A *candidate* `(rank, start, end, seed)` is a stretch of a document, counted in bytes or in words. The caller sees to it
 that equal windows of different documents lie in candidates with one seed. Passages are dealt by seed into blocks that a
 task can hold. Where a seed is too common for that, its passages are dealt window by window, by their whole content.
+A candidate without a seed is known to repeat, and is not searched.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ class Matcher:
 
 def repeated_spans(docs: DataFrame, candidates: DataFrame, matcher: Matcher) -> DataFrame:
     """A checkpoint of the `spans` of each document that repeat an earlier one. `candidates` is read three times."""
-    items = F.sum(F.col("end") - F.col("start")).alias("items")
+    items = F.expr("sum(end - start) FILTER (WHERE seed IS NOT NULL) AS items")
     blocks = max(math.ceil((candidates.agg(items).first()[0] or 0) / matcher.block_items), 1)
     celled = candidates.withColumn("cell", F.pmod("seed", F.lit(64 * blocks)))
     crowded = stage(celled.groupBy("cell").agg(items).where(F.col("items") > matcher.block_items / 4))
@@ -96,10 +97,13 @@ def _cut_passages(batches: Batches, matcher: Matcher) -> Batches:
     for rows, texts in chunks(batches, _CUT_BYTES):
         items, wanted = matcher.split(texts), rows["wanted"].flatten()
         row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["wanted"]))
-        starts, ends, seeds, hot = (np.asarray(field) for field in wanted.flatten())
+        starts, ends, seeds, hot = wanted.flatten()
         starts, ends = items.bounds[row] + starts, np.minimum(items.bounds[row] + ends, items.bounds[row + 1])
-        starts, ends, seeds, hot = (column[ends - starts >= matcher.window] for column in (starts, ends, seeds, hot))
+        known, seeds, hot = np.asarray(seeds.is_null()), np.asarray(seeds.fill_null(0)), np.asarray(hot)
+        yield _copies(rows, items, starts[known], ends[known])
 
+        searched = ~known & (ends - starts >= matcher.window)
+        starts, ends, seeds, hot = starts[searched], ends[searched], seeds[searched], hot[searched]
         passages = _passages(rows, texts, items, starts, ends, seeds)
         is_copy = _is_copy(passages)
         yield _copies(rows, items, starts[is_copy], ends[is_copy])

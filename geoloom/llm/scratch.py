@@ -18,6 +18,8 @@ STORED_STEP = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_QUICK_AND_SMALL = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+
 
 class Tables:
     """Writes Parquet tables under new names in a folder, and can remove those that it wrote, but nothing else."""
@@ -34,7 +36,7 @@ class Tables:
         name = f"{label}-{storage.unique_token()}"
         self._own.add(name)
         with session_defaults(self.spark, STORED_STEP):
-            frame.write.partitionBy(*partition_by).parquet(self.path(name), compression="zstd")
+            frame.write.options(**_QUICK_AND_SMALL).partitionBy(*partition_by).parquet(self.path(name))
         return name
 
     def store(self, frame: DataFrame, label: str) -> DataFrame:

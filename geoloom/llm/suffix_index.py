@@ -4,8 +4,9 @@ Each batch of documents gets a suffix array, which is merge-scanned against ever
 itself. Levels of about equal size are merged, so there are only logarithmically many.
 
 The arrays are sparse, and lose no match by that: they hold the suffixes at anchors, sorted to the depth of a seed, and
-equal windows have equal seeds at their anchors. Suffixes that tie to that depth are recorded. The suffixes around them
-are then sorted to the full length of a window, which settles exactly what repeats.
+equal windows have equal seeds at their anchors. A scan records each suffix that ties to that depth with an earlier one.
+Neighbouring seeds overlap, so a chain of ties between the same two places is a long match, proven without the texts.
+Only around the ends of chains are all suffixes fetched and sorted to the length of a window, which settles the rest.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from geoloom.llm.passages import Matcher, merge_spans, remove_spans, repeated_sp
 from geoloom.llm.scratch import Tables, scratch_tables
 from geoloom.llm.texts import GOLDEN, Spans, Texts, changes, chunks, mix, owners, pack, unpack, window_starts
 from geoloom.runtime import storage
-from geoloom.runtime.staging import shuffle_partitions
+from geoloom.runtime.staging import shuffle_partitions, stage
 from geoloom.runtime.tasks import Batches, map_batches
 
 MIN_LENGTH = 50
@@ -45,8 +46,13 @@ _SAMPLE_BYTES = 128 << 10
 _SAMPLES_PER_RUN = 64
 _PAGE_SUFFIXES = 1 << 15
 
-_PAGES = "tied boolean, shard int, prefixes binary, ranks binary, positions binary"
-_TIES = "rank bigint, position int, seed int"
+# A page holds either suffixes of one shard or, in any shard, ties. A level stores its own ties under this number.
+_PAGES = "shard int, prefixes binary, ranks binary, positions binary, ties binary"
+_TIES_SHARD = -1
+
+_TIES = "rank bigint, position int, seed int, source_rank bigint, source_position int"
+_TIE = np.dtype([("rank", "i8"), ("position", "i4"), ("seed", "i4"), ("source_rank", "i8"), ("source_position", "i4")])
+_CANDIDATES = "rank bigint, start int, end int, seed int"
 
 
 class Suffixes(NamedTuple):
@@ -72,26 +78,25 @@ class Suffixes(NamedTuple):
     def shards(self, bits: int) -> np.ndarray:
         return (self.hashes() >> np.uint64(32) >> np.uint64(32 - bits)).astype(np.int32)
 
-    def pages(self, shards: np.ndarray | int, tied: bool = False) -> pa.RecordBatch:
-        """Rows that each hold a run of suffixes of one shard, in their present order."""
-        shards = np.broadcast_to(np.int32(shards), self.ranks.shape)
-        order = np.argsort(shards, kind="stable")
-        begins = changes(shards[order])
-        begins[::_PAGE_SUFFIXES] = True
-        bounds = np.append(np.flatnonzero(begins), len(order))
-        columns = {name: pack(column, bounds) for name, column in self.take(order)._asdict().items()}
-        return pa.record_batch({"tied": np.full(len(bounds) - 1, tied), "shard": shards[order[begins]], **columns})
+    def pages(self, shards: np.ndarray | int) -> pa.RecordBatch:
+        return _pages(shards, **self._asdict())
 
-    def ties(self) -> pa.RecordBatch:
-        return pa.record_batch({"rank": self.ranks, "position": self.positions, "seed": self.hashes().astype(np.int32)})
 
+def merge_scan(runs: Iterable[Suffixes]) -> tuple[Suffixes, np.ndarray]:
+    """One suffix array with the earliest suffix of each prefix, and a tie from each other suffix to that one.
 
-def merge_scan(runs: Iterable[Suffixes]) -> tuple[Suffixes, Suffixes]:
-    """One suffix array with each prefix once, and all suffixes that tie. Sorted runs are merged in linear time."""
+    Runs that are sorted already are merged in linear time.
+    """
     suffixes = Suffixes(*map(np.concatenate, zip(*runs)))
     suffixes = suffixes.take(np.argsort(suffixes.prefixes, kind="stable"))
     begins = changes(suffixes.prefixes)
-    return suffixes.take(begins), suffixes.take(~(begins & np.roll(begins, -1)))
+    prefix = np.cumsum(begins) - 1
+    lowest = np.flatnonzero(suffixes.ranks == np.minimum.reduceat(suffixes.ranks, np.flatnonzero(begins))[prefix])
+    earliest = lowest[changes(prefix[lowest])]
+    others = np.delete(np.arange(len(prefix)), earliest)
+    tied, sources = suffixes.take(others), earliest[prefix[others]]
+    fields = tied.ranks, tied.positions, tied.hashes().astype(np.int32), suffixes.ranks[sources]
+    return suffixes.take(earliest), np.rec.fromarrays([*fields, suffixes.positions[sources]], _TIE)
 
 
 class Level(NamedTuple):
@@ -103,7 +108,7 @@ class Level(NamedTuple):
 
     def read(self, folder: str, depth: int, shard: int, bits: int) -> Suffixes:
         """Inside a task: the suffixes of one shard out of 2 ** `bits`, which is at least as many as the level has."""
-        path = f"{folder}/{self.name}/tied=false/shard={shard >> (bits - self.bits)}"
+        path = f"{folder}/{self.name}/shard={shard >> (bits - self.bits)}"
         filesystem, path = storage.task_filesystem(path)
         if filesystem.get_file_info(path).type == fs.FileType.NotFound:
             return Suffixes(np.empty(0, f"S{depth}"), np.empty(0, np.int64), np.empty(0, np.int32))
@@ -153,11 +158,12 @@ class SuffixIndex:
             self.levels[-2:] = [self._merge(pair)]
             self._tables.discard(*{level.name for level in pair} - self._saved)
 
-        new = self._build(batch)
-        pages = self._tables.spark.read.schema(_PAGES).parquet(self._tables.path(new.name))
-        ties = [map_batches(pages.where("tied"), functools.partial(_list_ties, depth=self._anchors.seed), _TIES)]
-        ties += [self._each_shard([old, new], max(old.bits, new.bits), scan=True) for old in self.levels]
-        self._ties.append(self._tables.write(functools.reduce(DataFrame.union, ties), "ties"))
+        spark, new = self._tables.spark, self._build(batch)
+        own = f"{self._tables.path(new.name)}/shard={_TIES_SHARD}"
+        pages = spark.read.schema("ties binary").parquet(*[own] * storage.exists(spark, own))
+        scans = (self._each_shard([old, new], max(old.bits, new.bits), scan=True) for old in self.levels)
+        ties = functools.reduce(DataFrame.union, scans, map_batches(pages, _list_ties, _TIES))
+        self._ties.append(self._tables.write(ties, "ties"))
         self.levels.append(new)
 
     def remove_repeats(self, indexed: DataFrame, newest: DataFrame | None = None) -> DataFrame:
@@ -165,11 +171,23 @@ class SuffixIndex:
         ties = self._read_ties(self._ties)
         if newest is not None:
             ties = ties.join(self._read_ties(self._ties[-1:]).select("seed").distinct(), "seed", "semi")
-        start, end = f"greatest(position - {self._anchors.choices - 1}, 0)", f"position + {self._anchors.window}"
-        candidates = ties.selectExpr("rank", f"{start} AS start", f"{end} AS end", "seed")
-        spans = repeated_spans(indexed, candidates, self._matcher)
+        with scratch_tables(self._tables.spark) as tables:
+            chained = tables.store(self._follow_chains(ties, indexed), "chains")
+            unsettled = ties.join(chained.select("seed").distinct().hint("merge"), "seed", "semi")
+            start, end = f"source_position - {self._anchors.choices - 1}", f"source_position + {self._anchors.window}"
+            sources = unsettled.selectExpr("source_rank AS rank", f"greatest({start}, 0) AS start", f"{end} AS end", "seed")
+            spans = repeated_spans(indexed, chained.union(tables.store(sources.distinct(), "sources")), self._matcher)
         return remove_spans(indexed if newest is None else newest, spans, self._matcher)
 
+    def _follow_chains(self, ties: DataFrame, indexed: DataFrame) -> DataFrame:
+        """Ties cannot tell apart rows that share an id, so those of such rows get no source and prove nothing."""
+        shared = stage(indexed.groupBy(corpus.rank()).count().where("count > 1").select("rank"))
+        for end in ("rank", "source_rank") if shared.rows else ():
+            ties = ties.join(shared.join_side().selectExpr(f"rank AS {end}", "true AS is_shared"), end, "left")
+            ties = ties.withColumn("source_rank", F.expr("IF(is_shared, rank, source_rank)")).drop("is_shared")
+        by_document = ties.repartition("rank").sortWithinPartitions("rank")
+        return map_batches(by_document, functools.partial(_chains, anchors=self._anchors), _CANDIDATES)
+
     def _read_ties(self, names: Sequence[str]) -> DataFrame:
         return self._tables.spark.read.schema(_TIES).parquet(*map(self._tables.path, names))
 
@@ -178,15 +196,17 @@ class SuffixIndex:
 
     def _build(self, batch: DataFrame) -> Level:
         size, depth = corpus.total_bytes(batch), self._anchors.seed
-        task = functools.partial(_sorted_runs, anchors=self._anchors, bits=self._bits(size))
+        bits = self._bits(size)
+        task = functools.partial(_sorted_runs, anchors=self._anchors, bits=bits)
         runs = map_batches(corpus.text_bytes(batch, corpus.rank()), task, _PAGES)
-        shards = runs.groupBy("shard").applyInArrow(lambda pages: _merge_runs(pages, depth), _PAGES)
-        return Level(self._tables.write(shards, "level", "tied", "shard"), size, self._bits(size))
+        shards = corpus.dealt_groups(runs, "shard", 1 << bits)
+        merged = shards.applyInArrow(lambda pages: _merge_runs(pages, depth), _PAGES)
+        return Level(self._tables.write(merged, "level", "shard"), size, bits)
 
     def _merge(self, levels: Sequence[Level]) -> Level:
         size = sum(level.size for level in levels)
         bits = max(self._bits(size), *(level.bits for level in levels))
-        return Level(self._tables.write(self._each_shard(levels, bits, scan=False), "level", "tied", "shard"), size, bits)
+        return Level(self._tables.write(self._each_shard(levels, bits, scan=False), "level", "shard"), size, bits)
 
     def _each_shard(self, levels: Sequence[Level], bits: int, scan: bool) -> DataFrame:
         """Merge levels shard by shard, which needs no shuffle, for their ties or for the merged array."""
@@ -233,29 +253,65 @@ def _strings(texts: Texts, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _sorted_runs(batches: Batches, anchors: Anchors, bits: int) -> Batches:
-    """Of suffixes that tie within a run, one goes to its shard and the rest anywhere, so no shard is crowded."""
+    """Of suffixes that tie within a run only one goes to its shard, and the ties anywhere, so no shard is crowded."""
     samples = (_sample(rows, texts, anchors) for rows, texts in chunks(batches, _SAMPLE_BYTES))
     for some in batched(samples, _SAMPLES_PER_RUN):
-        run, tied = merge_scan(some)
+        run, ties = merge_scan(some)
         yield run.pages(run.shards(bits))
-        yield tied.pages(mix(tied.ranks.view(np.uint64)) % np.uint64(1 << bits), tied=True)
+        yield _pages(mix(ties["rank"].astype(np.uint64)) % np.uint64(1 << bits), ties=ties)
+
+
+def _pages(shards: np.ndarray | int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows that each hold a run of the values of one shard, in their present order. Other columns are left empty."""
+    shards = np.broadcast_to(np.int32(shards), len(next(iter(columns.values()))))
+    order = np.argsort(shards, kind="stable")
+    begins = changes(shards[order])
+    begins[::_PAGE_SUFFIXES] = True
+    bounds = np.append(np.flatnonzero(begins), len(order))
+    blank = dict.fromkeys([*Suffixes._fields, "ties"], pa.repeat(b"", len(bounds) - 1))
+    packed = {name: pack(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards[order[begins]], **blank, **packed})
 
 
 def _merge_runs(pages: pa.Table, depth: int) -> pa.Table:
-    shard, is_tied = pages["shard"][0].as_py(), pages["tied"].to_numpy()
-    merged, tied = merge_scan([Suffixes.of(pages.filter(~is_tied), depth)])
-    return pa.Table.from_batches([merged.pages(shard), tied.pages(shard, tied=True), *pages.filter(is_tied).to_batches()])
+    merged, ties = merge_scan([Suffixes.of(pages, depth)])
+    ties = np.concatenate([unpack(pages["ties"], _TIE)[0], ties])
+    return pa.Table.from_batches([merged.pages(pages["shard"][0].as_py()), _pages(_TIES_SHARD, ties=ties)])
 
 
 def _merge_shards(batches: Batches, levels: Sequence[Level], scan: bool, folder: str, depth: int, bits: int) -> Batches:
     for batch in batches:
         for shard in batch["id"].to_pylist():
-            merged, tied = merge_scan(level.read(folder, depth, shard, bits) for level in levels)
-            yield tied.ties() if scan else merged.pages(shard)
+            merged, ties = merge_scan(level.read(folder, depth, shard, bits) for level in levels)
+            yield _tie_rows(ties) if scan else merged.pages(shard)
+
+
+def _list_ties(batches: Batches) -> Batches:
+    return (_tie_rows(unpack(pages["ties"], _TIE)[0]) for pages in batches)
+
+
+def _tie_rows(ties: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: np.ascontiguousarray(ties[name]) for name in _TIE.names})
+
+
+def _chains(batches: Batches, anchors: Anchors) -> Batches:
+    """Each long match as a candidate without a seed, and the surroundings of each tie that reach beyond its match."""
+    for batch in filter(len, batches):
+        ties = {name: batch[name].to_numpy() for name in _TIE.names}
+        shift = ties["position"] - ties["source_position"]
+        order = np.lexsort((ties["position"], shift, ties["source_rank"], ties["rank"]))
+        ranks, positions, seeds, sources = (ties[name][order] for name in _TIE.names[:4])
 
+        opens = changes(ranks) | changes(sources) | changes(shift[order])
+        opens[1:] |= np.diff(positions) > anchors.seed
+        chain, starts, ends = np.cumsum(opens) - 1, positions[opens], positions[np.roll(opens, -1)] + anchors.seed
+        is_match = (sources < ranks)[opens] & (ends - starts >= anchors.window)
+        matches = {"rank": ranks[opens], "start": starts, "end": ends, "seed": pa.nulls(len(ends), pa.int32())}
+        yield pa.record_batch(matches).filter(is_match)
 
-def _list_ties(batches: Batches, depth: int) -> Batches:
-    return (Suffixes.of(pages, depth).ties() for pages in batches)
+        before, after = np.maximum(positions - (anchors.choices - 1), 0), positions + anchors.window
+        is_settled = is_match[chain] & (starts[chain] <= before) & (after <= ends[chain])
+        yield pa.record_batch({"rank": ranks, "start": before, "end": after, "seed": seeds}).filter(~is_settled)
 
 
 def _each_byte(texts: Texts) -> Spans:
