@@ -16,8 +16,8 @@ _NO_ANCHOR = np.uint32(0xFFFFFFFF)
 class Anchors:
     """Mod-minimizers (Groot Koerkamp and Pibiri, 2024).
 
-    Each run of `window` items picks, by its content alone, the start of one of the runs of `seed` items in it. Two equal
-    windows therefore have equal seeds at their anchors, while neighbouring windows mostly share one anchor.
+    Each run of `window` items picks, by its content alone, the start of one of the runs of `seed` items in it. Two
+    equal windows therefore have equal seeds at their anchors, while neighbouring windows mostly share one anchor.
     """
 
     window: int

@@ -50,7 +50,7 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 def dealt_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """`groupBy` for so many groups of like size, numbered from 0. Hashing would give some tasks several and some none."""
+    """`groupBy` for so many groups of like size, numbered from 0. Hashing would deal them out unevenly."""
     return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
 
 

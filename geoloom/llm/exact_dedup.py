@@ -36,8 +36,8 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest = sha25
     """
     rows = docs.select(corpus.doc_id(), corpus.content(), digest(corpus.content()).alias("digest"))
     groups = _combine(rows.withColumn("group_size", F.lit(1)), salts, doc_id=F.max, group_size=F.sum)
-    rivals = F.expr("count(*) OVER (PARTITION BY digest) > 1")
-    groups = groups.select("digest", F.expr("doc_id AS keep_id"), "group_size", F.when(rivals, groups.text).alias("own"))
+    own = "IF(count(*) OVER (PARTITION BY digest) > 1, text, NULL) AS own"
+    groups = groups.selectExpr("digest", "doc_id AS keep_id", "group_size", own)
     with session_defaults(docs.sparkSession, STORED_STEP):
         staged = stage(groups, collisions=F.count("own"))
 

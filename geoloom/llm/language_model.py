@@ -133,10 +133,10 @@ class BloomLanguageModel:
 
     def _gather(self) -> _Counts:
         """The shards, fetched one partition at a time into arrays of their final size."""
-        sizes = sorted(self.shards.frame.selectExpr("shard", "octet_length(bits) div 8", "octet_length(words) div 8").collect())
-        _, bit_bounds, word_bounds = map(bounds_of, np.array(sizes).T)
-        bits = np.empty(bit_bounds[-1], np.uint64)
-        words, counts = np.empty(word_bounds[-1], np.uint64), np.empty(word_bounds[-1], np.min_scalar_type(self.n_tokens))
+        sizes = self.shards.frame.selectExpr("shard", "octet_length(bits) div 8", "octet_length(words) div 8")
+        _, bit_bounds, word_bounds = map(bounds_of, np.array(sorted(sizes.collect())).T)
+        bits, words = np.empty(bit_bounds[-1], np.uint64), np.empty(word_bounds[-1], np.uint64)
+        counts = np.empty(len(words), np.min_scalar_type(self.n_tokens))
         for row in self.shards.frame.toLocalIterator():
             bits[slice(*bit_bounds[row.shard : row.shard + 2])] = np.frombuffer(row.bits, np.uint64)
             own = slice(*word_bounds[row.shard : row.shard + 2])
@@ -145,7 +145,7 @@ class BloomLanguageModel:
 
 
 class _Ngrams(NamedTuple):
-    """Texts laid out as an end token, their words and an end token. `keys[n - 1]` has the n-gram ending at each place."""
+    """Each text's words between two end tokens. `keys[n - 1]` has the n-gram that ends at each place."""
 
     keys: list[np.ndarray]
     places: np.ndarray
@@ -243,8 +243,8 @@ def _probes(rows: pa.Table, order: int, shards: int) -> pa.Table:
     tables = []
     for n, (keys, _) in enumerate(_distinct(_Ngrams.of(Texts.of(rows["text"]), order)), 1):
         shard, bounds = _by_shard(keys, shards)
-        chunk = pa.repeat(rows["chunk"][0], len(shard))
-        tables.append(pa.table({"shard": shard, "chunk": chunk, "order": np.full_like(shard, n), "keys": pack(keys, bounds)}))
+        address = {"shard": shard, "chunk": pa.repeat(rows["chunk"][0], len(shard)), "order": np.full_like(shard, n)}
+        tables.append(pa.table({**address, "keys": pack(keys, bounds)}))
     return pa.concat_tables(tables)
 
 
@@ -263,14 +263,16 @@ def _answer(batches: Batches) -> Batches:
             lengths = np.diff(bounds) * (rows["order"].to_numpy() == 1)
             counts = pack(shard.exact(keys[ranges(bounds[:-1], lengths)]), bounds_of(lengths))
             answers = rows.select(["chunk", "order", "shard"])
-            yield answers.append_column("estimates", pack(shard.filter.counts(keys), bounds)).append_column("counts", counts)
+            answers = answers.append_column("estimates", pack(shard.filter.counts(keys), bounds))
+            yield answers.append_column("counts", counts)
 
 
 def _score_answered(rows: pa.Table, answers: pa.Table, smoothing: _Smoothing) -> pa.Table:
     ngrams, answers = _Ngrams.of(Texts.of(rows["text"]), smoothing.order), answers.sort_by("shard")
     distinct, orders = _distinct(ngrams), answers["order"].to_numpy()
     estimates = [
-        unpack(answers["estimates"].filter(orders == n), np.float64)[0][slots] for n, (_, slots) in enumerate(distinct, 1)
+        unpack(answers["estimates"].filter(orders == n), np.float64)[0][slots]
+        for n, (_, slots) in enumerate(distinct, 1)
     ]
     exact = unpack(answers["counts"], np.int64)[0][distinct[0][1]]
     return pa.table({"doc_id": rows["doc_id"], **_scores(ngrams, estimates, exact, smoothing)})

@@ -58,7 +58,8 @@ def _source() -> Column:
 
 def _plan(docs: DataFrame, weights: Weights, share: float, max_copies: int, seed: int) -> DataFrame:
     size = F.regexp_count(corpus.content(), F.lit(corpus.WORD)).cast("bigint").alias("size")
-    columns = corpus.doc_id(), *corpus.identity(_source()), _source(), size, F.monotonically_increasing_id().alias("row")
+    row = F.monotonically_increasing_id().alias("row")
+    columns = corpus.doc_id(), *corpus.identity(_source()), _source(), size, row
     sized = checkpoint(spread(docs.select("doc_id", "source", "text")).select(*columns))
     sources = _weigh(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
 

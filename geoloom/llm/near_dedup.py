@@ -41,16 +41,18 @@ _SIGNATURES = """doc_id bigint, rank bigint, variant bigint, n_shingles bigint,
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """`(doc_id, n_shingles, component_id, kept)` for every row. Of each connected group, the smallest id is kept.
 
-    Words are compared with A to Z in lower case. A null or empty text has no shingles and is linked with nothing; a text
-    with fewer words than a shingle is one shingle; long texts are shingled whole. A null id is greater than any other.
-    Rows that repeat an id are each placed by their own text, and all count as kept if that id is their group's smallest.
-    Other columns are ignored, and no rows give no rows.
+    Words are compared with A to Z in lower case. A null or empty text has no shingles and is linked with nothing; a
+    text with fewer words than a shingle is one shingle; long texts are shingled whole. A null id is greater than any
+    other. Rows that repeat an id are each placed by their own text, and all count as kept if that id is their group's
+    smallest. Other columns are ignored, and no rows give no rows.
     """
     groups = _groups(docs, minhash, tile_shingles)
     return groups.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "doc_id <=> first.doc_id AS kept")
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """One unchanged row of each group that `near_duplicates` finds, even if its smallest id is repeated."""
     firsts = _groups(docs, minhash, tile_shingles).select(*(f"first.{name}" for name in IDENTITY)).distinct()
     return corpus.chosen_rows(docs, firsts).select("document.*")
@@ -84,7 +86,8 @@ def _bucket_members(nodes: DataFrame, tables: Tables) -> DataFrame:
     """`(bucket, node, pivot, size)` for the buckets that hold more than one node."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return tables.store(banded.join(tables.store(buckets.where("size > 1"), "buckets").hint("merge"), "bucket"), "members")
+    shared = tables.store(buckets.where("size > 1"), "buckets")
+    return tables.store(banded.join(shared.hint("merge"), "bucket"), "members")
 
 
 def _shingle_sets(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:

@@ -28,7 +28,8 @@ from geoloom.runtime.tasks import Batches, map_batches
 
 _SPANS = "rank bigint, variant bigint, start int, end int"
 _PASSAGES = f"{_SPANS}, seed int, passage binary"
-_REMAINDERS = "doc_id bigint, size bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text binary"
+_REMAINDERS = """doc_id bigint, size bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>,
+    text binary"""
 
 # Identical passages within this much text are combined before the shuffle, and within this many bytes after it.
 _CUT_BYTES = 2 << 20
@@ -39,9 +40,9 @@ _HELD_BYTES = 32 << 20
 class Matcher:
     """How repeats of at least `window` items are found.
 
-    `split` finds the items of texts, and `join` puts some of them together again. `search(passages, ranks, window)` gives
-    the passage number, start and end of stretches that cover just the windows which also occur at a lower rank. It is
-    handed about `block_items` items at a time.
+    `split` finds the items of texts, and `join` puts some of them together again. `search(passages, ranks, window)`
+    gives the passage number, start and end of stretches that cover just the windows which also occur at a lower rank.
+    It is handed about `block_items` items at a time.
     """
 
     window: int
@@ -62,6 +63,8 @@ def repeated_spans(docs: DataFrame, candidates: DataFrame, matcher: Matcher) ->
     wanted = flagged.select("rank", "start", "end", "seed", "hot").repartition("rank").groupBy("rank")
     wanted = wanted.agg(F.collect_list(F.struct("start", "end", "seed", "hot")).alias("wanted"))
     sources = _identified(docs).drop("doc_id").join(wanted.hint("merge"), "rank")
+    # Where a passage goes depends on the rows around it, so a task that is run again must see them in the same order.
+    sources = sources.sortWithinPartitions(*IDENTITY)
     passages = map_batches(sources, functools.partial(_cut_passages, matcher=matcher), _PASSAGES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +190,7 @@ def _remove(batches: Batches, matcher: Matcher) -> Batches:
     for rows, texts in chunks(batches):
         items, packed = matcher.split(texts), rows["spans"].flatten().to_numpy()
         row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["spans"]).fill_null(0))
-        row, starts, ends = merge_spans(row, items.bounds[row] + (packed >> 32), items.bounds[row] + (packed & 0xFFFFFFFF))
+        row, starts, ends = merge_spans(row, *items.bounds[row] + np.divmod(packed, 1 << 32))
 
         firsts = np.searchsorted(row, np.arange(len(rows) + 1))
         removed_before, stays = bounds_of(ends - starts)[firsts], ~covered(starts, ends, items.bounds[-1])

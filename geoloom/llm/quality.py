@@ -77,7 +77,9 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: S
     return judged.select("doc_id", "counts.*", "failed_rules", F.expr("array_size(failed_rules) = 0 AS kept"))
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """The rows, unchanged, that `quality_report` keeps."""
     judged = spread(docs).select(F.struct("*").alias("document"), _verdict(rules, stop_words))
     return judged.where("array_size(failed_rules) = 0").select("document.*")

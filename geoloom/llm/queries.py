@@ -74,7 +74,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words of each document go into a mix that is as large as the corpus, taking none over three times."""
+    """Say how many words of each document go into a mix as large as the corpus, taking none over three times."""
     plan = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 

@@ -7,8 +7,8 @@ All numbers are little-endian. A `.records` file is a run of
 and a payload is `int64 doc_id | uint8 whether there is an id | uint8 bytes per token id | the token ids`. The `.index`
 file beside it has, for each record and once more for the end, the `uint64` numbers of bytes and of ids before it.
 
-Each attempt at a task writes files under new names. Only those in the folder's `manifest` table count, and Spark commits
-that last, so a task that is lost or run twice does no harm.
+Each attempt at a task writes files under new names. Only those in the folder's `manifest` table count, and Spark
+commits that last, so a task that is lost or run twice does no harm.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ _ENTRIES = "file string, offset bigint, size bigint, start bigint"
 _RECORDS = "doc_id bigint, start bigint, ids binary"
 
 
-def write_records(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str, file_bytes: int = FILE_BYTES) -> None:
+def write_records(
+    docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str, file_bytes: int = FILE_BYTES
+) -> None:
     """Write each text's ids, and `end_id` after them, as one record, in ascending order of `doc_id`.
 
     A null or empty text is a record of just `end_id`, and a long one is never split. Null ids come last. Every repeated

@@ -1,9 +1,9 @@
 """Removing repeated runs of words by relative Lempel-Ziv parsing (Kuruppu, Puglisi and Zobel, 2010).
 
 A document's reference is all text in documents of smaller id, held in blocks. An index of seeds names every block that
-can share a window with some part of the document. That part is sent there and greedily factored into the longest phrases
-that the block's earlier documents contain. Long factors are duplicates. A repeat can also straddle two shorter factors,
-so the windows across each boundary are looked up too, which makes the result exact.
+can share a window with some part of the document. That part is sent there and greedily factored into the longest
+phrases that the block's earlier documents contain. Long factors are duplicates. A repeat can also straddle two shorter
+factors, so the windows across each boundary are looked up too, which makes the result exact.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, block_wor
 
 
 class ReferenceBlock:
-    """A suffix array over passages of words, each followed by a symbol of its own so that no match runs past its end."""
+    """A suffix array over passages of words, each followed by a symbol of its own that ends every match."""
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray, ranks: np.ndarray):
         passages = np.arange(len(ranks))

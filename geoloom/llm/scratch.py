@@ -18,7 +18,11 @@ STORED_STEP = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
-_QUICK_AND_SMALL = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+_QUICK_AND_SMALL = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 class Tables:

@@ -17,8 +17,9 @@ WITH texts AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
     SELECT *, place + 49 <= n_words AS is_whole,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
+           string_agg(word, ' ') OVER ahead AS run
     FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
     SELECT doc_id, place, word, is_whole AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM windows
 ), marked AS (

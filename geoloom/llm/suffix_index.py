@@ -1,7 +1,7 @@
 """Removing repeated byte strings with a logarithmic family of suffix arrays (Bentley and Saxe, 1980).
 
-Each batch of documents gets a suffix array, which is merge-scanned against every existing level and then becomes a level
-itself. Levels of about equal size are merged, so there are only logarithmically many.
+Each batch of documents gets a suffix array, which is merge-scanned against every existing level and then becomes a
+level itself. Levels of about equal size are merged, so there are only logarithmically many.
 
 The arrays are sparse, and lose no match by that: they hold the suffixes at anchors, sorted to the depth of a seed, and
 equal windows have equal seeds at their anchors. A scan records each suffix that ties to that depth with an earlier one.
@@ -146,7 +146,8 @@ class SuffixIndex:
         """Make the batches added so far part of what `open` finds. A run that stops before this changes nothing."""
         spark, folder = self._tables.spark, self._tables.path("_saved")
         state = {"min_length": self._anchors.window, "levels": self.levels, "ties": self._ties}
-        storage.write_bytes(spark, f"{folder}/{len(storage.list_names(spark, folder)):010d}", json.dumps(state).encode())
+        number = len(storage.list_names(spark, folder))
+        storage.write_bytes(spark, f"{folder}/{number:010d}", json.dumps(state).encode())
         current = {level.name for level in self.levels}
         self._tables.discard(*self._saved - current)
         self._saved = current
@@ -174,8 +175,12 @@ class SuffixIndex:
         with scratch_tables(self._tables.spark) as tables:
             chained = tables.store(self._follow_chains(ties, indexed), "chains")
             unsettled = ties.join(chained.select("seed").distinct().hint("merge"), "seed", "semi")
-            start, end = f"source_position - {self._anchors.choices - 1}", f"source_position + {self._anchors.window}"
-            sources = unsettled.selectExpr("source_rank AS rank", f"greatest({start}, 0) AS start", f"{end} AS end", "seed")
+            sources = unsettled.selectExpr(
+                "source_rank AS rank",
+                f"greatest(source_position - {self._anchors.choices - 1}, 0) AS start",
+                f"source_position + {self._anchors.window} AS end",
+                "seed",
+            )
             spans = repeated_spans(indexed, chained.union(tables.store(sources.distinct(), "sources")), self._matcher)
         return remove_spans(indexed if newest is None else newest, spans, self._matcher)
 
@@ -198,7 +203,9 @@ class SuffixIndex:
         size, depth = corpus.total_bytes(batch), self._anchors.seed
         bits = self._bits(size)
         task = functools.partial(_sorted_runs, anchors=self._anchors, bits=bits)
-        runs = map_batches(corpus.text_bytes(batch, corpus.rank()), task, _PAGES)
+        # Where a suffix goes depends on the rest of its run, so a task that is run again must form the same runs.
+        texts = corpus.text_bytes(batch, corpus.rank()).sortWithinPartitions("rank", "text")
+        runs = map_batches(texts, task, _PAGES)
         shards = corpus.dealt_groups(runs, "shard", 1 << bits)
         merged = shards.applyInArrow(lambda pages: _merge_runs(pages, depth), _PAGES)
         return Level(self._tables.write(merged, "level", "shard"), size, bits)
@@ -236,7 +243,8 @@ def remove_repeated_bytes(
         index = SuffixIndex(tables, min_length, shard_bytes)
         for low, high in pairwise([None, *cuts, None]):
             above = F.lit(True) if low is None else F.col("doc_id") > low
-            index.add(docs.where(above | F.col("doc_id").isNull() if high is None else above & (F.col("doc_id") <= high)))
+            in_range = above | F.col("doc_id").isNull() if high is None else above & (F.col("doc_id") <= high)
+            index.add(docs.where(in_range))
         tables.discard(*(level.name for level in index.levels))
         return index.remove_repeats(docs)
 

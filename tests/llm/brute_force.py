@@ -65,11 +65,11 @@ def quality_counts(text):
 
 def mix_targets(sizes, weights, total, max_copies):
     """Share `total` by weight, again and again, until no source is above its cap."""
-    capped = {}
+    caps, capped = {source: max_copies * size for source, size in sizes.items()}, {}
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
         level = (total - sum(capped.values())) / (sum(free.values()) or 1)
-        over = {source: max_copies * sizes[source] for source in free if level * free[source] > max_copies * sizes[source]}
+        over = {source: caps[source] for source in free if level * free[source] > caps[source]}
         if not over:
             return capped | {source: level * weight for source, weight in free.items()}
         capped |= over

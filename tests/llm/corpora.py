@@ -52,14 +52,16 @@ def odd_corpus():
     texts += ["Zwölf  Boxkämpfer    jagen 世界 🙂 \r\n\x0b it's <|endoftext|>  <|endoftext|> ΟΔΟΣ é ́"]
     texts += [f"{prose(rng, 15_000)} {original} {prose(rng, 15_000)}"]
     ids = rng.sample(range(-20, 400), len(texts))
-    rows = [(doc_id, text, rng.choice(["web"] * 6 + ["Books", "été", "tiny", None])) for doc_id, text in zip(ids, texts)]
-    rows += [rows[7], rows[7], rows[70], (ids[70], prose(rng, 80), "web"), (2**40, original, "rare"), (500, None, "blank")]
+    sources = [rng.choice(["web"] * 6 + ["Books", "été", "tiny", None]) for _ in texts]
+    rows = list(zip(ids, texts, sources))
+    rows += [rows[7], rows[7], rows[70], (ids[70], prose(rng, 80), "web")]
+    rows += [(2**40, original, "rare"), (500, None, "blank")]
     return rows + [(None, passage, None), (None, prose(rng, 60), "web"), (None, None, None)]
 
 
 def frame(spark, rows, partitions=4):
     """A documents table of `(doc_id, text)` or `(doc_id, text, source)` rows."""
-    full = [(doc_id, text, None, source[0] if source else None, text and len(text) or None) for doc_id, text, *source in rows]
+    full = [(doc_id, text, None, next(iter(source), None), len(text or "") or None) for doc_id, text, *source in rows]
     return spark.createDataFrame(full, SCHEMA).coalesce(partitions)
 
 

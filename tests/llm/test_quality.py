@@ -61,5 +61,6 @@ def test_the_filter_keeps_whole_rows_and_runs_no_python(odd_docs, capsys):
 
 def test_the_verdict_agrees_with_labelled_documents(spark, sample):
     labels = spark.read.parquet(f"{sample.folder}/labels.parquet")
-    judged = rows_of(queries.quality_rules(spark, sample.folder).where("NOT base_failed").join(labels, "doc_id"), "quality", "kept")
+    report = queries.quality_rules(spark, sample.folder).where("NOT base_failed")
+    judged = rows_of(report.join(labels, "doc_id"), "quality", "kept")
     assert judged[1, False] <= 0.01 * judged[1, True] and judged[0, True] <= 0.15 * judged[0, False]

@@ -1,6 +1,8 @@
 """All corpus jobs on an empty table, those that SQL can state against it, and the pipeline."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -14,7 +16,8 @@ from tests.llm.corpora import rows_of
 
 COLUMNS = {
     queries.best_fit_packing: "doc_id piece:int start length ids_crc32 sequence_id offset",
-    queries.language_model_scores: "doc_id held_out:boolean n_tokens n_known train_tokens base_score:double score:double",
+    queries.language_model_scores: """doc_id held_out:boolean n_tokens n_known train_tokens base_score:double
+        score:double""",
     queries.suffix_array_dedup: "doc_id n_bytes n_removed n_spans kept_sha256:string",
     queries.minhash_near_dedup: "doc_id n_shingles component_id kept:boolean",
     queries.substring_dedup: "doc_id n_words n_removed kept_sha256:string",
@@ -56,8 +59,15 @@ def test_the_pipeline_is_its_stages_in_turn(spark, odd_folder, tmp_path):
     raw, clean, distinct, dissimilar, mixed = kept
     assert raw > clean > distinct > dissimilar and set(mixed) <= set(dissimilar) and max(mixed.values()) == 3
 
-    first_pieces = corpus_pipeline.run(spark, odd_folder).where("piece = 0")
-    assert rows_of(first_pieces, "doc_id") == Counter(row[:1] for row in mixed.elements())
+    packed = corpus_pipeline.run(spark, odd_folder)
+    assert packed.collect() == packed.collect()
+    assert rows_of(packed.where("piece = 0"), "doc_id") == Counter(row[:1] for row in mixed.elements())
+
+
+def test_the_example_in_the_guide_runs(spark, odd_folder, tmp_path):
+    guide = (Path(__file__).resolve().parents[2] / "docs/corpus.md").read_text("utf-8")
+    exec(re.search("```python(.*?)```", guide, re.DOTALL)[1], {"spark": spark, "data": odd_folder, "out": tmp_path})
+    assert spark.read.parquet(f"{tmp_path}/sequences").selectExpr("max(octet_length(ids))").first()[0] == 4 * 2048
 
 
 def test_only_tables_of_its_own_are_removed(spark, tmp_path):

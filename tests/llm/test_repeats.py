@@ -91,8 +91,8 @@ def test_an_index_grows_across_runs_and_keeps_few_levels(spark, tmp_path):
 @settings(deadline=None)
 def test_factors_are_the_longest_phrases_of_earlier_documents(passages):
     ranks, texts = zip(*passages)
-    symbols = np.array([letter == "a" for letter in "".join(texts)], np.int32)
-    block = ReferenceBlock(np.unique(symbols, return_inverse=True)[1], bounds_of(list(map(len, texts))), np.array(ranks))
+    symbols = np.unique(list("".join(texts)), return_inverse=True)[1]
+    block = ReferenceBlock(symbols, bounds_of(list(map(len, texts))), np.array(ranks))
     expected = []
     for rank, text, first in zip(ranks, texts, block.starts):
         reference, place = "|".join(other for age, other in passages if age < rank), 0

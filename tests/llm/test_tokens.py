@@ -42,7 +42,8 @@ def encoded(tokenizer, texts):
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_encoding_word_by_word_equals_the_library(spark, library_ids, name):
     tokenizer = Tokenizer.load(spark, name)
-    text = st.lists(st.sampled_from([*AWKWARD, "<|endoftext|>"]) | st.characters(codec="utf-8"), max_size=25).map("".join)
+    piece = st.sampled_from([*AWKWARD, "<|endoftext|>"]) | st.characters(codec="utf-8")
+    text = st.lists(piece, max_size=25).map("".join)
 
     @given(st.lists(text, min_size=1, max_size=8))
     @settings(deadline=None, max_examples=300)
@@ -61,7 +62,8 @@ def test_a_tokenizer_with_tokens_across_words_gets_whole_texts(spark, tmp_path):
 
 
 def test_token_counts_of_odd_rows(spark, odd_folder, odd_rows, library_ids):
-    sizes = [(doc_id, len((text or "").encode()), len(library_ids(BYTE_TOKENIZER, text))) for doc_id, text, _ in odd_rows]
+    texts = [(doc_id, text or "") for doc_id, text, _ in odd_rows]
+    sizes = [(doc_id, len(text.encode()), len(library_ids(BYTE_TOKENIZER, text))) for doc_id, text in texts]
     assert rows_of(queries.token_counts(spark, odd_folder)) == Counter((*row, row[2] > 512) for row in sizes)
 
 
@@ -118,7 +120,7 @@ def test_packing_of_odd_rows(spark, odd_folder, odd_rows, library_ids):
 
 
 def test_several_tasks_pack_tightly_and_replace_clashing_columns(spark):
-    pieces = spark.range(20_000).selectExpr("id AS offset", "'x' AS sequence_id", "1 + pmod(hash(id), 300) AS length", "id")
+    pieces = spark.range(20_000).selectExpr("id", "id AS offset", "1 + pmod(hash(id), 300) AS length")
     placed = best_fit(pieces, capacity=512, open_bins=500, pieces_per_task=6_000).collect()
     assert len(placed) == 20_000 and check_packing(placed, 512) < 1.005 * sum(row.length for row in placed) / 512
     with pytest.raises(ValueError, match="length from 1 to 200"):
