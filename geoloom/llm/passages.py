@@ -27,7 +27,7 @@ from geoloom.runtime.staging import checkpoint, stage
 from geoloom.runtime.tasks import Batches, map_batches
 
 _SPANS = "rank bigint, variant bigint, start int, end int"
-_PASSAGES = f"{_SPANS}, seed int, passage binary"
+_PASSAGES = "rank bigint, variant bigint, length int, seed int, passage binary, starts array<int>"
 _REMAINDERS = """doc_id bigint, size bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>,
     text binary"""
 
@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, candidates: DataFrame, matcher: Matcher) ->
         return _search_block(batches, matcher)
 
     # A passage that is known to be a copy has no bytes any more, and only passes through some block.
-    block = F.pmod(F.expr("IF(passage IS NULL, hash(rank, start), seed)"), F.lit(blocks))
+    block = F.pmod(F.expr("IF(passage IS NULL, hash(rank, starts[0]), seed)"), F.lit(blocks))
     spans = corpus.dealt_groups(passages.withColumn("block", block), "block", blocks).applyInArrow(search, _SPANS)
     packed = spans.select(*IDENTITY, F.expr("shiftleft(bigint(start), 32) + end AS span"))
     return checkpoint(packed.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set("span").alias("spans")))
@@ -103,20 +103,20 @@ def _cut_passages(batches: Batches, matcher: Matcher) -> Batches:
         starts, ends, seeds, hot = wanted.flatten()
         starts, ends = items.bounds[row] + starts, np.minimum(items.bounds[row] + ends, items.bounds[row + 1])
         known, seeds, hot = np.asarray(seeds.is_null()), np.asarray(seeds.fill_null(0)), np.asarray(hot)
-        yield _copies(rows, items, starts[known], ends[known])
+        yield from _copies(rows, items, starts[known], ends[known])
 
         searched = ~known & (ends - starts >= matcher.window)
         starts, ends, seeds, hot = starts[searched], ends[searched], seeds[searched], hot[searched]
         passages = _passages(rows, texts, items, starts, ends, seeds)
         is_copy = _is_copy(passages)
-        yield _copies(rows, items, starts[is_copy], ends[is_copy])
-        yield passages.filter(~is_copy & ~hot)
+        yield from _copies(rows, items, starts[is_copy], ends[is_copy])
+        yield from _once_per_document(passages.filter(~is_copy & ~hot))
         if (hot := hot & ~is_copy).any():
             starts, seeds = _windows(texts, items, starts[hot], ends[hot], matcher.window)
             windows = _passages(rows, texts, items, starts, starts + matcher.window, seeds)
             is_copy = _is_copy(windows)
-            yield _copies(rows, items, starts[is_copy], starts[is_copy] + matcher.window)
-            yield windows.filter(~is_copy)
+            yield from _copies(rows, items, starts[is_copy], starts[is_copy] + matcher.window)
+            yield from _once_per_document(windows.filter(~is_copy))
 
 
 def _windows(texts: Texts, items: Spans, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -152,26 +152,45 @@ def _is_later(group: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return ranks > least[group]
 
 
-def _copies(rows: pa.RecordBatch, items: Spans, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def _copies(rows: pa.RecordBatch, items: Spans, starts: np.ndarray, ends: np.ndarray) -> Batches:
     """Passages that are known to repeat, joined where they overlap and without their bytes."""
     row, starts, ends = merge_spans(owners(items.bounds, starts), starts, ends)
     spans = _spans(rows, row, starts - items.bounds[row], ends - items.bounds[row])
     spans = spans.append_column("seed", pa.nulls(len(row), pa.int32()))
-    return spans.append_column("passage", pa.nulls(len(row), pa.binary()))
+    return _once_per_document(spans.append_column("passage", pa.nulls(len(row), pa.binary())))
+
+
+def _once_per_document(passages: pa.RecordBatch) -> Batches:
+    """A passage that a document has several times travels once, with all of its `starts`."""
+    table = pa.table(passages).append_column("length", pc.subtract(passages["end"], passages["start"]))
+    groups = table.group_by([*IDENTITY, "length", "seed", "passage"], use_threads=False)
+    return iter(groups.aggregate([("start", "list")]).rename_columns({"start_list": "starts"}).to_batches())
+
+
+def _at_every_start(passages: pa.RecordBatch, row: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Stretches of passages as spans of their documents."""
+    places = passages["starts"].take(row)
+    stretch, shift = np.repeat(np.arange(len(row)), places.value_lengths()), places.flatten().to_numpy()
+    return _spans(passages, row[stretch], shift + starts[stretch], shift + ends[stretch])
+
+
+def _whole(passages: pa.RecordBatch) -> pa.RecordBatch:
+    lengths = passages["length"].to_numpy()
+    return _at_every_start(passages, np.arange(len(lengths)), np.zeros_like(lengths), lengths)
 
 
 def _search_block(batches: Batches, matcher: Matcher) -> Batches:
     """Copies are reported as they stream in, so the block holds only the earliest of identical passages."""
-    columns, held, limit = [*IDENTITY, "start", "end"], [], _HELD_BYTES
+    held, limit = [], _HELD_BYTES
 
     def drop_copies() -> pa.RecordBatch:
         passages = pa.concat_batches(held)
         is_copy = _is_copy(passages)
         held[:] = [passages.filter(~is_copy)]
-        return passages.select(columns).filter(is_copy)
+        return _whole(passages.filter(is_copy))
 
     for batch in batches:
-        yield batch.select(columns).filter(batch["passage"].is_null())
+        yield _whole(batch.filter(batch["passage"].is_null()))
         held.append(batch.filter(batch["passage"].is_valid()))
         if sum(some.nbytes for some in held) > limit:
             yield drop_copies()
@@ -181,9 +200,8 @@ def _search_block(batches: Batches, matcher: Matcher) -> Batches:
     group, _ = pd.factorize(held[0]["seed"].to_numpy())
     rivals = held[0].filter(np.isin(group, group[_is_later(group, held[0]["rank"].to_numpy())]))
     if len(rivals):
-        row, starts, ends = matcher.search(Texts.of(rivals["passage"]), rivals["rank"].to_numpy(), matcher.window)
-        shift = rivals["start"].to_numpy()[row]
-        yield _spans(rivals, row, shift + starts, shift + ends)
+        found = matcher.search(Texts.of(rivals["passage"]), rivals["rank"].to_numpy(), matcher.window)
+        yield _at_every_start(rivals, *found)
 
 
 def _remove(batches: Batches, matcher: Matcher) -> Batches:
