@@ -174,7 +174,9 @@ class SuffixIndex:
             ties = ties.join(self._read_ties(self._ties[-1:]).select("seed").distinct(), "seed", "semi")
         with scratch_tables(self._tables.spark) as tables:
             chained = tables.store(self._follow_chains(ties, indexed), "chains")
-            unsettled = ties.join(chained.select("seed").distinct().hint("merge"), "seed", "semi")
+            # Spark splits a hot seed of this join only if the other side comes straight from storage.
+            seeds = tables.store(chained.select("seed").distinct(), "seeds")
+            unsettled = ties.join(seeds.hint("merge"), "seed", "semi")
             sources = unsettled.selectExpr(
                 "source_rank AS rank",
                 f"greatest(source_position - {self._anchors.choices - 1}, 0) AS start",
