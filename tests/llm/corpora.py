@@ -49,7 +49,7 @@ def odd_corpus():
     texts += [edited(rng, original, changes) for changes in (0, 1, 2, 3, 5, 8, 13, 40)]
     texts += [original.upper(), original.replace(" ", " \t "), *[texts[5]] * 30, *rng.sample(texts, 10)]
     texts += [None, None, "", "", " \n\t", "a" * 300, "a" * 51, "ab " * 120, "ab " * 60, "\0" * 70, "\0" * 52]
-    texts += ["Zwölf  Boxkämpfer    jagen 世界 🙂 \r\n\x0b it's <|endoftext|>  <|endoftext|> ΟΔΟΣ é ́"]
+    texts += ["Zwölf  Boxkämpfer\xa0 \u2003 世界 🙂 \r\n\x0b it's <|endoftext|>  <|endoftext|> ΟΔΟΣ e\u0301 \u0301"]
     texts += [f"{prose(rng, 15_000)} {original} {prose(rng, 15_000)}"]
     ids = rng.sample(range(-20, 400), len(texts))
     sources = [rng.choice(["web"] * 6 + ["Books", "été", "tiny", None]) for _ in texts]

@@ -27,7 +27,7 @@ from geoloom.llm.token_counts import count_tokens
 from geoloom.llm.tokenizer import Tokenizer
 from tests.llm.corpora import frame, id_order, rows_of
 
-AWKWARD = [" ", " ", "  ", "\n", "\t", " ", "\u0085", " ", "\x1c", "a", "Σ", "é", "́", "'s", "7", "!", "世"]
+AWKWARD = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\x1c", "a", "Σ", "é", "\u0301", "'s", "7", "!", "世"]
 
 
 def as_bytes(ids):
