@@ -66,8 +66,12 @@ class Suffixes(NamedTuple):
     def of(cls, pages: pa.Table | pa.RecordBatch, depth: int) -> Suffixes:
         return cls(*(unpack(pages[name], kind)[0] for name, kind in zip(cls._fields, (f"S{depth}", "i8", "i4"))))
 
+    @classmethod
+    def joined(cls, parts: Iterable[Suffixes]) -> Suffixes:
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def take(self, index: np.ndarray) -> Suffixes:
-        return Suffixes(*(column[index] for column in self))
+        return Suffixes(*(column.take(index) for column in self))
 
     def hashes(self) -> np.ndarray:
         """A hash of each prefix, whose high bits are its shard and whose low half is its seed."""
@@ -87,7 +91,7 @@ def merge_scan(runs: Iterable[Suffixes]) -> tuple[Suffixes, np.ndarray]:
 
     Runs that are sorted already are merged in linear time.
     """
-    suffixes = Suffixes(*map(np.concatenate, zip(*runs)))
+    suffixes = Suffixes.joined(runs)
     suffixes = suffixes.take(np.argsort(suffixes.prefixes, kind="stable"))
     begins = changes(suffixes.prefixes)
     prefix = np.cumsum(begins) - 1
@@ -113,7 +117,7 @@ class Level(NamedTuple):
         if filesystem.get_file_info(path).type == fs.FileType.NotFound:
             return Suffixes(np.empty(0, f"S{depth}"), np.empty(0, np.int64), np.empty(0, np.int32))
         suffixes = Suffixes.of(pq.read_table(path, filesystem=filesystem, partitioning=None, use_threads=False), depth)
-        return suffixes if bits == self.bits else suffixes.take(suffixes.shards(bits) == shard)
+        return suffixes if bits == self.bits else suffixes.take(np.flatnonzero(suffixes.shards(bits) == shard))
 
 
 class SuffixIndex:
@@ -262,11 +266,17 @@ def _strings(texts: Texts, starts: np.ndarray, length: int) -> np.ndarray:
     return np.ndarray(max(len(texts.data) - length + 1, 0), f"S{length}", texts.data, strides=1)[starts]
 
 
+def _rough_order(strings: np.ndarray) -> np.ndarray:
+    """By their first eight bytes, which sort quickly as a number and leave a sort of the strings little to do."""
+    return np.argsort(strings.astype("S8").view(">u8").astype(np.uint64))
+
+
 def _sorted_runs(batches: Batches, anchors: Anchors, bits: int) -> Batches:
     """Of suffixes that tie within a run only one goes to its shard, and the ties anywhere, so no shard is crowded."""
     samples = (_sample(rows, texts, anchors) for rows, texts in chunks(batches, _SAMPLE_BYTES))
     for some in batched(samples, _SAMPLES_PER_RUN):
-        run, ties = merge_scan(some)
+        sampled = Suffixes.joined(some)
+        run, ties = merge_scan([sampled.take(_rough_order(sampled.prefixes))])
         yield run.pages(run.shards(bits))
         yield _pages(mix(ties["rank"].astype(np.uint64)) % np.uint64(1 << bits), ties=ties)
 
@@ -336,9 +346,11 @@ def _join_bytes(texts: Texts, kept: Spans) -> Texts:
 def _later_windows(passages: Texts, ranks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort all suffixes of the passages to depth `length`. In each run that ties, all but the lowest rank repeat."""
     starts, counts = window_starts(passages.bounds, length)
+    rough = _rough_order(_strings(passages, starts, min(length, 8)))
+    starts, row = starts[rough], np.repeat(np.arange(len(counts)), counts)[rough]
     windows = _strings(passages, starts, length)
     order = np.argsort(windows, kind="stable")
-    row, begins = np.repeat(np.arange(len(counts)), counts)[order], changes(windows[order])
+    row, begins = row[order], changes(windows.take(order))
     repeats = ranks[row] > np.minimum.reduceat(ranks[row], np.flatnonzero(begins))[np.cumsum(begins) - 1]
     row, starts, ends = merge_spans(row[repeats], starts[order[repeats]], starts[order[repeats]] + length)
     return row, starts - passages.bounds[row], ends - passages.bounds[row]
