@@ -2,47 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoloom.functions.formula import formula, let
 from geoloom.functions.geometry import KIND_NAMES, PARTS, from_parts, vertex
+from geoloom.runtime.staging import checkpoint, stage
 from geoloom.runtime.tasks import with_column_once
 from geoloom.sources.files import is_packed, whole_content
+from geoloom.sources.json_pieces import json_pieces
+
+# About the most text that a task parses as one value.
+BLOCK_BYTES = 8 << 20
 
 # Coordinates are kept as text at first, because how deeply they nest depends on the geometry's type.
 _COLLECTION = """_corrupt string,
     features array<struct<geometry: struct<type: string, coordinates: string>, properties: map<string, string>>>"""
 
 
-def read_geojson(files: DataFrame, properties: str | None = None) -> DataFrame:
+def read_geojson(files: DataFrame, properties: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row `(path, feature_no, status, properties, geometry)` per feature of the listed files, numbered from 1.
 
     `properties` is a map of text, or a struct if its fields are declared, as in 'name string, height double'.
     A file that is not a complete FeatureCollection gives a single row whose status is 'unreadable' instead of 'ok'.
+    A file in a tree that is larger than `block_bytes` is cut between features and parsed by many tasks.
     """
-    loaded = with_column_once(files, "content", whole_content(files))
-    text = F.expr("string(IF(startswith(content, X'EFBBBF'), substr(content, 4), content))")
-    parsed = with_column_once(loaded, "json", F.from_json(text, _COLLECTION, {"columnNameOfCorruptRecord": "_corrupt"}))
-    features = parsed.selectExpr("path", "IF(json._corrupt IS NULL, json.features, NULL) AS features").selectExpr(
-        "path", "features IS NOT NULL AS ok", "coalesce(features, array(NULL)) AS features"
-    )
+    is_large = F.lit(False) if is_packed(files) else F.col("n_bytes") > block_bytes
+    whole = _parse(with_column_once(files.where(~is_large), "content", whole_content(files)))
+    runs = whole.selectExpr("path", "0 AS before", "features")
+    if not is_packed(files) and not files.where(is_large).isEmpty():
+        runs = runs.union(_parse_in_pieces(files.where(is_large), block_bytes))
+
+    each = "posexplode(coalesce(features, array(NULL))) AS (place, feature)"
     typed = F.col("feature.properties")
     if properties is not None:
         fields = StructType.fromDDL(properties)
         typed = F.struct(*(typed[field.name].try_cast(field.dataType).alias(field.name) for field in fields))
-    features = features.selectExpr("path", "ok", "posexplode(features) AS (place, feature)")
-    # Files are packed because they are small. Any other may be large, so its coordinates are parsed by many tasks.
-    return (features if is_packed(files) else features.hint("rebalance")).select(
+    return runs.selectExpr("path", "before", "features IS NOT NULL AS ok", each).select(
         "path",
-        F.expr("IF(ok, place + 1, NULL) AS feature_no"),
+        F.expr("IF(ok, before + place + 1, NULL) AS feature_no"),
         F.expr("IF(ok, 'ok', 'unreadable') AS status"),
         typed.alias("properties"),
         _geometry("feature.geometry.type", "feature.geometry.coordinates").alias("geometry"),
     )
 
 
+def _parse(documents: DataFrame) -> DataFrame:
+    """Add the `features` of each row's `content`, which are null unless it is a complete FeatureCollection."""
+    text = F.expr("string(IF(startswith(content, X'EFBBBF'), substr(content, 4), content))")
+    collection = F.from_json(text, _COLLECTION, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = with_column_once(documents, "json", collection)
+    return parsed.withColumn("features", F.expr("IF(json._corrupt IS NULL, json.features, NULL)"))
+
+
+def _parse_in_pieces(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Runs of `features` with the number of their file's that come `before`; one null run for a broken file."""
+    pieces = checkpoint(_parse(json_pieces(files, "features", block_bytes)).select("path", "start", "features"))
+    of_file, size = Window.partitionBy("path"), F.col("size")
+    places = pieces.selectExpr("path", "start", "array_size(features) AS size").select(
+        "path",
+        "start",
+        (F.sum(size).over(of_file.orderBy("start")) - size).cast("int").alias("before"),
+        F.every(size.isNotNull()).over(of_file).alias("is_whole"),
+    )
+    placed = pieces.join(stage(places.where("is_whole OR start = 0")).join_side(), ["path", "start"])
+    return placed.selectExpr("path", "before", "IF(is_whole, features, NULL) AS features")
+
+
 @formula
 def _geometry(kind: str, coordinates: str) -> str:
     def numbers(depth: int) -> str:

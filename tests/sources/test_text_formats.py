@@ -2,10 +2,13 @@ import json
 import random
 from datetime import UTC, datetime
 
+import pytest
+
 from geoloom.plans.deliveries import HEADER_V1, HEADER_V2, parse_records
 from geoloom.sources.csv_records import finite_decimal, read_lines, read_point_csv
 from geoloom.sources.files import list_files
 from geoloom.sources.geojson import read_geojson
+from geoloom.sources.json_pieces import json_pieces
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.shapes import Shape, random_shapes
 
@@ -106,3 +109,36 @@ def test_geojson_of_every_kind(spark, deliver):
     expected += [("odd.geojson", 1, "ok", nothing, Shape.point(1, 2))]
     expected += [(f"{name}.geojson", None, "unreadable", nothing, None) for name in ("cut", "prose")]
     assert_same_rows([(*row[:4], Shape.from_row(row[4])) for row in rows_of(found)], expected)
+
+
+@pytest.mark.parametrize("block_bytes", [7, 300])
+def test_large_geojson_files_are_cut_between_features(spark, tmp_path, block_bytes):
+    # Names made up to look like the structure around them, and files broken on purpose.
+    names = ['"},{"', "\\", '\\"]}', "\\" * 301, '"features":[{},{', "é},{世"] * 5
+    features = [
+        {"properties": {"name": name, "features": [{}, {}]}, "geometry": {"type": "Point", "coordinates": [n, 1]}}
+        for n, name in enumerate(names)
+    ]
+    others = [{"geometry": None}] * 40
+    text = json.dumps({'my "features': others, "features": features, "links": others, "crs": {"features": others}})
+    whole = {"compact": text, "indented": "\ufeff" + json.dumps(json.loads(text), indent=1, ensure_ascii=False)}
+    broken = {
+        "cut": text[: len(text) // 2],
+        "garbled": text.replace("[17, 1]", "[17 1]"),
+        "unbalanced": text.replace("[17, 1]", '[17, "1]'),
+        "trailing_comma": json.dumps({"features": features})[:-2] + ",]}",
+        "bare_array": json.dumps(features),
+        "empty": "",
+    }
+    for path, content in (whole | broken).items():
+        (tmp_path / path).write_text(content, "utf-8")
+    files = list_files(spark, str(tmp_path))
+
+    found = read_geojson(files, "name string", block_bytes)
+    expected = [(path, n + 1, "ok", name, float(n)) for path in whole for n, name in enumerate(names)]
+    expected += [(path, None, "unreadable", None, None) for path in broken]
+    assert_same_rows(found.select("path", "feature_no", "status", "properties.name", "geometry.xmin"), expected)
+
+    pieces = rows_of(json_pieces(files.where("path = 'compact'"), "features", block_bytes))
+    runs = [json.loads(content)["features"] for _, _, content in sorted(pieces)]
+    assert len(runs) > 8 and [feature for run in runs for feature in run] == features
