@@ -1,5 +1,7 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job at the worst moment, and taking its executors' files away."""
 
+import threading
+from contextlib import contextmanager
 from unittest import mock
 
 from geoloom.runtime import storage
@@ -15,3 +17,28 @@ def failing_commit(version, under=""):
         write_bytes(spark, path, content)
 
     return mock.patch.object(storage, "write_bytes", write_or_fail)
+
+
+@contextmanager
+def losing_workers(spark, every=3):
+    """Keep telling the scheduler that the host with all shuffle files is gone, and yield the list of these losses.
+
+    A loss strikes once in `every` Spark jobs, and none twice, as Spark gives up on a stage that fails again and again.
+    """
+    context, done, losses = spark.sparkContext, threading.Event(), []
+    scheduler, host = context._jsc.sc().dagScheduler(), context._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def strike():
+        while not done.wait(0.002):
+            running = list(context.statusTracker().getActiveJobsIds())
+            if running and (not losses or min(running) >= losses[-1] + every):
+                scheduler.workerRemoved("worker", host, "lost by the test")
+                losses.append(max(running))
+
+    thread = threading.Thread(target=strike)
+    thread.start()
+    try:
+        yield losses
+    finally:
+        done.set()
+        thread.join()
