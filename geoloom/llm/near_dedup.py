@@ -3,7 +3,8 @@
 Documents with equal sets are one *node*, and nodes that agree in a band are one *bucket*. A bucket never yields all of
 its pairs. First each member is compared with the bucket's pivot, which connects nearly every group. Then, only where a
 bucket still spans several components, the members outside its largest are compared with the rest, in tiles of bounded
-size. So every pair in a bucket is either compared or already connected.
+size. A bucket with too many of those is first thinned by counting the shingles that each member has to itself. So every
+pair in a bucket is compared, already connected, or proved to be too far apart.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from geoloom.llm.minhash import MinHash
 from geoloom.llm.scratch import Tables, scratch_tables
 from geoloom.llm.texts import bounds_of, chunks, ranges
 from geoloom.operators.components import connected_components
-from geoloom.operators.keyed import top_per_group
+from geoloom.operators.keyed import balanced_join, top_per_group
 from geoloom.runtime.staging import checkpoint, stage
 from geoloom.runtime.tasks import Batches, map_batches
 
@@ -70,9 +71,7 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
         sets = tables.store(_shingle_sets(docs, nodes.join(members.select("node").distinct(), "node"), minhash), "sets")
 
         components = checkpoint(connected_components(_pivot_links(members, sets, minhash)))
-        further = stage(_further_links(members, components, sets, minhash, tile_shingles))
-        if further.rows:
-            components = checkpoint(connected_components(components.toDF("a", "b").union(further.frame)))
+        components = _connect_further(members, components, sets, minhash, tile_shingles)
 
         placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         placed = tables.store(placed.select("digest", "component", itself.alias("row")), "placed")
@@ -112,23 +111,38 @@ def _pivot_links(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataF
     return compared.where(minhash.is_near(F.col("shared"), F.col("sizes"))).select("a", "b")
 
 
-def _further_links(
+def _connect_further(
     members: DataFrame, components: DataFrame, sets: DataFrame, minhash: MinHash, tile_shingles: int
 ) -> DataFrame:
-    """Enough of the links between different `components` to connect all that share a bucket and are near copies."""
-    rest = members.where("size > 2 AND node != pivot").join(components, "node", "left")
-    rest = rest.join(sets.selectExpr("node", f"n_shingles + {_MEMBER_WEIGHT} AS weight"), "node")
-    rest = checkpoint(rest.selectExpr("bucket", "node", "coalesce(component, node) AS component", "weight"))
+    """Merge the `components` that the pivots left apart, until all near copies that share a bucket are connected."""
+    rest = _weighed(members.where("size > 2"), components, sets)
     divided = stage(_divided_buckets(rest, tile_shingles), widest=F.max("outer_slices"))
     if (divided.metrics["widest"] or 0) > 1:
-        rest = checkpoint(_without_loners(rest.join(divided.frame, "bucket", "semi"), sets, minhash))
+        hopeful = checkpoint(_hopeful_members(rest.join(divided.frame, "bucket", "semi"), sets, minhash))
+        components = _with_links(components, _pivot_links(hopeful, sets, minhash))
+        rest = _weighed(hopeful, components, sets)
         divided = stage(_divided_buckets(rest, tile_shingles))
+    return _with_links(components, _tile_links(rest.join(divided.frame, "bucket"), sets, minhash))
+
+
+def _with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    found = stage(links)
+    return checkpoint(connected_components(components.toDF("a", "b").union(found.frame))) if found.rows else components
+
 
+def _weighed(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """`(bucket, node, component, weight)` of all members but the pivots, which have met every other already."""
+    rest = members.where("node != pivot").join(components, "node", "left")
+    rest = rest.join(sets.selectExpr("node", f"n_shingles + {_MEMBER_WEIGHT} AS weight"), "node")
+    return checkpoint(rest.selectExpr("bucket", "node", "coalesce(component, node) AS component", "weight"))
+
+
+def _tile_links(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     # Tile (i, j) has slice i of the members outside the core on one side, and slice j of all members on the other.
     as_outer = "transform(sequence(0, slices - 1), j -> (pmod(xxhash64(node), outer_slices) AS i, j, true AS outer))"
     as_any = "transform(sequence(0, outer_slices - 1), i -> (i, pmod(xxhash64(node), slices) AS j, false AS outer))"
     places = f"inline(IF(component = core, {as_any}, concat({as_any}, {as_outer}))) AS (i, j, outer)"
-    placed = rest.join(divided.frame, "bucket").selectExpr("bucket", "node", "component", "core", places)
+    placed = members.selectExpr("bucket", "node", "component", "core", places)
     tiles = placed.join(sets.hint("merge"), "node").groupBy("bucket", "i", "j")
     return tiles.applyInArrow(lambda tile: _link_tile(tile, minhash), "a bigint, b bigint")
 
@@ -149,18 +163,27 @@ def _divided_buckets(members: DataFrame, tile_shingles: int) -> DataFrame:
     return buckets.where("outer_slices > 0")
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Leave out nodes with so many shingles that no other component has that no further link can reach them.
+def _hopeful_members(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """`(bucket, node, pivot)` of the members that may still have a near copy in another component of their bucket.
+
+    A node's *own* shingles are those that no other component has. Two nodes share at most the rest of either's, and
+    their union holds the own ones of both. The best partner that a member can hope for is therefore the one with the
+    fewest own shingles, which becomes the new pivot. Whoever could not be near even that one is left out.
 
-    This empties, in linear time, the huge buckets of different texts that merely share a piece of boilerplate.
+    This settles, in linear time, the huge buckets of different texts that were filled into one template.
     """
     nodes = members.select("node", "component").distinct()
     held = sets.join(nodes, "node").select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     is_common = (F.min("component") < F.max("component")).alias("is_common")
-    common = checkpoint(held.groupBy("shingle").agg(is_common).where("is_common"))
-    counts = held.join(common, "shingle", "semi").groupBy("node", "n_shingles").count()
-    hopeful = counts.where(minhash.is_near(F.col("count"), F.col("n_shingles") + F.col("count")))
-    return members.join(hopeful, "node", "semi")
+    common = stage(held.groupBy("shingle").agg(is_common).where("is_common").select("shingle"))
+    counts = balanced_join(held, common, ["shingle"], "semi").groupBy("node", "n_shingles").count()
+    counts = counts.selectExpr("node", "count AS common", "n_shingles - count AS own")
+    counted = checkpoint(members.select("bucket", "node").join(counts, "node"))
+
+    best = stage(counted.groupBy("bucket").agg(F.min(F.struct("own", "node")).alias("best")))
+    may_be_near = minhash.is_near(F.col("common"), F.expr("2 * common + own + best.own"))
+    hopeful = balanced_join(counted, best, ["bucket"]).where(may_be_near)
+    return hopeful.selectExpr("bucket", "node", "best.node AS pivot")
 
 
 def _sign(batches: Batches, minhash: MinHash) -> Batches:
