@@ -12,7 +12,7 @@ from geoloom.functions.sphere import cube_of
 from geoloom.operators.components import connected_components
 from geoloom.operators.keyed import balanced_join
 from geoloom.operators.proximity import distance_join, weight_within
-from geoloom.runtime.staging import checkpoint, share_out, stage
+from geoloom.runtime.staging import cached, checkpoint, share_out, stage
 
 Centre = tuple[float, float]
 
@@ -68,7 +68,11 @@ def k_means(sites: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
     from the means of the fullest two-character geohash cells, so it needs no random seed, and stops once another step
     would lower the total squared distance by at most the share `tolerance`. Only the `k` centres are ever collected.
     """
-    sites = checkpoint(sites.select("x", "y"))
+    with cached(checkpoint(sites.select("x", "y"))) as held:
+        return _lloyd(held, k, tolerance)
+
+
+def _lloyd(sites: DataFrame, k: int, tolerance: float) -> DataFrame:
     size, *mean = F.count("*").alias("n_sites"), F.avg("x").alias("x"), F.avg("y").alias("y")
     cells = sites.groupBy(geohash("x", "y", 2).alias("cell")).agg(size, *mean)
     found = cells.orderBy(F.desc("n_sites"), "cell").limit(k).collect()

@@ -18,7 +18,7 @@ from geoloom.functions.geometry import has_vertices, vertices
 from geoloom.operators.components import connected_components
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime.settings import LINKS_PER_TASK
-from geoloom.runtime.staging import Staged, checkpoint, share_out, stage
+from geoloom.runtime.staging import Staged, Succession, checkpoint, share_out, stage
 from geoloom.runtime.tasks import ship_package
 
 _LOCALITY_CHARACTERS = 8
@@ -78,16 +78,17 @@ def distances_from(links: Staged, length: str, sources: DataFrame, limit: float)
     # One row for each district that a node is in, with the best distance that the district has found for it.
     known = roads.selectExpr("explode(array(a, b)) AS node", "district", "double(NULL) AS distance").distinct()
     seeds = known.join(sources.select("node").distinct(), "node").withColumn("distance", F.lit(0.0))
-    active = roads
+    active, distances, improvements = roads, Succession(), Succession()
     while True:
         starts = share_out(seeds.withColumnRenamed("district", "seeded"), "seeded").groupBy("seeded")
         by_district = share_out(active, "district").groupBy("district").cogroup(starts)
         found = by_district.applyInArrow(lambda left, right: _dijkstra(left, right, limit), known.schema)
-        updated = stage(known.union(found).groupBy("node", "district").agg(F.min("distance").alias("distance")))
+        shortest = known.union(found).groupBy("node", "district").agg(F.min("distance").alias("distance"))
+        updated = distances.stage(shortest)
         known = updated.frame
         best = known.where("distance IS NOT NULL").groupBy("node").agg(F.min("distance").alias("best"))
         improved = known.join(updated.derive(best).join_side(), "node").where("distance IS NULL OR best < distance")
-        pending = stage(improved.selectExpr("node", "district", "best AS distance"))
+        pending = improvements.stage(improved.selectExpr("node", "district", "best AS distance"))
         if not pending.rows:
             return best.withColumnRenamed("best", "distance")
         seeds = pending.frame

@@ -7,8 +7,9 @@ shared checkpoint folder, where it outlives any executor, and measured in the sa
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoloom.runtime.settings import BROADCAST_BYTES
-from geoloom.runtime.storage import is_local, shared_folder, unique_token
+from geoloom.runtime.storage import hadoop_path, is_local, shared_folder, unique_token
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -71,6 +72,34 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold `frame` on the executors for a block that reads it many times, unless the caller holds it already."""
+    if frame.storageLevel.useMemory or frame.storageLevel.useDisk:
+        yield frame
+        return
+    try:
+        yield frame.cache()
+    finally:
+        frame.unpersist()
+
+
+class Succession:
+    """Stages one version after another of a loop's table, so that shared storage holds just the latest."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def stage(self, frame: DataFrame) -> Staged:
+        """Stage `frame`, and then remove the checkpoint of the previous call, which must not be read again."""
+        staged = stage(frame)
+        if self._folder is not None:
+            filesystem, location = hadoop_path(frame.sparkSession, self._folder)
+            filesystem.delete(location, True)
+        self._folder = staged.frame._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return staged
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has few splits but much work per row. Larger scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ from geoloom import cli
 from geoloom.plans import JOBS
 from geoloom.runtime import storage
 from geoloom.runtime.settings import BROADCAST_BYTES
-from geoloom.runtime.staging import stage
+from geoloom.runtime.staging import Succession, cached, stage
 from tests.support.compare import assert_same_rows
 
 
@@ -31,6 +31,25 @@ def test_staging_measures_nested_values(spark, configure):
     assert staged.fits_broadcast and not staged.derive(staged.frame, copies=2).fits_broadcast
 
 
+def test_a_cache_is_released_by_the_block_that_made_it(spark):
+    rows = spark.range(7)
+    with pytest.raises(ZeroDivisionError), cached(rows):
+        with cached(rows) as held:
+            assert held.count() == 7
+        assert rows.storageLevel.useMemory
+        raise ZeroDivisionError
+    assert not rows.storageLevel.useMemory
+
+
+def test_a_loop_keeps_only_its_latest_checkpoint(spark):
+    folder, versions, first = storage.shared_folder(spark), Succession(), stage(spark.range(3))
+    before, staged = set(storage.list_names(spark, folder)), [first]
+    for _ in range(3):
+        staged.append(versions.stage(staged[-1].frame.selectExpr("id + 1 AS id")))
+    assert len(set(storage.list_names(spark, folder)) - before) == 1
+    assert_same_rows(first.frame.union(staged[-1].frame), spark.range(6))
+
+
 def test_command_line_options_follow_the_signatures():
     options = cli.build_parser().parse_args("road_risk_index data --country BE --grid squares --periods 20 500".split())
     assert (options.country, options.grid, options.periods, options.output) == ("BE", "squares", [20, 500], None)
