@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,6 +37,7 @@ MODEL_BROADCAST_BYTES = Setting("spark.geoloom.modelBroadcastBytes", 256 << 20)
 SHARD_BYTES = 8 << 20
 
 _COUNT_BYTES = 4 << 20
+_FOLD_BYTES = 32 << 20
 _SCORE_BYTES = 2 << 20
 
 # The fingerprint of the end token, which also stands before each text as the history of its first word.
@@ -183,17 +185,35 @@ def _count(batches: Batches, order: int, shards: int) -> Batches:
             yield pa.record_batch({"shard": shard, "order": np.full_like(shard, n), **packed})
 
 
-def _build_shard(partial: pa.Table) -> pa.Table:
-    def totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, slots = np.unique(unpack(rows["keys"], np.uint64)[0], return_inverse=True)
-        return keys, np.bincount(slots, unpack(rows["counts"], np.uint32)[0], len(keys)).astype(np.int64)
-
-    is_word = partial["order"].to_numpy() == 1
-    (words, counts), (longer, longer_counts) = totals(partial.filter(is_word)), totals(partial.filter(~is_word))
-    built = LogFrequencyFilter.build(np.append(words, longer), np.append(counts, longer_counts))
+def _build_shard(partials: Batches) -> Batches:
+    """The shard of a frequent word gets counts from every chunk of the corpus, so they are summed as they arrive."""
+    unigrams = longer = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for partial in _tables(partials, _FOLD_BYTES):
+        shard, is_word = partial["shard"][0], partial["order"].to_numpy() == 1
+        unigrams = _add_counts(*unigrams, partial.filter(is_word))
+        longer = _add_counts(*longer, partial.filter(~is_word))
+    built, (words, counts) = LogFrequencyFilter.build(*map(np.append, unigrams, longer)), unigrams
     arrays = {"bits": built.bits, "words": words, "counts": counts}
     packed = {name: pack(values, [0, len(values)]) for name, values in arrays.items()}
-    return pa.table({"shard": partial["shard"][:1], "n_tokens": [counts.sum()], **packed})
+    yield pa.record_batch({"shard": pa.repeat(shard, 1), "n_tokens": [counts.sum()], **packed})
+
+
+def _tables(batches: Batches, size: int) -> Iterator[pa.Table]:
+    """Runs of batches with about `size` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        if held_bytes >= size:
+            yield pa.Table.from_batches(held)
+            held, held_bytes = [], 0
+        held.append(batch)
+        held_bytes += batch.nbytes
+    yield pa.Table.from_batches(held)
+
+
+def _add_counts(keys: np.ndarray, counts: np.ndarray, partial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, slots = np.unique(np.append(keys, unpack(partial["keys"], np.uint64)[0]), return_inverse=True)
+    counts = np.append(counts, unpack(partial["counts"], np.uint32)[0])
+    return keys, np.bincount(slots, counts, len(keys)).astype(np.int64)
 
 
 def _distinct(ngrams: _Ngrams) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -4,9 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from geoloom.llm import queries
+from geoloom.llm import language_model, queries
 from geoloom.llm.bloom import LogFrequencyFilter
 from geoloom.llm.language_model import MODEL_BROADCAST_BYTES, BloomLanguageModel
 from tests.llm.corpora import frame, id_order, lowered, words_of
@@ -63,6 +64,15 @@ def test_held_out_text_beats_its_own_words_shuffled_and_the_baseline(spark):
     assert sum(bad.score - bad.base_score for bad in scores[20:]) < 0
 
 
+def test_a_hot_shard_is_summed_as_its_counts_arrive(monkeypatch):
+    texts = pa.record_batch({"text": [b"the cat and the dog"]})
+    partials = list(language_model._count([texts] * 50, order=2, shards=1))
+    at_once = next(language_model._build_shard(iter(partials)))
+    monkeypatch.setattr(language_model, "_FOLD_BYTES", 200)
+    assert next(language_model._build_shard(iter(partials))) == at_once
+    assert sorted(np.frombuffer(at_once["counts"][0].as_py(), np.int64)) == [50, 50, 50, 50, 100]
+
+
 def test_an_untrained_model_scores_zero(spark):
     model = BloomLanguageModel.train(frame(spark, []))
     assert list(map(tuple, model.score(frame(spark, [(1, "some words")])).collect())) == [(1, 3, 0, 0.0, 0.0)]
