@@ -34,12 +34,13 @@ def read_geojson(files: DataFrame, properties: str | None = None, block_bytes: i
     if not is_packed(files) and not files.where(is_large).isEmpty():
         runs = runs.union(_parse_in_pieces(files.where(is_large), block_bytes))
 
-    each = "posexplode(coalesce(features, array(NULL))) AS (place, feature)"
+    # Were `ok` computed after the explode, every feature would carry a copy of its whole run.
+    runs = runs.selectExpr("path", "before", "features IS NOT NULL AS ok", "coalesce(features, array(NULL)) AS run")
     typed = F.col("feature.properties")
     if properties is not None:
         fields = StructType.fromDDL(properties)
         typed = F.struct(*(typed[field.name].try_cast(field.dataType).alias(field.name) for field in fields))
-    return runs.selectExpr("path", "before", "features IS NOT NULL AS ok", each).select(
+    return runs.selectExpr("path", "before", "ok", "posexplode(run) AS (place, feature)").select(
         "path",
         F.expr("IF(ok, before + place + 1, NULL) AS feature_no"),
         F.expr("IF(ok, 'ok', 'unreadable') AS status"),

@@ -1,5 +1,6 @@
 import json
 import random
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from geoloom.sources.csv_records import finite_decimal, read_lines, read_point_c
 from geoloom.sources.files import list_files
 from geoloom.sources.geojson import read_geojson
 from geoloom.sources.json_pieces import json_pieces
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 from tests.support.shapes import Shape, random_shapes
 
 NOON = "2025-03-30 12:00:00"
@@ -138,6 +139,7 @@ def test_large_geojson_files_are_cut_between_features(spark, tmp_path, block_byt
     expected = [(path, n + 1, "ok", name, float(n)) for path in whole for n, name in enumerate(names)]
     expected += [(path, None, "unreadable", None, None) for path in broken]
     assert_same_rows(found.select("path", "feature_no", "status", "properties.name", "geometry.xmin"), expected)
+    assert re.search(r"posexplode\(run#\d+\), \[path#\d+, before#\d+, ok#\d+\]", plan_of(found))
 
     pieces = rows_of(json_pieces(files.where("path = 'compact'"), "features", block_bytes))
     runs = [json.loads(content)["features"] for _, _, content in sorted(pieces)]
