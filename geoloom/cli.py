@@ -6,17 +6,17 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from geoloom.plans import JOBS
 from geoloom.runtime.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "geoloom") -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="geoloom", description="Geospatial jobs on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables and deliveries")
@@ -25,12 +25,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "geoloom") -> None:
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, result = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("geoloom").setLevel(logging.INFO)
-    rows = JOBS[name](build_session(f"geoloom {name}"), **options)
+    rows = jobs[name](build_session(f"{program} {name}"), **options)
     if result:
         rows.write.parquet(result)
     else:
