@@ -18,7 +18,7 @@ from geoloom.llm.tokenizer import ENCODE_BYTES, Tokenizer
 from geoloom.operators.keyed import top_per_group
 from geoloom.runtime import storage
 from geoloom.runtime.settings import session_defaults
-from geoloom.runtime.staging import checkpoint
+from geoloom.runtime.staging import Staged, checkpoint, stage
 from geoloom.runtime.tasks import Batches, map_batches
 
 _ENTRY = "digest binary, n_tokens bigint"
@@ -31,6 +31,7 @@ def count_tokens(
 
     The cache is a Parquet table of text digests and counts, partitioned by the tokenizer's version, and new counts are
     appended to it. Texts are first normalised: null becomes empty, and then `normalise` is applied if it is given.
+    A cache that exists is asked by digest first, so a small batch only scans it, and a rerun moves no text at all.
 
     An empty text has no tokens, and long ones are never truncated. Null and repeated ids pass through as they are.
     Other columns are ignored, and no rows give no rows.
@@ -39,21 +40,45 @@ def count_tokens(
     folder = f"{storage.qualify(spark, cache)}/tokenizer={tokenizer.version}"
     text = (normalise(corpus.content()) if normalise else corpus.content()).cast("binary")
     rows = docs.select(corpus.doc_id(), text.alias("text"), sha256(text).alias("digest"))
+    sized = rows.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes"))
 
-    distinct = top_per_group(rows.drop("doc_id"), ["digest"], ["digest"], 1, "_first").drop("_first")
-    misses = distinct.join(_entries(spark, folder), "digest", "anti")
     with session_defaults(spark, STORED_STEP):
-        map_batches(misses, functools.partial(_count, tokenizer=tokenizer), _ENTRY).write.parquet(folder, "append")
+        if storage.exists(spark, folder):
+            sized = checkpoint(sized)
+            wanted = stage(sized.select("digest").distinct())
+            missing = stage(wanted.frame.join(_look_up(wanted, folder).hint("merge"), "digest", "anti"))
+            if missing.rows:
+                _append(_texts_of(missing, rows), tokenizer, folder)
+            entries = _look_up(wanted, folder)
+        else:
+            _append(_distinct_texts(rows), tokenizer, folder)
+            entries = _entries(spark, folder)
         # Runs that overlap in time may each have appended the same text.
-        counts = checkpoint(_entries(spark, folder).distinct())
-    sized = rows.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes"))
+        counts = checkpoint(entries.distinct())
     return sized.join(counts.hint("merge"), "digest").drop("digest")
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
-    if storage.exists(spark, folder):
-        return spark.read.schema(_ENTRY).parquet(folder)
-    return spark.createDataFrame([], _ENTRY).limit(0)
+    return spark.read.schema(_ENTRY).parquet(folder)
+
+
+def _look_up(wanted: Staged, folder: str) -> DataFrame:
+    return _entries(wanted.frame.sparkSession, folder).join(wanted.join_side(), "digest", "semi")
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return top_per_group(rows.select("text", "digest"), ["digest"], ["digest"], 1, "_first").drop("_first")
+
+
+def _texts_of(missing: Staged, rows: DataFrame) -> DataFrame:
+    """One text for each digest. A few are picked in the scan; many are joined once their copies are combined."""
+    if missing.fits_broadcast:
+        return _distinct_texts(rows.join(missing.join_side(), "digest", "semi"))
+    return _distinct_texts(rows).join(missing.join_side(), "digest", "semi")
+
+
+def _append(misses: DataFrame, tokenizer: Tokenizer, folder: str) -> None:
+    map_batches(misses, functools.partial(_count, tokenizer=tokenizer), _ENTRY).write.parquet(folder, "append")
 
 
 def _count(batches: Batches, tokenizer: Tokenizer) -> Batches:

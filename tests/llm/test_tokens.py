@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from geoloom.llm import queries
+from geoloom.llm import queries, token_counts
 from geoloom.llm.packing import OpenBins, assemble_sequences, best_fit, cut_pieces
 from geoloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from geoloom.llm.records import frame_record, parse_record, read_records, write_records
 from geoloom.llm.texts import Texts
 from geoloom.llm.token_counts import count_tokens
 from geoloom.llm.tokenizer import Tokenizer
+from geoloom.runtime import storage
 from tests.llm.corpora import frame, id_order, rows_of
 
 AWKWARD = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\x1c", "a", "Σ", "é", "\u0301", "'s", "7", "!", "世"]
@@ -67,7 +69,7 @@ def test_token_counts_of_odd_rows(spark, odd_folder, odd_rows, library_ids):
     assert rows_of(queries.token_counts(spark, odd_folder)) == Counter((*row, row[2] > 512) for row in sizes)
 
 
-def test_the_cache_gains_only_distinct_misses_and_is_believed(spark, tmp_path):
+def test_the_cache_gains_only_distinct_misses_and_is_believed(spark, tmp_path, either_scale):
     tokenizer, cache = Tokenizer.load(spark, BYTE_TOKENIZER), str(tmp_path)
     # A count that is made up for the test: it can come back only from the cache.
     planted = spark.sql("SELECT unhex(sha2('planted', 256)) AS digest, 999L AS n_tokens")
@@ -82,6 +84,25 @@ def test_the_cache_gains_only_distinct_misses_and_is_believed(spark, tmp_path):
     assert rows_of(other) == Counter([(6, 7, len(library.encode("planted")))])
 
 
+def test_a_small_batch_copies_neither_the_cache_nor_its_cached_texts(spark, tmp_path):
+    tokenizer, cache, shared = Tokenizer.load(spark, BYTE_TOKENIZER), str(tmp_path), storage.shared_folder(spark)
+    # Counts that are made up for the test: each number is said to have as many tokens as its value.
+    planted = spark.range(100_000).selectExpr("unhex(sha2(string(id), 256)) AS digest", "id AS n_tokens")
+    planted.write.parquet(f"{cache}/tokenizer={tokenizer.version}")
+    before = set(storage.list_names(spark, shared))
+    with mock.patch.object(token_counts, "map_batches", wraps=token_counts.map_batches) as encode:
+        hits = count_tokens(frame(spark, [(1, "70"), (1, "70"), (None, "800")]), tokenizer, cache)
+        stored = sum(storage.size_of(spark, f"{shared}/{new}") for new in {*storage.list_names(spark, shared)} - before)
+        assert rows_of(hits) == Counter([(1, 2, 70), (1, 2, 70), (None, 3, 800)])
+        assert stored < storage.size_of(spark, cache) / 100 and not encode.called
+        assert count_tokens(frame(spark, []), tokenizer, cache).collect() == []
+
+        mixed = count_tokens(frame(spark, [(1, "70"), (2, "new")]), tokenizer, cache)
+        assert rows_of(mixed) == Counter([(1, 2, 70), (2, 3, 1)])
+    plan = encode.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan.rpartition("Exchange hashpartitioning")[2]
+
+
 @given(st.lists(st.integers(1, 20), max_size=80), st.integers(1, 5))
 @settings(deadline=None)
 def test_open_bins_take_the_tightest_fit_and_close_the_fullest(lengths, limit):
