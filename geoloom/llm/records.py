@@ -7,8 +7,8 @@ All numbers are little-endian. A `.records` file is a run of
 and a payload is `int64 doc_id | uint8 whether there is an id | uint8 bytes per token id | the token ids`. The `.index`
 file beside it has, for each record and once more for the end, the `uint64` numbers of bytes and of ids before it.
 
-Each attempt at a task writes files under new names. Only those in the folder's `manifest` table count, and Spark
-commits that last, so a task that is lost or run twice does no harm.
+Each attempt at a task writes files under new names. Only those in the folder's `manifest` table count, and that is
+committed last, so a task that is lost or run twice does no harm, and a write that was stopped can be run again.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from geoloom.runtime import storage
 from geoloom.runtime.settings import session_defaults
 from geoloom.runtime.staging import checkpoint, shuffle_partitions
 from geoloom.runtime.tasks import Batches, map_batches
+from geoloom.sources.snapshots import Snapshots
 
 FILE_BYTES = 256 << 20
 
@@ -60,24 +61,25 @@ def write_records(
     """
     spark = docs.sparkSession
     folder = storage.qualify(spark, folder)
-    if storage.exists(spark, f"{folder}/manifest"):
+    manifest = _manifest(spark, folder)
+    if manifest.folders():
         raise FileExistsError(f"{folder} already holds records")
     rows = docs.select(corpus.doc_id(), *corpus.identity(), corpus.content().cast("binary").alias("text"))
     ordered = rows.repartitionByRange(*corpus.IDENTITY).sortWithinPartitions(*corpus.IDENTITY)
     task = functools.partial(_write, tokenizer=tokenizer, end_id=end_id, folder=folder, file_bytes=file_bytes)
     with session_defaults(spark, STORED_STEP):
         files = checkpoint(map_batches(ordered, task, _FILES))
-    with_prefix_sums(files, [], ["file"], start=F.col("n_tokens")).write.parquet(f"{folder}/manifest")
+    manifest.save(with_prefix_sums(files, [], ["file"], start=F.col("n_tokens")))
 
 
 def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
     """`(doc_id, start, ids)` of each record, where `start` counts the ids of all records that were written before it.
 
     With a `shuffle_seed` the rows come in a random order that the seed fixes. Only the index is sorted for that, and
-    the records are then fetched by offset. A damaged record fails the job.
+    the records are then fetched by offset. A damaged record fails the job, as does a folder whose write did not finish.
     """
     folder = storage.qualify(spark, folder)
-    files = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_partitions(spark))
+    files = _manifest(spark, folder).read().repartition(shuffle_partitions(spark))
     if shuffle_seed is None:
         return map_batches(files, lambda batches: _fetch(_index_entries(batches, folder), folder), _RECORDS)
     entries = map_batches(files, functools.partial(_index_entries, folder=folder), _ENTRIES)
@@ -104,6 +106,10 @@ def parse_record(record: bytes) -> tuple[int | None, np.ndarray]:
     return doc_id if has_id else None, np.frombuffer(payload, f"<u{width}", offset=_HEAD.size).astype(ID_TYPE)
 
 
+def _manifest(spark: SparkSession, folder: str) -> Snapshots:
+    return Snapshots(spark, f"{folder}/manifest")
+
+
 def _masked_checksum(data: bytes) -> bytes:
     crc = zlib.crc32(data)
     return _CHECKSUM.pack(((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF)

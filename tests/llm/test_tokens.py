@@ -186,6 +186,16 @@ def test_files_are_read_back_shuffled_and_damage_is_noticed(spark, tmp_path, lib
         read_records(spark, folder).collect()
 
 
+def test_a_write_that_stopped_at_its_manifest_can_be_run_again(spark, tmp_path):
+    docs, tokenizer, folder = frame(spark, [(2, "b"), (1, "a")]), Tokenizer.load(spark, BYTE_TOKENIZER), str(tmp_path)
+    # Made up for the test: what a job leaves behind if it is stopped while it writes the manifest.
+    (tmp_path / "manifest" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        read_records(spark, folder)
+    write_records(docs, tokenizer, 0, folder)
+    assert rows_of(read_records(spark, folder), "doc_id", "start") == Counter([(1, 0), (2, 2)])
+
+
 def test_every_flipped_byte_of_a_record_is_noticed():
     record = frame_record(-5, np.array([1, 65_535], np.uint32))
     assert len(record) == 16 + 10 + 4 and parse_record(record)[0] == -5
