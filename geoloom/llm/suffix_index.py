@@ -33,6 +33,7 @@ from geoloom.llm.texts import GOLDEN, Spans, Texts, changes, chunks, mix, owners
 from geoloom.runtime import storage
 from geoloom.runtime.staging import shuffle_partitions, stage
 from geoloom.runtime.tasks import Batches, map_batches
+from geoloom.sources.snapshots import Snapshots
 
 MIN_LENGTH = 50
 
@@ -42,6 +43,8 @@ SHARD_BYTES = 8 << 20
 # Two levels count as equal unless the older is more than this many times as large.
 _EQUAL_SIZE = 1.5
 
+_STATE_FILE = "state.json"
+
 _SAMPLE_BYTES = 128 << 10
 _SAMPLES_PER_RUN = 64
 _PAGE_SUFFIXES = 1 << 15
@@ -131,6 +134,7 @@ class SuffixIndex:
         self._anchors = Anchors(min_length, min(min_length, min_length // 2 + 3))
         self._matcher = Matcher(min_length, shard_bytes // 2, _each_byte, _join_bytes, _later_windows)
         self._tables, self._shard_bytes = tables, shard_bytes
+        self._states = Snapshots(tables.spark, tables.path("_saved"))
         self.levels: list[Level] = []
         self._ties: list[str] = []
         self._saved: set[str] = set()
@@ -139,19 +143,17 @@ class SuffixIndex:
     def open(cls, spark: SparkSession, folder: str, min_length: int = MIN_LENGTH, **options: int) -> SuffixIndex:
         """The index as it was last saved in `folder`, or an empty one there."""
         index = cls(Tables(spark, folder), min_length, **options)
-        for name in storage.list_names(spark, index._tables.path("_saved"))[-1:]:
-            state = json.loads(storage.read_bytes(spark, index._tables.path(f"_saved/{name}")))
+        if index._states.folders():
+            state = json.loads(storage.read_bytes(spark, f"{index._states.folder()}/{_STATE_FILE}"))
             if state["min_length"] != min_length:
                 raise ValueError(f"The index in {folder} is for strings of {state['min_length']} bytes")
             index.levels, index._ties = [Level(*level) for level in state["levels"]], state["ties"]
         return index
 
     def save(self) -> None:
-        """Make the batches added so far part of what `open` finds. A run that stops before this changes nothing."""
-        spark, folder = self._tables.spark, self._tables.path("_saved")
-        state = {"min_length": self._anchors.window, "levels": self.levels, "ties": self._ties}
-        number = len(storage.list_names(spark, folder))
-        storage.write_bytes(spark, f"{folder}/{number:010d}", json.dumps(state).encode())
+        """Make the batches added so far part of what `open` finds. A run that stops sooner changes nothing."""
+        state = json.dumps({"min_length": self._anchors.window, "levels": self.levels, "ties": self._ties}).encode()
+        self._states.publish(lambda folder: storage.write_bytes(self._tables.spark, f"{folder}/{_STATE_FILE}", state))
         current = {level.name for level in self.levels}
         self._tables.discard(*self._saved - current)
         self._saved = current

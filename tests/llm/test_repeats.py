@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from geoloom.llm.anchors import Anchors
 from geoloom.llm.relative_lz import ReferenceBlock, remove_repeated_words
 from geoloom.llm.suffix_index import SuffixIndex, remove_repeated_bytes
 from geoloom.llm.texts import Texts, bounds_of, window_hashes
+from geoloom.runtime import storage
 from tests.llm.brute_force import remainders
 from tests.llm.corpora import frame, prose, rows_of, words_of
 
@@ -87,6 +89,21 @@ def test_an_index_grows_across_runs_and_keeps_few_levels(spark, tmp_path):
         SuffixIndex.open(spark, str(tmp_path), min_length=20)
 
 
+def test_a_save_that_stops_halfway_leaves_the_earlier_index(spark, tmp_path):
+    index, write_bytes = SuffixIndex.open(spark, str(tmp_path)), storage.write_bytes
+    index.add(frame(spark, [(1, prose(random.Random(1), 40))]))
+    index.save()
+
+    def write_half(spark, path, content):
+        write_bytes(spark, path, content[: len(content) // 2])
+        raise InterruptedError
+
+    with mock.patch.object(storage, "write_bytes", write_half), pytest.raises(InterruptedError):
+        index.save()
+    SuffixIndex.open(spark, str(tmp_path)).save()
+    assert SuffixIndex.open(spark, str(tmp_path)).levels == index.levels
+
+
 @given(st.lists(st.tuples(st.integers(0, 4), st.text("ab", min_size=1, max_size=20)), min_size=1, max_size=7))
 @settings(deadline=None)
 def test_factors_are_the_longest_phrases_of_earlier_documents(passages):
