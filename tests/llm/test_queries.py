@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from geoloom.llm import queries, sql
+from geoloom.llm.__main__ import JOBS, main
 from geoloom.llm.corpus import read_documents
 from geoloom.llm.scratch import Tables, scratch_tables
 from geoloom.runtime import storage
@@ -70,6 +71,13 @@ def test_the_example_in_the_guide_runs(spark, odd_folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/sequences").selectExpr("max(octet_length(ids))").first()[0] == 4 * 2048
 
 
+def test_the_command_line_has_every_job_and_passes_on_options(spark, odd_folder, tmp_path):
+    assert {*JOBS, corpus_pipeline.run} == set(COLUMNS)
+    main(["token_counts", odd_folder, "--cache", f"{tmp_path}/cache", "--limit", "9", "--result", f"{tmp_path}/rows"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows")) == rows_of(queries.token_counts(spark, odd_folder, limit=9))
+    assert spark.read.parquet(f"{tmp_path}/cache").count()
+
+
 def test_only_tables_of_its_own_are_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     Tables(spark, str(tmp_path)).discard("theirs")
