@@ -43,9 +43,12 @@ def squared_chord(a: str, b: str) -> str:
     return " + ".join(f"({a}.{axis} - {b}.{axis}) * ({a}.{axis} - {b}.{axis})" for axis in "uvw")
 
 
-def cube_of(x: str, y: str, metres: float) -> Column:
-    """A name for the cube in space that holds a position; any two positions in one are under `metres` apart."""
-    side = 0.999 * chord_of(metres) / math.sqrt(3)
+def cube_of(x: str, y: str, metres: float, halvings: int = 0) -> Column:
+    """A name for the cube in space that holds a position; any two positions in one are under `metres` apart.
+
+    With more `halvings` of the side, each cube lies wholly in one cube of fewer.
+    """
+    side = 0.999 * chord_of(metres) / math.sqrt(3) / 2**halvings
     return F.concat_ws(" ", *(F.expr(f"floor({unit_vector.sql(x, y)}.{axis} / {side}D)") for axis in "uvw"))
 
 

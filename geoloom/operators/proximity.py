@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ _SLACK = 1e-12
 _CLUMPS_PER_RADIUS = 7
 _SMALLEST_CLUMP = 5
 
+# Cubes are halved so many times at once, until no clump that reaches over a millimetre has more rows than this.
+_CLUMP_HALVINGS = 2
+_LARGEST_CLUMP = 100
+_LARGEST = "max(IF(_radius > 0.001, _n, 0))"
+
 # Each step towards the nearest point of an edge gains about three digits at a distance of a few kilometres.
 _NEWTON_STEPS = 3
 
@@ -98,30 +104,51 @@ def weight_within(left: DataFrame, right: DataFrame, left_at: LonLat, right_at:
     """For each distinct left row, the total `weight` of the right rows within `metres`, by their other columns.
 
     Where right rows are packed so tightly that listing pairs would take quadratic time, they are gathered in
-    *clumps*. A clump that is wholly in range counts at once; only one on the rim is opened.
+    *clumps*. A clump that is wholly in range counts at once. One on the rim is split into finer clumps until they are
+    small, and only those still on the rim are opened, so a left row's work grows with the root of the density.
     """
     by = [name for name in right.columns if name not in (*right_at, "weight")]
-    width = metres / _CLUMPS_PER_RADIUS
-    members = right.withColumn("_clump", F.struct(cube_of(*right_at, width).alias("_cube"), *by))
-    clumps = stage(_clumps(members, right_at))
-    if not clumps.rows:
-        found = [distance_join(left, right, left_at, right_at, metres)]
-    else:
-        loose, packed = (balanced_join(members, clumps, ["_clump"], how) for how in ("anti", "semi"))
-        near = distance_join(left, clumps.frame, left_at, right_at, metres + width)
-        rim = near.where(f"abs(distance_m - {metres}D) < _radius").select(*left.columns, "_clump")
-        in_range = great_circle_m(*left_at, *right_at) <= metres
-        found = [
-            distance_join(left, loose, left_at, right_at, metres),
-            near.where(f"distance_m - {metres}D <= -_radius").select("*", "_clump.*"),
-            balanced_join(rim, stage(packed), ["_clump"], condition=in_range, many_to_many=True),
-        ]
-    weights = functools.reduce(DataFrame.union, (pairs.select(*left.columns, *by, "weight") for pairs in found))
+    found = _reached(left, right.withColumn("_clump", F.struct(*by)), left_at, right_at, metres)
+    columns = *left.columns, *(F.col("_clump")[name].alias(name) for name in by), "weight"
+    weights = functools.reduce(DataFrame.union, (pairs.select(*columns) for pairs in found))
     return weights.groupBy(*left.columns, *by).agg(F.sum("weight").alias("weight"))
 
 
-def _clumps(members: DataFrame, at: LonLat) -> DataFrame:
-    """The `weight` of each `_clump` with enough members, and a position within `_radius` metres of them all."""
+def _reached(
+    left: DataFrame, right: DataFrame, left_at: LonLat, right_at: LonLat, metres: float
+) -> Iterator[DataFrame]:
+    """Tables of left rows with clumps or single rows, which together hold each right row in range just once."""
+    width, halvings, parent = metres / _CLUMPS_PER_RADIUS, 0, F.col("_clump")
+    members = _in_clumps(right, right_at, width, halvings)
+    clumps = stage(_clumps(members, right_at).where(f"_n >= {_SMALLEST_CLUMP}"), largest=F.expr(_LARGEST))
+    if not clumps.rows:
+        yield distance_join(left, right, left_at, right_at, metres)
+        return
+    loose, packed = (balanced_join(members, clumps, ["_clump"], how) for how in ("anti", "semi"))
+    yield distance_join(left, loose, left_at, right_at, metres)
+
+    packed = stage(packed.groupBy("_clump", *right_at).agg(F.sum("weight").alias("weight")))
+    near = distance_join(left, clumps.frame, left_at, right_at, metres + width)
+    while True:
+        yield near.where(f"distance_m - {metres}D <= -_radius")
+        rim = near.where(f"abs(distance_m - {metres}D) < _radius").select(*left.columns, parent.alias("_parent"))
+        members = packed.frame.withColumn("_parent", parent)
+        if clumps.metrics["largest"] <= _LARGEST_CLUMP:
+            break
+        halvings += _CLUMP_HALVINGS
+        packed = stage(_in_clumps(members, right_at, width, halvings))
+        clumps = stage(_clumps(packed.frame, right_at, "_parent"), largest=F.expr(_LARGEST))
+        near = balanced_join(rim, clumps, ["_parent"]).withColumn("distance_m", great_circle_m(*left_at, *right_at))
+    in_range = great_circle_m(*left_at, *right_at) <= metres
+    yield balanced_join(rim, packed.derive(members, 2), ["_parent"], condition=in_range, many_to_many=True)
+
+
+def _in_clumps(rows: DataFrame, at: LonLat, width: float, halvings: int) -> DataFrame:
+    return rows.withColumn("_clump", F.col("_clump").withField("_cube", cube_of(*at, width, halvings)))
+
+
+def _clumps(members: DataFrame, at: LonLat, *carried: str) -> DataFrame:
+    """The `weight` of each `_clump`, and a position within `_radius` metres of all its `_n` members."""
     u, v, w = (f"(min(_at.{axis}) + max(_at.{axis})) / 2" for axis in "uvw")
     reach = f"sqrt({' + '.join(f'pow(max(_at.{axis}) - min(_at.{axis}), 2)' for axis in 'uvw')}) / 2 + {_SLACK}D"
     measures = (
@@ -131,8 +158,7 @@ def _clumps(members: DataFrame, at: LonLat) -> DataFrame:
         f"degrees(atan2({w}, hypot({u}, {v}))) AS {at[1]}",
         f"{EARTH_RADIUS_M}D * asin(({reach}) / hypot({w}, hypot({u}, {v}))) AS _radius",
     )
-    clumps = _with_vector(members, at, "_at").groupBy("_clump").agg(*map(F.expr, measures))
-    return clumps.where(f"_n >= {_SMALLEST_CLUMP}")
+    return _with_vector(members, at, "_at").groupBy("_clump", *carried).agg(*map(F.expr, measures))
 
 
 def nearest_join(rows: DataFrame, targets: DataFrame, row_at: LonLat, target_at: LonLat, target_id: str) -> DataFrame:

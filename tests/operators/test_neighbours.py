@@ -1,8 +1,10 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from geoloom.operators import proximity
 from geoloom.operators.clustering import density_clusters, k_means
 from geoloom.operators.components import connected_components
 from geoloom.operators.network import distances_from, with_end_nodes
@@ -48,6 +50,17 @@ def test_weight_within_opens_only_the_clumps_on_the_rim(spark, either_scale):
     )
 
 
+def test_weight_within_splits_large_clumps_but_not_one_position(spark, either_scale):
+    spot = [*scatter(12, 900, 0.000008, [(5, 52)]), (5.0, 52.0003)]
+    ring = scatter(13, 30, 0.000008, [(5, 52.00045), (5.00073, 52), (5, 51.99955)])[:30]
+    weighted = table(spark, spot, *"bpq").selectExpr("p", "q", "b AS weight")
+    with mock.patch.object(proximity, "cube_of", wraps=proximity.cube_of) as cubes:
+        found = weight_within(table(spark, ring, *"axy"), weighted, ("x", "y"), ("p", "q"), 50)
+    near = grouped((a, b) for a, at in enumerate(ring) for b in np.flatnonzero(metres_between(at, spot) <= 50).tolist())
+    assert 2 <= cubes.call_count <= 4 and len({len(own) for own in near.values()}) > 20
+    assert_same_rows(found.drop("x", "y"), [(a, sum(own)) for a, own in near.items()])
+
+
 def test_nearest_join_however_far(spark, either_scale):
     rows, targets = scatter(3, 300, 0.5, [*AWKWARD_SPOTS, (-175, -52)]), scatter(4, 400, 0.05)
     found = nearest_join(table(spark, rows, *"axy"), table(spark, targets, *"bpq"), ("x", "y"), ("p", "q"), "b")
