@@ -14,6 +14,7 @@ from geoloom.operators.tiling import explode_tiles
 from geoloom.plans import inputs
 from geoloom.runtime.staging import spread
 from geoloom.sources.geotiff import read_tiles
+from geoloom.sources.pixel_scan import scan_pixels
 
 # Where results do not depend on the tile size, a larger one saves cutting.
 _COARSE_TILE_SIZE = 512
@@ -41,7 +42,7 @@ class HazardMaps:
         raster = raster_sql(
             srid=WGS84_SRID, num_bands=1, col_off=0, row_off=0, nodata=fills, bands="array(pixels)", **own
         )
-        sheets = inputs.table(spark, data_dir, "hazard_rasters")
+        sheets = scan_pixels(spark, inputs.table_path(data_dir, "hazard_rasters"), inputs.SCHEMAS["hazard_rasters"])
         return cls(sheets.selectExpr("path", f"{_RETURN_PERIOD} AS return_period", f"{raster} AS raster"))
 
     @classmethod
