@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from geoloom.functions.pixels import Tile, bands_to_arrow
 from geoloom.functions.raster import TILE_SIZE, cut_tiles, grid_column, grid_row, raster_sql
 from geoloom.operators.keyed import balanced_join
-from geoloom.runtime.staging import checkpoint, stage
+from geoloom.runtime.settings import PIXELS_PER_TASK
+from geoloom.runtime.staging import checkpoint, stage, tasks_for
 from geoloom.runtime.tasks import Batches, batch_function, map_batches
 
 TILE_KEY = ("path", "tile_x", "tile_y")
@@ -26,18 +27,28 @@ def explode_tiles(rasters: DataFrame, width: int = TILE_SIZE, height: int = TILE
     return rasters.selectExpr("* EXCEPT (raster)", tiles).withColumnRenamed("tile", "raster")
 
 
+def pixel_tasks(rasters: DataFrame) -> int:
+    """The number of tasks to shuffle these rasters to. Only their widths and heights are asked for."""
+    pixels = rasters.selectExpr("sum(bigint(raster.width) * raster.height)").first()[0]
+    return tasks_for(rasters.sparkSession, pixels or 0, PIXELS_PER_TASK)
+
+
 def stack_rasters(base: DataFrame, other: DataFrame, size: int = TILE_SIZE) -> DataFrame:
     """Tiles of `base` with a second band: the pixel of `other` in the same place, null where there is none.
 
     Both must have one pixel size, with corners at whole multiples of it, and the rasters of `other` must not
-    overlap. Both are cut along one worldwide grid, so a task sees a block's worth of pixels at a time.
+    overlap. Both are cut along one worldwide grid, so a task sees a block's worth of pixels at a time. Their sizes
+    are read first, to give each task a fixed share of the pixels.
     """
+    tasks = pixel_tasks(base.select("raster").union(other.select("raster")))
 
     def in_blocks(rasters: DataFrame) -> DataFrame:
         skipped = (f"int(pmod({start.sql('raster')}, {size}))" for start in (grid_column, grid_row))
         tiles = rasters.withColumn("raster", F.explode(cut_tiles("raster", size, size, *skipped).tile))
         place = f"floor({grid_column.sql('raster')} / {size}), floor({grid_row.sql('raster')} / {size})"
-        return tiles.selectExpr("*", f"struct(raster.dx, raster.dy, {place}) AS _block")
+        # Spark normalises a key that holds doubles, and would then shuffle by it again.
+        block = f"struct(string(raster.dx) AS dx, string(raster.dy) AS dy, {place}) AS _block"
+        return tiles.selectExpr("*", block).repartition(tasks, "_block")
 
     beneath = in_blocks(other).groupBy("_block").agg(F.collect_list("raster").alias("_beneath"))
     stacked = F.expr(raster_sql("raster", num_bands=2, nodata="array()", bands="NULL"))

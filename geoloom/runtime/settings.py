@@ -38,6 +38,9 @@ FILE_BYTES = Setting("spark.geoloom.fileBytes", 256 << 20)
 # The most links of a graph that one task holds in memory.
 LINKS_PER_TASK = Setting("spark.geoloom.linksPerTask", 200_000)
 
+# The pixels that one task takes when rasters are shuffled.
+PIXELS_PER_TASK = Setting("spark.geoloom.pixelsPerTask", 8_000_000)
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:

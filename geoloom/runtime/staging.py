@@ -7,6 +7,7 @@ shared checkpoint folder, where it outlives any executor, and measured in the sa
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geoloom.runtime.settings import BROADCAST_BYTES
+from geoloom.runtime.settings import BROADCAST_BYTES, Setting
 from geoloom.runtime.storage import hadoop_path, is_local, shared_folder, unique_token
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -113,6 +114,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: Setting) -> int:
+    """How many tasks share a measured amount. Spark would go by compressed bytes, which say little about memory."""
+    return max(math.ceil(amount / per_task.value(spark)), spark.sparkContext.defaultParallelism)
+
+
 def share_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash small rows that each stand for much work over the cluster, which sizing tasks by bytes would not do."""
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from geoloom.sources.datasets import Dataset
+from geoloom.sources.pixel_scan import scan_pixels
 
 # Pixels compress so well that a row group sized by bytes would not fit in memory when it is read as one batch.
 _TILES_PER_ROW_GROUP = 64
@@ -12,4 +13,6 @@ _TILES_PER_ROW_GROUP = 64
 
 def store_tiles(tiles: DataFrame, root: str) -> DataFrame:
     """Replace the tile table at `root`, and return it as read back."""
-    return Dataset(tiles.sparkSession, root).save(tiles, **{"parquet.block.row.count.limit": _TILES_PER_ROW_GROUP})
+    table = Dataset(tiles.sparkSession, root)
+    stored = table.save(tiles, **{"parquet.block.row.count.limit": _TILES_PER_ROW_GROUP})
+    return scan_pixels(table.spark, table.root, stored.schema)

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from geoloom.plans import inputs
+from geoloom.operators.tiling import stack_rasters
+from geoloom.plans import hazards, inputs
 from geoloom.plans.hazard_maps import HazardMaps
+from geoloom.sources.tile_table import store_tiles
 from tests.support.compare import assert_same_rows
-from tests.support.work import scan_batches
+from tests.support.work import scan_batches, shuffle_widths
 
 SHEETS = 20
 
@@ -41,3 +43,17 @@ def test_sheets_are_decoded_one_at_a_time_and_other_scans_as_usual(spark, write_
     sheets.createOrReplaceTempView("stored_sheets")
     found = spark.sql("SELECT path, raster.bands[0] FROM stored_sheets")
     assert_same_rows(found, [(row["path"], row["pixels"]) for row in rows])
+
+
+def test_stored_tiles_are_read_back_one_at_a_time(spark, write_table):
+    folder = write_table("hazard_rasters", sheets_in_a_row("flood/{}_RP10_a.tif", 1.5))
+    assert scan_batches(store_tiles(HazardMaps.stored(spark, folder).rasters, f"{folder}/tiles")) == SHEETS
+
+
+def test_stacked_maps_are_shuffled_once_to_as_many_tasks_as_their_pixels_need(spark, write_table, configure):
+    rare, frequent = sheets_in_a_row("flood/{}_RP100_a.tif", 2.0), sheets_in_a_row("flood/{}_RP10_a.tif", 0.5)
+    folder = write_table("hazard_rasters", rare + frequent)
+    configure({"spark.geoloom.pixelsPerTask": 2048})
+    stacked = stack_rasters(*(HazardMaps.stored(spark, folder).floods([years]).rasters for years in (100, 10)))
+    assert shuffle_widths(stacked, "_block") == [max(SHEETS, spark.sparkContext.defaultParallelism)] * 2
+    assert_same_rows(hazards.flood_depth_difference(spark, folder), [(row["path"], 1024, 0, 1.5, 1.5) for row in rare])

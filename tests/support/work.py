@@ -1,6 +1,16 @@
 """How Spark divides the work of a DataFrame."""
 
+import re
+
+from tests.support.compare import plan_of
+
 
 def scan_batches(frame):
     """The number of batches in which the only scan of a DataFrame decodes its rows."""
     return frame._jdf.queryExecution().sparkPlan().collectLeaves().head().executeColumnar().count()
+
+
+def shuffle_widths(frame, column):
+    """The number of tasks that each planned shuffle of a column sends it to."""
+    shuffles = re.findall(r"\) Exchange\nInput.*?: (.*)\nArguments: hashpartitioning\(.*, (\d+)\), ", plan_of(frame))
+    return [int(tasks) for columns, tasks in shuffles if re.search(rf"\b{column}#", columns)]
