@@ -1,7 +1,8 @@
 """Raster values by zone, for zones that are polygons, lines or points.
 
 Zones are matched to tiles by footprint alone. Each tile's zones are then bundled and brought to its pixels, which
-stay where they were read while the bundles are small enough to broadcast.
+stay where they were read while the bundles are small enough to broadcast. Beyond that they are shuffled, a fixed
+number of tiles to a task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from geoloom.functions.predicates import bounds_meet
 from geoloom.functions.raster import TILE_SIZE, lon_lat_footprint, without_pixels
 from geoloom.operators.joins import Predicate, spatial_join, stage_shapes
 from geoloom.operators.tiling import TILE_KEY, explode_tiles
-from geoloom.runtime.staging import Staged, stage
+from geoloom.runtime.settings import PIXELS_PER_TASK
+from geoloom.runtime.staging import Staged, stage, tasks_for
 from geoloom.runtime.tasks import Batches, map_batches
 
 # A tile's zones are split into bundles of about this much work, counted in edges.
@@ -33,6 +35,7 @@ _WORK_PER_WHOLE_TILE = 4_000
 # Tiles with their pixels, or a function that loads at least those whose key is in the table that it is given.
 Tiles = DataFrame | Callable[[DataFrame], DataFrame]
 
+_BUNDLE_KEY = (*TILE_KEY, "bundle")
 _PARTIAL = "n_pixels bigint, min double, max double, sum double, values array<double>"
 
 
@@ -84,18 +87,33 @@ def _by_tile(matches: DataFrame, g: str, tiles: Tiles, by: Sequence[str], keep_v
         needed = staged.frame.groupBy(*TILE_KEY).agg(F.ceil(work / _BUNDLE_WORK).alias("bundles"))
         bundled = bundled.join(staged.derive(needed.where("bundles > 1")).join_side(), list(TILE_KEY), "left")
         bundled = bundled.withColumn("bundle", F.expr("pmod(xxhash64(tag), coalesce(bundles, 1))"))
-    bundles = bundled.groupBy(*TILE_KEY, "bundle").agg(
-        F.expr("collect_list(struct(tag, to_json(tag) AS name, dimension, edges)) AS zones")
-    )
 
-    if not isinstance(tiles, DataFrame):
-        tiles = tiles(staged.derive(staged.frame.select(*TILE_KEY).distinct()).join_side())
-    with_zones = tiles.join(staged.derive(bundles, 2).join_side(), list(TILE_KEY)).select("raster", "zones")
+    with_zones = _with_bundles(tiles, staged.derive(bundled)).select("raster", "zones")
     schema = f"tag {zones.schema['tag'].dataType.simpleString()}, {_PARTIAL}"
     partial = map_batches(with_zones, functools.partial(_summarise, keep_values=keep_values), schema)
     return partial.selectExpr("tag.*", "* EXCEPT (tag)")
 
 
+def _with_bundles(tiles: Tiles, zones: Staged) -> DataFrame:
+    """One row for each bundle of `zones`, with its tile."""
+    listed = F.expr("collect_list(struct(tag, to_json(tag) AS name, dimension, edges)) AS zones")
+    bundles = zones.derive(zones.frame.groupBy(*_BUNDLE_KEY).agg(listed), 2)
+    if bundles.fits_broadcast:
+        return _loaded(tiles, zones).join(bundles.join_side(), list(TILE_KEY))
+    # The keys alone are far smaller, so they can still pick the tiles before any pixels move.
+    keys = stage(zones.frame.select(*_BUNDLE_KEY).distinct())
+    copies = _loaded(tiles, keys).join(keys.join_side(), list(TILE_KEY))
+    tasks = tasks_for(copies.sparkSession, keys.rows * TILE_SIZE**2, PIXELS_PER_TASK)
+    copies, shuffled = (side.repartition(tasks, *_BUNDLE_KEY) for side in (copies, bundles.frame))
+    return copies.join(shuffled.hint("merge"), list(_BUNDLE_KEY))
+
+
+def _loaded(tiles: Tiles, wanted: Staged) -> DataFrame:
+    if isinstance(tiles, DataFrame):
+        return tiles
+    return tiles(wanted.derive(wanted.frame.select(*TILE_KEY).distinct()).join_side())
+
+
 def _summarise(batches: Batches, keep_values: bool) -> Batches:
     for batch in batches:
         for raster, zones in zip(batch["raster"], batch["zones"]):

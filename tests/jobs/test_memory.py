@@ -7,10 +7,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoloom.operators.tiling import stack_rasters
+from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import hazards, inputs
 from geoloom.plans.hazard_maps import HazardMaps
 from geoloom.sources.tile_table import store_tiles
 from tests.support.compare import assert_same_rows
+from tests.support.shapes import Shape, frame_of
 from tests.support.work import scan_batches, shuffle_widths
 
 SHEETS = 20
@@ -57,3 +59,14 @@ def test_stacked_maps_are_shuffled_once_to_as_many_tasks_as_their_pixels_need(sp
     stacked = stack_rasters(*(HazardMaps.stored(spark, folder).floods([years]).rasters for years in (100, 10)))
     assert shuffle_widths(stacked, "_block") == [max(SHEETS, spark.sparkContext.defaultParallelism)] * 2
     assert_same_rows(hazards.flood_depth_difference(spark, folder), [(row["path"], 1024, 0, 1.5, 1.5) for row in rare])
+
+
+def test_tiles_go_to_many_tasks_when_their_zones_are_too_many_to_broadcast(spark, write_table, configure):
+    maps = HazardMaps.stored(spark, write_table("hazard_rasters", sheets_in_a_row("flood/{}_RP10_a.tif", 1.0)))
+    strips = frame_of(spark, [Shape.box(0, 0, SHEETS, (n + 1) / 8) for n in range(8)])
+    matches = match_tiles(strips, "geometry", tile_footprints(maps.headers(), maps.tile_size))
+    configure({"spark.geoloom.broadcastBytes": 10_000, "spark.geoloom.pixelsPerTask": 256 * 256})
+    found = zonal_stats(matches, "geometry", maps.tiles, ["id"])
+    while_reading = shuffle_widths(maps.tiles(), "raster")
+    assert shuffle_widths(found, "raster") == [*while_reading, max(SHEETS, spark.sparkContext.defaultParallelism)]
+    assert_same_rows(found.select("id", "n_pixels"), [(n, SHEETS * 128 * (n + 1)) for n in range(8)])
