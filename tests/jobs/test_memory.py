@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from geoloom.operators.tiling import stack_rasters
 from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
-from geoloom.plans import hazards, inputs
+from geoloom.plans import hazards, inputs, road_risk
+from geoloom.plans.corridor import Corridor
 from geoloom.plans.hazard_maps import HazardMaps
 from geoloom.sources.tile_table import store_tiles
 from tests.support.compare import assert_same_rows
@@ -70,3 +71,12 @@ def test_tiles_go_to_many_tasks_when_their_zones_are_too_many_to_broadcast(spark
     while_reading = shuffle_widths(maps.tiles(), "raster")
     assert shuffle_widths(found, "raster") == [*while_reading, max(SHEETS, spark.sparkContext.defaultParallelism)]
     assert_same_rows(found.select("id", "n_pixels"), [(n, SHEETS * 128 * (n + 1)) for n in range(8)])
+
+
+def test_risk_scores_decode_flood_and_landslide_sheets_one_at_a_time(spark, run, sample, tmp_path):
+    sheets = pq.read_table(f"{sample.folder}/hazard_rasters.parquet").combine_chunks()
+    pq.write_table(sheets, tmp_path / "hazard_rasters.parquet")
+    maps = HazardMaps.stored(spark, str(tmp_path))
+    corridor = run(Corridor.of, code="NL", grid=road_risk.GRIDS["squares"], roads_only=True)
+    assert scan_batches(corridor.flooded_pixels(maps, road_risk.SCORED_PERIODS, "f")) == len(sheets)
+    assert scan_batches(corridor.landslide_classes(maps)) == len(sheets)

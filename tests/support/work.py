@@ -6,8 +6,10 @@ from tests.support.compare import plan_of
 
 
 def scan_batches(frame):
-    """The number of batches in which the only scan of a DataFrame decodes its rows."""
-    return frame._jdf.queryExecution().sparkPlan().collectLeaves().head().executeColumnar().count()
+    """The number of batches in which the only Parquet scan of a DataFrame decodes its rows."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return scan.executeColumnar().count()
 
 
 def shuffle_widths(frame, column):
