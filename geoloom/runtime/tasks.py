@@ -23,6 +23,8 @@ _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application.
@@ -43,6 +45,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python a few megabytes at a time, for steps whose rows hold pixels or whole files.
+
+    Spark reads the limit only when a frame is computed, so it stays on the session. One that the user set is kept.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 class BatchFunction:
     """A scalar function of Arrow arrays that is called like any Column function."""
 

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from geoloom.functions.pixels import bands_to_arrow
 from geoloom.functions.raster import TILE_SIZE, cut_tiles, raster_sql
 from geoloom.runtime.staging import checkpoint, share_out, stage
-from geoloom.runtime.tasks import Batches, batch_function, map_batches, with_column_once
+from geoloom.runtime.tasks import Batches, batch_function, map_batches, use_small_batches, with_column_once
 from geoloom.sources.files import is_packed, open_file
 from geoloom.sources.tiff import DAMAGE, Image
 
@@ -37,6 +37,7 @@ _SUMMARY = pa.struct({"n_pixels": pa.int64(), **dict.fromkeys(("min", "max", "su
 
 def catalog_rasters(files: DataFrame) -> DataFrame:
     """Add to a listing the `raster` without pixels and its `pixel_type`, or else the `problem` with the file."""
+    use_small_batches(files.sparkSession)
     described = with_column_once(files, "_header", read_header("file"))
     raster = f"IF(_header.problem IS NULL, {header_raster_sql('_header', 'path')}, NULL) AS raster"
     return described.selectExpr("* EXCEPT (_header)", "_header.problem", "_header.pixel_type", raster)

@@ -1,5 +1,8 @@
 """What a task holds at once must not grow with the tables."""
 
+import weakref
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +14,14 @@ from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import hazards, inputs, road_risk
 from geoloom.plans.corridor import Corridor
 from geoloom.plans.hazard_maps import HazardMaps
+from geoloom.sources.files import list_files
+from geoloom.sources.geotiff import catalog_rasters
+from geoloom.sources.tiff import Image
 from geoloom.sources.tile_table import store_tiles
 from tests.support.compare import assert_same_rows
 from tests.support.shapes import Shape, frame_of
-from tests.support.work import scan_batches, shuffle_widths
+from tests.support.work import largest_python_batch, scan_batches, shuffle_widths
+from tests.support.writers import tiff_bytes
 
 SHEETS = 20
 
@@ -31,6 +38,12 @@ def write_table(spark, tmp_path):
     return write
 
 
+@pytest.fixture
+def default_batches(spark):
+    """Undo the limit on Python's batches that earlier raster steps left on the session."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 def sheets_in_a_row(name, value):
     """Sheets of one degree and 32 by 32 equal pixels, eastwards along the equator."""
     shape = {"width": 32, "height": 32, "y0": 1.0, "dx": 1 / 32, "dy": -1 / 32, "pixels": [value] * 1024}
@@ -80,3 +93,19 @@ def test_risk_scores_decode_flood_and_landslide_sheets_one_at_a_time(spark, run,
     corridor = run(Corridor.of, code="NL", grid=road_risk.GRIDS["squares"], roads_only=True)
     assert scan_batches(corridor.flooded_pixels(maps, road_risk.SCORED_PERIODS, "f")) == len(sheets)
     assert scan_batches(corridor.landslide_classes(maps)) == len(sheets)
+
+
+def test_an_image_lets_go_of_its_file_and_blocks_at_once():
+    image = Image(pa.BufferReader(tiff_bytes(np.ones((1, 20, 20), "u1"))))
+    assert image.read(0, 0, 20, 20, 1).sum() == 400
+    left = weakref.ref(image)
+    del image
+    assert left() is None
+
+
+def test_packed_geotiffs_reach_python_in_small_batches(spark, tmp_path, default_batches):
+    content = tiff_bytes(np.ones((1, 500, 1000), "u1"))
+    files = pa.Table.from_pylist([{"path": f"{n}.tif", "content": content} for n in range(40)])
+    pq.write_table(files, tmp_path / "files.parquet")
+    catalog = catalog_rasters(list_files(spark, str(tmp_path / "files.parquet")))
+    assert largest_python_batch(catalog) < 5 << 20

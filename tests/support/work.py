@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+
 from tests.support.compare import plan_of
 
 
@@ -16,3 +18,12 @@ def shuffle_widths(frame, column):
     """The number of tasks that each planned shuffle of a column sends it to."""
     shuffles = re.findall(r"\) Exchange\nInput.*?: (.*)\nArguments: hashpartitioning\(.*, (\d+)\), ", plan_of(frame))
     return [int(tasks) for columns, tasks in shuffles if re.search(rf"\b{column}#", columns)]
+
+
+def largest_python_batch(frame):
+    """The bytes of the largest batch in which one task would send all rows of a DataFrame to Python."""
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    return frame.coalesce(1).mapInArrow(sizes, "size bigint").groupBy().max().first()[0]
