@@ -11,7 +11,7 @@ from geoloom.functions.arrays import offsets_of
 from geoloom.functions.pixels import Tile
 from geoloom.operators.components import connected_components, label_graph
 from geoloom.runtime.staging import checkpoint, stage
-from geoloom.runtime.tasks import Batches, map_batches
+from geoloom.runtime.tasks import Batches, map_batches, use_small_batches
 
 _FRAGMENT = """path string, fragment bigint, anchor_x double, anchor_y double, n_pixels bigint, max_value double,
     xmin double, ymin double, xmax double, ymax double, open_sides array<bigint>"""
@@ -27,6 +27,7 @@ def connected_patches(tiles: DataFrame) -> DataFrame:
     then joined where they reach the same pixel side on a tile border. `(anchor_x, anchor_y)` is the centre of the
     westmost pixel of a patch's northmost row, and `n_images` counts the images that it lies in.
     """
+    use_small_batches(tiles.sparkSession)
     fragments = checkpoint(map_batches(tiles.select("raster"), _label_tiles, _FRAGMENT))
     sides = fragments.selectExpr("fragment", "explode(open_sides) AS side")
     seams = sides.groupBy("side").agg(F.min("fragment").alias("a"), F.max("fragment").alias("b")).where("a != b")

@@ -14,7 +14,7 @@ from geoloom.functions.raster import TILE_SIZE, cut_tiles, grid_column, grid_row
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime.settings import PIXELS_PER_TASK
 from geoloom.runtime.staging import checkpoint, stage, tasks_for
-from geoloom.runtime.tasks import Batches, batch_function, map_batches
+from geoloom.runtime.tasks import Batches, batch_function, map_batches, use_small_batches
 
 TILE_KEY = ("path", "tile_x", "tile_y")
 
@@ -40,6 +40,7 @@ def stack_rasters(base: DataFrame, other: DataFrame, size: int = TILE_SIZE) -> D
     overlap. Both are cut along one worldwide grid, so a task sees a block's worth of pixels at a time. Their sizes
     are read first, to give each task a fixed share of the pixels.
     """
+    use_small_batches(base.sparkSession)
     tasks = pixel_tasks(base.select("raster").union(other.select("raster")))
 
     def in_blocks(rasters: DataFrame) -> DataFrame:
@@ -78,6 +79,7 @@ def overviews(tiles: DataFrame, factor: int, tile_size: int = 1) -> DataFrame:
     0 and 255. It is null without valid pixels, and 0 if the band is all one value. If the `tile_size` is given and
     is a multiple of `factor`, no block crosses a tile and blocks are not shuffled.
     """
+    use_small_batches(tiles.sparkSession)
     blocks = map_batches(tiles.select("raster"), functools.partial(_reduce_blocks, factor=factor), _BLOCK)
     if tile_size % factor:
         totals = "sum(count) AS count", "sum(sum) AS sum", "min(min) AS min", "max(max) AS max"

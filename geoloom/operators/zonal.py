@@ -25,7 +25,7 @@ from geoloom.operators.joins import Predicate, spatial_join, stage_shapes
 from geoloom.operators.tiling import TILE_KEY, explode_tiles
 from geoloom.runtime.settings import PIXELS_PER_TASK
 from geoloom.runtime.staging import Staged, stage, tasks_for
-from geoloom.runtime.tasks import Batches, map_batches
+from geoloom.runtime.tasks import Batches, map_batches, use_small_batches
 
 # A tile's zones are split into bundles of about this much work, counted in edges.
 _BUNDLE_WORK = 200_000
@@ -88,6 +88,7 @@ def _by_tile(matches: DataFrame, g: str, tiles: Tiles, by: Sequence[str], keep_v
         bundled = bundled.join(staged.derive(needed.where("bundles > 1")).join_side(), list(TILE_KEY), "left")
         bundled = bundled.withColumn("bundle", F.expr("pmod(xxhash64(tag), coalesce(bundles, 1))"))
 
+    use_small_batches(matches.sparkSession)
     with_zones = _with_bundles(tiles, staged.derive(bundled)).select("raster", "zones")
     schema = f"tag {zones.schema['tag'].dataType.simpleString()}, {_PARTIAL}"
     partial = map_batches(with_zones, functools.partial(_summarise, keep_values=keep_values), schema)

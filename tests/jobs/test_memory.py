@@ -1,6 +1,7 @@
 """What a task holds at once must not grow with the tables."""
 
 import weakref
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from geoloom.operators.tiling import stack_rasters
+from geoloom.operators.patches import connected_patches
+from geoloom.operators.tiling import overviews, stack_rasters
 from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
 from geoloom.plans import hazards, inputs, road_risk
 from geoloom.plans.corridor import Corridor
@@ -109,3 +111,22 @@ def test_packed_geotiffs_reach_python_in_small_batches(spark, tmp_path, default_
     pq.write_table(files, tmp_path / "files.parquet")
     catalog = catalog_rasters(list_files(spark, str(tmp_path / "files.parquet")))
     assert largest_python_batch(catalog) < 5 << 20
+
+
+def stats_of_one_zone(tiles):
+    zone = frame_of(tiles.sparkSession, [Shape.box(0, 0, 1, 1)])
+    matches = match_tiles(zone, "geometry", tile_footprints(tiles.select("path", "raster")))
+    return zonal_stats(matches, "geometry", tiles, ["id"])
+
+
+@pytest.mark.parametrize(
+    "step",
+    [stats_of_one_zone, lambda tiles: stack_rasters(tiles, tiles), partial(overviews, factor=64), connected_patches],
+    ids=["zones", "stacking", "overviews", "patches"],
+)
+def test_tiles_reach_python_in_small_batches(spark, write_table, default_batches, step):
+    larger = {"width": 256, "height": 256, "dx": 1 / 256, "dy": -1 / 256, "nodata": 0.0, "pixels": np.zeros(256 * 256)}
+    folder = write_table("hazard_rasters", [row | larger for row in sheets_in_a_row("flood/{}_RP10_a.tif", 0.0)])
+    tiles = HazardMaps.stored(spark, folder).tiles()
+    step(tiles)
+    assert largest_python_batch(tiles) < 5 << 20
