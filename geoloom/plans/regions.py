@@ -15,7 +15,8 @@ from geoloom.operators.overlay import shared_areas
 from geoloom.plans import deliveries, formats, inputs
 from geoloom.plans.inputs import POSITION
 from geoloom.plans.observations import observation_sample
-from geoloom.runtime.staging import Staged, checkpoint, spread, stage
+from geoloom.runtime.settings import POINTS_PER_TASK
+from geoloom.runtime.staging import Staged, checkpoint, spread, stage, tasks_for
 from geoloom.runtime.storage import output_folder
 from geoloom.sources.geoparquet_writer import write_geoparquet
 
@@ -85,7 +86,9 @@ def observation_reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame
     areas = inputs.table(spark, data_dir, "division_areas").where(F.col("subtype").isin(*SUBTYPES))
     index = AreaIndex(inputs.decoded(areas.select("id", "subtype", "geometry")))
     rows = inputs.observations(spark, data_dir).select("observation_id", *POSITION)
-    distinct = spread(rows, "observation_id").dropDuplicates(["observation_id"])
+    # A task sorts a row for each of its observations and their areas, which is many times what it was sent.
+    tasks = tasks_for(spark, rows.count(), POINTS_PER_TASK)
+    distinct = rows.repartition(tasks, "observation_id").dropDuplicates(["observation_id"])
     return (
         index.join_points(distinct, *POSITION, boundary=True, how="left")
         .groupBy("observation_id")

@@ -41,6 +41,9 @@ LINKS_PER_TASK = Setting("spark.geoloom.linksPerTask", 200_000)
 # The pixels that one task takes when rasters are shuffled.
 PIXELS_PER_TASK = Setting("spark.geoloom.pixelsPerTask", 8_000_000)
 
+# The observations that one task labels with their areas.
+POINTS_PER_TASK = Setting("spark.geoloom.pointsPerTask", 250_000)
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:

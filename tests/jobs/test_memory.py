@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from geoloom.operators.patches import connected_patches
 from geoloom.operators.tiling import overviews, stack_rasters
 from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
-from geoloom.plans import hazards, inputs, road_risk
+from geoloom.plans import hazards, inputs, regions, road_risk
 from geoloom.plans.corridor import Corridor
 from geoloom.plans.hazard_maps import HazardMaps
 from geoloom.sources.files import list_files
@@ -130,3 +130,15 @@ def test_tiles_reach_python_in_small_batches(spark, write_table, default_batches
     tiles = HazardMaps.stored(spark, folder).tiles()
     step(tiles)
     assert largest_python_batch(tiles) < 5 << 20
+
+
+def test_more_observations_are_labelled_by_more_tasks(spark, write_table, configure):
+    county = {"id": "a", "country": "NL", "subtype": "county", "geometry": Shape.box(0, 0, 2, 2).wkb()}
+    write_table("division_areas", [county])
+    configure({"spark.geoloom.pointsPerTask": 10})
+    for tasks in (n * spark.sparkContext.defaultParallelism for n in (2, 4)):
+        ids = range(5 * tasks)
+        rows = [{"observation_id": n, "anonymized_longitude": 1.0, "anonymized_latitude": 1.0} for n in ids]
+        found = regions.observation_reverse_geocode(spark, write_table("observations", 2 * rows))
+        assert shuffle_widths(found, "observation_id") == [tasks]
+        assert_same_rows(found, [(n, None, None, "a", 1) for n in ids])
