@@ -15,12 +15,12 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geoloom.functions.arrays import Shapes
-from geoloom.functions.batched import only_if
 from geoloom.functions.geometry import Box, has_vertices, is_polygonal
 from geoloom.functions.predicates import INSIDE, ON_BOUNDARY, locate, meets_box
 from geoloom.functions.topology import outline_relation
@@ -28,7 +28,7 @@ from geoloom.operators.area_pieces import WINDOW, cut_pieces
 from geoloom.operators.joins import stage_shapes
 from geoloom.operators.keyed import balanced_join
 from geoloom.runtime.staging import Staged, stage
-from geoloom.runtime.tasks import Batches, map_batches, with_column_once
+from geoloom.runtime.tasks import Batches, map_batches, use_small_batches, with_column_once
 
 _KEY = ("_level", "_column", "_row")
 _CONTENT = ("_border", "_inside", "_edges")
@@ -110,9 +110,13 @@ class AreaIndex:
         may_meet = F.expr("_covered & (_border | _inside) != 0")
         pairs = balanced_join(keyed.selectExpr("*", f"{covered} AS _covered"), self._pieces, _KEY, condition=may_meet)
         at_border = "_covered & _border != 0"
-        by_edges = outline_relation(F.expr(f"IF({at_border}, _edges, array())"), only_if(at_border, g))
-        related = with_column_once(pairs, "relation", F.coalesce(by_edges, F.lit("contains")))
-        return related.where("relation != 'disjoint'").drop(*_KEY, *_CONTENT, "_covered")
+        to_test = {"_at_border": F.expr(at_border), "_edges": F.expr(f"IF({at_border}, _edges, array())")}
+        pairs = pairs.withColumns(to_test).drop(*_KEY, "_border", "_inside", "_covered", "relation")
+        # Rows pass through Python whole. For a scalar function they would wait on the heap for their answers, and
+        # Spark sends most of a partition before it reads answers as short as these.
+        use_small_batches(shapes.sparkSession)
+        schema = StructType(list(pairs.drop(*to_test).schema)).add("relation", "string")
+        return map_batches(pairs, functools.partial(_relate, geometry=g), schema)
 
     def filter_shapes(self, shapes: DataFrame, key: Sequence[str], geometry: str = "geometry") -> DataFrame:
         """The rows, which `key` tells apart, whose shape shares a point with any of the areas."""
@@ -132,3 +136,13 @@ def _cut(batches: Batches, geometry: str, levels: list[int], stride: int) -> Bat
             area, pieces = cut_pieces(*outlines, 2.0**level, stride)
             carried = {name: values.take(area) for name, values in attributes.items()}
             yield pa.record_batch({**carried, "_level": pa.repeat(pa.scalar(level, pa.int32()), len(area)), **pieces})
+
+
+def _relate(batches: Batches, geometry: str) -> Batches:
+    """The pairs that meet, with their relation. A shape that is not at a border lies inside its area."""
+    for batch in batches:
+        at_border = batch["_at_border"]
+        by_edges = outline_relation.kernel(batch["_edges"].filter(at_border), batch[geometry].filter(at_border))
+        relation = pc.replace_with_mask(pa.repeat("contains", len(batch)), at_border, by_edges)
+        related = batch.drop_columns(["_at_border", "_edges"]).append_column("relation", relation)
+        yield related.filter(pc.not_equal(relation, "disjoint"))

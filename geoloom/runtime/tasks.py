@@ -46,7 +46,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send rows to Python a few megabytes at a time, for steps whose rows hold pixels or whole files.
+    """Send rows to Python a few megabytes at a time, for steps whose rows hold pixels, borders or whole files.
 
     Spark reads the limit only when a frame is computed, so it stays on the session. One that the user set is kept.
     """

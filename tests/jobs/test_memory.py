@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from geoloom.functions.geometry import rectangle
+from geoloom.operators.area_index import AreaIndex
 from geoloom.operators.patches import connected_patches
 from geoloom.operators.tiling import overviews, stack_rasters
 from geoloom.operators.zonal import match_tiles, tile_footprints, zonal_stats
@@ -46,6 +48,12 @@ def default_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
 
 
+@pytest.fixture
+def square_area(spark):
+    """An index of one square, 64 degrees wide, for shapes of up to a degree."""
+    return AreaIndex(frame_of(spark, [Shape.box(0, 0, 64, 64)]).select("geometry"), largest_shape=1)
+
+
 def sheets_in_a_row(name, value):
     """Sheets of one degree and 32 by 32 equal pixels, eastwards along the equator."""
     shape = {"width": 32, "height": 32, "y0": 1.0, "dx": 1 / 32, "dy": -1 / 32, "pixels": [value] * 1024}
@@ -97,6 +105,25 @@ def test_risk_scores_decode_flood_and_landslide_sheets_one_at_a_time(spark, run,
     assert scan_batches(corridor.landslide_classes(maps)) == len(sheets)
 
 
+def test_shapes_do_not_pile_up_before_the_border_test(spark, square_area, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    west = "IF(id < 4999, 30D, raise_error('The last shape was read before the first came out'))"
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "repeat(string(id % 10), 50000) AS name")
+    shapes = rows.withColumn("geometry", rectangle(west, 30.0, 30.5, 30.5))
+    assert square_area.filter_shapes(shapes, ["id"]).first().id == 0
+
+
+def test_other_columns_come_through_the_border_test_unchanged(spark, square_area, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    values = "timestamp_micros(id), binary(string(id)), decimal(id), map(id, array(id, NULL)), array(struct(id))"
+    rows = spark.range(6, numPartitions=1).selectExpr("id", f"IF(id % 2 = 0, struct({values}), NULL) AS details")
+    west = "array(30D, 31D, 63.75D, 64D, 64.25D, 64.5D)[id]"
+    shapes = rows.withColumn("geometry", rectangle(west, 30.0, f"{west} + 0.5", 30.5))
+    found = square_area.relate_shapes(shapes).sort("id").collect()
+    assert [row.relation for row in found] == ["contains", "contains", "overlaps", "touches"]
+    assert [row[:-1] for row in found] == [tuple(row) for row in shapes.take(4)]
+
+
 def test_an_image_lets_go_of_its_file_and_blocks_at_once():
     image = Image(pa.BufferReader(tiff_bytes(np.ones((1, 20, 20), "u1"))))
     assert image.read(0, 0, 20, 20, 1).sum() == 400
